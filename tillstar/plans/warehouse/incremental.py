@@ -35,14 +35,17 @@ def apply_decisions(warehouse: Warehouse, decided: DataFrame) -> None:
 def upsert_product_dimension(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Add the extract's unseen versions to the dimension. ``previous_key`` is null for those."""
+    """Add the extract's unseen versions to the dimension, and list each version with its key.
+
+    ``previous_key`` is null for an added version. One stored under several keys shows the smallest.
+    """
     warehouse = Warehouse(spark, target)
     if not warehouse.products.exists():
         warehouse.products.replace(read_dataset(spark, data_dir, "stored_products"))
     load_id = warehouse.add_versions(read_dataset(spark, data_dir, "raw_sales"))
-    previous_key = F.when(~F.col("is_new"), F.col(KEY)).alias("previous_key")
+    previous_key = F.min(F.when(~F.col("is_new"), F.col(KEY))).alias("previous_key")
     products = warehouse.products.read_marking(load_id, "is_new")
-    return products.select(*VERSION_COLUMNS, previous_key, KEY)
+    return products.groupBy(*VERSION_COLUMNS).agg(previous_key, F.min(KEY).alias(KEY))
 
 
 def append_new_facts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

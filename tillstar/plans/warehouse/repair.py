@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.measures import line_total, money_sum, or_zero
-from tillstar.operators.dimensions import require_unique_keys, star_join, surrogate_key
-from tillstar.plans.warehouse.star import KEY, Warehouse
+from tillstar.operators.dimensions import star_join, surrogate_key
+from tillstar.plans.warehouse.star import KEY, Warehouse, dim_products
 from tillstar.schemas import FACTS, MONEY, VERSION_COLUMNS
 from tillstar.scratch import spool
 from tillstar.sources.datasets import read_dataset
@@ -54,12 +54,11 @@ def collapse_fanned_out(facts: DataFrame, products: DataFrame) -> DataFrame:
 def rekey(products: DataFrame, facts: DataFrame, into: Warehouse) -> DataFrame:
     """Copy a star to another warehouse under content keys. Returns old and new keys side by side.
 
-    A fact whose key the dimension lacks gets a null key.
+    A fact whose key the dimension lacks gets a null key. Rows of one version merge into one.
     """
-    renamed = products.withColumnRenamed(KEY, "old_key")
-    rekeyed = require_unique_keys(surrogate_key(renamed, VERSION_COLUMNS, KEY), KEY)
+    rekeyed = surrogate_key(products.withColumnRenamed(KEY, "old_key"), VERSION_COLUMNS, KEY)
     moved = star_join(facts.withColumnRenamed(KEY, "old_key"), rekeyed, "old_key", [KEY])
-    into.replace_star(rekeyed, moved)
+    into.replace_star(dim_products(products), moved)
     return rekeyed.select("old_key", F.col(KEY).alias("new_key"))
 
 

@@ -44,7 +44,9 @@ def facts_by_lookup(sales: DataFrame, products: DataFrame, match: Match = "versi
     inflates all totals. It exists to reproduce the figures of warehouses that were loaded so.
     """
     on = {"version": VERSION_COLUMNS, "product_id": ["product_id"]}[match]
-    return dimensions.key_lookup(enrich(sales), products, on, KEY)
+    # An inherited dimension can hold a version twice, which must not double its sales.
+    versions = products.groupBy(*VERSION_COLUMNS).agg(F.min(KEY).alias(KEY))
+    return dimensions.key_lookup(enrich(sales), versions, on, KEY)
 
 
 def with_versions(facts: DataFrame, products: DataFrame) -> DataFrame:
