@@ -21,14 +21,12 @@ def word_bits(number: Column) -> Column:
     return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), position))
 
 
-def runs_in_word(word: Column, bits: Column) -> Column:
-    """List the runs of consecutive numbers in a word as ``(first, last)`` structs."""
+def run_starts(bits: Column) -> Column:
+    """Keep the lowest bit of every run of set bits."""
+    return bits.bitwiseAND(F.bitwise_not(F.shiftleft(bits, 1)))
 
-    def numbers(mask: Column) -> Column:
-        positions = F.sequence(F.lit(0), F.lit(WORD_SIZE - 1))
-        present = F.filter(positions, lambda position: F.getbit(mask, position) == 1)
-        return F.transform(present, lambda position: word * WORD_SIZE + position)
 
-    firsts = bits.bitwiseAND(F.bitwise_not(F.shiftleft(bits, 1)))
-    lasts = bits.bitwiseAND(F.bitwise_not(F.shiftrightunsigned(bits, 1)))
-    return F.arrays_zip(numbers(firsts).alias("first"), numbers(lasts).alias("last"))
+def run_length(bits: Column, position: Column) -> Column:
+    """Count the consecutive set bits from ``position`` upwards."""
+    digits = F.bin(F.call_function("shiftrightunsigned", bits, position))
+    return F.length(digits) - F.length(F.rtrim(digits, F.lit("1")))

@@ -8,7 +8,7 @@ are written out as pairs. *Wide* baskets are counted without that, in two parts:
   tiles of the co-occurrence matrix, and a tile hands on only the cells that can be results.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
 import numpy as np
@@ -24,10 +24,10 @@ _PAIR = ["item", "partner"]
 
 
 class Baskets:
-    """The sets of ``item`` values per ``basket`` value in ``rows``. Neither may be null.
+    """The sets of ``item`` values per combination of the ``basket`` columns. None may be null.
 
     Attributes:
-        members: the distinct ``(basket, item)`` rows.
+        members: the distinct rows of the basket columns and ``item``.
         supports: each ``item`` with its ``support``, the number of its baskets.
         count: the number of baskets.
     """
@@ -35,16 +35,17 @@ class Baskets:
     def __init__(
         self,
         rows: DataFrame,
-        basket: Column,
-        item: Column,
+        basket: Sequence[str],
+        item: str,
         narrow_size: int = 64,
         tile_size: int = 1024,
     ):
+        self._basket = list(basket)
         self._narrow_size = narrow_size
         self._tile_size = tile_size
-        self.members = checkpoint(rows.select(basket.alias("basket"), item.alias("item")).distinct())
+        self.members = checkpoint(rows.select(*basket, F.col(item).alias("item")).distinct())
         self.supports = checkpoint(_supports(self.members))
-        sizes = self.members.groupBy("basket").count()
+        sizes = self.members.groupBy(*basket).count()
         self.count, self._wide_count = sizes.agg(
             F.count("*"), F.count_if(F.col("count") > narrow_size)
         ).first()
@@ -67,7 +68,7 @@ class Baskets:
         found = [pairs.select(F.array(*_PAIR).alias("items"), "shared")]
         growing = (
             _occurrences(pairs, members)
-            .groupBy("basket", "item")
+            .groupBy(*self._basket, "item")
             .agg(F.sort_array(F.collect_list("partner")).alias("tail"))
             .select(F.array("item").alias("items"), "tail", F.lit(1).alias("weight"))
         )
@@ -100,10 +101,11 @@ class Baskets:
         """
         if not self._wide_count:
             return _both_ways(_narrow_pairs(members).where(F.col("shared") >= min_shared))
-        sizes = members.groupBy("basket").count()
-        wide = checkpoint(sizes.where(F.col("count") > self._narrow_size).select("basket"))
-        in_wide = checkpoint(lookup(members, wide, "basket", "semi"))
-        known = checkpoint(_narrow_pairs(lookup(members, wide, "basket", "anti")))
+        basket = self._basket
+        sizes = members.groupBy(*basket).count()
+        wide = checkpoint(sizes.where(F.col("count") > self._narrow_size).select(*basket))
+        in_wide = checkpoint(lookup(members, wide, basket, "semi"))
+        known = checkpoint(_narrow_pairs(lookup(members, wide, basket, "anti")))
         seen_again = _occurrences(checkpoint(_rarer_first(known, _supports(in_wide))), in_wide)
         completed = (
             known.union(seen_again.select(F.least(*_PAIR), F.greatest(*_PAIR), F.lit(1)))
@@ -119,6 +121,10 @@ class Baskets:
         )
 
 
+def _basket_columns(members: DataFrame) -> list[str]:
+    return [name for name in members.columns if name != "item"]
+
+
 def _supports(members: DataFrame) -> DataFrame:
     return members.groupBy("item").agg(F.count("*").alias("support"))
 
@@ -131,10 +137,8 @@ def _after(items: str, index: str) -> Column:
 def _narrow_pairs(members: DataFrame) -> DataFrame:
     """Count the pairs of narrow baskets, smaller item first."""
     return (
-        members.groupBy("basket")
-        .agg(F.sort_array(F.collect_list("item")).alias("items"))
-        .select("items", F.posexplode("items").alias("index", "item"))
-        .select("item", F.explode(_after("items", "index")).alias("partner"))
+        members.join(members.withColumnRenamed("item", "partner"), _basket_columns(members))
+        .where(F.col("item") < F.col("partner"))
         .groupBy(*_PAIR)
         .agg(F.count("*").alias("shared"))
     )
@@ -160,7 +164,8 @@ def _rarer_first(pairs: DataFrame, supports: DataFrame) -> DataFrame:
 def _occurrences(pairs: DataFrame, members: DataFrame) -> DataFrame:
     """List the baskets that hold each pair, by checking those of ``item`` for ``partner``."""
     candidates = lookup(members, pairs.select(*_PAIR), "item", "inner")
-    return candidates.join(members.toDF("basket", "partner"), ["basket", "partner"], "semi")
+    partners = members.withColumnRenamed("item", "partner")
+    return candidates.join(partners, partners.columns, "semi")
 
 
 def _grown_by_one(growing: DataFrame) -> DataFrame:
@@ -179,18 +184,19 @@ def _grown_by_one(growing: DataFrame) -> DataFrame:
 def _tiled_pairs(members: DataFrame, min_shared: int, best: int | None, size: int) -> DataFrame:
     """Count pairs in ``size`` by ``size`` tiles of the co-occurrence matrix, a tile to a group."""
     contenders = _supports(members).where(F.col("support") >= min_shared).select("item")
-    numbers = checkpoint(numbered(contenders, ["item"], "number"))
+    numbers = numbered(contenders, ["item"], "number").rows
+    basket = _basket_columns(members)
     strips = checkpoint(
         lookup(members, numbers, "item", "inner")
-        .groupBy("basket", F.floor(F.col("number") / size).alias("block"))
+        .groupBy(*basket, F.floor(F.col("number") / size).alias("block"))
         .agg(F.collect_list((F.col("number") % size).cast("int")).alias("slots"))
     )
-    down = strips.toDF("basket", "row_block", "rows")
-    across = strips.toDF("basket", "column_block", "columns")
+    down = strips.toDF(*basket, "row_block", "rows")
+    across = strips.toDF(*basket, "column_block", "columns")
     tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cells = (
-        lookup(down, across, "basket", "inner")
-        .drop("basket")
+        lookup(down, across, basket, "inner")
+        .drop(*basket)
         .repartition(tasks, "row_block", "column_block")
         .groupBy("row_block", "column_block")
         .applyInPandas(

@@ -92,7 +92,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     tasks = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     links = _links(edges, nodes).repartition(tasks, "source", "shard").persist()
     try:
-        ranks = nodes.select("node", "shards", F.lit(1.0).alias("rank"))
+        ranks = nodes.select("id", "shards", F.lit(1.0).alias("rank"))
         restart, change = 1 - damping, math.inf
         while change > settled:
             for _ in range(_STEPS_PER_CHECKPOINT):
@@ -110,42 +110,45 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     finally:
         links.unpersist()
     score = (F.col("rank") / total).alias("score")
-    return nodes.join(ranks, "node").select("node", "in_weight", score)
+    return nodes.join(ranks, "id").select("node", "in_weight", score)
 
 
 def _node_totals(edges: DataFrame) -> DataFrame:
     ends = edges.select("weight", F.posexplode(F.array("source", "target")).alias("end", "node"))
     leaving = F.col("end") == 0
-    return ends.groupBy("node").agg(
+    totals = ends.groupBy("node").agg(
         F.sum(F.when(leaving, 0).otherwise(F.col("weight"))).alias("in_weight"),
         F.sum(F.when(leaving, F.col("weight"))).alias("out_weight"),
         F.ceil(F.count_if(leaving & (F.col("weight") > 0)) / _EDGES_PER_SHARD).alias("shards"),
     )
+    return totals.withColumn("id", F.monotonically_increasing_id())
 
 
 def _links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Give each edge its shard and its share of its source's rank.
+    """Restate each edge by node ids, with its shard and its share of its source's rank.
 
     Every node also gets a link to itself that has no share. It carries the node's number of shards
     through a step, which saves joining the nodes back each time.
     """
-    sources = nodes.select(F.col("node").alias("source"), "out_weight", "shards")
-    real = lookup(edges.where(F.col("weight") > 0), sources, "source").select(
-        "source",
-        F.pmod(F.xxhash64("target"), "shards").alias("shard"),
-        "target",
+    sources = nodes.select(F.col("node").alias("source"), "id", "out_weight", "shards")
+    targets = nodes.select(F.col("node").alias("target"), F.col("id").alias("target_id"))
+    weighted = edges.where(F.col("weight") > 0)
+    real = lookup(lookup(weighted, sources, "source"), targets, "target").select(
+        F.col("id").alias("source"),
+        F.pmod(F.xxhash64("target_id"), "shards").alias("shard"),
+        F.col("target_id").alias("target"),
         (F.col("weight") / F.col("out_weight")).alias("share"),
         F.lit(None).cast("bigint").alias("own_shards"),
     )
-    return real.union(nodes.select("node", F.lit(0), "node", F.lit(0.0), "shards"))
+    return real.union(nodes.select("id", F.lit(0), "id", F.lit(0.0), "shards"))
 
 
 def _rank_step(links: DataFrame, ranks: DataFrame, damping: float, restart: float) -> DataFrame:
     shards = F.sequence(F.lit(0), F.greatest(F.col("shards") - 1, F.lit(0)))
-    offers = ranks.select(F.col("node").alias("source"), F.explode(shards).alias("shard"), "rank")
+    offers = ranks.select(F.col("id").alias("source"), F.explode(shards).alias("shard"), "rank")
     return (
         links.join(offers.hint("shuffle_hash"), ["source", "shard"])
-        .groupBy(F.col("target").alias("node"))
+        .groupBy(F.col("target").alias("id"))
         .agg(
             F.max("own_shards").alias("shards"),
             (restart + damping * F.sum(F.col("rank") * F.col("share"))).alias("rank"),

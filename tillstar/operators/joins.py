@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 # Keys with more than this share of the rows are salted, so there are at most 1 / share of them.
 # Milder skew is left to adaptive execution.
@@ -13,7 +13,14 @@ HOT_KEY_SHARE = 0.01
 # A stream cannot be searched for hot keys beforehand, so all its keys are split this many ways.
 STREAM_SALTS = 16
 
-_BYTES_PER_FIELD = 8
+# Spark holds its broadcast threshold against compressed files, which take about this many times
+# their size in memory. A table that is measured in memory gets the same allowance.
+_IN_MEMORY_FACTOR = 10
+# A table up to this size can be hashed by a single task, so its join needs no sorting.
+_HASH_JOIN_BYTES = 256 << 20
+
+_BYTES_PER_ROW, _BYTES_PER_FIELD = 32, 8
+_VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
 def lookup(
@@ -26,38 +33,31 @@ def lookup(
 ) -> DataFrame:
     """Equi-join ``rows`` to ``table`` without ever sending a hot key to a single task.
 
-    ``table`` is broadcast if it is within ``spark.sql.autoBroadcastJoinThreshold``. Otherwise both
-    sides are shuffled, with the rows of each hot key spread over all partitions and the matching
-    rows of ``table`` copied to each.
+    ``table`` is broadcast if its size passes a check against
+    ``spark.sql.autoBroadcastJoinThreshold``. Otherwise both sides are shuffled, with the rows of
+    each hot key spread over all partitions and the matching rows of ``table`` copied to each.
+    Either side may be read once more to decide this, so checkpoint a side that is costly.
 
     ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. With ``null_safe``, null matches null.
     """
     if how not in ("left", "inner", "semi", "anti"):
         raise ValueError(f"a lookup cannot be a {how!r} join")
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(table):
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    # The estimate costs nothing, but runs far too high after a filter, a grouping or a join.
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if estimate <= limit or (size := _measured_bytes(table)) <= limit * _IN_MEMORY_FACTOR:
         return _join(rows, F.broadcast(table), keys, how, null_safe)
     rows, table = _salted(rows, table, keys)
+    if size <= _HASH_JOIN_BYTES:
+        table = table.hint("shuffle_hash")
     return _join(rows, table, [*keys, "_salt"], how, null_safe).drop("_salt")
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Check the size of ``table`` against the session's broadcast threshold.
-
-    Spark's estimate costs nothing but runs far too high after a filter, grouping or join, so a
-    table that fails by the estimate is measured.
-    """
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if limit < 0:
-        return False
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= limit or _measured_bytes(table) <= limit
-
-
 def _measured_bytes(table: DataFrame) -> int:
-    row_bytes = F.lit(_BYTES_PER_FIELD * len(table.columns))
+    row_bytes = F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(table.columns))
     for field in table.schema:
-        if not isinstance(field.dataType, NumericType):
+        if isinstance(field.dataType, _VARIABLE_WIDTH):
             row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
     return table.agg(F.sum(row_bytes)).first()[0] or 0
 

@@ -6,6 +6,9 @@ balanced ranges instead, work within each range, and carry one summary row acros
 
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
+from functools import reduce
+from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +19,14 @@ from tillstar.scratch import checkpoint
 SortOrder = Sequence[Column | str]
 
 _SLICE = ["_group", "_range"]
+_BLOCK_BITS = 10
+
+
+class Numbered(NamedTuple):
+    """Rows with consecutive numbers, and how many they are."""
+
+    rows: DataFrame
+    size: int
 
 
 def top_per_group(
@@ -41,7 +52,11 @@ def running_totals(
     Each entry of ``totals`` gives two columns: ``<name>`` sums the value up to and including the
     row, and ``<name>_overall`` sums it over the row's whole group.
     """
-    sliced = _sliced(rows, group_by, order_by)
+    # Range borders come from a sample, so the labels are checkpointed before anything relies on
+    # them. The group is a struct because structs, unlike their fields, compare nulls as equal.
+    group = F.struct(*group_by) if group_by else F.lit(0)
+    ranged = rows.repartitionByRange(*group_by, *order_by)
+    sliced = checkpoint(ranged.withColumns({"_group": group, "_range": F.spark_partition_id()}))
     slices = Window.partitionBy("_group").orderBy("_range")
     earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
     whole = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -61,30 +76,43 @@ def running_totals(
     return sliced.join(carried, _SLICE).withColumns(sums).drop(*_SLICE)
 
 
-def numbered(rows: DataFrame, order_by: SortOrder, name: str) -> DataFrame:
-    """Number all rows from 1 without gaps, in an order that has no ties."""
-    return running_totals(rows, order_by, {name: F.lit(1)}).drop(f"{name}_overall")
+def numbered(rows: DataFrame, order_by: SortOrder, name: str) -> Numbered:
+    """Number all rows from 1 in the given order, in a column ``name``."""
+    in_order = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    # These ids are consecutive within a range, so each range only has to be shifted.
+    labelled = checkpoint(
+        in_order.withColumns({"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()})
+    )
+    ranges = sorted(labelled.groupBy("_range").agg(F.min(name), F.count("*")).collect())
+    shifts, count = [0] * (ranges[-1][0] + 1 if ranges else 1), 0
+    for index, first_id, size in ranges:
+        shifts[index] = count + 1 - first_id
+        count += size
+    shift = F.get(F.from_json(F.lit(str(shifts)), "array<bigint>"), "_range")
+    return Numbered(labelled.withColumn(name, F.col(name) + shift).drop("_range"), count)
 
 
 def with_previous(
     rows: DataFrame, order_by: Sequence[str], group_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add ``previous``, a struct of the ``order_by`` columns of the group's preceding row."""
-    sliced = _sliced(rows, group_by, order_by)
-    position = F.struct(*order_by)
-    slices = Window.partitionBy("_group").orderBy("_range")
-    carried = (
-        sliced.groupBy(*_SLICE)
-        .agg(F.max(position).alias("_last"))
-        .select(*_SLICE, F.lag("_last").over(slices).alias("previous"))
-        .where(F.col("previous").isNotNull())
-    )
-    within = F.lag(position).over(Window.partitionBy(*_SLICE).orderBy(*order_by))
-    # Only one group can straddle a border, so there is at most one carried row per range.
+    """Add ``previous``, a struct of the sort columns of the preceding row in the same group.
+
+    The window runs over blocks of a fixed length, each led by a copy of the row before it.
+    """
+    columns = [*group_by, *order_by]
+    number = F.col("_number")
+    own_block = F.shiftright(number, _BLOCK_BITS)
+    preceding = F.lag(F.struct(*columns)).over(Window.partitionBy("_block").orderBy(number))
+    same_group = [F.col(f"previous.{name}").eqNullSafe(F.col(name)) for name in group_by]
     return (
-        sliced.join(F.broadcast(carried), _SLICE, "left")
-        .withColumn("previous", F.coalesce(within, "previous"))
-        .drop(*_SLICE)
+        numbered(rows, columns, "_number")
+        .rows.withColumn(
+            "_block", F.explode(F.sequence(own_block, F.shiftright(number + 1, _BLOCK_BITS)))
+        )
+        .withColumn("previous", preceding)
+        .where(F.col("_block") == own_block)
+        .withColumn("previous", F.when(reduce(and_, same_group, F.lit(True)), F.col("previous")))
+        .drop("_number", "_block")
     )
 
 
@@ -110,14 +138,3 @@ def exact_quantiles(
         F.sum("count").alias("count"),
         *[quantile(percent).alias(name) for name, percent in percents.items()],
     )
-
-
-def _sliced(rows: DataFrame, group_by: Sequence[str], order_by: SortOrder) -> DataFrame:
-    """Label each row with its group and with the range of the sort order that it falls in.
-
-    Range borders come from a sample, so the labels are checkpointed before anything relies on
-    them. The group is a struct because structs, unlike their fields, compare nulls as equal.
-    """
-    group = F.struct(*group_by) if group_by else F.lit(0)
-    ranged = rows.repartitionByRange(*group_by, *order_by)
-    return checkpoint(ranged.withColumns({"_group": group, "_range": F.spark_partition_id()}))

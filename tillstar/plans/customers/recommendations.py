@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.measures import or_zero, ratio
 from tillstar.operators.baskets import Baskets
 from tillstar.operators.joins import lookup
-from tillstar.operators.ordered import running_totals, top_per_group
+from tillstar.operators.ordered import Numbered, numbered, top_per_group
 from tillstar.operators.rows import dated, repeat_rows
 from tillstar.plans.products.affinity import shopping_baskets
 from tillstar.scratch import checkpoint
@@ -23,6 +23,8 @@ _PARTNERS_PER_PRODUCT = 10
 _MIN_SHARED_BASKETS = 3
 # Added to the counts that scores are divided by, so that thin evidence weighs less.
 _PRODUCT_PRIOR, _BUYER_PRIOR = 10, 3
+# Pulls are summed as whole numbers of this many to 1, which add up the same in any order.
+_PULL_UNITS = 10**12
 
 
 def recommendations(
@@ -32,51 +34,46 @@ def recommendations(
     listed = catalog.select("product_id")
     earlier = dated(sales).where(F.col("order_date") < cutoff)
     baskets = shopping_baskets(lookup(earlier, listed, "product_id", "semi"))
-    bought = checkpoint(
-        baskets.members.groupBy("basket.user_id", "item").agg(F.count("*").alias("times"))
+    chart, listed_count = _popularity_chart(baskets, listed.toDF("item"))
+    bought = checkpoint(baskets.members.groupBy("user_id", "item").agg(F.count("*").alias("times")))
+    buyers = checkpoint(
+        bought.groupBy("user_id").agg(
+            F.count("*").alias("products"), F.sum("times").alias("purchases")
+        )
     )
-    buyers = bought.groupBy("user_id").agg(
-        F.count("*").alias("products"), F.sum("times").alias("purchases")
-    )
-    chart = _popularity_chart(baskets, listed.toDF("item"))
 
     # However many of the best sellers a buyer has already, this many more leave enough.
-    positions = repeat_rows(buyers, F.col("products") + count, "position")
-    popular = lookup(positions, chart.select("position", "item"), "position", "inner")
-    related = lookup(bought, _partner_strengths(baskets), "item", "inner").select(
-        "user_id", F.col("partner").alias("item"), (F.col("times") * F.col("strength")).alias("pull")
-    )
-    candidates = (
-        related.unionByName(popular.select("user_id", "item"), allowMissingColumns=True)
+    depth = F.least(F.col("products") + count, F.lit(listed_count))
+    popular = lookup(repeat_rows(buyers, depth, "position"), chart, "position")
+    weight = F.col("times") / (F.col("purchases") + _BUYER_PRIOR)
+    pull = F.floor(weight * F.col("strength") * _PULL_UNITS).alias("pull")
+    related = lookup(lookup(bought, buyers, "user_id"), _partners(baskets, chart), "item", "inner")
+    score = F.max("popularity") + or_zero(F.sum("pull")) / _PULL_UNITS
+    scored = (
+        related.select("user_id", F.col("partner").alias("item"), "popularity", pull)
+        .unionByName(popular.select("user_id", "item", "popularity"), allowMissingColumns=True)
         .unionByName(bought, allowMissingColumns=True)
-        .groupBy("user_id", "item")
-        .agg(or_zero(F.sum("pull")).alias("pull"), F.max("times").alias("times"))
-        .where(F.col("times").isNull())
+        .groupBy("user_id", F.col("item").alias("product_id"))
+        .agg(score.alias("score"), F.max("times").isNull().alias("unbought"))
+        .where("unbought")
     )
-    candidates = lookup(lookup(candidates, chart.drop("position"), "item"), buyers, "user_id")
-    score = F.col("popularity") + ratio("pull", F.col("purchases") + _BUYER_PRIOR)
-    scored = candidates.select("user_id", F.col("item").alias("product_id"), score.alias("score"))
     best = top_per_group(scored, ["user_id"], [F.desc("score"), "product_id"], count)
     return best.select("user_id", "place", "product_id", "score")
 
 
-def _popularity_chart(baskets: Baskets, items: DataFrame) -> DataFrame:
-    """Give all ``items`` a ``position`` and a ``popularity``, their share of all purchases."""
-    counted = items.join(baskets.supports, "item", "left").fillna(0, "support")
-    ranked = running_totals(
-        counted, [F.desc("support"), "item"], {"position": F.lit(1), "sold": F.col("support")}
-    )
-    popularity = or_zero(ratio("support", "sold_overall")).alias("popularity")
-    return checkpoint(ranked.select("item", "position", popularity))
+def _popularity_chart(baskets: Baskets, items: DataFrame) -> Numbered:
+    """Give all ``items`` a ``position`` and a ``popularity``, their share of all baskets."""
+    popularity = or_zero(ratio("support", F.lit(baskets.count))).alias("popularity")
+    chart = items.join(baskets.supports, "item", "left").select("item", popularity)
+    return numbered(chart, [F.desc("popularity"), "item"], "position")
 
 
-def _partner_strengths(baskets: Baskets) -> DataFrame:
-    """Weigh each product's closest partners. Decimals add up the same in any order."""
+def _partners(baskets: Baskets, chart: DataFrame) -> DataFrame:
+    """List each item's closest partners, with their ``popularity`` and the ``strength`` of the tie."""
     partners = baskets.top_partners(_PARTNERS_PER_PRODUCT, _MIN_SHARED_BASKETS)
-    strength = ratio("shared", F.col("support") + _PRODUCT_PRIOR).cast("decimal(10,9)")
-    return checkpoint(
-        partners.join(baskets.supports, "item").select("item", "partner", strength.alias("strength"))
-    )
+    strength = ratio("shared", F.col("support") + _PRODUCT_PRIOR).alias("strength")
+    ties = checkpoint(partners.join(baskets.supports, "item").select("item", "partner", strength))
+    return checkpoint(lookup(ties, chart.select(F.col("item").alias("partner"), "popularity"), "partner"))
 
 
 def recommend_products(

@@ -60,19 +60,24 @@ def category_shares(sales: DataFrame) -> DataFrame:
 def subtotals(sales: DataFrame) -> DataFrame:
     """Compute every subtotal over year, city and category, with exact numbers of buyers.
 
-    Buyers are kept as words of a bit set, so even the grand total is spread over all tasks.
+    Sums are rolled up from the finest cells. Buyers cannot be, so they are counted for every
+    subtotal as words of a bit set, which spreads even the grand total over all tasks.
     """
-    located = sales.withColumns({"order_year": F.year("order_date"), "word": word_of("user_id")})
+    sales = sales.withColumn("order_year", F.year("order_date"))
+    flags = [(F.grouping(name) == 1).alias(flag) for name, flag in _CUBE_FLAGS.items()]
+    sums = sales_by(sales, list(_CUBE_FLAGS)).cube(*_CUBE_FLAGS).agg(*flags, *rolled_up_measures())
     subsets = [["word"]]
     for dimension in _CUBE_FLAGS:
         subsets += [[*subset, dimension] for subset in subsets]
-    words = located.groupingSets(subsets, "word", *_CUBE_FLAGS).agg(
-        *[(F.grouping(name) == 1).alias(flag) for name, flag in _CUBE_FLAGS.items()],
-        *sales_measures(),
-        F.bit_count(word_bits(F.col("user_id"))).alias("users"),
+    buyers = (
+        sales.withColumn("word", word_of("user_id"))
+        .groupingSets(subsets, "word", *_CUBE_FLAGS)
+        .agg(*flags, F.bit_count(word_bits(F.col("user_id"))).alias("users"))
     )
-    return words.groupBy(*_CUBE_FLAGS.values(), *_CUBE_FLAGS).agg(
-        *rolled_up_measures(), or_zero(F.sum("users")).alias("user_count")
+    return (
+        sums.unionByName(buyers, allowMissingColumns=True)
+        .groupBy(*_CUBE_FLAGS.values(), *_CUBE_FLAGS)
+        .agg(*rolled_up_measures(), or_zero(F.sum("users")).alias("user_count"))
     )
 
 
@@ -110,3 +115,9 @@ def sales_cube(spark: SparkSession, data_dir: str, target: str | None = None) ->
 def city_quarter_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report revenue with cities and years as rows and quarters as columns."""
     return revenue_by_quarter(read_dataset(spark, data_dir, "stored_facts"))
+
+
+def sales_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report sales by category and product name."""
+    dimensions = ["category", "product_name"]
+    return sales_by(read_sales(spark, data_dir, *dimensions), dimensions)

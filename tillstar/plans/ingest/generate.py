@@ -2,6 +2,7 @@
 
 import datetime as dt
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,13 +10,37 @@ from pyspark.sql import functions as F
 from tillstar.functions.draws import Draws
 from tillstar.operators.joins import lookup
 from tillstar.operators.ordered import numbered
-from tillstar.schemas import PRICE, SALES
-from tillstar.scratch import checkpoint_measuring, new_folder
+from tillstar.schemas import CATALOG, CITIES, PRICE, SALES
+from tillstar.scratch import new_folder
 from tillstar.sources.csv_files import read_sales_csv, write_sales_csv
 from tillstar.sources.datasets import read_dataset
 
 _ORDERS_PER_TASK = 2_000_000
 
+# The demo shop's products (id, name, category, lowest price, highest price) and its cities.
+DEMO_PRODUCTS = (
+    ("P001", "Laptop", "Electronics", 7000, 9000),
+    ("P002", "Mouse", "Electronics", 100, 200),
+    ("P003", "Keyboard", "Electronics", 250, 400),
+    ("P004", "T-shirt", "Clothing", 80, 150),
+    ("P005", "Coffee Maker", "Appliances", 400, 600),
+    ("P006", "Book - Python", "Books", 70, 100),
+    ("P007", "Desk Lamp", "Appliances", 150, 250),
+    ("P008", "Sneakers", "Clothing", 300, 800),
+    ("P009", "Monitor", "Electronics", 1500, 3000),
+    ("P010", "Backpack", "Accessories", 200, 500),
+)
+DEMO_CITIES = (
+    "Beijing",
+    "Shanghai",
+    "Guangzhou",
+    "Shenzhen",
+    "Chengdu",
+    "Hangzhou",
+    "Wuhan",
+    "Chongqing",
+)
+
 
 @dataclass(frozen=True)
 class OrderRanges:
@@ -26,6 +51,13 @@ class OrderRanges:
     days: tuple[dt.date, dt.date] = (dt.date(2022, 1, 1), dt.date(2024, 5, 31))
 
 
+def demo_lists(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
+    """Return the catalog and the city list of a small demo shop."""
+    products = [(*names, Decimal(low), Decimal(high)) for *names, low, high in DEMO_PRODUCTS]
+    cities = [(city,) for city in DEMO_CITIES]
+    return spark.createDataFrame(products, CATALOG), spark.createDataFrame(cities, CITIES)
+
+
 def generate_sales(
     catalog: DataFrame,
     cities: DataFrame,
@@ -56,10 +88,10 @@ def generate_sales(
 
 def _with_drawn_entry(orders: DataFrame, draws: Draws, entries: DataFrame, key: str) -> DataFrame:
     """Join each order to one row of a list of any length, whose ``key`` is unique."""
-    entries, measured = checkpoint_measuring(numbered(entries, [key], "_entry"), size=F.count("*"))
-    if not measured["size"]:
+    entries, size = numbered(entries, [key], "_entry")
+    if not size:
         raise ValueError(f"there is no {key} to draw from")
-    drawn = orders.withColumn("_entry", draws.integer(key, 1, measured["size"]))
+    drawn = orders.withColumn("_entry", draws.integer(key, 1, size))
     return lookup(drawn, entries, "_entry").drop("_entry")
 
 
@@ -83,3 +115,10 @@ def generate_sales_csv(
     cities = read_dataset(spark, data_dir, "city_list")
     write_sales_csv(generate_sales(catalog, cities, count, seed), target)
     return read_sales_csv(spark, target)
+
+
+def stand_in_extract(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """Generate as many orders as the real extract has, for load tests without real buyers."""
+    catalog = read_dataset(spark, data_dir, "product_catalog")
+    cities = read_dataset(spark, data_dir, "city_list")
+    return generate_sales(catalog, cities, read_dataset(spark, data_dir, "raw_sales").count(), seed)

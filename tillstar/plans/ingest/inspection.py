@@ -45,11 +45,9 @@ def column_types(uploads: DataFrame) -> DataFrame:
 
 
 def _narrowest_type(text: Column) -> Column:
-    whole = (
-        F.when(text.try_cast("int").isNotNull(), _INT)
-        .when(text.try_cast("bigint").isNotNull(), _BIGINT)
-        .otherwise(_DOUBLE)
-    )
+    number = text.try_cast("bigint")
+    in_32_bits = number.between(-(2**31), 2**31 - 1)
+    whole = F.when(in_32_bits, _INT).when(number.isNotNull(), _BIGINT).otherwise(_DOUBLE)
     is_date = text.rlike(r"\A(?!0000)\d{4}-\d\d-\d\d\z") & text.try_cast("date").isNotNull()
     return (
         F.when(text.rlike(csv_lines.WHOLE_NUMBER), whole)

@@ -9,18 +9,18 @@ from pyspark.sql import functions as F
 from tillstar.operators.baskets import Baskets
 from tillstar.operators.joins import lookup
 from tillstar.operators.rows import dated
+from tillstar.scratch import checkpoint
 from tillstar.sources.datasets import read_dataset
 
 
 def shopping_baskets(sales: DataFrame) -> Baskets:
     """Form the baskets of the raw sales that have a buyer, a day and a product."""
-    complete = dated(sales, "user_id", "product_id")
-    return Baskets(complete, F.struct("user_id", "order_date"), F.col("product_id"))
+    return Baskets(dated(sales, "user_id", "product_id"), ["user_id", "order_date"], "product_id")
 
 
 def closest_partners(baskets: Baskets, count: int = 5, min_baskets: int = 3) -> DataFrame:
     """List the products that share the most baskets with each product, with confidence and lift."""
-    partners = baskets.top_partners(count, min_baskets).join(baskets.supports, "item")
+    partners = checkpoint(baskets.top_partners(count, min_baskets).join(baskets.supports, "item"))
     partners = lookup(partners, baskets.supports.toDF("partner", "partner_support"), "partner")
     confidence = F.col("shared") / F.col("support")
     return partners.select(

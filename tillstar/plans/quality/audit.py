@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.measures import line_total, or_zero
 from tillstar.operators.dimensions import star_join
-from tillstar.operators.rows import present
+from tillstar.operators.joins import lookup
+from tillstar.operators.rows import enrich, present
+from tillstar.schemas import FACTS
+from tillstar.scratch import checkpoint
 from tillstar.sources.datasets import read_dataset
 
 
@@ -38,6 +41,38 @@ def star_violations(facts: DataFrame, products: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, checks).withColumn("passed", F.col("violations") == 0)
 
 
+def disagreeing_orders(sales: DataFrame, facts: DataFrame) -> DataFrame:
+    """List the orders that both raw ``sales`` and ``facts`` have, but with different values.
+
+    ``differences`` names the columns with a value that only one of the two has for the order.
+    """
+    compared = [name for name in FACTS.names if name not in ("order_id", "product_key")]
+    shared = checkpoint(
+        present(sales, "order_id").select("order_id").distinct().intersect(facts.select("order_id").distinct())
+    )
+    sides = [
+        lookup(side, shared, "order_id", "semi").select(
+            "order_id", F.lit(stored).alias("stored"), *[F.col(name).cast("string") for name in compared]
+        )
+        for side, stored in ((enrich(sales), False), (facts, True))
+    ]
+    return (
+        reduce(DataFrame.union, sides)
+        .unpivot(["order_id", "stored"], compared, "column", "value")
+        .groupBy("order_id", "column", "value")
+        .agg((F.min("stored") == F.max("stored")).alias("one_sided"))
+        .where("one_sided")
+        .groupBy("order_id")
+        .agg(F.array_join(F.sort_array(F.collect_set("column")), ",").alias("differences"))
+    )
+
+
+def overlap_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the orders that an appending load skips as known although the extract differs."""
+    sales = read_dataset(spark, data_dir, "raw_sales")
+    return disagreeing_orders(sales, read_dataset(spark, data_dir, "stored_facts"))
+
+
 def audit_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the stored star for broken keys, repeated facts and totals that do not add up."""
     facts = read_dataset(spark, data_dir, "stored_facts")

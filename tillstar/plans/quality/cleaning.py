@@ -14,8 +14,19 @@ from tillstar.sources.quarantine import set_aside_unidentified
 def best_row_per_order(sales: DataFrame) -> DataFrame:
     """Keep each order's most complete row; among equals, the smallest, with nulls last.
 
-    ``copy_count`` counts the order's rows and ``variant_count`` its different rows.
+    ``copy_count`` counts the order's rows and ``variant_count`` its different rows. Most orders
+    come once, so ids are counted first and only the repeated orders are compared row by row.
     """
+    counts = sales.groupBy("order_id").count()
+    repeated = checkpoint(counts.where(F.col("count") > 1).select("order_id"))
+    one = F.lit(1).cast("bigint")
+    single = lookup(sales, repeated, "order_id", "anti").withColumns(
+        {"copy_count": one, "variant_count": one}
+    )
+    return single.unionByName(_best_rows(lookup(sales, repeated, "order_id", "semi")))
+
+
+def _best_rows(sales: DataFrame) -> DataFrame:
     values = [name for name in sales.columns if name != "order_id"]
     nulls = sum(F.col(name).isNull().cast("int") for name in values)
     nulls_last = [

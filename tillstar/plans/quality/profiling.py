@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.functions.bitsets import runs_in_word, word_bits, word_of
+from tillstar.functions.bitsets import WORD_SIZE, run_length, run_starts, word_bits, word_of
 from tillstar.functions.measures import or_zero
 from tillstar.operators.ordered import with_previous
 from tillstar.operators.rows import present
@@ -46,7 +46,13 @@ def number_gaps(rows: DataFrame, column: str) -> DataFrame:
         .groupBy(word_of(column).alias("word"))
         .agg(word_bits(F.col(column)).alias("bits"))
     )
-    runs = words.select(F.inline(runs_in_word(F.col("word"), F.col("bits"))))
+    bits, position = F.col("bits"), F.col("position")
+    first = F.col("word") * WORD_SIZE + position
+    runs = (
+        words.withColumn("position", F.explode(F.sequence(F.lit(0), F.lit(WORD_SIZE - 1))))
+        .where(F.getbit(run_starts(bits), position) == 1)
+        .select(first.alias("first"), (first + (run_length(bits, position) - 1)).alias("last"))
+    )
     start, end = F.col("previous.last") + 1, F.col("first") - 1
     return (
         with_previous(runs, ["last"])

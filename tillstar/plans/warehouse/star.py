@@ -85,6 +85,16 @@ class Warehouse:
             )
         return warehouse
 
+    def tables(self) -> list[Table]:
+        """List the tables that have been written."""
+        return [table for table in (self.products, self.facts, self.view) if table.exists()]
+
+    def sql(self, query: str) -> DataFrame:
+        """Run Spark SQL over the tables, with their stored table and column names."""
+        for table in self.tables():
+            table.read().withColumnsRenamed(STORED_NAMES).createOrReplaceTempView(table.name)
+        return self.spark.sql(query)
+
     def replace_star(self, products: DataFrame, facts: DataFrame) -> None:
         """Replace the dimension and then the facts."""
         self.products.replace(products)

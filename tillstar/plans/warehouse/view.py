@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.measures import money_sum
 from tillstar.operators.joins import lookup
-from tillstar.operators.rows import enrich
+from tillstar.operators.rows import enrich, project_rename
 from tillstar.plans.warehouse.changes import deciding_messages, standing
 from tillstar.plans.warehouse.star import Warehouse, analytics_rows
 from tillstar.schemas import ANALYTICS_VIEW, VERSION_COLUMNS
 from tillstar.scratch import checkpoint
 from tillstar.sources.datasets import read_dataset
-from tillstar.sources.tables import Table
+from tillstar.sources.tables import PERIOD, Table
 
 
 def store_view(spark: SparkSession, data_dir: str, target: str | None = None) -> Table:
@@ -105,3 +105,9 @@ def refresh_changed_months(
     """Bring the view up to date with the order feed, and report what changed in each month."""
     feed = read_dataset(spark, data_dir, "sales_feed")
     return apply_feed_to_view(open_view(spark, data_dir, target), feed)
+
+
+def view_months(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Count the sales in each stored month of the view, which is what a date filter must read."""
+    months = open_view(spark, data_dir, target).storage()
+    return project_rename(months, {PERIOD: "order_month", "row_count": "sale_count"})

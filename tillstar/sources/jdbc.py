@@ -10,6 +10,8 @@ from tillstar.sources.filesystem import Folder
 
 SETTING_PREFIX = "spark.tillstar.jdbc."
 
+_LOAD_ATTEMPTS = 3
+
 
 @dataclass(frozen=True)
 class Database:
@@ -34,44 +36,58 @@ class Database:
         return {name: value for name, value in options.items() if value is not None}
 
 
-def session_database(spark: SparkSession) -> Database:
-    """Return the database named by ``spark.tillstar.jdbc.url``, ``.user`` and ``.password``.
+def session_database(spark: SparkSession, embedded: bool = True) -> Database:
+    """Return the database that the session's ``spark.tillstar.jdbc.*`` settings describe.
 
-    A local session without these settings gets a new embedded Derby database. It opens no port
-    and only this process can see it, so a cluster has to name a real one.
+    They are ``url``, ``user``, ``password``, ``connections`` and ``truncate``. If ``embedded``, a
+    local session without them gets a new Derby database, which opens no port and which only this
+    process can see.
     """
-    url, user, password = (
-        spark.conf.get(SETTING_PREFIX + name, None) for name in ("url", "user", "password")
-    )
-    if url:
-        return Database(url, user, password)
-    if not runs_locally(spark):
+
+    def setting(name: str, default: str | None = None) -> str | None:
+        return spark.conf.get(SETTING_PREFIX + name, default)
+
+    if url := setting("url"):
+        return Database(
+            url,
+            setting("user"),
+            setting("password"),
+            connections=int(setting("connections", str(Database.connections))),
+            truncate=setting("truncate") == "true",
+        )
+    if not (embedded and runs_locally(spark)):
         raise RuntimeError(f"set {SETTING_PREFIX}url to a database that all executors can reach")
     return embedded_database(spark, new_folder(spark, "database"))
 
 
 def embedded_database(spark: SparkSession, folder: str) -> Database:
     """Return a Derby database in a local ``folder``, for trying things out in a local session."""
-    path = Folder(spark, folder).uri.removeprefix("file:")
-    return Database(f"jdbc:derby:{path};create=true")
+    home = Folder(spark, folder)
+    home.make_folder("logs")
+    path = home.uri.removeprefix("file:")
+    # Derby would otherwise put its log in the working directory.
+    spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{path}/logs/derby.log")
+    return Database(f"jdbc:derby:{path}/data;create=true")
 
 
 def jdbc_sink(rows: DataFrame, database: Database, table: str) -> None:
-    """Replace ``table`` by ``rows``, and raise unless it then holds exactly as many.
+    """Replace ``table`` by exactly ``rows``.
 
-    Each task writes in one transaction. A task whose executor is lost right after that commit runs
-    again and writes its rows twice, which only the count can reveal.
+    Each task writes in one transaction. If its executor is lost right after that commit, the task
+    runs again and its rows arrive twice. The table is therefore counted, and loaded anew if need be.
     """
-    (
+    writer = (
         rows.write.format("jdbc")
         .options(**database.jdbc_options(), dbtable=table, truncate=database.truncate)
         .options(numPartitions=database.connections, batchsize=database.batch_size)
-        .save(mode="overwrite")
     )
-    (stored,) = _ask(rows.sparkSession, database, f"SELECT COUNT(*) AS n FROM {table}")
     expected = rows.count()
-    if stored != expected:
-        raise RuntimeError(f"{table} holds {stored} rows instead of {expected}; load it again")
+    for _ in range(_LOAD_ATTEMPTS):
+        writer.save(mode="overwrite")
+        (stored,) = _ask(rows.sparkSession, database, f"SELECT COUNT(*) AS n FROM {table}")
+        if stored == expected:
+            return
+    raise RuntimeError(f"{table} holds {stored} rows instead of {expected}")
 
 
 def jdbc_scan(

@@ -25,6 +25,7 @@ from tillstar.sources.filesystem import Folder
 PERIOD = "period"
 _UNDATED_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _CONCURRENT_MOVES = 16
+_SMALL_FILE_BYTES = 8 << 20
 
 # First days of calendar periods; None stands for the rows without a date.
 Periods = Collection[dt.date | None]
@@ -124,13 +125,10 @@ class Table:
 
     def replace_periods(self, periods: Periods, rows: DataFrame) -> str:
         """Empty ``periods`` and add ``rows``, which may be read from this table, as one change."""
-        self._require_finished()
         partitions = {f"{PERIOD}={period or _UNDATED_PARTITION}" for period in periods}
         replaced = sorted(partitions.intersection(self._folder.children(self.name)))
-        self._writer(rows).parquet(self._stage_path)
         load_id = f"load-{uuid.uuid4().hex}"
-        self._set_pending({"step": "apply", "load_id": load_id, "replaced": replaced})
-        self.recover()
+        self._stage_and_apply(rows, step="apply", load_id=load_id, replaced=replaced)
         return load_id
 
     def merge(self, keys: DataFrame, rows: DataFrame) -> None:
@@ -149,6 +147,31 @@ class Table:
         kept = lookup(self.read_periods(periods), keys, keys.columns, "anti", null_safe=True)
         return kept.unionByName(rows)
 
+    def storage(self) -> DataFrame:
+        """Count the rows, files and bytes of each period, or of the table if it has no periods."""
+        group = [PERIOD] if self.layout else []
+        files = self._scan(F.col("_metadata.file_path"), F.col("_metadata.file_size"))
+        return (
+            files.groupBy(*group, "file_path", "file_size")
+            .count()
+            .groupBy(*group)
+            .agg(
+                F.sum("count").alias("row_count"),
+                F.count("*").alias("file_count"),
+                F.sum("file_size").alias("size_bytes"),
+            )
+        )
+
+    def compact(self) -> None:
+        """Rewrite what frequent appends have left in many small files."""
+        needed = F.ceil(F.col("size_bytes") / _SMALL_FILE_BYTES)
+        scattered = self.recover().storage().where(F.col("file_count") > needed)
+        if self.layout:
+            periods = _periods_in(scattered)
+            self.replace_periods(periods, self.read_periods(periods))
+        elif not scattered.isEmpty():
+            self._stage_and_apply(self.read().hint("rebalance"), step="rewrite")
+
     def recover(self) -> "Table":
         """Finish a staged change, and create the table if it is new. Call this before a change."""
         self._folder.make_folder(self.name)
@@ -160,8 +183,17 @@ class Table:
             self._empty_partitions(replaced - staged)
             self._move_in(staged - replaced, change["load_id"])
             self._set_pending({})
+        elif change.get("step") == "rewrite":
+            self._writer_of_stored(self._files_in(self._stage_path)).parquet(self.path)
+            self._set_pending({})
         return self
 
+    def _stage_and_apply(self, rows: DataFrame, **change) -> None:
+        self._require_finished()
+        self._writer(rows).parquet(self._stage_path)
+        self._set_pending(change)
+        self.recover()
+
     def _scan(self, *extra: Column) -> DataFrame:
         self._require_finished()
         columns = [F.col(stored).alias(name) for name, stored in self._stored_names.items()]
@@ -184,23 +216,19 @@ class Table:
                 .hint("rebalance", PERIOD)
                 .sortWithinPartitions(PERIOD, self.layout.column)
             )
-        writer = rows.withColumnsRenamed(self._stored_names).write
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
+        return self._writer_of_stored(rows.withColumnsRenamed(self._stored_names))
+
+    def _writer_of_stored(self, rows: DataFrame, overwrite: str = "static") -> DataFrameWriter:
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite)
         return writer.partitionBy(PERIOD) if self.layout else writer
 
     def _overwrite_partitions(self, partitions: set[str]) -> None:
         if not partitions:
             return
         periods = [_period_of(partition) for partition in partitions]
-        (
-            self._files_in(self._stage_path)
-            .where(_is_among(F.col(PERIOD), periods))
-            .sortWithinPartitions(PERIOD, self._stored_names[self.layout.column])
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PERIOD)
-            .parquet(self.path)
-        )
+        staged = self._files_in(self._stage_path).where(_is_among(F.col(PERIOD), periods))
+        in_order = staged.sortWithinPartitions(PERIOD, self._stored_names[self.layout.column])
+        self._writer_of_stored(in_order, "dynamic").parquet(self.path)
 
     def _empty_partitions(self, partitions: set[str]) -> None:
         for partition in partitions:
