@@ -1,21 +1,26 @@
 """Helpers for building small datasets and comparing results."""
 
 import datetime as dt
+import io
+import itertools
 import math
 import os
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillstar.session import build_session
 from tillstar.sources.datasets import DATASETS
 
 # Sends small inputs down the paths that large ones take: no broadcasts, and several partitions.
@@ -25,6 +30,47 @@ AS_IF_LARGE = {
 }
 
 
+class Stopped(Exception):
+    """Stands for the application being killed."""
+
+
+def start_session() -> SparkSession:
+    spark = build_session(
+        "local[*]",
+        {
+            "spark.sql.shuffle.partitions": "4",
+            "spark.driver.memory": "4g",
+            "spark.ui.showConsoleProgress": "false",
+        },
+    )
+    spark.sparkContext.setLogLevel("OFF")
+    return spark
+
+
+@contextmanager
+def stopping_at(owner: object, method: str, call: int = 1) -> Iterator[None]:
+    """Make the given call of a method raise :class:`Stopped`, and require that it comes to that."""
+    original, calls = getattr(owner, method), itertools.count(1)
+
+    def stop_or_run(*args, **kwargs):
+        if next(calls) == call:
+            raise Stopped("stopped by the test")
+        return original(*args, **kwargs)
+
+    with patch.object(owner, method, stop_or_run), pytest.raises(Exception, match="by the test"):
+        yield
+
+
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+def data_files(folder: Path) -> set[str]:
+    return {str(path.relative_to(folder)) for path in folder.rglob("*.parquet")}
+
+
 def sample_dir(scale: str) -> str:
     """Return the folder of the sample datasets at one scale."""
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)

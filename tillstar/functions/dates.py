@@ -1,5 +1,6 @@
 """Reading order dates and placing them in calendar periods."""
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -19,6 +20,11 @@ def read_date(value: Column) -> Column:
     return F.when(text.rlike(_READABLE_DATE), text.try_cast("date"))
 
 
+def date_literal(day: dt.date | None) -> Column:
+    """Return a date as a constant. ``lit`` fails on years before 1000, which typing errors give."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
 def period_start(day: Column, grain: str) -> Column:
     """Return the first day of the calendar period that holds ``day``. Weeks start on Monday."""
     if grain not in GRAINS:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tillstar.operators.joins import lookup
 from tillstar.operators.ordered import numbered, top_per_group
 from tillstar.scratch import checkpoint, checkpoint_measuring, spool
+from tillstar.session import shuffle_partitions
 
 _PAIR = ["item", "partner"]
 
@@ -193,7 +194,7 @@ def _tiled_pairs(members: DataFrame, min_shared: int, best: int | None, size: in
     )
     down = strips.toDF(*basket, "row_block", "rows")
     across = strips.toDF(*basket, "column_block", "columns")
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(members.sparkSession)
     cells = (
         lookup(down, across, basket, "inner")
         .drop(*basket)

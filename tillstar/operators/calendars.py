@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.functions.dates import date_literal
 from tillstar.functions.measures import or_zero
 from tillstar.scratch import checkpoint_measuring
 
@@ -18,7 +19,7 @@ def without_gaps(
     the added rows and wherever they were null.
     """
     series, span = checkpoint_measuring(series, first=F.min(column), last=F.max(column))
-    first, last = (F.lit(span[end]).cast("date") for end in ("first", "last"))
+    first, last = date_literal(span["first"]), date_literal(span["last"])
     dates = F.explode(F.sequence(first, last, F.expr(f"INTERVAL 1 {step}"))).alias(column)
     groups = series.select(*group_by).distinct() if group_by else series.sparkSession.range(1)
     keys = [*group_by, column]

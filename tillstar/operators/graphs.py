@@ -1,7 +1,8 @@
 """Connected components and PageRank over DataFrames of edges."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tillstar.operators.joins import lookup
 from tillstar.scratch import checkpoint, checkpoint_measuring, spool
+from tillstar.session import shuffle_partitions
 
-# The edges that leave one node are split into shards of about this many.
-_EDGES_PER_SHARD = 10_000
+# The edges that leave a hub are split into shards of half a task's share, but no fewer than this.
+_SMALLEST_SHARD = 10_000
 _STEPS_PER_CHECKPOINT = 5
 
 
@@ -78,48 +80,60 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     ``edges`` has ``source, target, weight``; an edge of weight 0 only declares its nodes. Restarts
     and the score of dead ends spread evenly. Every score is within the relative ``tolerance``.
     """
-    edges = checkpoint(edges)
-    nodes, measured = checkpoint_measuring(_node_totals(edges), count=F.count("*"))
-    count = measured["count"]
-    if not count:
+    tasks = shuffle_partitions(edges.sparkSession)
+    edges, graph = checkpoint_measuring(edges, size=F.count("*"))
+    shard_size = max(_SMALLEST_SHARD, graph["size"] // (2 * tasks))
+    nodes, graph = checkpoint_measuring(
+        _node_totals(edges, shard_size), nodes=F.count("*"), has_hubs=F.max("shards") > 1
+    )
+    if not graph["nodes"]:
         return nodes.select("node", "in_weight", F.lit(0.0).alias("score"))
-
-    # A relative change of c in one step leaves a relative error of at most c times the number of
-    # steps over which a disturbance lasts. Normalising can double that.
-    lasting = math.log(count / (1 - damping)) / -math.log(damping) + 1 / (1 - damping)
-    settled = tolerance / (2 * lasting)
-
-    tasks = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    links = _links(edges, nodes).repartition(tasks, "source", "shard").persist()
+    # The links are shuffled once and stay where they are. Only ranks move in each step.
+    placement = ["source", "shard"] if graph["has_hubs"] else ["source"]
+    links = _links(edges, nodes).repartition(tasks, *placement).persist()
     try:
-        ranks = nodes.select("id", "shards", F.lit(1.0).alias("rank"))
-        restart, change = 1 - damping, math.inf
-        while change > settled:
-            for _ in range(_STEPS_PER_CHECKPOINT):
-                ranks = _rank_step(links, ranks, damping, restart)
-            ranks, measured = checkpoint_measuring(
-                ranks,
-                change=F.max(F.abs(F.col("previous") / F.col("rank") - 1)),
-                total=F.sum("rank"),
-                passed_on=F.sum(F.when(F.col("shards") > 0, F.col("rank")).otherwise(0.0)),
-            )
-            change, total = measured["change"], measured["total"]
-            # Any restart gives the same scores once they are normalised. The one that keeps the
-            # total steady gets there soonest.
-            restart = (total - damping * measured["passed_on"]) / count
+        step = partial(_rank_step, links, placement, damping)
+        scores = _settled_scores(nodes, graph["nodes"], step, damping, tolerance)
     finally:
         links.unpersist()
-    score = (F.col("rank") / total).alias("score")
-    return nodes.join(ranks, "id").select("node", "in_weight", score)
+    return nodes.join(scores, "id").select("node", "in_weight", "score")
+
+
+def _settled_scores(
+    nodes: DataFrame, count: int, step: Callable, damping: float, tolerance: float
+) -> DataFrame:
+    """Repeat ``step`` until no rank changes by more than the tolerance allows.
+
+    A change of e times the restart leaves every rank within e of its limit, in proportion. So does
+    a change of e times the rank, divided by the number of steps that a disturbance lasts. The two
+    allowances add up, and normalising can double their sum, so e is a quarter of the tolerance.
+    """
+    lasting = math.log(count / (1 - damping)) / -math.log(damping) + 1 / (1 - damping)
+    ranks, rank = nodes.select("id", "shards", F.lit(1.0).alias("rank")), F.col("rank")
+    restart = 1 - damping
+    while True:
+        for _ in range(_STEPS_PER_CHECKPOINT):
+            ranks = step(ranks, restart)
+        ranks, measured = checkpoint_measuring(
+            ranks,
+            change=F.max(F.abs(F.col("previous") - rank) / (restart + rank / lasting)),
+            total=F.sum(rank),
+            passed_on=F.sum(F.when(F.col("shards") > 0, rank).otherwise(0.0)),
+        )
+        if measured["change"] <= tolerance / 4:
+            return ranks.select("id", (rank / measured["total"]).alias("score"))
+        # Any restart gives the same scores once they are normalised. The one that keeps the total
+        # steady gets there soonest.
+        restart = (measured["total"] - damping * measured["passed_on"]) / count
 
 
-def _node_totals(edges: DataFrame) -> DataFrame:
+def _node_totals(edges: DataFrame, shard_size: int) -> DataFrame:
     ends = edges.select("weight", F.posexplode(F.array("source", "target")).alias("end", "node"))
     leaving = F.col("end") == 0
     totals = ends.groupBy("node").agg(
         F.sum(F.when(leaving, 0).otherwise(F.col("weight"))).alias("in_weight"),
         F.sum(F.when(leaving, F.col("weight"))).alias("out_weight"),
-        F.ceil(F.count_if(leaving & (F.col("weight") > 0)) / _EDGES_PER_SHARD).alias("shards"),
+        F.ceil(F.count_if(leaving & (F.col("weight") > 0)) / shard_size).alias("shards"),
     )
     return totals.withColumn("id", F.monotonically_increasing_id())
 
@@ -143,11 +157,13 @@ def _links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     return real.union(nodes.select("id", F.lit(0), "id", F.lit(0.0), "shards"))
 
 
-def _rank_step(links: DataFrame, ranks: DataFrame, damping: float, restart: float) -> DataFrame:
+def _rank_step(
+    links: DataFrame, placement: list[str], damping: float, ranks: DataFrame, restart: float
+) -> DataFrame:
     shards = F.sequence(F.lit(0), F.greatest(F.col("shards") - 1, F.lit(0)))
     offers = ranks.select(F.col("id").alias("source"), F.explode(shards).alias("shard"), "rank")
     return (
-        links.join(offers.hint("shuffle_hash"), ["source", "shard"])
+        links.join(offers.hint("shuffle_hash"), placement)
         .groupBy(F.col("target").alias("id"))
         .agg(
             F.max("own_shards").alias("shards"),

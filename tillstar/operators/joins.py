@@ -6,12 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from tillstar.session import shuffle_partitions
+
 # Keys with more than this share of the rows are salted, so there are at most 1 / share of them.
 # Milder skew is left to adaptive execution.
 HOT_KEY_SHARE = 0.01
 
 # A stream cannot be searched for hot keys beforehand, so all its keys are split this many ways.
 STREAM_SALTS = 16
+# Salts are hashed to partitions, so it takes several per partition to fill them evenly.
+_SALTS_PER_PARTITION = 8
 
 # Spark holds its broadcast threshold against compressed files, which take about this many times
 # their size in memory. A table that is measured in memory gets the same allowance.
@@ -67,7 +71,7 @@ def _salted(rows: DataFrame, table: DataFrame, keys: list[str]) -> tuple[DataFra
         salts, is_hot = STREAM_SALTS, F.lit(True)
         origin = F.xxhash64(*rows.columns)
     else:
-        salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
         is_hot = _is_hot_key(rows, keys)
         # The input partition separates even identical rows, and a task that is run again gets
         # the same number, which would not hold for a random salt.

@@ -7,10 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstar.operators.joins import lookup
 from tillstar.operators.rows import repeat_rows
-from tillstar.scratch import checkpoint
-
-# Lots are counted in 2**16 ranges, given by their leading bits.
-_LOW_BITS = 48
+from tillstar.scratch import checkpoint, checkpoint_measuring
 
 
 def stratified_sample(
@@ -22,11 +19,14 @@ def stratified_sample(
     range shows which ranges hold winners, and only those are sorted, each on its own.
     Adds the columns ``stratum_rows`` and ``sample_rows``.
     """
-    copies = repeat_rows(checkpoint(rows.groupBy(*rows.columns).count()), F.col("count"), "_copy")
+    counted, measured = checkpoint_measuring(rows.groupBy(*rows.columns).count(), n=F.sum("count"))
+    copies = repeat_rows(counted, F.col("count"), "_copy")
     # The hash skips nulls, so the flags keep rows apart that differ only in where their nulls are.
     nulls = [F.col(name).isNull() for name in rows.columns]
     lot = F.xxhash64(F.lit(seed).cast("bigint"), "_copy", *rows.columns, *nulls)
-    lots = copies.withColumn("_lot", lot).withColumn("_range", F.shiftright("_lot", _LOW_BITS))
+    # About sqrt(n) ranges of about sqrt(n) lots keep both of the windows below short.
+    range_bits = (measured["n"] or 0).bit_length() // 2 + 1
+    lots = copies.withColumn("_lot", lot).withColumn("_range", F.shiftright("_lot", 64 - range_bits))
 
     whole = Window.partitionBy(stratum)
     before = F.sum("_in_range").over(whole.orderBy("_range")) - F.col("_in_range")

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstar.functions.dates import month_number, period_start
+from tillstar.functions.dates import date_literal, month_number, period_start
 from tillstar.functions.measures import or_zero, ratio
 from tillstar.operators.calendars import without_gaps
 from tillstar.operators.rows import dated, present
@@ -84,7 +84,7 @@ def trailing_buyers(facts: DataFrame, spans: Sequence[int] = (1, 7, 30)) -> Data
         covers.withColumn("age", F.explode(F.sequence(F.lit(0), F.col("cover") - 1)))
         .groupBy(F.date_add("order_date", age).alias("order_date"))
         .agg(*counts)
-        .where(F.col("order_date") <= measured["last_day"])
+        .where(F.col("order_date") <= date_literal(measured["last_day"]))
     )
     return without_gaps(daily, "order_date")
 

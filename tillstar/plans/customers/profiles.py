@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.functions.dates import date_literal
 from tillstar.functions.measures import money_sum_or_zero, sales_measures
 from tillstar.operators.ordered import running_totals
 from tillstar.operators.rows import present
@@ -57,7 +58,7 @@ def with_recency(sales: DataFrame, *measures: Column) -> DataFrame:
         .agg(F.max("order_date").alias("last_date"), *measures)
     )
     buyers, measured = checkpoint_measuring(buyers, latest=F.max("last_date"))
-    recency = F.datediff(F.lit(measured["latest"]), "last_date").alias("recency_days")
+    recency = F.datediff(date_literal(measured["latest"]), "last_date").alias("recency_days")
     return buyers.select("user_id", recency, *buyers.columns[2:])
 
 

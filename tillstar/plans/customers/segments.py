@@ -1,7 +1,5 @@
 """Grouping buyers by how recently, how often and for how much they buy."""
 
-import math
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +11,7 @@ from tillstar.scratch import checkpoint
 from tillstar.sources.datasets import read_dataset
 
 _TRAITS = ("recency_days", "active_days", "revenue")
-_BUYERS_PER_TASK = 100_000
+_FEWEST_TASKS, _BUYERS_PER_TASK = 8, 1_000_000
 _MAX_ITERATIONS = 100
 # Fitting stops once no centre moves by more than this many standard deviations.
 _TOLERANCE = 0.005
@@ -41,7 +39,7 @@ def segment_buyers(facts: DataFrame, segments: int = 5, seed: int = 0) -> DataFr
     ]
     # Starting centres are sampled by position, so the layout is made to follow from the data.
     points = checkpoint(
-        buyers.repartition(math.ceil(count / _BUYERS_PER_TASK), "user_id")
+        buyers.repartition(max(_FEWEST_TASKS, count // _BUYERS_PER_TASK), "user_id")
         .sortWithinPartitions("user_id")
         .withColumn("features", array_to_vector(F.array(*point)))
     )

@@ -62,7 +62,7 @@ def _common_type(narrowest: Column, widest: Column) -> Column:
     return F.get(F.lit(list(_TYPES)), common)
 
 
-def screen_lines(uploads: DataFrame, target: str) -> Screened:
+def screen_lines(uploads: DataFrame, root: str) -> Screened:
     """Store the sound records of all uploads typed, and the other lines with the reason why.
 
     A file without the standard header is quarantined by its first line alone.
@@ -84,7 +84,8 @@ def screen_lines(uploads: DataFrame, target: str) -> Screened:
         .when(unreadable, "bad_number")
     )
     judged = split_records(lines).withColumns({**typed, "reason": reason, "line_text": line})
-    return store_screened(judged, "reason", target, SOUND_RECORDS, QUARANTINED_LINES)
+    folder = f"{root}/screened_lines"
+    return store_screened(judged, "reason", folder, SOUND_RECORDS, QUARANTINED_LINES)
 
 
 def reupload_changes(uploads: DataFrame) -> DataFrame:
@@ -127,7 +128,7 @@ def quarantine_csv_lines(
 ) -> DataFrame:
     """Split the uploaded files into typed records and a quarantine, and return the quarantine."""
     uploads = read_dataset(spark, data_dir, "csv_uploads")
-    return screen_lines(uploads, target or new_folder(spark, "screened-lines")).quarantined
+    return screen_lines(uploads, target or new_folder(spark, "warehouse")).quarantined
 
 
 def diff_reuploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,7 +74,7 @@ def _entries_by_spelling(sales: DataFrame, master: DataFrame) -> DataFrame:
 def dedupe_orders(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Reduce the extract to one row per order. Rows without an order id are stored aside."""
     sales = read_dataset(spark, data_dir, "raw_sales")
-    target = target or new_folder(spark, "deduplicated")
+    target = target or new_folder(spark, "warehouse")
     return best_row_per_order(set_aside_unidentified(sales, target))
 
 

@@ -40,5 +40,5 @@ def validate_sales(spark: SparkSession, data_dir: str, target: str | None = None
         read_dataset(spark, data_dir, "product_catalog"),
         read_dataset(spark, data_dir, "city_list"),
     )
-    target = target or new_folder(spark, "validated-sales")
-    return store_screened(checked, "reasons", target, SALES, FAILED_SALES).quarantined
+    folder = f"{target or new_folder(spark, 'warehouse')}/validated_sales"
+    return store_screened(checked, "reasons", folder, SALES, FAILED_SALES).quarantined

@@ -8,13 +8,9 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-
+from tillstar.session import runs_locally
 
-def runs_locally(spark: SparkSession) -> bool:
-    """Tell whether all tasks run in the session's own process."""
-    master = spark.sparkContext.master
-    return master == "local" or master.startswith("local[")
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -4,11 +4,17 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join partition even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing, without sorting, whenever every partition of one side turns out small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Raw zones hold many small files, which the default of 4 MB each spreads over too many tasks.
+    "spark.sql.files.openCostInBytes": "256k",
     # Let Spark remove checkpoint files once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression slows the building of plans severalfold.
@@ -24,3 +30,19 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def runs_locally(spark: SparkSession) -> bool:
+    """Tell whether all tasks run in the session's own process."""
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Choose the width of a shuffle that adaptive execution cannot narrow afterwards.
+
+    That is the session's setting. A local session that has none gets one partition per core.
+    """
+    if runs_locally(spark) and spark.conf.get(PARTITIONS_SETTING, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(PARTITIONS_SETTING))

@@ -5,6 +5,7 @@ from pyspark.sql.types import StructType
 
 from tillstar.operators.rows import project_rename
 from tillstar.schemas import HEADER_NAMES, SALES, with_names
+from tillstar.sources.filesystem import Folder
 from tillstar.sources.object_store import StoreSettings
 
 # Inner quotes are doubled, backslashes are plain text, and outer spaces belong to the value.
@@ -12,6 +13,7 @@ _DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -22,6 +24,7 @@ _ROWS_PER_FILE = 1_000_000
 
 def csv_sink(rows: DataFrame, path: str, store: StoreSettings = StoreSettings()) -> None:
     """Replace ``path`` by CSV files that each have a header. Null and empty text look alike."""
+    Folder(rows.sparkSession, path, store.hadoop_options()).require_only("", "part-*.csv")
     (
         rows.write.mode("overwrite")
         .options(**_DIALECT, **store.hadoop_options(), maxRecordsPerFile=_ROWS_PER_FILE)

@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 from collections.abc import Mapping
+from fnmatch import fnmatchcase
 
 from pyspark.sql import SparkSession
 
@@ -46,6 +47,12 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._path(name)))
         return [child for child in names if not child.startswith(("_", "."))]
 
+    def require_only(self, name: str, *patterns: str) -> None:
+        """Raise if a folder that is about to be overwritten holds more than earlier output."""
+        for child in self.children(name) if self.exists(name) else ():
+            if not any(fnmatchcase(child, pattern) for pattern in patterns):
+                raise FileExistsError(f"{self.uri}/{name} holds {child}, which no job wrote")
+
     def move(self, source: str, target: str) -> None:
         """Move a file to a path that is not in use, creating its folder."""
         destination = self._path(target)

@@ -5,7 +5,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.scratch import new_folder, runs_locally
+from tillstar.scratch import new_folder
+from tillstar.session import runs_locally
 from tillstar.sources.filesystem import Folder
 
 SETTING_PREFIX = "spark.tillstar.jdbc."

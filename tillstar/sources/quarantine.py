@@ -27,6 +27,8 @@ def store_screened(
     commit, so each stores the other's columns too, as nulls that take next to no room.
     """
     spark = rows.sparkSession
+    folder = Folder(spark, target)
+    folder.require_only("", "verdict=*")
     failed = F.col(reason).isNotNull()
     shared = [name for name in accepted.names if name in quarantined.names]
     own = [
@@ -41,7 +43,7 @@ def store_screened(
 
     def stored(name: str, schema: StructType) -> DataFrame:
         # Spark makes no folder for a verdict that no row has.
-        Folder(spark, target).make_folder(f"verdict={name}")
+        folder.make_folder(f"verdict={name}")
         return spark.read.schema(schema).parquet(f"{target}/verdict={name}")
 
     return Screened(stored("accepted", accepted), stored("quarantined", quarantined))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillstar.functions.dates import period_start
+from tillstar.functions.dates import date_literal, period_start
 from tillstar.operators.joins import lookup
 from tillstar.schemas import DATE, struct_of, with_names
 from tillstar.sources.filesystem import Folder
@@ -84,11 +84,11 @@ class Table:
     def read_between(self, start: dt.date | None, end: dt.date | None) -> DataFrame:
         """Read from ``start`` up to, but without, ``end``, opening only the periods touched."""
         rows, day = self._scan(), F.col(self.layout.column)
+        low, high = date_literal(start), date_literal(end)
         if start is not None:
-            first_period = period_start(F.lit(start), self.layout.grain)
-            rows = rows.where((F.col(PERIOD) >= first_period) & (day >= start))
+            rows = rows.where((F.col(PERIOD) >= period_start(low, self.layout.grain)) & (day >= low))
         if end is not None:
-            rows = rows.where((F.col(PERIOD) < end) & (day < end))
+            rows = rows.where((F.col(PERIOD) < high) & (day < high))
         return rows.drop(PERIOD)
 
     def read_periods(self, periods: Periods) -> DataFrame:
@@ -113,6 +113,7 @@ class Table:
 
     def replace(self, rows: DataFrame) -> "Table":
         """Replace the whole table by ``rows``, which must not be read from it."""
+        self._folder.require_only(self.name, f"{PERIOD}=*", "*part-*.parquet")
         writer = self._writer(rows)
         self._set_pending({"step": "replace"})
         writer.parquet(self.path)
@@ -273,5 +274,5 @@ def _periods_in(rows: DataFrame) -> Periods:
 
 
 def _is_among(period: Column, periods: Periods) -> Column:
-    dated = period.isin([day for day in periods if day is not None])
+    dated = period.isin([date_literal(day) for day in periods if day is not None])
     return dated | period.isNull() if None in periods else dated

@@ -8,8 +8,12 @@ import re
 from pathlib import Path
 
 
+def statement_files() -> dict[str, Path]:
+    """Return the file of every statement by its name."""
+    return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
+
+
 def statement(name: str) -> str:
     """Return the SQL in ``<name>.sql``, with each ``${other}`` replaced by that statement."""
-    (path,) = Path(__file__).parent.rglob(f"{name}.sql")
-    text = path.read_text(encoding="utf-8")
+    text = statement_files()[name].read_text(encoding="utf-8")
     return re.sub(r"\$\{(\w+)\}", lambda included: f"(\n{statement(included[1])})", text)

@@ -8,10 +8,13 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillstar.session import PARTITIONS_SETTING, shuffle_partitions
 from tillstar.sources.datasets import stream_dataset
 
 # State grows with the orders seen, so it is kept on disk and not on the executors' heap.
@@ -48,13 +51,28 @@ def once_each(messages: DataFrame, max_delay: str | None = None) -> DataFrame:
     such as ``"7 days"`` lets Spark forget older ids and drop messages that are later than that.
     """
     utc = F.concat(F.col("sent_at").cast("string"), F.lit("Z")).cast("timestamp_ltz")
-    messages = messages.withColumn("event_time", utc)
+    messages = _without_nearby_copies(messages).withColumn("event_time", utc)
     if max_delay is None:
         return messages.dropDuplicates(["message_id"])
     recent = messages.withWatermark("event_time", max_delay)
     return recent.dropDuplicates(["message_id", "event_time"])
 
 
+def _without_nearby_copies(messages: DataFrame) -> DataFrame:
+    """Drop the copies within each Arrow batch.
+
+    Deduplicating a stream has no step before its shuffle, so a storm of redeliveries of one message
+    would otherwise all go to one task.
+    """
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch["message_id"], return_index=True)
+            yield batch.take(firsts)
+
+    return messages.mapInArrow(first_copies, messages.schema)
+
+
 def append_to_table(stream: DataFrame, root: str, name: str, pace: Pace) -> DataFrame:
     """Append each row of ``stream`` exactly once to a Parquet table, and return the table."""
     spark, path = stream.sparkSession, f"{root}/{name}"
@@ -83,7 +101,8 @@ def apply_batches(
 def _run(spark: SparkSession, writer: DataStreamWriter, root: str, name: str, pace: Pace) -> None:
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = writer.option("checkpointLocation", f"{root}/_progress/{name}").trigger(**trigger)
-    with _settings_where_unset(spark, _STATE_SETTINGS):
+    width = {PARTITIONS_SETTING: str(shuffle_partitions(spark))}
+    with _settings_where_unset(spark, _STATE_SETTINGS | width):
         query = writer.start()
     try:
         query.awaitTermination()
