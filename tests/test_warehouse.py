@@ -43,8 +43,10 @@ EDGE_CASES = [
     ("match", "count", "revenue"), [("version", 8, 4_000_000_225), ("product_id", 11, 4_000_000_380)]
 )
 def test_totals_worked_out_by_hand(spark, match, count, revenue):
-    products, facts = reload.build_star(frame(spark, SALES, EDGE_CASES), match)
-    assert products.count() == 6
+    warehouse = Warehouse(spark)
+    reload.load_star(frame(spark, SALES, EDGE_CASES), warehouse, match)
+    assert warehouse.products.read().count() == 6
+    facts = warehouse.facts.read()
     totals = facts.agg(F.count("*"), F.count("product_key"), F.sum("total_price")).first()
     assert totals == (count, count - 1, revenue)
 

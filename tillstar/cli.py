@@ -13,7 +13,7 @@ from tillstar.plans.dashboard.charts import MEASURES, Chart, answer_chart
 from tillstar.plans.ingest.generate import demo_lists, generate_sales
 from tillstar.plans.ingest.landing import land_files
 from tillstar.plans.warehouse.database import publish_warehouse
-from tillstar.plans.warehouse.reload import load_from_zone
+from tillstar.plans.warehouse.reload import MATCHES, load_from_zone
 from tillstar.plans.warehouse.star import Warehouse
 from tillstar.session import build_session
 from tillstar.sources.csv_files import write_sales_csv
@@ -127,7 +127,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     added = command(load, "raw_zone", "warehouse")
     added.add_argument("--endpoint", help=endpoint)
-    added.add_argument("--match", choices=["version", "product_id"], default="version")
+    added.add_argument("--match", choices=MATCHES, default="version")
 
     for action in (refresh, publish, compact):
         command(action, "warehouse")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.dates import date_literal
 from tillstar.functions.measures import or_zero
 from tillstar.scratch import checkpoint_measuring
+from tillstar.session import shuffle_partitions
 
 
 def without_gaps(
@@ -21,7 +22,12 @@ def without_gaps(
     series, span = checkpoint_measuring(series, first=F.min(column), last=F.max(column))
     first, last = date_literal(span["first"]), date_literal(span["last"])
     dates = F.explode(F.sequence(first, last, F.expr(f"INTERVAL 1 {step}"))).alias(column)
-    groups = series.select(*group_by).distinct() if group_by else series.sparkSession.range(1)
+    spark = series.sparkSession
+    groups = spark.range(1)
+    if group_by:
+        # The groups look too few to be worth several tasks, until each becomes a whole calendar.
+        groups = series.select(*group_by).distinct()
+        groups = groups.repartition(shuffle_partitions(spark), *group_by)
     keys = [*group_by, column]
     zeros = {name: or_zero(name) for name in series.columns if name not in keys}
     return groups.select(*group_by, dates).join(series, keys, "left").withColumns(zeros)

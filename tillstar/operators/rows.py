@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.csv_lines import field_texts, split_fields, split_lines, typed_sales
 from tillstar.functions.dates import read_date
 from tillstar.functions.measures import line_total
+from tillstar.session import shuffle_partitions
 
 _LINES_PER_BLOCK = 1000
 _COPIES_PER_BLOCK = 10_000
@@ -63,7 +64,8 @@ def repeat_rows(rows: DataFrame, times: Column, name: str) -> DataFrame:
         "_start", F.explode(F.sequence(F.lit(1), times, block))
     )
     copies = F.explode(F.sequence(start, F.least(start + block - 1, times)))
-    return few.union(many.repartition(*many.columns)).withColumn(name, copies).drop("_start")
+    dealt_out = many.repartition(shuffle_partitions(rows.sparkSession), *many.columns)
+    return few.union(dealt_out).withColumn(name, copies).drop("_start")
 
 
 def file_lines(files: DataFrame, *keep: str) -> DataFrame:
@@ -78,7 +80,7 @@ def file_lines(files: DataFrame, *keep: str) -> DataFrame:
     return (
         files.select(*keep, split_lines(F.col("csv_text")).alias("lines"))
         .select(*keep, F.posexplode(blocks).alias("block_no", "block"))
-        .repartition(*keep, "block_no")
+        .repartition(shuffle_partitions(files.sparkSession), *keep, "block_no")
         .select(*keep, "block_no", F.posexplode("block").alias("offset", "line"))
         .select(*keep, line_no.alias("line_no"), "line")
     )

@@ -4,8 +4,6 @@ A *version* of a product is a distinct id, name, category and price. The dimensi
 version, and a fact names the version that was sold.
 """
 
-from typing import Literal
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,8 +19,6 @@ from tillstar.sources.tables import DateLayout, Table
 
 KEY = "product_key"
 
-Match = Literal["version", "product_id"]
-
 
 def dim_products(sales: DataFrame) -> DataFrame:
     """Build the dimension of ``sales`` with content keys, and check that the keys are unique."""
@@ -37,16 +33,11 @@ def fact_sales(sales: DataFrame) -> DataFrame:
     return enrich(sales).withColumn(KEY, key).select(*FACTS.names)
 
 
-def facts_by_lookup(sales: DataFrame, products: DataFrame, match: Match = "version") -> DataFrame:
-    """Give sales the fact columns, with the keys of an existing dimension.
-
-    Matching on ``product_id`` alone repeats each sale for every version of its product, which
-    inflates all totals. It exists to reproduce the figures of warehouses that were loaded so.
-    """
-    on = {"version": VERSION_COLUMNS, "product_id": ["product_id"]}[match]
+def facts_by_lookup(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Give sales the fact columns, with the keys that an existing dimension has for them."""
     # An inherited dimension can hold a version twice, which must not double its sales.
     versions = products.groupBy(*VERSION_COLUMNS).agg(F.min(KEY).alias(KEY))
-    return dimensions.key_lookup(enrich(sales), versions, on, KEY)
+    return dimensions.key_lookup(enrich(sales), versions, VERSION_COLUMNS, KEY)
 
 
 def with_versions(facts: DataFrame, products: DataFrame) -> DataFrame:

@@ -46,6 +46,10 @@ class DateLayout:
         """Return the period of each row."""
         return period_start(F.col(self.column), self.grain)
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Bring each period's rows together in well-sized partitions, splitting a large period."""
+        return rows.withColumn(PERIOD, self.period()).hint("rebalance", PERIOD).drop(PERIOD)
+
 
 class Table:
     """The table ``name`` in the folder ``root``.
@@ -111,10 +115,13 @@ class Table:
         """Find the periods that ``rows`` belong in."""
         return _periods_in(rows.select(self.layout.period().alias(PERIOD)))
 
-    def replace(self, rows: DataFrame) -> "Table":
-        """Replace the whole table by ``rows``, which must not be read from it."""
+    def replace(self, rows: DataFrame, gathered: bool = False) -> "Table":
+        """Replace the whole table by ``rows``, which must not be read from it.
+
+        Rows that have been ``gathered`` by the table's layout are not shuffled again.
+        """
         self._folder.require_only(self.name, f"{PERIOD}=*", "*part-*.parquet")
-        writer = self._writer(rows)
+        writer = self._writer(rows, gathered)
         self._set_pending({"step": "replace"})
         writer.parquet(self.path)
         self._set_pending({})
@@ -208,15 +215,12 @@ class Table:
             schema = struct_of(schema, **{PERIOD: DATE})
         return self.spark.read.schema(schema).parquet(path)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, gathered: bool = False) -> DataFrameWriter:
         rows = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
         if self.layout:
-            # Rebalancing gathers each period into well-sized files and splits a large one.
-            rows = (
-                rows.withColumn(PERIOD, self.layout.period())
-                .hint("rebalance", PERIOD)
-                .sortWithinPartitions(PERIOD, self.layout.column)
-            )
+            rows = rows if gathered else self.layout.gather(rows)
+            rows = rows.withColumn(PERIOD, self.layout.period())
+            rows = rows.sortWithinPartitions(PERIOD, self.layout.column)
         return self._writer_of_stored(rows.withColumnsRenamed(self._stored_names))
 
     def _writer_of_stored(self, rows: DataFrame, overwrite: str = "static") -> DataFrameWriter:
