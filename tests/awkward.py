@@ -10,9 +10,9 @@ from pathlib import Path
 from tests.support import fact, listing, message, sale, upload, version, write_datasets
 from tillstar.schemas import STANDARD_HEADER
 
-CITIES = ["Quorvale", "Quorvale", " quorvale ", "Drummoq, Upper", "Zén", "Zén", "", None]
+CITIES = ["Quorvale", "Quorvale", " quorvale ", "Drummoq, Upper", "Zén", "Ze\u0301n", "", None]
 CATEGORIES = ["Workshop", "Workshop", "Outdoor", "outdoor", "", None]
-PRODUCT_IDS = ["A", "A", "A", "a ", "B", "C", "D", "E", "～", "\U0001f600", "N", "", None]
+PRODUCT_IDS = ["A", "A", "A", "a ", "B", "C", "D", "E", "\uff5e", "\U0001f600", "N", "", None]
 NAMES = ["Kettle", " KETTLE", 'Pen, 6" blue', "back\\slash\\", "two\nlines", "cr\r\nlf\r", "", None]
 PRICES = [10, 10, 10, "9.99", "0.01", 0, -5, 31, "9999999999.99", None]
 QUANTITIES = [1, 1, 2, 3, 5, 6, 0, -2, 2**31 - 1, None]
@@ -55,13 +55,13 @@ def uploads() -> list[dict]:
         ("plain.csv", csv_file(GOOD_LINE, ODD_LINES[1], ODD_LINES[1]), 40),
         ("plain.csv", None, 50),
         ("tie.csv", csv_file(GOOD_LINE), 3),
-        ("tie.csv", "﻿" + csv_file(*ODD_LINES, end="\r\n") + GOOD_LINE, 3),
+        ("tie.csv", "\ufeff" + csv_file(*ODD_LINES, end="\r\n") + GOOD_LINE, 3),
         ("tie.csv", csv_file(ODD_LINES[2]), 1),
         ("never.csv", None, 4),
         ("emptied.csv", csv_file(GOOD_LINE), 5),
         ("emptied.csv", "", 70),
         ("emptied.csv", "", 71),
-        ("mark.csv", "﻿", 6),
+        ("mark.csv", "\ufeff", 6),
         ("header.csv", STANDARD_HEADER, 6),
         ("late header.csv", "\n" + csv_file(GOOD_LINE), 7),
         ("swapped.csv", csv_file(GOOD_LINE).replace("Price,Quantity", "Quantity,Price"), 8),

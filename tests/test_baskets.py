@@ -6,7 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import rows_of
-from tillstar.operators.baskets import Baskets
+from tillstar.operators.baskets import Baskets, Limits
+from tillstar.operators.itemsets import frequent_sets
+
+TIGHT_LIMITS = Limits(narrow_size=4, tile_size=5, baskets_per_set=3)
 
 
 @pytest.fixture(scope="module")
@@ -17,11 +20,11 @@ def contents():
     return small + [draw.sample(common + rare, 9) for _ in range(9)]
 
 
-@pytest.fixture(scope="module", params=[64, 4], ids=["all narrow", "some wide"])
+@pytest.fixture(scope="module", params=[Limits(), TIGHT_LIMITS], ids=["within limits", "beyond"])
 def baskets(spark, contents, request):
     members = [(number, item) for number, items in enumerate(contents) for item in items]
     rows = spark.createDataFrame(members * 2, "basket int, product string")
-    return Baskets(rows, ["basket"], "product", narrow_size=request.param, tile_size=5)
+    return Baskets(rows, ["basket"], "product", request.param)
 
 
 def test_top_partners_equal_brute_force(baskets, contents):
@@ -43,7 +46,7 @@ def test_frequent_sets_equal_brute_force(baskets, contents):
     )
     expected = sorted((list(subset), n) for subset, n in subsets.items() if n >= 3)
     assert max(len(subset) for subset, _ in expected) >= 5
-    assert sorted(map(tuple, baskets.frequent_sets(3).collect())) == expected
+    assert sorted(map(tuple, frequent_sets(baskets, 3).collect())) == expected
 
 
 def test_huge_baskets_are_not_written_out_as_pairs(spark):

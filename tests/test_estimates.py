@@ -17,7 +17,8 @@ from tillstar.statements import statement
 
 @pytest.fixture(params=["sample", "awkward", "empty"])
 def data_dir(request, awkward_dir, empty_dir):
-    return {"sample": sample_dir("sf0.01"), "awkward": awkward_dir, "empty": empty_dir}[request.param]
+    folders = {"sample": sample_dir("sf0.01"), "awkward": awkward_dir, "empty": empty_dir}
+    return folders[request.param]
 
 
 def test_buyer_estimates_are_within_five_percent(spark, data_dir):
@@ -51,10 +52,12 @@ def test_percentile_estimates_are_real_values_of_nearly_the_right_rank(spark, da
 
 
 def test_heavy_products_are_all_found(spark, data_dir):
-    counts = dict(run_sql("SELECT product_id, count(product_id) FROM raw_sales GROUP BY 1", data_dir)[1])
+    _, exact = run_sql("SELECT product_id, count(product_id) FROM raw_sales GROUP BY 1", data_dir)
+    counts = dict(exact)
     total = sum(counts.values())
     reported = approx_heavy_products(spark, data_dir).collect()
-    assert {row.product_id for row in reported} >= {p for p, n in counts.items() if n >= total / 200}
+    heavy = {product for product, count in counts.items() if count >= total / 200}
+    assert {row.product_id for row in reported} >= heavy
     for product, estimate, rows in reported:
         assert rows == total and counts[product] >= 0.004 * total
         assert abs(estimate - counts[product]) <= math.ceil(total / 1000)
@@ -63,7 +66,8 @@ def test_heavy_products_are_all_found(spark, data_dir):
 def test_heavy_values_stand_out_among_more_values_than_the_sketch_holds(spark):
     position = F.col("id") % 1000
     value = F.when(position < 5, -1).when(position < 8, -2).otherwise(F.col("id"))
-    (found,) = heavy_values(spark.range(300_000, numPartitions=3).select(value.alias("v")), "v").collect()
+    rows = spark.range(300_000, numPartitions=3).select(value.alias("v"))
+    (found,) = heavy_values(rows, "v").collect()
     assert found.v == -1 and abs(found.count_estimate - 1500) <= 300
 
 

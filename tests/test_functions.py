@@ -33,8 +33,8 @@ def test_dates_are_read_or_become_null(spark, ansi):
         "2024-2": day("2024-02-01"),
         "2024": day("2024-01-01"),
     }
-    unreadable = ["2023-02-29", "05.01.2024", "202401", "-2024-01-01", "2024-01 x", "0000", "", None]
-    expected = {**readable, **dict.fromkeys(unreadable)}
+    unreadable = ["2023-02-29", "05.01.2024", "202401", "-2024-01-01", "2024-01 x", "0000", ""]
+    expected = {**readable, **dict.fromkeys(unreadable), None: None}
     with settings(spark, {"spark.sql.ansi.enabled": ansi}):
         assert evaluate(spark, read_date, expected) == expected
 
@@ -57,7 +57,8 @@ def test_the_largest_total_is_exact(spark):
 def test_a_content_key_can_be_recomputed_anywhere(spark):
     sales = frame(spark, SALES, [sale(product_name="Cup\U0001f600", category=None, price="0.5")])
     digest = hashlib.md5("1:A|4:Cup\U0001f600|N|4:0.50".encode()).hexdigest()
-    assert sales.select(content_key(*map(F.col, VERSION_COLUMNS))).first()[0] == int(digest[:15], 16)
+    (key,) = sales.select(content_key(*map(F.col, VERSION_COLUMNS))).first()
+    assert key == int(digest[:15], 16)
 
 
 def test_content_keys_tell_lookalike_rows_apart(spark):
@@ -67,7 +68,7 @@ def test_content_keys_tell_lookalike_rows_apart(spark):
 
 
 def test_spelling_ignores_form_case_and_spacing_but_not_accents(spark):
-    expected = {" ZÉN   Port ": "zén port", "Zen Port": "zen port", "": "", None: None}
+    expected = {" ZE\u0301N   Port ": "zén port", "Zen Port": "zen port", "": "", None: None}
     assert evaluate(spark, spelling_key, expected) == expected
 
 

@@ -4,7 +4,6 @@ from collections import Counter
 
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.sql import functions as F
 
 from tests.awkward import GOOD_LINE, ODD_KEYS, csv_file
 from tests.support import frame, listing, money, rows_of, sale, sample_dir, settings, upload
@@ -29,7 +28,7 @@ def land(zone, *uploads):
 
 
 def test_a_file_lands_byte_for_byte_under_its_key(zone, tmp_path):
-    text = "﻿" + csv_file("岚", end="\r\n")
+    text = "\ufeff" + csv_file("岚", end="\r\n")
     (receipt,) = land(zone, upload(1, "2024/orders (final).csv", text)).collect()
     assert (tmp_path / "raw zone/shop/2024/orders (final).csv").read_bytes() == text.encode()
     assert receipt.content_md5 == hashlib.md5(text.encode()).hexdigest()
@@ -61,7 +60,7 @@ def test_files_without_the_header_are_reported_even_when_split_or_empty(spark, z
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
         sales, rejected = zone.read_sales()
     assert sales.count() == 200
-    assert sorted(row.path for row in rejected.collect()) == ["shop/empty.csv", "shop/no header.csv"]
+    assert sorted(rejected.collect()) == [("shop/empty.csv",), ("shop/no header.csv",)]
 
 
 def test_source_files_and_folders_are_copied_unchanged(zone, tmp_path):
@@ -96,7 +95,7 @@ def test_screening_stores_the_sound_records_typed(spark, tmp_path):
 
 
 def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
-    draw, pieces = random.Random(4), [*'a ,"\\\n\r\t#\x00﻿岚', '""', "\r\n", "null"]
+    draw, pieces = random.Random(4), [*'a ,"\\\n\r\t#\x00\ufeff岚', '""', "\r\n", "null"]
 
     def text():
         return "".join(draw.choices(pieces, k=draw.randint(1, 4)))

@@ -52,7 +52,8 @@ def test_the_forecast_beats_repeating_last_week(spark, data_dir, orders):
     assert len(days) == 28 * sold[sold.order_date < FORECAST_START].category.nunique()
     for category, date, actual, naive, _ in days.itertuples(index=False):
         last_week = FORECAST_START + dt.timedelta(days=(date - FORECAST_START).days % 7 - 7)
-        assert (actual, naive) == (units.get((category, date), 0), units.get((category, last_week), 0))
+        assert actual == units.get((category, date), 0)
+        assert naive == units.get((category, last_week), 0)
     errors = days[["forecast_units", "naive_units"]].sub(days.actual_units, axis=0).abs().sum()
     assert errors.forecast_units <= 0.9 * errors.naive_units
     assert (days.forecast_units >= 0).all()
@@ -60,11 +61,19 @@ def test_the_forecast_beats_repeating_last_week(spark, data_dir, orders):
     assert rows_of(blind.drop("actual_units")) == rows_of(result.drop("actual_units"))
 
 
+def test_the_forecast_keeps_a_weekly_pattern_despite_one_huge_day(spark):
+    history = [FORECAST_START - dt.timedelta(days=back) for back in range(1, 365)]
+    sales = [sale(order_date=str(date)) for date in history for _ in range(2 + date.weekday())]
+    spike = [sale(order_date=str(history[40]))] * 1000
+    for row in demand_forecast(frame(spark, SALES, sales + spike), FORECAST_START).collect():
+        assert row.forecast_units == pytest.approx(2 + row.order_date.weekday(), rel=0.1)
+
+
 def test_repeat_scores_beat_recency_and_are_calibrated(spark, data_dir, orders):
     result = repeat_purchase_scores(spark, data_dir)
     users = result.toPandas().set_index("user_id")
     last_days = orders[orders.order_date < CUTOFF].groupby("user_id").order_date.max()
-    assert users.recency_days.to_dict() == {user: (CUTOFF - d).days for user, d in last_days.items()}
+    assert users.recency_days.to_dict() == last_days.map(lambda d: (CUTOFF - d).days).to_dict()
     returned = orders[orders.order_date.between(CUTOFF, day("2025-06-30"))].user_id
     assert (users.bought_again == users.index.isin(returned)).all()
     by_recency = area_under_curve(-users.recency_days, users.bought_again)
@@ -89,7 +98,8 @@ def test_segments_are_tight_ordered_and_repeatable(spark, data_dir):
 
 
 def test_recommendations_beat_best_sellers(spark, data_dir, orders):
-    listed = {product for (product,) in run_sql("SELECT product_id FROM product_catalog", data_dir)[1]}
+    catalog = read_dataset(spark, data_dir, "product_catalog")
+    listed = {row.product_id for row in catalog.collect()}
     purchases = orders[orders.product_id.isin(listed)].dropna(subset="user_id")
     earlier = purchases[purchases.order_date < CUTOFF]
     bought = earlier.groupby("user_id").product_id.agg(set)
@@ -106,9 +116,9 @@ def test_recommendations_beat_best_sellers(spark, data_dir, orders):
         assert len(set(picks.product_id) & (listed - bought[user])) == 10
         wanted = later.get(user, set())
         hits += len(wanted & set(picks.product_id))
-        best_seller_hits += len(wanted & set([p for p in best_sellers if p not in bought[user]][:10]))
+        unbought = [product for product in best_sellers if product not in bought[user]]
+        best_seller_hits += len(wanted & set(unbought[:10]))
     assert hits > 1.1 * best_seller_hits
-    catalog = read_dataset(spark, data_dir, "product_catalog")
     blind = recommendations(sales_before(spark, data_dir, CUTOFF), catalog, CUTOFF)
     assert rows_of(blind) == rows_of(result)
 

@@ -17,7 +17,8 @@ from tests.support import (
     version,
     write_datasets,
 )
-from tillstar.operators import dimensions
+from tillstar.functions import keys
+from tillstar.operators.dimensions import KeyCollisionError
 from tillstar.plans.quality.cleaning import conform_sales_text, conform_text, dedupe_orders
 from tillstar.plans.quality.validation import validate_sales
 from tillstar.plans.warehouse import incremental, reload, repair, view
@@ -40,7 +41,8 @@ EDGE_CASES = [
 
 
 @pytest.mark.parametrize(
-    ("match", "count", "revenue"), [("version", 8, 4_000_000_225), ("product_id", 11, 4_000_000_380)]
+    ("match", "count", "revenue"),
+    [("version", 8, 4_000_000_225), ("product_id", 11, 4_000_000_380)],
 )
 def test_totals_worked_out_by_hand(spark, match, count, revenue):
     warehouse = Warehouse(spark)
@@ -60,24 +62,34 @@ def test_a_stopped_and_smaller_reload_leaves_no_stale_rows(spark, awkward_dir, t
     reload.reload_star(spark, awkward_dir, target)
     with stopping_at(Table, "replace", 2):
         reload.reload_star(spark, smaller, target)
-    assert_matches_sql(reload.reload_star(spark, smaller, target), statement("reload_star"), smaller)
+    facts = reload.reload_star(spark, smaller, target)
+    assert_matches_sql(facts, statement("reload_star"), smaller)
     stored = spark.read.parquet(f"{target}/dim_products")
     assert stored.columns == ["ProductID", "ProductName", "Category", "Price", "product_key"]
     assert stored.count() == 6
 
 
-def test_a_key_collision_ends_a_load_before_anything_is_replaced(spark, tmp_path, monkeypatch):
-    target, data_dir = str(tmp_path / "star"), write_datasets(tmp_path, raw_sales=EDGE_CASES)
-    before = rows_of(reload.reload_star(spark, data_dir, target))
-    monkeypatch.setattr(dimensions, "content_key", lambda *values: F.lit(1))
-    with pytest.raises(dimensions.KeyCollisionError):
-        reload.reload_star(spark, data_dir, target)
-    assert rows_of(Warehouse(spark, target).facts_with_versions()) == before
+def test_a_load_resolves_colliding_keys(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keys, "_KEY_HEX_DIGITS", 2)
+    data_dir = write_datasets(tmp_path, raw_sales=[sale(n, price=n) for n in range(40)])
+    with pytest.raises(KeyCollisionError):
+        reload.build_product_dimension(spark, data_dir)
+    facts = reload.reload_star(spark, data_dir)
+    assert rows_of(facts.select("order_id", "price")) == Counter((n, n) for n in range(40))
+
+
+def test_a_collision_ends_rekeying_before_anything_is_written(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keys, "_KEY_HEX_DIGITS", 1)
+    products = [version(n, price=n) for n in range(17)]
+    data_dir = write_datasets(tmp_path, stored_products=products, stored_facts=[fact()])
+    with pytest.raises(KeyCollisionError):
+        repair.rekey_star(spark, data_dir, str(tmp_path / "star"))
+    assert not Warehouse(spark, str(tmp_path / "star")).tables()
 
 
 def test_a_failed_stage_stops_the_later_ones_and_a_restart_finishes(spark, awkward_dir, tmp_path):
     folders = str(tmp_path / "star"), str(tmp_path / "zone")
-    with stopping_at(Warehouse, "replace_star"):
+    with stopping_at(reload, "load_star"):
         reload.lake_to_dashboard(spark, awkward_dir, *folders)
     warehouse = Warehouse(spark, folders[0])
     assert not warehouse.view.exists()
@@ -98,7 +110,8 @@ def test_new_keys_avoid_those_of_other_versions_and_of_orphans(spark, tmp_path):
         stored_facts=[fact(9, product_key=taken[1])],
     )
     facts = incremental.append_new_facts(spark, data_dir)
-    assert rows_of(facts.select("order_id", "product_id")) == Counter([(1, "X"), (2, "Y"), (9, None)])
+    expected = Counter([(1, "X"), (2, "Y"), (9, None)])
+    assert rows_of(facts.select("order_id", "product_id")) == expected
     assert not {row.product_key for row in facts.where("is_new").collect()} & set(taken)
 
 
@@ -170,7 +183,8 @@ def test_accepted_and_quarantined_rows_add_up_to_the_extract(spark, awkward_dir,
 def test_rows_without_an_order_id_are_set_aside(spark, awkward_dir, tmp_path):
     dedupe_orders(spark, awkward_dir, str(tmp_path))
     expected = read_dataset(spark, awkward_dir, "raw_sales").where("order_id IS NULL")
-    assert rows_of(spark.read.parquet(str(tmp_path / "sales_without_order_id"))) == rows_of(expected)
+    aside = spark.read.parquet(str(tmp_path / "sales_without_order_id"))
+    assert rows_of(aside) == rows_of(expected)
 
 
 def test_conforming_twice_changes_nothing(spark, awkward_dir):

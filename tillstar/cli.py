@@ -109,7 +109,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands.add_parser("jobs", help="List the jobs that the run command takes.")
 
     def command(action: Callable, *positionals: str) -> argparse.ArgumentParser:
-        added = commands.add_parser(action.__name__, help=action.__doc__, description=action.__doc__)
+        summary = action.__doc__
+        added = commands.add_parser(action.__name__, help=summary, description=summary)
         added.set_defaults(action=action)
         for name in positionals:
             added.add_argument(name)

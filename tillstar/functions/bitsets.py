@@ -17,8 +17,12 @@ def word_of(number: Column | str) -> Column:
 
 def word_bits(number: Column) -> Column:
     """Aggregate numbers of one word into its bits."""
-    position = number.bitwiseAND(WORD_SIZE - 1).cast("int")
-    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), position))
+    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), _position(number)))
+
+
+def word_holds(bits: Column, number: Column) -> Column:
+    """Tell whether ``number`` is in its word. A missing word holds nothing."""
+    return F.getbit(bits, _position(number)).eqNullSafe(1)
 
 
 def run_starts(bits: Column) -> Column:
@@ -30,3 +34,7 @@ def run_length(bits: Column, position: Column) -> Column:
     """Count the consecutive set bits from ``position`` upwards."""
     digits = F.bin(F.call_function("shiftrightunsigned", bits, position))
     return F.length(digits) - F.length(F.rtrim(digits, F.lit("1")))
+
+
+def _position(number: Column) -> Column:
+    return number.bitwiseAND(WORD_SIZE - 1).cast("int")

@@ -36,12 +36,11 @@ def period_start(day: Column, grain: str) -> Column:
 def periods_at(day: Column, grains: Sequence[str]) -> Column:
     """List the ``(grain, period_start)`` of ``day`` at each grain. All time has a null start."""
 
-    def start(grain: str) -> Column:
-        return F.lit(None).cast("date") if grain == ALL_TIME else period_start(day, grain)
+    def period(grain: str) -> Column:
+        start = date_literal(None) if grain == ALL_TIME else period_start(day, grain)
+        return F.struct(F.lit(grain).alias("grain"), start.alias("period_start"))
 
-    return F.array(
-        *[F.struct(F.lit(name).alias("grain"), start(name).alias("period_start")) for name in grains]
-    )
+    return F.array(*map(period, grains))
 
 
 def month_number(day: Column) -> Column:

@@ -9,7 +9,7 @@ are written out as pairs. *Wide* baskets are counted without that, in two parts:
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from functools import reduce
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -18,12 +18,27 @@ from pyspark.sql import functions as F
 
 from tillstar.operators.joins import lookup
 from tillstar.operators.ordered import numbered, top_per_group
-from tillstar.scratch import checkpoint, checkpoint_measuring, spool
+from tillstar.scratch import checkpoint
 from tillstar.session import shuffle_partitions
 
 _PAIR = ["item", "partner"]
 
 
+@dataclass(frozen=True)
+class Limits:
+    """Where one exact method takes over from another. Results do not depend on these.
+
+    Attributes:
+        narrow_size: the most items of a basket that is written out as pairs.
+        tile_size: the number of items along each side of a matrix tile.
+        baskets_per_set: the most baskets of a set whose extensions one task may search.
+    """
+
+    narrow_size: int = 64
+    tile_size: int = 2048
+    baskets_per_set: int = 20_000
+
+
 class Baskets:
     """The sets of ``item`` values per combination of the ``basket`` columns. None may be null.
 
@@ -34,21 +49,15 @@ class Baskets:
     """
 
     def __init__(
-        self,
-        rows: DataFrame,
-        basket: Sequence[str],
-        item: str,
-        narrow_size: int = 64,
-        tile_size: int = 1024,
+        self, rows: DataFrame, basket: Sequence[str], item: str, limits: Limits = Limits()
     ):
         self._basket = list(basket)
-        self._narrow_size = narrow_size
-        self._tile_size = tile_size
+        self.limits = limits
         self.members = checkpoint(rows.select(*basket, F.col(item).alias("item")).distinct())
         self.supports = checkpoint(_supports(self.members))
         sizes = self.members.groupBy(*basket).count()
         self.count, self._wide_count = sizes.agg(
-            F.count("*"), F.count_if(F.col("count") > narrow_size)
+            F.count("*"), F.count_if(F.col("count") > limits.narrow_size)
         ).first()
 
     def top_partners(self, count: int, min_shared: int) -> DataFrame:
@@ -56,40 +65,20 @@ class Baskets:
         pairs = self._pairs(self._members_with_support(min_shared), min_shared, best=count)
         return top_per_group(pairs, ["item"], [F.desc("shared"), "partner"], count)
 
-    def frequent_sets(self, min_shared: int) -> DataFrame:
-        """List the sorted ``items`` of all sets of two or more in ``min_shared`` baskets.
+    def frequent_pairs(self, min_shared: int) -> DataFrame:
+        """List each pair in ``min_shared`` baskets once, with the rarer as ``item``."""
+        pairs = self._pairs(self._members_with_support(min_shared), min_shared)
+        once = checkpoint(pairs.where(F.col("item") < F.col("partner")))
+        return checkpoint(_rarer_first(once, self.supports))
 
-        Sets grow from their rarest item. A row of the working table holds a frequent set, the
-        ``tail`` of items that may extend it, and the ``weight`` of baskets that look so. A tail
-        has only items that are frequent with the set, so the size of the result bounds it.
-        """
-        members = self._members_with_support(min_shared)
-        pairs = self._pairs(members, min_shared).where(F.col("item") < F.col("partner"))
-        pairs = checkpoint(_rarer_first(pairs, self.supports))
-        found = [pairs.select(F.array(*_PAIR).alias("items"), "shared")]
-        growing = (
-            _occurrences(pairs, members)
+    def partners_in_baskets(self, pairs: DataFrame) -> DataFrame:
+        """For each basket and ``item`` of ``pairs``, list its ``partners`` that are in it too."""
+        paired = pairs.select(F.explode(F.array(*_PAIR)).alias("item"))
+        return (
+            _occurrences(pairs, lookup(self.members, paired, "item", "semi"))
             .groupBy(*self._basket, "item")
-            .agg(F.sort_array(F.collect_list("partner")).alias("tail"))
-            .select(F.array("item").alias("items"), "tail", F.lit(1).alias("weight"))
+            .agg(F.sort_array(F.collect_list("partner")).alias("partners"))
         )
-        while True:
-            growing = spool(_grown_by_one(growing))
-            steps, measured = checkpoint_measuring(
-                growing.select("items", F.explode("tail").alias("next"), "weight")
-                .groupBy("items", "next")
-                .agg(F.sum("weight").alias("shared"))
-                .where(F.col("shared") >= min_shared),
-                sets=F.count("*"),
-            )
-            found.append(steps.select(F.array_append("items", F.col("next")), "shared"))
-            if measured["sets"] < 2:
-                break
-            frequent = steps.groupBy("items").agg(F.collect_list("next").alias("frequent"))
-            growing = lookup(growing, frequent, "items", "inner").select(
-                "items", F.array_intersect("tail", "frequent").alias("tail"), "weight"
-            )
-        return reduce(DataFrame.union, found).withColumn("items", F.sort_array("items"))
 
     def _members_with_support(self, support: int) -> DataFrame:
         common = self.supports.where(F.col("support") >= support).select("item")
@@ -104,7 +93,7 @@ class Baskets:
             return _both_ways(_narrow_pairs(members).where(F.col("shared") >= min_shared))
         basket = self._basket
         sizes = members.groupBy(*basket).count()
-        wide = checkpoint(sizes.where(F.col("count") > self._narrow_size).select(*basket))
+        wide = checkpoint(sizes.where(F.col("count") > self.limits.narrow_size).select(*basket))
         in_wide = checkpoint(lookup(members, wide, basket, "semi"))
         known = checkpoint(_narrow_pairs(lookup(members, wide, basket, "anti")))
         seen_again = _occurrences(checkpoint(_rarer_first(known, _supports(in_wide))), in_wide)
@@ -116,7 +105,7 @@ class Baskets:
         )
         return (
             _both_ways(completed)
-            .union(_tiled_pairs(in_wide, min_shared, best, self._tile_size))
+            .union(_tiled_pairs(in_wide, min_shared, best, self.limits.tile_size))
             .groupBy(*_PAIR)
             .agg(F.max("shared").alias("shared"))
         )
@@ -130,11 +119,6 @@ def _supports(members: DataFrame) -> DataFrame:
     return members.groupBy("item").agg(F.count("*").alias("support"))
 
 
-def _after(items: str, index: str) -> Column:
-    """Return the part of an array after the element at ``index``, counted from 0."""
-    return F.slice(items, F.col(index) + 2, F.size(items))
-
-
 def _narrow_pairs(members: DataFrame) -> DataFrame:
     """Count the pairs of narrow baskets, smaller item first."""
     return (
@@ -169,19 +153,6 @@ def _occurrences(pairs: DataFrame, members: DataFrame) -> DataFrame:
     return candidates.join(partners, partners.columns, "semi")
 
 
-def _grown_by_one(growing: DataFrame) -> DataFrame:
-    """Move each item of a tail into the set, keeping the items after it as the new tail."""
-    return (
-        growing.select("*", F.posexplode("tail").alias("index", "next"))
-        .where(F.col("index") + 1 < F.size("tail"))
-        .groupBy(
-            F.array_append("items", F.col("next")).alias("items"),
-            _after("tail", "index").alias("tail"),
-        )
-        .agg(F.sum("weight").alias("weight"))
-    )
-
-
 def _tiled_pairs(members: DataFrame, min_shared: int, best: int | None, size: int) -> DataFrame:
     """Count pairs in ``size`` by ``size`` tiles of the co-occurrence matrix, a tile to a group."""
     contenders = _supports(members).where(F.col("support") >= min_shared).select("item")
@@ -204,6 +175,8 @@ def _tiled_pairs(members: DataFrame, min_shared: int, best: int | None, size: in
             _tile_counter(size, min_shared, best), "number long, partner_number long, shared long"
         )
     )
+    if best is not None:
+        cells = top_per_group(cells, ["number"], [F.desc("shared"), "partner_number"], best)
     cells = lookup(checkpoint(cells), numbers, "number")
     cells = lookup(cells, numbers.toDF("partner", "partner_number"), "partner_number")
     return cells.select(*_PAIR, "shared")
@@ -213,23 +186,28 @@ def _tile_counter(size: int, min_shared: int, best: int | None) -> Callable:
     """Build the task function. It is a closure so that executors need not import this package."""
 
     def count_tile(blocks: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros((size, size), np.int64)
+        counts = np.zeros((size, size), np.uint32)
+        cells = counts.reshape(-1)
         for batch in batches:
             for rows, columns in zip(batch["rows"], batch["columns"]):
-                counts[rows[:, None], columns] += 1
+                cells[np.add.outer(rows * size, columns, dtype=np.intp).ravel()] += 1
         if blocks[0] == blocks[1]:
             np.fill_diagonal(counts, 0)
-        if best is not None:
-            # Items are numbered in their own order, so a stable sort gives ties to the smaller.
-            beaten = np.argsort(-counts, axis=1, kind="stable")[:, best:]
-            np.put_along_axis(counts, beaten, 0, axis=1)
-        rows, columns = np.nonzero(counts >= min_shared)
-        yield pd.DataFrame(
-            {
-                "number": blocks[0] * size + rows,
-                "partner_number": blocks[1] * size + columns,
-                "shared": counts[rows, columns],
-            }
-        )
+
+        def results(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+            numbers = [blocks[0] * size + rows, blocks[1] * size + columns]
+            return np.column_stack([*numbers, counts[rows, columns]])
+
+        if best is None:
+            found = [results(*np.nonzero(counts >= min_shared))]
+        else:
+            found, rows = [], np.arange(size)
+            for _ in range(best):
+                # Items are numbered in their own order, so the first maximum is the smallest item.
+                columns = counts.argmax(axis=1)
+                found.append(results(rows, columns))
+                counts[rows, columns] = 0
+        pairs = pd.DataFrame(np.concatenate(found), columns=["number", "partner_number", "shared"])
+        yield pairs[pairs["shared"] >= min_shared]
 
     return count_tile

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.keys import content_key
 from tillstar.operators.joins import lookup
-from tillstar.scratch import checkpoint
+from tillstar.scratch import checkpoint, checkpoint_measuring
 
 
 class KeyCollisionError(ValueError):
@@ -35,7 +35,7 @@ def require_unique_keys(dimension: DataFrame, key: str) -> DataFrame:
 
 
 def unused_keys(
-    members: DataFrame, columns: Sequence[str], key: str, taken: DataFrame
+    members: DataFrame, columns: Sequence[str], key: str, taken: DataFrame | None = None
 ) -> DataFrame:
     """Give new members keys that differ from each other and from all in ``taken``.
 
@@ -44,16 +44,24 @@ def unused_keys(
     keyed = surrogate_key(members, columns, key)
     for attempt in itertools.count(1):
         keyed = checkpoint(keyed)
-        clashes = _repeated(keyed.select(key).union(taken.select(key).distinct()), key)
-        if clashes.isEmpty():
+        clashes = _repeated(keyed, key)
+        if taken is not None:
+            clashes = clashes.union(lookup(taken.select(key), keyed.select(key), key, "semi"))
+        clashes, measured = checkpoint_measuring(clashes, count=F.count("*"))
+        if not measured["count"]:
             break
         another = content_key(*map(F.col, columns), F.lit(attempt))
-        keyed = keyed.join(clashes.withColumn("_clash", F.lit(True)), key, "left").select(
+        keyed = lookup(keyed, clashes.distinct().withColumn("_clash", F.lit(True)), key).select(
             *members.columns, F.when(F.col("_clash"), another).otherwise(F.col(key)).alias(key)
         )
     return keyed
 
 
+def one_key_each(dimension: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
+    """Keep the smallest key of a member that is there twice, so a lookup cannot double rows."""
+    return dimension.groupBy(*columns).agg(F.min(key).alias(key))
+
+
 def key_lookup(rows: DataFrame, dimension: DataFrame, on: Sequence[str], key: str) -> DataFrame:
     """Attach the key of every dimension member that agrees with a row in the columns ``on``.
 

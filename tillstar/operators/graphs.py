@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import lookup
-from tillstar.scratch import checkpoint, checkpoint_measuring, spool
+from tillstar.scratch import checkpoint_measuring, spool
 from tillstar.session import shuffle_partitions
 
 # The edges that leave a hub are split into shards of half a task's share, but no fewer than this.

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from tillstar.functions.bitsets import word_bits, word_holds, word_of
+from tillstar.scratch import checkpoint
 from tillstar.session import shuffle_partitions
 
 # Keys with more than this share of the rows are salted, so there are at most 1 / share of them.
@@ -58,6 +60,22 @@ def lookup(
     return _join(rows, table, [*keys, "_salt"], how, null_safe).drop("_salt")
 
 
+def without_ids(rows: DataFrame, known: DataFrame, column: str) -> DataFrame:
+    """Keep the rows whose whole-number ``column`` has a value that ``known`` lacks.
+
+    The known ids are packed into words first. For running numbers that makes the table to join up
+    to 64 times smaller.
+    """
+    number = F.col(column)
+    word = word_of(number).alias("_word")
+    words = checkpoint(known.groupBy(word).agg(word_bits(number).alias("_bits")))
+    return (
+        lookup(rows.select("*", word), words, "_word")
+        .where(~word_holds(F.col("_bits"), number))
+        .drop("_word", "_bits")
+    )
+
+
 def _measured_bytes(table: DataFrame) -> int:
     row_bytes = F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(table.columns))
     for field in table.schema:

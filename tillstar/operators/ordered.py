@@ -80,9 +80,8 @@ def numbered(rows: DataFrame, order_by: SortOrder, name: str) -> Numbered:
     """Number all rows from 1 in the given order, in a column ``name``."""
     in_order = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
     # These ids are consecutive within a range, so each range only has to be shifted.
-    labelled = checkpoint(
-        in_order.withColumns({"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()})
-    )
+    labels = {"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    labelled = checkpoint(in_order.withColumns(labels))
     ranges = sorted(labelled.groupBy("_range").agg(F.min(name), F.count("*")).collect())
     shifts, count = [0] * (ranges[-1][0] + 1 if ranges else 1), 0
     for index, first_id, size in ranges:

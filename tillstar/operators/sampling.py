@@ -26,7 +26,7 @@ def stratified_sample(
     lot = F.xxhash64(F.lit(seed).cast("bigint"), "_copy", *rows.columns, *nulls)
     # About sqrt(n) ranges of about sqrt(n) lots keep both of the windows below short.
     range_bits = (measured["n"] or 0).bit_length() // 2 + 1
-    lots = copies.withColumn("_lot", lot).withColumn("_range", F.shiftright("_lot", 64 - range_bits))
+    lots = copies.withColumns({"_lot": lot, "_range": F.shiftright(lot, 64 - range_bits)})
 
     whole = Window.partitionBy(stratum)
     before = F.sum("_in_range").over(whole.orderBy("_range")) - F.col("_in_range")

@@ -69,11 +69,12 @@ def _popularity_chart(baskets: Baskets, items: DataFrame) -> Numbered:
 
 
 def _partners(baskets: Baskets, chart: DataFrame) -> DataFrame:
-    """List each item's closest partners, with their ``popularity`` and the ``strength`` of the tie."""
+    """List each item's closest partners, their ``popularity`` and the tie's ``strength``."""
     partners = baskets.top_partners(_PARTNERS_PER_PRODUCT, _MIN_SHARED_BASKETS)
     strength = ratio("shared", F.col("support") + _PRODUCT_PRIOR).alias("strength")
     ties = checkpoint(partners.join(baskets.supports, "item").select("item", "partner", strength))
-    return checkpoint(lookup(ties, chart.select(F.col("item").alias("partner"), "popularity"), "partner"))
+    popularities = chart.select(F.col("item").alias("partner"), "popularity")
+    return checkpoint(lookup(ties, popularities, "partner"))
 
 
 def recommend_products(

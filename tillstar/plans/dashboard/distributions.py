@@ -81,7 +81,8 @@ def estimated_percentiles(sales: DataFrame, percents: tuple[int, ...] = (50, 90,
     pairs = F.arrays_zip(F.lit(list(percents)).alias("pct"), amounts.alias("value_estimate"))
     estimated = groups.where(~too_large).select(*group, "sale_count", F.inline(pairs))
     if measured["too_large"]:
-        large = lookup(values, groups.where(too_large).select(*group), group, "semi", null_safe=True)
+        inexact = groups.where(too_large).select(*group)
+        large = lookup(values, inexact, group, "semi", null_safe=True)
         estimated = estimated.unionByName(_nearest_ranks(large, group, percents))
     return estimated.select(*group, "pct", "sale_count", "value_estimate")
 
@@ -93,7 +94,10 @@ def _nearest_ranks(values: DataFrame, group: list[str], percents: tuple[int, ...
         .withColumn("pct", F.explode(F.lit(list(percents))))
         .where(F.col("seen") * 100 >= F.col("seen_overall") * F.col("pct"))
         .groupBy(*group, "pct")
-        .agg(F.max("seen_overall").alias("sale_count"), F.min("total_price").alias("value_estimate"))
+        .agg(
+            F.max("seen_overall").alias("sale_count"),
+            F.min("total_price").alias("value_estimate"),
+        )
     )
 
 

@@ -45,7 +45,7 @@ def estimated_buyers(sketches: DataFrame) -> DataFrame:
 def sample_by_category(
     sales: DataFrame, seed: int = 0, percent: int = 2, at_least: int = 100
 ) -> DataFrame:
-    """Draw ``percent`` of each category, but ``at_least`` so many sales, to keep small ones visible.
+    """Draw ``percent`` of each category, but ``at_least`` so many that small ones show.
 
     Multiplying by ``weight`` turns sums over the sample into estimates for all sales.
     """

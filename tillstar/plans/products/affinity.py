@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.operators.baskets import Baskets
+from tillstar.operators.itemsets import frequent_sets
 from tillstar.operators.joins import lookup
 from tillstar.operators.rows import dated
 from tillstar.scratch import checkpoint
@@ -38,7 +39,7 @@ def common_sets(
 ) -> DataFrame:
     """List every set of products in ``min_baskets`` baskets and ``min_support`` of all baskets."""
     needed = max(min_baskets, math.ceil(min_support * baskets.count))
-    return baskets.frequent_sets(needed).select(
+    return frequent_sets(baskets, needed).select(
         F.array_join("items", "|").alias("product_set"),
         F.size("items").alias("set_size"),
         F.col("shared").alias("basket_count"),

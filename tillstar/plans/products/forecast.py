@@ -12,11 +12,14 @@ from tillstar.operators.rows import dated
 from tillstar.scratch import checkpoint
 from tillstar.sources.datasets import read_dataset
 
+_HISTORY = dt.timedelta(weeks=104)
 _HALF_LIFE_DAYS = 21
 # A category's own weekly pattern counts as much as the shop's once it sells this many units a day.
 _PATTERN_PRIOR_UNITS = 50
 # Orders are cut to this many standard deviations above the mean of log quantity.
 _BULK_DEVIATIONS = 4
+# Days are cut to this multiple of the 95th percentile of the category's selling days.
+_SPIKE_FACTOR = 1.5
 
 
 def demand_forecast(sales: DataFrame, start: dt.date, days: int = 28) -> DataFrame:
@@ -36,6 +39,7 @@ def demand_forecast(sales: DataFrame, start: dt.date, days: int = 28) -> DataFra
     actual = orders.where(day >= start).groupBy("category", day).agg(units.alias("actual"))
     last_week = history.where(day >= start - dt.timedelta(days=7))
     naive = last_week.groupBy("category", weekday).agg(units.alias("naive"))
+    model = _weekday_forecasts(_daily_demand(history.where(day >= start - _HISTORY)), start)
     horizon = F.explode(F.sequence(F.lit(start), F.lit(start + dt.timedelta(days=days - 1))))
     return (
         history.select("category")
@@ -44,7 +48,7 @@ def demand_forecast(sales: DataFrame, start: dt.date, days: int = 28) -> DataFra
         .select("*", weekday)
         .join(actual, ["category", "order_date"], "left")
         .join(naive, ["category", "weekday"], "left")
-        .join(_weekday_forecasts(_daily_demand(history), start), ["category", "weekday"], "left")
+        .join(model, ["category", "weekday"], "left")
         .select(
             "category",
             "order_date",
@@ -54,7 +58,7 @@ def demand_forecast(sales: DataFrame, start: dt.date, days: int = 28) -> DataFra
 
 
 def _daily_demand(history: DataFrame) -> DataFrame:
-    """Sum orders and units for every category and day, damping bulk orders, which do not recur."""
+    """Sum orders and units for every category and day, damping bulk orders and one-off spikes."""
     count, log_quantity = F.col("count"), F.log("quantity")
 
     def mean(value: Column) -> Column:
@@ -65,6 +69,12 @@ def _daily_demand(history: DataFrame) -> DataFrame:
     daily = history.groupBy("category", "order_date").agg(
         F.sum(count).alias("orders"), F.sum(F.least("quantity", F.lit(bulk)) * count).alias("units")
     )
+
+    def damped(column: str) -> Column:
+        busy_day = F.percentile(column, 0.95).over(Window.partitionBy("category"))
+        return F.least(column, F.ceil(busy_day * _SPIKE_FACTOR))
+
+    daily = daily.withColumns({column: damped(column) for column in ("orders", "units")})
     return without_gaps(daily, "order_date", ["category"])
 
 

@@ -18,12 +18,13 @@ def price_periods(sales: DataFrame) -> DataFrame:
 
     The window sees one row per selling day, so the calendar bounds it for any product.
     """
+    going_price = F.max(F.struct("count", "price"))["price"]
     days = (
         dated(sales, "product_id", "price")
         .groupBy("product_id", "order_date", "price")
         .count()
         .groupBy("product_id", "order_date")
-        .agg(F.max(F.struct("count", "price"))["price"].alias("price"), F.sum("count").alias("sales"))
+        .agg(going_price.alias("price"), F.sum("count").alias("sales"))
     )
     product = Window.partitionBy("product_id")
     by_day = product.orderBy("order_date")

@@ -47,13 +47,11 @@ def disagreeing_orders(sales: DataFrame, facts: DataFrame) -> DataFrame:
     ``differences`` names the columns with a value that only one of the two has for the order.
     """
     compared = [name for name in FACTS.names if name not in ("order_id", "product_key")]
-    shared = checkpoint(
-        present(sales, "order_id").select("order_id").distinct().intersect(facts.select("order_id").distinct())
-    )
+    ids = [present(side, "order_id").select("order_id").distinct() for side in (sales, facts)]
+    shared = checkpoint(ids[0].join(ids[1], "order_id", "semi"))
+    values = ["order_id", *[F.col(name).cast("string") for name in compared]]
     sides = [
-        lookup(side, shared, "order_id", "semi").select(
-            "order_id", F.lit(stored).alias("stored"), *[F.col(name).cast("string") for name in compared]
-        )
+        lookup(side, shared, "order_id", "semi").select(*values, F.lit(stored).alias("stored"))
         for side, stored in ((enrich(sales), False), (facts, True))
     ]
     return (

@@ -58,7 +58,8 @@ def conform_text(sales: DataFrame, catalog: DataFrame, cities: DataFrame) -> Dat
     for flag, master in masters.items():
         conformed = lookup(conformed, _entries_by_spelling(sales, master), master.columns[0])
         proper = {name: F.coalesce(f"entry.{name}", name) for name in master.columns}
-        conformed = conformed.withColumns({**proper, flag: F.col("entry").isNotNull()}).drop("entry")
+        listed = F.col("entry").isNotNull()
+        conformed = conformed.withColumns({**proper, flag: listed}).drop("entry")
     return conformed
 
 

@@ -6,29 +6,27 @@ The dimension always grows first, so that no stored fact names a key that is not
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.operators.joins import lookup
+from tillstar.operators.joins import without_ids
 from tillstar.plans.warehouse.changes import deciding_messages, standing
 from tillstar.plans.warehouse.star import KEY, Warehouse, facts_by_lookup, with_versions
 from tillstar.schemas import FACTS, VERSION_COLUMNS
-from tillstar.scratch import checkpoint, spool
+from tillstar.scratch import checkpoint
 from tillstar.sources.datasets import read_dataset
 from tillstar.sources.quarantine import set_aside_unidentified
 
 
 def append_orders(warehouse: Warehouse, sales: DataFrame) -> str:
     """Add the sales of the orders that the star lacks. Returns the id of the load."""
-    known = warehouse.facts.recover().read().select("order_id").distinct()
-    identified = set_aside_unidentified(sales, warehouse.root)
-    new_sales = spool(lookup(identified, known, "order_id", "anti"))
-    warehouse.add_versions(new_sales)
-    return warehouse.facts.append(facts_by_lookup(new_sales, warehouse.products.read()))
+    known = warehouse.facts.recover().read()
+    new_sales = without_ids(set_aside_unidentified(sales, warehouse.root), known, "order_id")
+    versions = warehouse.add_versions(new_sales).versions
+    return warehouse.facts.append(facts_by_lookup(new_sales, versions))
 
 
 def apply_decisions(warehouse: Warehouse, decided: DataFrame) -> None:
     """Make the star agree with one deciding message per order."""
     sales = standing(decided)
-    warehouse.add_versions(sales)
-    facts = facts_by_lookup(sales, warehouse.products.read())
+    facts = facts_by_lookup(sales, warehouse.add_versions(sales).versions)
     warehouse.facts.merge(decided.select("order_id"), facts)
 
 
@@ -42,7 +40,7 @@ def upsert_product_dimension(
     warehouse = Warehouse(spark, target)
     if not warehouse.products.exists():
         warehouse.products.replace(read_dataset(spark, data_dir, "stored_products"))
-    load_id = warehouse.add_versions(read_dataset(spark, data_dir, "raw_sales"))
+    load_id = warehouse.add_versions(read_dataset(spark, data_dir, "raw_sales")).load_id
     previous_key = F.min(F.when(~F.col("is_new"), F.col(KEY))).alias("previous_key")
     products = warehouse.products.read_marking(load_id, "is_new")
     return products.groupBy(*VERSION_COLUMNS).agg(previous_key, F.min(KEY).alias(KEY))

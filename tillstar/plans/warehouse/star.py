@@ -4,22 +4,36 @@ A *version* of a product is a distinct id, name, category and price. The dimensi
 version, and a fact names the version that was sold.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstar.functions.keys import content_key
 from tillstar.operators import dimensions
 from tillstar.operators.joins import lookup
-from tillstar.operators.rows import enrich
+from tillstar.operators.rows import enrich, present
 from tillstar.schemas import ANALYTICS_VIEW, FACTS, PRODUCTS, STORED_NAMES, VERSION_COLUMNS
-from tillstar.scratch import new_folder
+from tillstar.scratch import checkpoint, new_folder
 from tillstar.sources.datasets import read_dataset
 from tillstar.sources.tables import DateLayout, Table
 
 KEY = "product_key"
 
 
+class AddedVersions(NamedTuple):
+    """The versions of some sales with their keys, and the load that added the new ones."""
+
+    versions: DataFrame
+    load_id: str
+
+
+def version_key() -> Column:
+    """Return the content key of a row's product version."""
+    return content_key(*map(F.col, VERSION_COLUMNS))
+
+
 def dim_products(sales: DataFrame) -> DataFrame:
     """Build the dimension of ``sales`` with content keys, and check that the keys are unique."""
     versions = dimensions.distinct_members(sales, VERSION_COLUMNS)
@@ -27,16 +41,20 @@ def dim_products(sales: DataFrame) -> DataFrame:
     return dimensions.require_unique_keys(keyed, KEY)
 
 
-def fact_sales(sales: DataFrame) -> DataFrame:
-    """Build one fact per sale. The key follows from the sale itself, so no join is needed."""
-    key = F.when(F.col("product_id").isNotNull(), content_key(*map(F.col, VERSION_COLUMNS)))
-    return enrich(sales).withColumn(KEY, key).select(*FACTS.names)
+def fact_sales(sales: DataFrame, exceptions: DataFrame | None = None) -> DataFrame:
+    """Build one fact per sale. Its key follows from the sale itself, so no join is needed.
+
+    ``exceptions`` lists the versions, if any, whose key is not their content key.
+    """
+    key = F.when(F.col("product_id").isNotNull(), version_key())
+    if exceptions is None:
+        return enrich(sales).withColumn(KEY, key).select(*FACTS.names)
+    facts = facts_by_lookup(sales, exceptions)
+    return facts.withColumn(KEY, F.coalesce(KEY, key)).select(*FACTS.names)
 
 
-def facts_by_lookup(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Give sales the fact columns, with the keys that an existing dimension has for them."""
-    # An inherited dimension can hold a version twice, which must not double its sales.
-    versions = products.groupBy(*VERSION_COLUMNS).agg(F.min(KEY).alias(KEY))
+def facts_by_lookup(sales: DataFrame, versions: DataFrame) -> DataFrame:
+    """Give sales the fact columns, with the keys that the distinct ``versions`` have."""
     return dimensions.key_lookup(enrich(sales), versions, VERSION_COLUMNS, KEY)
 
 
@@ -54,26 +72,32 @@ def analytics_rows(facts: DataFrame, products: DataFrame) -> DataFrame:
 class Warehouse:
     """The three stored tables under ``root``, by default a new folder in the shared one.
 
-    ``facts`` may add columns of the sales to the seven that a fact always has.
+    ``facts`` may add columns of the sales to the seven that a fact always has. ``fact_grain`` is
+    the period that a merge rewrites at a time, so a very large table wants ``week`` or ``day``.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, facts: StructType = FACTS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str | None = None,
+        facts: StructType = FACTS,
+        fact_grain: str = "month",
+    ):
         self.spark = spark
         self.root = root = root or new_folder(spark, "warehouse")
         monthly = DateLayout("order_date")
         self.products = Table(spark, root, "dim_products", PRODUCTS, None, STORED_NAMES)
-        self.facts = Table(spark, root, "fact_sales", facts, monthly)
+        self.facts = Table(spark, root, "fact_sales", facts, DateLayout("order_date", fact_grain))
         self.view = Table(spark, root, "mv_sales_analytics", ANALYTICS_VIEW, monthly, STORED_NAMES)
 
     @classmethod
     def starting_from(cls, spark: SparkSession, data_dir: str, root: str | None) -> "Warehouse":
-        """Open the star at ``root``. If there is none, copy in the stored star of ``data_dir``."""
+        """Open the star at ``root``. A table that it lacks is copied in from ``data_dir``."""
         warehouse = cls(spark, root)
-        if not (warehouse.products.exists() and warehouse.facts.exists()):
-            warehouse.replace_star(
-                read_dataset(spark, data_dir, "stored_products"),
-                read_dataset(spark, data_dir, "stored_facts"),
-            )
+        if not warehouse.products.exists():
+            warehouse.products.replace(read_dataset(spark, data_dir, "stored_products"))
+        if not warehouse.facts.exists():
+            warehouse.facts.replace(read_dataset(spark, data_dir, "stored_facts"))
         return warehouse
 
     def tables(self) -> list[Table]:
@@ -91,17 +115,23 @@ class Warehouse:
         self.products.replace(products)
         self.facts.replace(facts)
 
-    def add_versions(self, sales: DataFrame) -> str:
+    def add_versions(self, sales: DataFrame) -> AddedVersions:
         """Add the versions of ``sales`` that the dimension lacks, leaving all stored keys alone.
 
         New keys also avoid those of orphaned facts, which would otherwise gain a wrong product.
-        Returns the id of the load.
+        The stored tables are filtered by the batch, so a small batch shuffles neither of them.
         """
-        products, facts = self.products.recover().read(), self.facts.recover().read()
-        versions = dimensions.distinct_members(sales, VERSION_COLUMNS)
-        unseen = lookup(versions, products.drop(KEY), VERSION_COLUMNS, "anti", null_safe=True)
-        taken = products.select(KEY).union(facts.select(KEY))
-        return self.products.append(dimensions.unused_keys(unseen, VERSION_COLUMNS, KEY, taken))
+        products = self.products.recover().read()
+        taken = products.select(KEY)
+        if self.facts.exists():
+            taken = taken.union(self.facts.recover().read().select(KEY))
+        sold = checkpoint(dimensions.distinct_members(sales, VERSION_COLUMNS))
+        stored = lookup(products, sold, VERSION_COLUMNS, "semi", null_safe=True)
+        both = stored.unionByName(sold, allowMissingColumns=True)
+        versions = checkpoint(dimensions.one_key_each(both, VERSION_COLUMNS, KEY))
+        unseen = versions.where(F.col(KEY).isNull()).drop(KEY)
+        added = dimensions.unused_keys(unseen, VERSION_COLUMNS, KEY, taken)
+        return AddedVersions(present(versions, KEY).union(added), self.products.append(added))
 
     def refresh_view(self) -> Table:
         """Rebuild the pre-joined view from the star."""

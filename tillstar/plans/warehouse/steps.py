@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.operators.dimensions import distinct_members, surrogate_key
+from tillstar.operators.dimensions import distinct_members, one_key_each, surrogate_key
 from tillstar.operators.rows import cast_order_date, project_rename, total_price
 from tillstar.plans.warehouse.star import KEY, fact_sales, facts_by_lookup
 from tillstar.schemas import FACTS, HEADER_NAMES, VERSION_COLUMNS
@@ -42,8 +42,8 @@ def facts_of_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 def facts_with_stored_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the extract as facts under the stored keys; a version not yet stored has none."""
     sales = read_dataset(spark, data_dir, "raw_sales")
-    products = read_dataset(spark, data_dir, "stored_products")
-    return facts_by_lookup(sales, products).select(*FACTS.names)
+    versions = one_key_each(read_dataset(spark, data_dir, "stored_products"), VERSION_COLUMNS, KEY)
+    return facts_by_lookup(sales, versions).select(*FACTS.names)
 
 
 def stored_sales(spark: SparkSession, data_dir: str) -> DataFrame:

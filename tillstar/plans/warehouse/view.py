@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.functions.measures import money_sum
+from tillstar.functions.measures import money_sum, or_zero
 from tillstar.operators.joins import lookup
 from tillstar.operators.rows import enrich, project_rename
 from tillstar.plans.warehouse.changes import deciding_messages, standing
@@ -49,22 +49,24 @@ def apply_feed_to_view(view: Table, feed: DataFrame) -> DataFrame:
     """
     decided = checkpoint(deciding_messages(feed))
     orders, added = decided.select("order_id"), _view_rows(standing(decided))
-    month = view.layout.period().alias("order_month")
-    removed = checkpoint(lookup(view.recover().read(), orders, "order_id", "semi").select(month))
-    months = view.periods_of(removed.toDF(view.layout.column))
+    removed = checkpoint(
+        lookup(view.recover().read(), orders, "order_id", "semi")
+        .groupBy("order_date")
+        .agg(F.count("*").alias("removed"))
+    )
+    months = view.periods_of(removed)
     view.replace_periods(months, view.merged(months, orders, added))
-
-    role = F.col("role")
-    changes = removed.withColumn("role", F.lit("removed")).union(added.select(month, F.lit("added")))
-    stored = view.read().select(month, F.lit("stored").alias("role"), "quantity", "total_price")
     return (
-        stored.unionByName(changes, allowMissingColumns=True)
-        .groupBy("order_month")
+        view.read()
+        .select("order_date", "quantity", "total_price", F.lit(1).alias("stored"))
+        .unionByName(removed, allowMissingColumns=True)
+        .unionByName(added.select("order_date", F.lit(1).alias("added")), allowMissingColumns=True)
+        .groupBy(view.layout.period().alias("order_month"))
         .agg(
-            F.count_if(role == "removed").alias("removed_count"),
-            F.count_if(role == "added").alias("added_count"),
-            F.bool_or(role != "stored").alias("rewritten"),
-            F.count_if(role == "stored").alias("sale_count"),
+            or_zero(F.sum("removed")).alias("removed_count"),
+            F.count("added").alias("added_count"),
+            F.bool_or(F.col("stored").isNull()).alias("rewritten"),
+            F.count("stored").alias("sale_count"),
             F.sum("quantity").alias("units"),
             money_sum().alias("revenue"),
         )

@@ -67,7 +67,8 @@ def embedded_database(spark: SparkSession, folder: str) -> Database:
     home.make_folder("logs")
     path = home.uri.removeprefix("file:")
     # Derby would otherwise put its log in the working directory.
-    spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{path}/logs/derby.log")
+    properties = spark._jvm.System.getProperties()
+    properties.putIfAbsent("derby.stream.error.file", f"{path}/logs/derby.log")
     return Database(f"jdbc:derby:{path}/data;create=true")
 
 
@@ -75,7 +76,7 @@ def jdbc_sink(rows: DataFrame, database: Database, table: str) -> None:
     """Replace ``table`` by exactly ``rows``.
 
     Each task writes in one transaction. If its executor is lost right after that commit, the task
-    runs again and its rows arrive twice. The table is therefore counted, and loaded anew if need be.
+    runs again and its rows arrive twice. So the table is counted, and loaded anew if need be.
     """
     writer = (
         rows.write.format("jdbc")

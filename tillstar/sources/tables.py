@@ -90,7 +90,8 @@ class Table:
         rows, day = self._scan(), F.col(self.layout.column)
         low, high = date_literal(start), date_literal(end)
         if start is not None:
-            rows = rows.where((F.col(PERIOD) >= period_start(low, self.layout.grain)) & (day >= low))
+            first_period = period_start(low, self.layout.grain)
+            rows = rows.where((F.col(PERIOD) >= first_period) & (day >= low))
         if end is not None:
             rows = rows.where((F.col(PERIOD) < high) & (day < high))
         return rows.drop(PERIOD)
@@ -108,7 +109,10 @@ class Table:
         """Find the stored periods with a row that agrees with one of ``keys`` in its columns."""
         if not self._folder.children(self.name):
             return set()
-        stored = self._scan().select(*keys.columns, PERIOD)
+        # Changes mostly concern recent keys, and these bounds let the scan skip the older files.
+        leading = F.col(keys.columns[0])
+        low, high = (keys.agg(bound(leading)).scalar() for bound in (F.min, F.max))
+        stored = self._scan().where(leading.between(low, high) | leading.isNull())
         return _periods_in(lookup(stored, keys, keys.columns, "semi", null_safe=True))
 
     def periods_of(self, rows: DataFrame) -> Periods:

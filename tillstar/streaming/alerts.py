@@ -99,4 +99,5 @@ def stream_quick_cancellations(
 ) -> DataFrame:
     """Append every order cancelled within an hour to a table, whichever message arrives first."""
     pairs = quick_cancellations(pace.read(spark, data_dir, "sales_feed"), max_delay=max_delay)
-    return append_to_table(pairs, target or new_folder(spark, "alerts"), "quick_cancellations", pace)
+    root = target or new_folder(spark, "alerts")
+    return append_to_table(pairs, root, "quick_cancellations", pace)

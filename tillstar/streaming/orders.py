@@ -2,7 +2,7 @@
 
 Spark's state holds each order's deciding message, cancellations included, so a late older message
 never undoes a newer one. A batch carries the orders that it touched, and merging them into the
-tables a second time changes nothing.
+tables a second time changes nothing. Tables are rewritten one ``grain`` of order dates at a time.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,10 +28,14 @@ NET_REVENUE = struct_of(
 
 
 def stream_star_upsert(
-    spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    pace: Pace = Pace(),
+    grain: str = "month",
 ) -> DataFrame:
-    """Maintain a star with one fact per standing order, and return the facts with their versions."""
-    warehouse = Warehouse(spark, target, LIVE_FACTS)
+    """Maintain a star with one fact per standing order, and return its facts and versions."""
+    warehouse = Warehouse(spark, target, LIVE_FACTS, grain)
     warehouse.products.recover()
     warehouse.facts.recover()
 
@@ -45,10 +49,14 @@ def stream_star_upsert(
 
 
 def stream_net_revenue(
-    spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    pace: Pace = Pace(),
+    grain: str = "month",
 ) -> DataFrame:
     """Maintain daily revenue per category, net of corrections and cancellations."""
-    root, layout = target or new_folder(spark, "net-revenue"), DateLayout("order_date")
+    root, layout = target or new_folder(spark, "net-revenue"), DateLayout("order_date", grain)
     orders = Table(spark, root, "standing_orders", STANDING_ORDERS, layout).recover()
     summary = Table(spark, root, "net_revenue", NET_REVENUE, layout).recover()
 
@@ -77,9 +85,9 @@ def stream_hourly_revenue(
     """Maintain the intake of new orders per clock hour and city."""
     root = target or new_folder(spark, "hourly-revenue")
     placed = pace.read(spark, data_dir, "sales_feed").where(F.col("change_kind") == NEW)
-    messages = total_price(placed).select("message_id", "sent_at", "city", "quantity", "total_price")
+    messages = placed.select("message_id", "sent_at", "city", "price", "quantity")
     hours = (
-        once_each(messages, max_delay)
+        total_price(once_each(messages, max_delay))
         .groupBy(F.window("sent_at", "1 hour").start.alias("hour_start"), "city")
         .agg(*sales_measures("message_count"))
     )

@@ -6,6 +6,7 @@ sessions that it can extend or join.
 """
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -63,7 +64,7 @@ def sessions_of(messages: DataFrame, gap: dt.timedelta = SESSION_GAP) -> DataFra
     )
 
 
-def add_messages(batch: DataFrame, log: Table, sessions: Table) -> None:
+def add_messages(log: Table, sessions: Table, batch: DataFrame) -> None:
     """Log the unseen messages of ``batch`` and bring their buyers' sessions up to date."""
     earliest, measured = checkpoint_measuring(
         batch.groupBy("user_id").agg(F.min("sent_at").alias("since")), since=F.min("since")
@@ -73,8 +74,9 @@ def add_messages(batch: DataFrame, log: Table, sessions: Table) -> None:
     logged = log.read_between(measured["since"].date(), None).select("message_id")
     log.append(batch.distinct().join(logged, "message_id", "anti"))
 
+    recent = sessions.read_between((measured["since"] - SESSION_GAP).date(), None)
     reopened, oldest = checkpoint_measuring(
-        lookup(sessions.read(), earliest, "user_id", "inner")
+        lookup(recent, earliest, "user_id", "inner")
         .where(F.col("last_at") + F.lit(SESSION_GAP) >= F.col("since"))
         .select("user_id", "first_at"),
         since=F.min("first_at"),
@@ -94,5 +96,5 @@ def stream_shopping_sessions(
     sessions = Table(spark, root, "sessions", SESSIONS, DateLayout("last_at", "week")).recover()
     placed = pace.read(spark, data_dir, "sales_feed").where(F.col("change_kind") == NEW)
     messages = total_price(present(placed, "user_id")).select(*MESSAGES.names)
-    apply_batches(messages, lambda batch: add_messages(batch, log, sessions), root, "sessions", pace)
+    apply_batches(messages, partial(add_messages, log, sessions), root, sessions.name, pace)
     return sessions.read()

@@ -28,7 +28,8 @@ def load_uploads(uploads: DataFrame, files: Table, sales: Table) -> None:
     newer = checkpoint(
         lookup(latest_uploads(uploads), loaded, FILE_KEY)
         .where(F.col("loaded").isNull() | (version > F.col("loaded")))
-        .select(*_UPLOAD.names, "csv_text", has_standard_header(F.col("csv_text")).alias("accepted"))
+        .select(*_UPLOAD.names, "csv_text")
+        .withColumn("accepted", has_standard_header(F.col("csv_text")))
     )
     lines = file_lines(newer.where("accepted"), *_UPLOAD.names)
     keys = newer.select(*FILE_KEY)
