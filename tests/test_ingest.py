@@ -75,6 +75,19 @@ def test_source_files_and_folders_are_copied_unchanged(zone, tmp_path):
         land_files(zone, str(source / "june"), "shop", "june")
 
 
+def test_a_new_export_replaces_the_old_one_or_is_refused(spark, zone, tmp_path):
+    def export_and_land(order_ids, files):
+        sales = frame(spark, SALES, map(sale, order_ids)).repartitionByRange(files, "order_id")
+        write_sales_csv(sales, str(tmp_path / "export"))
+        land_files(zone, str(tmp_path / "export"), "shop", "orders")
+
+    export_and_land([1, 2], files=2)
+    export_and_land([3, 4], files=2)
+    with pytest.raises(FileExistsError, match="part-00001"):
+        export_and_land([5], files=1)
+    assert sorted(row.order_id for row in zone.read_sales().sales.collect()) == [3, 4]
+
+
 def test_store_settings_reach_the_reader_but_not_the_logs():
     # The address and the credentials are made up for the test.
     store = StoreSettings("http://store.invalid:9000", "made-up-key", "made-up-secret")

@@ -31,9 +31,9 @@ def test_hot_and_null_keys_spread_over_all_tasks(spark, as_if_large):
     """Hot rows are dealt out by input partition, and a large input has many per task."""
     table = spark.range(3000).toDF("key").withColumn("v", F.lit(1))
     joined = lookup(skewed_rows(spark, partitions=64), table, "key")
+    tasks = joined.groupBy("key", F.spark_partition_id()).count().collect()
     for key, count in ((7, 1001), (None, 1000)):
-        tasks = joined.where(F.col("key").eqNullSafe(key)).groupBy(F.spark_partition_id()).count()
-        sizes = [size for _, size in tasks.collect()]
+        sizes = [size for task_key, _, size in tasks if task_key == key]
         assert len(sizes) == shuffle_partitions(spark)
         assert sum(sizes) == count and max(sizes) < 2 * count / len(sizes)
 

@@ -6,6 +6,7 @@ import inspect
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstar.functions.dates import GRAINS
 from tillstar.jobs import all_jobs
@@ -78,7 +79,8 @@ def chart(spark: SparkSession, args: Arguments) -> DataFrame:
     """Answer one chart from the pre-joined view."""
     among = {column: values.split("|") for column, values in args.where}
     picked = Chart(args.measures, args.by, args.grain, args.start, args.end, among, top=args.top)
-    return answer_chart(Warehouse(spark, args.warehouse).view, picked)
+    answer = answer_chart(Warehouse(spark, args.warehouse).view, picked)
+    return answer.orderBy(*(["period_start"] if args.grain else []), F.desc(args.measures[0]))
 
 
 def sql(spark: SparkSession, args: Arguments) -> DataFrame:

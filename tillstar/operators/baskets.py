@@ -34,7 +34,7 @@ class Limits:
         baskets_per_set: the most baskets of a set whose extensions one task may search.
     """
 
-    narrow_size: int = 64
+    narrow_size: int = 256
     tile_size: int = 2048
     baskets_per_set: int = 20_000
 
@@ -73,7 +73,7 @@ class Baskets:
 
     def partners_in_baskets(self, pairs: DataFrame) -> DataFrame:
         """For each basket and ``item`` of ``pairs``, list its ``partners`` that are in it too."""
-        paired = pairs.select(F.explode(F.array(*_PAIR)).alias("item"))
+        paired = pairs.select(F.explode(F.array(*_PAIR)).alias("item")).distinct()
         return (
             _occurrences(pairs, lookup(self.members, paired, "item", "semi"))
             .groupBy(*self._basket, "item")

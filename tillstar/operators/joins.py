@@ -89,8 +89,8 @@ def _salted(rows: DataFrame, table: DataFrame, keys: list[str]) -> tuple[DataFra
         salts, is_hot = STREAM_SALTS, F.lit(True)
         origin = F.xxhash64(*rows.columns)
     else:
-        salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-        is_hot = _is_hot_key(rows, keys)
+        is_hot, input_partitions = _find_hot_keys(rows, keys)
+        salts = min(input_partitions, _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
         # The input partition separates even identical rows, and a task that is run again gets
         # the same number, which would not hold for a random salt.
         origin = F.spark_partition_id()
@@ -99,11 +99,18 @@ def _salted(rows: DataFrame, table: DataFrame, keys: list[str]) -> tuple[DataFra
     return rows.withColumn("_salt", salt), table.withColumn("_salt", F.explode(every_salt))
 
 
-def _is_hot_key(rows: DataFrame, keys: list[str]) -> Column:
-    """Find the hot keys in one pass with bounded memory. False alarms only cost a few copies."""
+def _find_hot_keys(rows: DataFrame, keys: list[str]) -> tuple[Column, int]:
+    """Return a test for the hot keys and the number of partitions, from one pass with a sketch."""
     fingerprint = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
-    hot = rows.select(fingerprint.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    return fingerprint.isin(hot)
+    most = round(1 / HOT_KEY_SHARE)
+    sketch = F.call_function("approx_top_k", "key", F.lit(most), F.lit(10 * most))
+    commonest, total, last_partition = (
+        rows.select(fingerprint.alias("key"), F.spark_partition_id().alias("partition"))
+        .agg(sketch, F.count("*"), F.max("partition"))
+        .first()
+    )
+    hot = [key for key, count in commonest if count >= HOT_KEY_SHARE * total]
+    return fingerprint.isin(hot), (last_partition or 0) + 1
 
 
 def _join(

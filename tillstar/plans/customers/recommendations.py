@@ -1,7 +1,8 @@
 """Recommending products that a buyer has not bought yet.
 
-A product scores its overall popularity plus how strongly it goes with what the buyer did buy. Only
-the closest partners of those purchases and the best sellers can come out on top, so the work grows
+The model is item-based nearest neighbours. A product scores its overall popularity, plus a pull
+from each of the buyer's purchases that has it as a neighbour. Only those neighbours and the best
+sellers can come out on top, so the top of the whole catalog is found exactly, with work that grows
 with the number of purchases and not with buyers times products.
 """
 
@@ -19,7 +20,7 @@ from tillstar.plans.products.affinity import shopping_baskets
 from tillstar.scratch import checkpoint
 from tillstar.sources.datasets import read_dataset
 
-_PARTNERS_PER_PRODUCT = 10
+_NEIGHBOURS = 10
 _MIN_SHARED_BASKETS = 3
 # Added to the counts that scores are divided by, so that thin evidence weighs less.
 _PRODUCT_PRIOR, _BUYER_PRIOR = 10, 3
@@ -70,7 +71,7 @@ def _popularity_chart(baskets: Baskets, items: DataFrame) -> Numbered:
 
 def _partners(baskets: Baskets, chart: DataFrame) -> DataFrame:
     """List each item's closest partners, their ``popularity`` and the tie's ``strength``."""
-    partners = baskets.top_partners(_PARTNERS_PER_PRODUCT, _MIN_SHARED_BASKETS)
+    partners = baskets.top_partners(_NEIGHBOURS, _MIN_SHARED_BASKETS)
     strength = ratio("shared", F.col("support") + _PRODUCT_PRIOR).alias("strength")
     ties = checkpoint(partners.join(baskets.supports, "item").select("item", "partner", strength))
     popularities = chart.select(F.col("item").alias("partner"), "popularity")
