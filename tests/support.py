@@ -1,13 +1,12 @@
 """Helpers for building small datasets and comparing results."""
 
 import datetime as dt
-import io
 import itertools
 import math
 import os
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
 from unittest.mock import patch
@@ -62,9 +61,9 @@ def stopping_at(owner: object, method: str, call: int = 1) -> Iterator[None]:
 
 
 def plan_of(result: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        result.explain("formatted")
-    return printed.getvalue()
+    """Return what ``explain("formatted")`` prints."""
+    explain = result.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(result._jdf.queryExecution(), "formatted")
 
 
 def data_files(folder: Path) -> set[str]:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillstar.operators.joins import lookup
 from tillstar.operators.ordered import numbered, top_per_group
-from tillstar.scratch import checkpoint
+from tillstar.scratch import checkpoint, spool
 from tillstar.session import shuffle_partitions
 
 _PAIR = ["item", "partner"]
@@ -53,7 +53,7 @@ class Baskets:
     ):
         self._basket = list(basket)
         self.limits = limits
-        self.members = checkpoint(rows.select(*basket, F.col(item).alias("item")).distinct())
+        self.members = spool(rows.select(*basket, F.col(item).alias("item")).distinct())
         self.supports = checkpoint(_supports(self.members))
         sizes = self.members.groupBy(*basket).count()
         self.count, self._wide_count = sizes.agg(

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.measures import or_zero
-from tillstar.scratch import checkpoint
+from tillstar.scratch import checkpoint, spool
 
 SortOrder = Sequence[Column | str]
 
@@ -81,7 +81,7 @@ def numbered(rows: DataFrame, order_by: SortOrder, name: str) -> Numbered:
     in_order = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
     # These ids are consecutive within a range, so each range only has to be shifted.
     labels = {"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()}
-    labelled = checkpoint(in_order.withColumns(labels))
+    labelled = spool(in_order.withColumns(labels))
     ranges = sorted(labelled.groupBy("_range").agg(F.min(name), F.count("*")).collect())
     shifts, count = [0] * (ranges[-1][0] + 1 if ranges else 1), 0
     for index, first_id, size in ranges:

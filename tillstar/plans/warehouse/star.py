@@ -15,7 +15,7 @@ from tillstar.operators import dimensions
 from tillstar.operators.joins import lookup
 from tillstar.operators.rows import enrich, present
 from tillstar.schemas import ANALYTICS_VIEW, FACTS, PRODUCTS, STORED_NAMES, VERSION_COLUMNS
-from tillstar.scratch import checkpoint, new_folder
+from tillstar.scratch import checkpoint, checkpoint_measuring, new_folder
 from tillstar.sources.datasets import read_dataset
 from tillstar.sources.tables import DateLayout, Table
 
@@ -23,10 +23,10 @@ KEY = "product_key"
 
 
 class AddedVersions(NamedTuple):
-    """The versions of some sales with their keys, and the load that added the new ones."""
+    """The versions of some sales with their keys, and the load that added any new ones."""
 
     versions: DataFrame
-    load_id: str
+    load_id: str | None
 
 
 def version_key() -> Column:
@@ -128,8 +128,13 @@ class Warehouse:
         sold = checkpoint(dimensions.distinct_members(sales, VERSION_COLUMNS))
         stored = lookup(products, sold, VERSION_COLUMNS, "semi", null_safe=True)
         both = stored.unionByName(sold, allowMissingColumns=True)
-        versions = checkpoint(dimensions.one_key_each(both, VERSION_COLUMNS, KEY))
-        unseen = versions.where(F.col(KEY).isNull()).drop(KEY)
+        is_unseen = F.col(KEY).isNull()
+        versions, measured = checkpoint_measuring(
+            dimensions.one_key_each(both, VERSION_COLUMNS, KEY), unseen=F.count_if(is_unseen)
+        )
+        if not measured["unseen"]:
+            return AddedVersions(versions, None)
+        unseen = versions.where(is_unseen).drop(KEY)
         added = dimensions.unused_keys(unseen, VERSION_COLUMNS, KEY, taken)
         return AddedVersions(present(versions, KEY).union(added), self.products.append(added))
 

@@ -48,7 +48,7 @@ def checkpoint_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame
 def spool(rows: DataFrame) -> DataFrame:
     """Write ``rows`` as Parquet and read them back.
 
-    Unlike a checkpoint, the result can be read by column and has a true size. That suits wide
+    Unlike a checkpoint, the result can be read by column and has a true size. That suits large
     intermediates, and loops of self-joins whose size estimates would otherwise compound.
     """
     spark = rows.sparkSession

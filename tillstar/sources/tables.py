@@ -100,9 +100,9 @@ class Table:
         """Read the given periods."""
         return self._scan().where(_is_among(F.col(PERIOD), periods)).drop(PERIOD)
 
-    def read_marking(self, load_id: str, flag: str) -> DataFrame:
+    def read_marking(self, load_id: str | None, flag: str) -> DataFrame:
         """Read all rows, with a column ``flag`` that is true for those of one append."""
-        appended = F.col("_metadata.file_name").startswith(load_id)
+        appended = F.col("_metadata.file_name").startswith(load_id) if load_id else F.lit(False)
         return self._scan(appended.alias(flag)).drop(PERIOD)
 
     def periods_holding(self, keys: DataFrame) -> Periods:
