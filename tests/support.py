@@ -182,7 +182,10 @@ def write_datasets(folder: Path, **datasets: Iterable[dict]) -> str:
         files = folder / f"{name}.parquet"
         files.mkdir(parents=True, exist_ok=True)
         table = pa.Table.from_pylist(list(rows), to_arrow_schema(DATASETS[name]))
-        pq.write_table(table, files / f"part-{len(list(files.iterdir())):03}.parquet")
+        part = files / f"part-{len(list(files.iterdir())):03}.parquet"
+        # A running stream must not see the file before it is complete.
+        pq.write_table(table, files / ".draft")
+        (files / ".draft").rename(part)
     return str(folder)
 
 

@@ -1,5 +1,7 @@
 import random
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -62,6 +64,22 @@ def test_a_batch_that_is_applied_twice_counts_once(spark, deliver, tmp_path, job
     assert_matches_sql(job(spark, data_dir, str(target), pace), statement(job.__name__), data_dir)
 
 
+def test_a_running_stream_picks_up_new_files(spark, deliver, tmp_path):
+    arguments = spark, deliver(0), str(tmp_path / "output"), Pace(every="1 second")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_hourly_revenue, *arguments)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            data_dir = deliver(1)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_matches_sql(running.result(), statement("stream_hourly_revenue"), data_dir)
+
+
 def in_turn(spark, tmp_path, job, *batches, **options):
     for batch in batches:
         data_dir = write_datasets(tmp_path / "input", sales_feed=batch)

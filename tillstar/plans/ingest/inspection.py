@@ -28,20 +28,24 @@ def column_types(uploads: DataFrame) -> DataFrame:
     """Infer the narrowest type of each column of each file that has the standard header."""
     files = uploads.where(csv_lines.has_standard_header(F.col("csv_text")))
     line = F.col("line")
-    # Other lines are blanked, not dropped, so that a file without records is still reported.
-    usable = F.when(csv_lines.is_record(line) & csv_lines.is_well_quoted(line), line)
-    values = split_records(file_lines(files, "upload_id").withColumn("line", usable))
-    types = values.withColumns({name: _narrowest_type(F.col(name)) for name in HEADER_NAMES})
-    columns = [
-        F.struct(
-            F.lit(header).alias("column_name"),
-            _common_type(F.min(name), F.max(name)).alias("inferred_type"),
-            F.count(name).alias("value_count"),
+    # Other lines count as empty fields, so that even a file without records has all its columns.
+    usable = csv_lines.is_record(line) & csv_lines.is_well_quoted(line)
+    fields = F.when(usable, csv_lines.split_fields(line)).otherwise(F.lit([""] * len(SALES)))
+    column_name = F.get(F.lit(list(HEADER_NAMES.values())), "position")
+    return (
+        file_lines(files, "upload_id")
+        .select("upload_id", F.posexplode(fields).alias("position", "field"))
+        .where(F.col("position") < len(SALES))
+        .withColumn("text", csv_lines.field_text(F.col("field")))
+        .withColumn("type", _narrowest_type(F.col("text")))
+        .groupBy("upload_id", column_name.alias("column_name"), "type")
+        .agg(F.count("type").alias("values"))
+        .groupBy("upload_id", "column_name")
+        .agg(
+            _common_type(F.min("type"), F.max("type")).alias("inferred_type"),
+            F.sum("values").alias("value_count"),
         )
-        for name, header in HEADER_NAMES.items()
-    ]
-    per_file = types.groupBy("upload_id").agg(F.array(*columns).alias("columns"))
-    return per_file.select("upload_id", F.inline("columns"))
+    )
 
 
 def _narrowest_type(text: Column) -> Column:

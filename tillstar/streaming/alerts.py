@@ -51,10 +51,8 @@ def quick_cancellations(
         return once_each(chosen.select("message_id", "sent_at", "order_id", *columns), max_delay)
 
     time = F.col("event_time")
-    orders = messages(NEW, "user_id", "total_price").withColumn(
-        "slot", F.explode(F.array(slot(time), slot(time) + 1))
-    )
-    cancels = messages(CANCEL).withColumn("slot", slot(time))
+    orders = messages(NEW, "user_id", "total_price").withColumn("slot", slot(time))
+    cancels = messages(CANCEL).withColumn("slot", F.explode(F.array(slot(time) - 1, slot(time))))
     ordered, cancelled = F.col("new.event_time"), F.col("cancel.event_time")
     matches = [
         F.col("new.order_id") == F.col("cancel.order_id"),
