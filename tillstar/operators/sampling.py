@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstar.operators.joins import lookup
 from tillstar.operators.rows import repeat_rows
-from tillstar.scratch import checkpoint, checkpoint_measuring
+from tillstar.scratch import checkpoint, spool
 
 
 def stratified_sample(
@@ -19,13 +19,14 @@ def stratified_sample(
     range shows which ranges hold winners, and only those are sorted, each on its own.
     Adds the columns ``stratum_rows`` and ``sample_rows``.
     """
-    counted, measured = checkpoint_measuring(rows.groupBy(*rows.columns).count(), n=F.sum("count"))
+    counted = spool(rows.groupBy(*rows.columns).count())
+    (total,) = counted.agg(F.sum("count")).first()
     copies = repeat_rows(counted, F.col("count"), "_copy")
     # The hash skips nulls, so the flags keep rows apart that differ only in where their nulls are.
     nulls = [F.col(name).isNull() for name in rows.columns]
     lot = F.xxhash64(F.lit(seed).cast("bigint"), "_copy", *rows.columns, *nulls)
     # About sqrt(n) ranges of about sqrt(n) lots keep both of the windows below short.
-    range_bits = (measured["n"] or 0).bit_length() // 2 + 1
+    range_bits = (total or 0).bit_length() // 2 + 1
     lots = copies.withColumns({"_lot": lot, "_range": F.shiftright(lot, 64 - range_bits)})
 
     whole = Window.partitionBy(stratum)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.operators.rows import dated
-from tillstar.scratch import checkpoint, checkpoint_measuring
+from tillstar.scratch import checkpoint_measuring, spool
 from tillstar.sources.datasets import read_dataset
 
 _REGULARISATION = 1e-3
@@ -22,7 +22,7 @@ def repeat_probabilities(sales: DataFrame, cutoff: dt.date, horizon_days: int =
     A logistic regression learns from the same question asked one horizon earlier, whose answer is
     known by the cutoff. ``bought_again`` is what really happened, and plays no part in the fit.
     """
-    visits = checkpoint(dated(sales, "user_id").select("user_id", "order_date").distinct())
+    visits = spool(dated(sales, "user_id").select("user_id", "order_date").distinct())
     horizon = dt.timedelta(days=horizon_days)
     probability = _fit(_histories(visits, cutoff - horizon, horizon), horizon_days)
     return _histories(visits, cutoff, horizon).select(

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.dates import ALL_TIME, period_start, periods_at
 from tillstar.functions.measures import ratio
+from tillstar.operators.dimensions import star_join
 from tillstar.operators.rows import present
 from tillstar.operators.sampling import stratified_sample
 from tillstar.schemas import ANALYTICS_VIEW
-from tillstar.scratch import new_folder
-from tillstar.sources.datasets import read_sales
+from tillstar.scratch import new_folder, spool
+from tillstar.sources.datasets import read_dataset, read_sales
 from tillstar.sources.tables import Table
 
 # 2**14 registers: at most 16 KB per sketch, and a standard error of 0.8%.
@@ -72,5 +73,8 @@ def approx_distinct_users(
 
 def stratified_sales_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Draw a weighted, repeatable sample of the view's rows for quick exploration."""
-    sales = read_sales(spark, data_dir, "product_name", "category", "price")
-    return sample_by_category(sales.select(*ANALYTICS_VIEW.names), seed)
+    sample = spool(sample_by_category(read_sales(spark, data_dir, "category"), seed))
+    # Names are long, so only the drawn sales get theirs.
+    products = read_dataset(spark, data_dir, "stored_products")
+    named = star_join(sample, products, "product_key", ["product_name", "price"])
+    return named.select(*ANALYTICS_VIEW.names, "category_rows", "weight")
