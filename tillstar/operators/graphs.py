@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     edges = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = spool(_contract_batches(edges.where(F.col("high") != F.col("low")).distinct()))
+    edges = spool(_contract_batches(edges.where(F.col("high") != F.col("low"))))
     while not _forms_stars(edges):
         edges = spool(_small_star(spool(_large_star(edges))))
     return edges.toDF("node", "component")
@@ -47,7 +47,9 @@ def _contract_batches(edges: DataFrame) -> DataFrame:
             stars = pd.DataFrame({"high": nodes, "low": nodes[root]})
             yield stars[root != np.arange(len(nodes))]
 
-    return edges.sortWithinPartitions("low").mapInPandas(contract, edges.schema)
+    # Linked ids are often close to each other, so sorting brings them into the same batch.
+    neighbouring = edges.orderBy("low", "high")
+    return neighbouring.mapInPandas(contract, edges.schema)
 
 
 def _smallest_neighbours(edges: DataFrame, name: str) -> DataFrame:
