@@ -88,6 +88,14 @@ def test_a_new_export_replaces_the_old_one_or_is_refused(spark, zone, tmp_path):
     assert sorted(row.order_id for row in zone.read_sales().sales.collect()) == [3, 4]
 
 
+def test_parts_of_several_runs_in_one_folder_all_land(spark, zone, tmp_path):
+    for order in (1, 2):
+        lines = spark.createDataFrame([(csv_file(f"{order},1"),)], "value string")
+        lines.coalesce(1).write.mode("append").text(str(tmp_path / "export"))
+    land_files(zone, str(tmp_path / "export"), "shop", "orders")
+    assert sorted(row.order_id for row in zone.read_sales().sales.collect()) == [1, 2]
+
+
 def test_store_settings_reach_the_reader_but_not_the_logs():
     # The address and the credentials are made up for the test.
     store = StoreSettings("http://store.invalid:9000", "made-up-key", "made-up-secret")

@@ -144,6 +144,13 @@ def test_a_second_upsert_changes_no_key(spark, awkward_dir, tmp_path):
     assert rows_of(second) == Counter((*row[:4], row.product_key, row.product_key) for row in first)
 
 
+def test_stored_facts_are_not_copied_in_beside_another_dimension(spark, awkward_dir, tmp_path):
+    with stopping_at(Table, "replace", 2):
+        reload.reload_star(spark, awkward_dir, str(tmp_path))
+    with pytest.raises(ValueError, match="do not fit"):
+        incremental.merge_feed_into_facts(spark, awkward_dir, str(tmp_path))
+
+
 def test_a_second_merge_changes_nothing(spark, awkward_dir, tmp_path):
     incremental.merge_feed_into_facts(spark, awkward_dir, str(tmp_path))
     again = incremental.merge_feed_into_facts(spark, awkward_dir, str(tmp_path))

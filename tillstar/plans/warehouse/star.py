@@ -94,8 +94,13 @@ class Warehouse:
     def starting_from(cls, spark: SparkSession, data_dir: str, root: str | None) -> "Warehouse":
         """Open the star at ``root``. A table that it lacks is copied in from ``data_dir``."""
         warehouse = cls(spark, root)
+        products = read_dataset(spark, data_dir, "stored_products")
         if not warehouse.products.exists():
-            warehouse.products.replace(read_dataset(spark, data_dir, "stored_products"))
+            warehouse.products.replace(products)
+        elif not warehouse.facts.exists():
+            missing = products.subtract(warehouse.products.recover().read())
+            if not missing.isEmpty():
+                raise ValueError(f"the facts of {data_dir} do not fit the dimension in {root}")
         if not warehouse.facts.exists():
             warehouse.facts.replace(read_dataset(spark, data_dir, "stored_facts"))
         return warehouse
