@@ -3,6 +3,7 @@
 import random
 from collections.abc import Iterable
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,3 +58,16 @@ def repetitive_rows(seed: int = 0) -> list[tuple]:
     ]
     rng.shuffle(texts)
     return list(zip(rng.sample(range(-500, 10**12, 10**9), len(texts)), texts))
+
+
+def smallest_reachable(ids: list[int], linked: np.ndarray) -> list[int]:
+    """Return each item's smallest connected id, from a symmetric matrix of links."""
+    labels = [None] * len(ids)
+    for origin in np.argsort(ids):
+        waiting = [origin] if labels[origin] is None else []
+        while waiting:
+            item = waiting.pop()
+            if labels[item] is None:
+                labels[item] = ids[origin]
+                waiting += np.flatnonzero(linked[item]).tolist()
+    return labels

@@ -7,11 +7,20 @@ The folder holds ``documents.parquet``, and where needed ``labels.parquet`` and
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.llm.embedding_dedup import embedding_groups
 from tillstar.llm.mixing import cycling_weights, plan_mix
+from tillstar.llm.packing import place_pieces, tokenize_pieces
+from tillstar.llm.pii.detection import find_personal_data, fit_span_model
+from tillstar.llm.pii.examples import made_up_examples
+from tillstar.llm.pii.patterns import PATTERN_KINDS
+from tillstar.llm.quality import THRESHOLD, QualityModel, fit_quality_model, score_quality
 from tillstar.llm.simhash import simhash_groups
 from tillstar.llm.substring_dedup import remove_repeated_passages
 from tillstar.llm.suffix_dedup import remove_repeated_bytes
 from tillstar.llm.texts import BLANKS
+from tillstar.llm.token_counts import UnigramVocabulary, count_tokens
+
+_FOLDS = 5
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -19,6 +28,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> D
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every piece of every document in sequences of 2,048 tokens."""
+    pieces = tokenize_pieces(read_table(spark, data_dir))
+    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint, and its group of fingerprints within three bits."""
     groups = simhash_groups(read_table(spark, data_dir), shingle_words=3, max_distance=3)
@@ -55,5 +70,57 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.9 or more, its group, and whether it is the one kept."""
+    return embedding_groups(read_table(spark, data_dir, "embeddings"), threshold=0.9)
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """Learn quality from the folder's labelled documents, holding a fifth out for evaluation."""
+    labels = read_table(spark, data_dir, "labels").where(~_is_held_out())
+    return fit_quality_model(read_table(spark, data_dir), labels)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score and verdict, and whether its label was kept from the model."""
+    return score_quality(read_table(spark, data_dir), quality_model(spark, data_dir)).select(
+        "doc_id",
+        _is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and a digest of what the patterns find in each document, and a list of all spans."""
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(entries, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(fixed, lambda span: span.kind == kind)).cast("bigint")
+
+    docs = read_table(spark, data_dir)
+    fixed = F.filter("spans", lambda span: span.by_pattern)
+    return find_personal_data(docs, fit_span_model(made_up_examples(docs))).select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in PATTERN_KINDS],
+        F.sha2(listed(fixed), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's words, and the count and probability of its likeliest tokens."""
+    return count_tokens(read_table(spark, data_dir), UnigramVocabulary.load())
+
+
+def _is_held_out() -> Column:
+    """Tell whether a row's label is kept from training. One without an id can have no label."""
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % _FOLDS
+    return F.coalesce(fold == 0, F.lit(True))
+
+
 def _total_length(spans: str) -> Column:
     return F.aggregate(spans, F.lit(0).cast("bigint"), lambda sum_, span: sum_ + span.end - span.start)

@@ -1,13 +1,13 @@
 """Batches of texts as flat buffers, so that tasks can work on them with array operations."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.arrays import batch_bounds, inside, offsets_of, owners, runs
@@ -17,12 +17,13 @@ BLANKS = r"\x20\x09-\x0D"
 BATCH_BYTES = 4 << 20
 
 
+def or_empty(text: Column) -> Column:
+    return F.coalesce(text.cast("string"), F.lit(""))
+
+
 def id_and_text(docs: DataFrame) -> DataFrame:
     """Select ``doc_id`` and ``text``, with empty text for null."""
-    return docs.select(
-        F.col("doc_id").cast("bigint").alias("doc_id"),
-        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
-    )
+    return docs.select(F.col("doc_id").cast("bigint"), or_empty(F.col("text")).alias("text"))
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:
@@ -44,6 +45,16 @@ def small_batches(
             yield batch.slice(first, end - first)
 
 
+def per_text(work: Callable[["Strings"], pa.Array], result_type: str, text: Column) -> Column:
+    """Compute one value for each text, null taken as empty, a few megabytes at a time."""
+
+    def in_parts(texts: pa.Array) -> pa.Array:
+        parts = small_batches([pa.record_batch({"text": texts})])
+        return pa.concat_arrays([work(Strings.of(part["text"])) for part in parts])
+
+    return F.arrow_udf(in_parts, result_type)(or_empty(text))
+
+
 def is_blank(data: np.ndarray) -> np.ndarray:
     """Mark the bytes that separate words."""
     return (data == 0x20) | (data - np.uint8(0x09) <= 0x0D - 0x09)
@@ -63,11 +74,19 @@ class Strings:
         if isinstance(values, pa.ChunkedArray):
             values = values.combine_chunks()
         if not len(values):
-            return cls(np.empty(0, np.uint8), np.zeros(1, np.int64))
+            return cls.none()
         _, offsets, data = values.buffers()
         offsets = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
         return cls(np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0])
 
+    @classmethod
+    def none(cls) -> "Strings":
+        return cls(np.empty(0, np.uint8), np.zeros(1, np.int64))
+
+    def __add__(self, other: "Strings") -> "Strings":
+        offsets = np.append(self.offsets[:-1], other.offsets + len(self.data))
+        return type(self)(np.append(self.data, other.data), offsets)
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
