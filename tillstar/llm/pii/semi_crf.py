@@ -14,8 +14,8 @@ from tillstar.llm.arrays import offsets_of, ranges
 from tillstar.llm.lbfgs import minimize
 
 PLAIN = -1
-# Features that are rarer than this in the training text get no weight.
-_LEAST_USES = 2
+# A feature that no entity has needs this many candidates to get a weight.
+_LEAST_USES = 8
 
 
 @dataclass(frozen=True)
@@ -42,23 +42,25 @@ class SegmentModel:
         if not lattices:
             return cls(np.empty(0, np.int64), np.zeros((1, kind_count)))
         hashes, truth = np.vstack([each.features for each in lattices]), np.concatenate(kinds)
-        features, uses = np.unique(hashes, return_counts=True)
-        features = features[uses >= _LEAST_USES]
-        columns = np.ascontiguousarray(_rows_of(features, hashes).T)
         entities, paths = np.flatnonzero(truth != PLAIN), Segmentations(lattices)
-        shape = (len(features) + 1, kind_count)
+        features, uses = np.unique(hashes, return_counts=True)
+        features = np.union1d(features[uses >= _LEAST_USES], hashes[entities])
+        rows, shape = _rows_of(features, hashes), (len(features) + 1, kind_count)
+        columns = np.ascontiguousarray(rows.T)
 
         def objective(flat: np.ndarray) -> tuple[float, np.ndarray]:
-            weights = flat.reshape(shape)
-            scores = sum(weights.take(column, axis=0) for column in columns)
+            weights, gradient = flat.reshape(shape), np.zeros(shape)
+            scores = np.zeros((len(rows), kind_count))
+            for column in columns:
+                scores += weights.take(column, axis=0)
             log_partition, surplus = paths.marginals(scores)
             surplus[entities, truth[entities]] -= 1
-            # Nearly all candidates soon have a probability too small to move any weight.
-            segment, kind = np.nonzero(np.abs(surplus) > 1e-7)
-            cells = (columns[:, segment] * kind_count + kind).ravel()
-            gradient = np.bincount(cells, np.tile(surplus[segment, kind], len(columns)), flat.size)
-            gradient[-kind_count:] = 0
-            return log_partition - scores[entities, truth[entities]].sum(), gradient
+            for kind, amounts in enumerate(surplus.T):
+                # Nearly all candidates soon have a probability too small to move any weight.
+                moving = np.flatnonzero(np.abs(amounts) > 1e-7)
+                amounts = np.repeat(amounts[moving], len(columns))
+                gradient[:-1, kind] = np.bincount(rows[moving].ravel(), amounts, shape[0])[:-1]
+            return log_partition - scores[entities, truth[entities]].sum(), gradient.ravel()
 
         weights = minimize(objective, shape[0] * shape[1], penalty=0.1, tolerance=2e-2)
         return cls(features, weights.reshape(shape))
