@@ -5,7 +5,7 @@ import itertools
 import math
 import os
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
@@ -15,7 +15,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -66,6 +66,27 @@ def plan_of(result: DataFrame) -> str:
     return explain(result._jdf.queryExecution(), "formatted")
 
 
+@contextmanager
+def watching_plans(spark: SparkSession, inspect: Callable[[str], None]) -> Iterator[None]:
+    """Show ``inspect`` the plan of everything that is checkpointed or written as Parquet."""
+    frame_class = type(spark.range(0))
+    checkpoint, parquet = frame_class.checkpoint, DataFrameWriter.parquet
+
+    def watched_checkpoint(rows, *args, **kwargs):
+        inspect(plan_of(rows))
+        return checkpoint(rows, *args, **kwargs)
+
+    def watched_write(writer, *args, **kwargs):
+        inspect(plan_of(writer._df))
+        return parquet(writer, *args, **kwargs)
+
+    with (
+        patch.object(frame_class, "checkpoint", watched_checkpoint),
+        patch.object(DataFrameWriter, "parquet", watched_write),
+    ):
+        yield
+
+
 def data_files(folder: Path) -> set[str]:
     return {str(path.relative_to(folder)) for path in folder.rglob("*.parquet")}
 

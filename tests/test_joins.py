@@ -48,3 +48,14 @@ def test_only_a_table_that_is_really_small_is_broadcast(spark, skewed):
 def test_a_join_that_salting_would_break_is_refused(skewed):
     with pytest.raises(ValueError, match="full"):
         lookup(skewed, skewed, "key", "full")
+
+
+@pytest.mark.parametrize("name_length", [2_000, 20_000])
+def test_a_table_that_is_small_only_on_disk_is_not_broadcast(spark, skewed, tmp_path, name_length):
+    names = spark.range(20_000).select(F.col("id").alias("key"), F.repeat(F.lit("n"), name_length))
+    names.toDF("key", "name").write.parquet(str(tmp_path / "names"))
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 1 << 20
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        joined = lookup(skewed, spark.read.parquet(str(tmp_path / "names")), "key")
+        joined.collect()
+        assert "Broadcast" not in plan_of(joined)

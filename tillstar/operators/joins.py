@@ -49,17 +49,20 @@ def lookup(
     if how not in ("left", "inner", "semi", "anti"):
         raise ValueError(f"a lookup cannot be a {how!r} join")
     keys = [on] if isinstance(on, str) else list(on)
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    # The estimate costs nothing, but runs far too high after a filter, a grouping or a join.
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if estimate <= limit or (size := _measured_bytes(table)) <= limit * _IN_MEMORY_FACTOR:
+    size = _size_in_memory(table)
+    if size <= _broadcast_limit(table):
         return _join(rows, F.broadcast(table), keys, how, null_safe)
     rows, table = _salted(rows, table, keys)
-    if size <= _HASH_JOIN_BYTES:
-        table = table.hint("shuffle_hash")
+    # Without a hint, Spark could still broadcast a table that is small only on disk.
+    table = table.hint("shuffle_hash" if size <= _HASH_JOIN_BYTES else "merge")
     return _join(rows, table, [*keys, "_salt"], how, null_safe).drop("_salt")
 
 
+def is_broadcast(table: DataFrame) -> bool:
+    """Tell whether a :func:`lookup` in ``table`` leaves the rows where they are."""
+    return _size_in_memory(table) <= _broadcast_limit(table)
+
+
 def without_ids(rows: DataFrame, known: DataFrame, column: str) -> DataFrame:
     """Keep the rows whose whole-number ``column`` has a value that ``known`` lacks.
 
@@ -76,11 +79,24 @@ def without_ids(rows: DataFrame, known: DataFrame, column: str) -> DataFrame:
     )
 
 
-def _measured_bytes(table: DataFrame) -> int:
-    row_bytes = F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(table.columns))
-    for field in table.schema:
-        if isinstance(field.dataType, _VARIABLE_WIDTH):
-            row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
+def _broadcast_limit(table: DataFrame) -> int:
+    settings = table.sparkSession._jsparkSession.sessionState().conf()
+    return settings.autoBroadcastJoinThreshold() * _IN_MEMORY_FACTOR
+
+
+def _size_in_memory(table: DataFrame) -> int:
+    """Measure a table, unless its columns have fixed widths and Spark's estimate is small already.
+
+    The estimate runs far too high after a filter or a join, and far too low for text that repeats.
+    """
+    texts = [field.name for field in table.schema if isinstance(field.dataType, _VARIABLE_WIDTH)]
+    if not texts:
+        estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        if estimate * _IN_MEMORY_FACTOR <= _broadcast_limit(table):
+            return estimate * _IN_MEMORY_FACTOR
+    row_bytes = F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(table.columns)).cast("bigint")
+    for name in texts:
+        row_bytes += F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0))
     return table.agg(F.sum(row_bytes)).first()[0] or 0
 
 
