@@ -69,6 +69,17 @@ def test_the_forecast_keeps_a_weekly_pattern_despite_one_huge_day(spark):
         assert row.forecast_units == pytest.approx(2 + row.order_date.weekday(), rel=0.1)
 
 
+def test_the_forecast_learns_from_sales_of_any_age(spark):
+    def forecast(old_weekday):
+        recent = [FORECAST_START - dt.timedelta(days=back) for back in range(1, 57)]
+        old = [FORECAST_START - dt.timedelta(days=back) for back in range(750, 1100)]
+        days = recent * 3 + [date for date in old if date.weekday() == old_weekday] * 3
+        sales = frame(spark, SALES, [sale(order_date=str(date)) for date in days])
+        return demand_forecast(sales, FORECAST_START).orderBy(F.desc("forecast_units")).first()
+
+    assert [forecast(weekday).order_date.weekday() for weekday in (0, 4)] == [0, 4]
+
+
 def test_repeat_scores_beat_recency_and_are_calibrated(spark, data_dir, orders):
     result = repeat_purchase_scores(spark, data_dir)
     users = result.toPandas().set_index("user_id")

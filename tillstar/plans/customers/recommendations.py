@@ -20,7 +20,7 @@ from tillstar.plans.products.affinity import shopping_baskets
 from tillstar.scratch import checkpoint
 from tillstar.sources.datasets import read_dataset
 
-_NEIGHBOURS = 10
+NEIGHBOURS = 10
 _MIN_SHARED_BASKETS = 3
 # Added to the counts that scores are divided by, so that thin evidence weighs less.
 _PRODUCT_PRIOR, _BUYER_PRIOR = 10, 3
@@ -29,9 +29,17 @@ _PULL_UNITS = 10**12
 
 
 def recommendations(
-    sales: DataFrame, catalog: DataFrame, cutoff: dt.date, count: int = 10
+    sales: DataFrame,
+    catalog: DataFrame,
+    cutoff: dt.date,
+    count: int = 10,
+    neighbours: int = NEIGHBOURS,
 ) -> DataFrame:
-    """Pick ``count`` listed, unbought products per buyer, from the purchases before ``cutoff``."""
+    """Pick ``count`` listed, unbought products per buyer, from the purchases before ``cutoff``.
+
+    ``neighbours`` is the model's k: a purchase pulls the k products that share the most baskets with
+    it. The work grows in proportion to k.
+    """
     listed = catalog.select("product_id")
     earlier = dated(sales).where(F.col("order_date") < cutoff)
     baskets = shopping_baskets(lookup(earlier, listed, "product_id", "semi"))
@@ -48,7 +56,8 @@ def recommendations(
     popular = lookup(repeat_rows(buyers, depth, "position"), chart, "position")
     weight = F.col("times") / (F.col("purchases") + _BUYER_PRIOR)
     pull = F.floor(weight * F.col("strength") * _PULL_UNITS).alias("pull")
-    related = lookup(lookup(bought, buyers, "user_id"), _partners(baskets, chart), "item", "inner")
+    partners = _partners(baskets, chart, neighbours)
+    related = lookup(lookup(bought, buyers, "user_id"), partners, "item", "inner")
     score = F.max("popularity") + or_zero(F.sum("pull")) / _PULL_UNITS
     scored = (
         related.select("user_id", F.col("partner").alias("item"), "popularity", pull)
@@ -69,9 +78,9 @@ def _popularity_chart(baskets: Baskets, items: DataFrame) -> Numbered:
     return numbered(chart, [F.desc("popularity"), "item"], "position")
 
 
-def _partners(baskets: Baskets, chart: DataFrame) -> DataFrame:
+def _partners(baskets: Baskets, chart: DataFrame, neighbours: int) -> DataFrame:
     """List each item's closest partners, their ``popularity`` and the tie's ``strength``."""
-    partners = baskets.top_partners(_NEIGHBOURS, _MIN_SHARED_BASKETS)
+    partners = baskets.top_partners(neighbours, _MIN_SHARED_BASKETS)
     strength = ratio("shared", F.col("support") + _PRODUCT_PRIOR).alias("strength")
     ties = checkpoint(partners.join(baskets.supports, "item").select("item", "partner", strength))
     popularities = chart.select(F.col("item").alias("partner"), "popularity")
@@ -79,8 +88,12 @@ def _partners(baskets: Baskets, chart: DataFrame) -> DataFrame:
 
 
 def recommend_products(
-    spark: SparkSession, data_dir: str, cutoff: dt.date = dt.date(2025, 4, 2)
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: dt.date = dt.date(2025, 4, 2),
+    neighbours: int = NEIGHBOURS,
 ) -> DataFrame:
     """Recommend ten listed products to each buyer, learned from who bought what."""
     sales = read_dataset(spark, data_dir, "raw_sales")
-    return recommendations(sales, read_dataset(spark, data_dir, "product_catalog"), cutoff)
+    catalog = read_dataset(spark, data_dir, "product_catalog")
+    return recommendations(sales, catalog, cutoff, neighbours=neighbours)

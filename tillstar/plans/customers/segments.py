@@ -12,9 +12,9 @@ from tillstar.sources.datasets import read_dataset
 
 _TRAITS = ("recency_days", "active_days", "revenue")
 _FEWEST_TASKS, _BUYERS_PER_TASK = 8, 1_000_000
-_MAX_ITERATIONS = 100
-# Fitting stops once no centre moves by more than this many standard deviations.
+# Fitting goes on until no centre moves by more than this many standard deviations.
 _TOLERANCE = 0.005
+_NO_ITERATION_LIMIT = 2**31 - 1
 
 
 def segment_buyers(facts: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
@@ -43,7 +43,7 @@ def segment_buyers(facts: DataFrame, segments: int = 5, seed: int = 0) -> DataFr
         .sortWithinPartitions("user_id")
         .withColumn("features", array_to_vector(F.array(*point)))
     )
-    model = KMeans(k=segments, seed=seed, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE).fit(points)
+    model = KMeans(k=segments, seed=seed, maxIter=_NO_ITERATION_LIMIT, tol=_TOLERANCE).fit(points)
     spend = [centre[_TRAITS.index("revenue")] for centre in model.clusterCenters()]
     by_spend = sorted(range(len(spend)), key=spend.__getitem__)
     segment = F.array_position(F.lit(by_spend), F.col("prediction")) - 1

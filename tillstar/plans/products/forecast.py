@@ -12,7 +12,6 @@ from tillstar.operators.rows import dated
 from tillstar.scratch import checkpoint
 from tillstar.sources.datasets import read_dataset
 
-_HISTORY = dt.timedelta(weeks=104)
 _HALF_LIFE_DAYS = 21
 # A category's own weekly pattern counts as much as the shop's once it sells this many units a day.
 _PATTERN_PRIOR_UNITS = 50
@@ -39,7 +38,7 @@ def demand_forecast(sales: DataFrame, start: dt.date, days: int = 28) -> DataFra
     actual = orders.where(day >= start).groupBy("category", day).agg(units.alias("actual"))
     last_week = history.where(day >= start - dt.timedelta(days=7))
     naive = last_week.groupBy("category", weekday).agg(units.alias("naive"))
-    model = _weekday_forecasts(_daily_demand(history.where(day >= start - _HISTORY)), start)
+    model = _weekday_forecasts(_daily_demand(history), start)
     horizon = F.explode(F.sequence(F.lit(start), F.lit(start + dt.timedelta(days=days - 1))))
     return (
         history.select("category")
