@@ -2,12 +2,14 @@ import random
 from collections import Counter
 from itertools import combinations, permutations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import rows_of
 from tillstar.operators.baskets import Baskets, Limits
 from tillstar.operators.itemsets import frequent_sets
+from tillstar.operators.tiles import shared_counts
 
 TIGHT_LIMITS = Limits(narrow_size=4, tile_size=5, baskets_per_set=3)
 
@@ -55,3 +57,14 @@ def test_huge_baskets_are_not_written_out_as_pairs(spark):
     rows = huge.union(spark.createDataFrame([(3, 10), (3, 20)], huge.schema))
     partners = Baskets(rows, ["basket"], "id").top_partners(5, min_shared=3)
     assert rows_of(partners) == Counter([(10, 20, 3, 1), (20, 10, 3, 1)])
+
+
+@pytest.mark.parametrize(("items", "density"), [(290, 0.5), (500, 0.3), (1400, 0.01)])
+def test_split_and_whole_tiles_count_like_a_matrix_product(spark, items, density):
+    present = np.random.default_rng(0).random((60, items)) < density
+    members = spark.createDataFrame(np.argwhere(present).tolist(), "basket int, number long")
+    counts = present.T.astype(int) @ present
+    np.fill_diagonal(counts, 0)
+    least = max(2, int(np.quantile(counts, 0.97)))
+    expected = Counter((*cell, counts[*cell]) for cell in np.argwhere(counts >= least).tolist())
+    assert rows_of(shared_counts(members, 300, least, best=None)) == expected

@@ -8,18 +8,16 @@ are written out as pairs. *Wide* baskets are counted without that, in two parts:
   tiles of the co-occurrence matrix, and a tile hands on only the cells that can be results.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import lookup
 from tillstar.operators.ordered import numbered, top_per_group
+from tillstar.operators.tiles import shared_counts
 from tillstar.scratch import checkpoint, spool
-from tillstar.session import shuffle_partitions
 
 _PAIR = ["item", "partner"]
 
@@ -31,12 +29,14 @@ class Limits:
     Attributes:
         narrow_size: the most items of a basket that is written out as pairs.
         tile_size: the number of items along each side of a matrix tile.
-        baskets_per_set: the most baskets of a set whose extensions one task may search.
+        baskets_per_set: the most baskets of a set whose extensions are held as bit sets.
+        extensions_per_set: the most extensions that such a set may have.
     """
 
     narrow_size: int = 256
     tile_size: int = 2048
-    baskets_per_set: int = 20_000
+    baskets_per_set: int = 8_192
+    extensions_per_set: int = 8_192
 
 
 class Baskets:
@@ -154,60 +154,13 @@ def _occurrences(pairs: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _tiled_pairs(members: DataFrame, min_shared: int, best: int | None, size: int) -> DataFrame:
-    """Count pairs in ``size`` by ``size`` tiles of the co-occurrence matrix, a tile to a group."""
+    """Count the pairs of the items that are in enough baskets, in tiles of at most ``size``."""
     contenders = _supports(members).where(F.col("support") >= min_shared).select("item")
-    numbers = numbered(contenders, ["item"], "number").rows
-    basket = _basket_columns(members)
-    strips = checkpoint(
-        lookup(members, numbers, "item", "inner")
-        .groupBy(*basket, F.floor(F.col("number") / size).alias("block"))
-        .agg(F.collect_list((F.col("number") % size).cast("int")).alias("slots"))
-    )
-    down = strips.toDF(*basket, "row_block", "rows")
-    across = strips.toDF(*basket, "column_block", "columns")
-    tasks = shuffle_partitions(members.sparkSession)
-    cells = (
-        lookup(down, across, basket, "inner")
-        .drop(*basket)
-        .repartition(tasks, "row_block", "column_block")
-        .groupBy("row_block", "column_block")
-        .applyInPandas(
-            _tile_counter(size, min_shared, best), "number long, partner_number long, shared long"
-        )
-    )
+    numbers, count = numbered(contenders, ["item"], "number")
+    members = lookup(members, numbers, "item", "inner").drop("item")
+    cells = shared_counts(members, min(size, count + 1), min_shared, best)
     if best is not None:
-        cells = top_per_group(cells, ["number"], [F.desc("shared"), "partner_number"], best)
-    cells = lookup(checkpoint(cells), numbers, "number")
+        cells = checkpoint(top_per_group(cells, ["number"], [F.desc("shared"), "partner_number"], best))
+    cells = lookup(cells, numbers, "number")
     cells = lookup(cells, numbers.toDF("partner", "partner_number"), "partner_number")
     return cells.select(*_PAIR, "shared")
-
-
-def _tile_counter(size: int, min_shared: int, best: int | None) -> Callable:
-    """Build the task function. It is a closure so that executors need not import this package."""
-
-    def count_tile(blocks: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros((size, size), np.uint32)
-        cells = counts.reshape(-1)
-        for batch in batches:
-            for rows, columns in zip(batch["rows"], batch["columns"]):
-                cells[np.add.outer(rows * size, columns, dtype=np.intp).ravel()] += 1
-        if blocks[0] == blocks[1]:
-            np.fill_diagonal(counts, 0)
-
-        def results(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-            numbers = [blocks[0] * size + rows, blocks[1] * size + columns]
-            return np.column_stack([*numbers, counts[rows, columns]])
-
-        if best is None:
-            found = [results(*np.nonzero(counts >= min_shared))]
-        else:
-            found, rows = [], np.arange(size)
-            for _ in range(best):
-                # Items are numbered in their own order, so the first maximum is the smallest item.
-                columns = counts.argmax(axis=1)
-                found.append(results(rows, columns))
-                counts[rows, columns] = 0
-        pairs = pd.DataFrame(np.concatenate(found), columns=["number", "partner_number", "shared"])
-        yield pairs[pairs["shared"] >= min_shared]
-
-    return count_tile

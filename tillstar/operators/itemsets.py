@@ -1,52 +1,66 @@
-"""Frequent sets of any size, counted exactly."""
+"""Frequent sets of any size, counted exactly.
 
-from collections import defaultdict
+Sets grow from their rarest item, by one item per pass. A set that is in very many baskets is counted
+over rows of baskets, which spread over all tasks. Once its baskets and possible extensions are few
+enough it becomes a *family*: one row with the baskets of each extension as a bit set (Eclat). A task
+only ever grows families by one item, and the new families are dealt out afresh, so no task is left
+with the exponentially many sets below a prefix.
+"""
+
+import sys
 from collections.abc import Iterator
-from functools import reduce
-from itertools import islice
+from functools import partial, reduce
 
-import pandas as pd
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.operators.baskets import Baskets
+from tillstar.functions.bitsets import word_bits, word_of
+from tillstar.operators.baskets import Baskets, Limits
 from tillstar.operators.joins import lookup
 from tillstar.scratch import checkpoint, checkpoint_measuring, spool
 from tillstar.session import shuffle_partitions
 
-_SETS_PER_BATCH = 10_000
+# Tasks carry this module's code, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_WORDS_PER_STEP = 1 << 20
 
-def frequent_sets(baskets: Baskets, min_shared: int) -> DataFrame:
-    """List the sorted ``items`` of all sets of two or more in ``min_shared`` baskets.
 
-    Sets grow from their rarest item. A row of the working table holds a frequent set, the
-    ``tail`` of items that may extend it, and the ``weight`` of baskets that look so. A tail
-    has only items that are frequent with the set, so the size of the result bounds it.
-    A set in many baskets grows one item per shuffle. Once it is in few, a task finishes it.
-    """
+def frequent_sets(baskets: Baskets, min_shared: int) -> DataFrame:
+    """List the sorted ``items`` of all sets of two or more in ``min_shared`` baskets."""
     pairs = baskets.frequent_pairs(min_shared)
-    found = [pairs.select(F.array("item", "partner").alias("items"), "shared")]
+    # A row holds a frequent set, the tail of items that may extend it, and how many baskets look so.
     growing = baskets.partners_in_baskets(pairs).select(
         F.array("item").alias("items"), F.col("partners").alias("tail"), F.lit(1).alias("weight")
     )
+    found, families = [], []
     while True:
-        growing = spool(_grown_by_one(growing))
+        growing = spool(growing)
         common, measured = checkpoint_measuring(
-            growing.groupBy("items")
-            .agg(F.sum("weight").alias("baskets"))
-            .where(F.col("baskets") > baskets.limits.baskets_per_set)
-            .select("items"),
-            sets=F.count("*"),
+            _too_common(growing, min_shared, baskets.limits), sets=F.count("*")
         )
-        found.append(_all_extensions(lookup(growing, common, "items", "anti"), min_shared))
         if not measured["sets"]:
+            families.append(_as_families(growing, min_shared))
             break
+        families.append(_as_families(lookup(growing, common, "items", "anti"), min_shared))
         sets, growing = _next_extensions(lookup(growing, common, "items", "semi"), min_shared)
         found.append(sets)
+        growing = _grown_by_one(growing)
+    found += _all_extensions(reduce(DataFrame.union, families), min_shared)
     return reduce(DataFrame.union, found).withColumn("items", F.sort_array("items"))
 
 
+def _too_common(growing: DataFrame, min_shared: int, limits: Limits) -> DataFrame:
+    """Find the sets whose family could exceed the limits."""
+    extensions = F.sum(F.col("weight") * F.size("tail")) / min_shared
+    too_many = (F.sum("weight") > limits.baskets_per_set) | (extensions > limits.extensions_per_set)
+    return growing.groupBy("items").agg(too_many.alias("common")).where("common").select("items")
+
+
 def _grown_by_one(growing: DataFrame) -> DataFrame:
     """Move each item of a tail into the set, keeping the items after it as the new tail."""
     return (
@@ -72,41 +86,89 @@ def _next_extensions(growing: DataFrame, min_shared: int) -> tuple[DataFrame, Da
     pruned = lookup(growing, frequent, "items", "inner").select(
         "items", F.array_intersect("tail", "frequent").alias("tail"), "weight"
     )
-    return steps.select(F.array_append("items", F.col("next")), "shared"), pruned
-
-
-def _all_extensions(growing: DataFrame, min_shared: int) -> DataFrame:
-    """Find the frequent extensions of sets that are in a bounded number of baskets.
-
-    The method is Eclat: an item's baskets are the bits of a number, and AND gives those of a set.
-    """
-
-    def extend(items: list, options: list[tuple]) -> Iterator[tuple]:
-        frequent = [(item, bits) for item, bits in options if bits.bit_count() >= min_shared]
-        for index, (item, bits) in enumerate(frequent):
-            yield [*items, item], bits.bit_count()
-            if index:
-                rest = [(other, bits & other_bits) for other, other_bits in frequent[:index]]
-                yield from extend([*items, item], rest)
-
-    def extensions(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
-        for batch in batches:
-            for items, baskets in zip(batch["items"], batch["baskets"]):
-                bits, used = defaultdict(int), 0
-                for basket in baskets:
-                    for item in basket["tail"]:
-                        bits[item] |= ((1 << basket["weight"]) - 1) << used
-                    used += basket["weight"]
-                yield from extend(list(items), list(bits.items()))
-
-    def in_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sets = extensions(batches)
-        while rows := list(islice(sets, _SETS_PER_BATCH)):
-            yield pd.DataFrame(rows, columns=["items", "shared"])
+    return steps.select(F.array_append("items", F.col("next")).alias("items"), "shared"), pruned
+
 
+def _as_families(growing: DataFrame, min_shared: int) -> DataFrame:
+    """Give each set its frequent ``extensions``: the ``item``, its ``shared`` count and ``bits``."""
+    whole = Window.partitionBy("items").orderBy("items")
+    end = F.sum("weight").over(whole.rowsBetween(Window.unboundedPreceding, 0))
+    basket = F.explode(F.sequence(F.col("end") - F.col("weight"), F.col("end") - 1)).alias("basket")
+    words = F.map_from_entries(F.collect_list(F.struct("word", "bits")))
+    every_word = F.sequence(F.lit(0), word_of(F.col("baskets") - 1))
+    bits = F.transform(every_word, lambda word: F.zeroifnull(F.col("words")[word])).alias("bits")
     return (
         growing.repartition(shuffle_partitions(growing.sparkSession), "items")
+        .withColumns({"end": end, "baskets": F.sum("weight").over(whole)})
+        .select("items", "baskets", "tail", basket)
+        .withColumn("item", F.explode("tail"))
+        .groupBy("items", "baskets", "item", word_of("basket").alias("word"))
+        .agg(word_bits(F.col("basket")).alias("bits"))
+        .groupBy("items", "baskets", "item")
+        .agg(F.sum(F.bit_count("bits")).alias("shared"), words.alias("words"))
+        .where(F.col("shared") >= min_shared)
         .groupBy("items")
-        .agg(F.collect_list(F.struct("tail", "weight")).alias("baskets"))
-        .mapInPandas(in_batches, growing.select("items", F.col("weight").alias("shared")).schema)
+        .agg(F.collect_list(F.struct("shared", "item", bits)).alias("extensions"))
+        .withColumn("extensions", F.sort_array("extensions", asc=False))
     )
+
+
+def _all_extensions(families: DataFrame, min_shared: int) -> Iterator[DataFrame]:
+    """Yield the sets that the families hold, then those of their children, and so on."""
+    tasks = shuffle_partitions(families.sparkSession)
+    while True:
+        families = spool(families)
+        members = F.inline(F.arrays_zip("extensions.item", "extensions.shared"))
+        sets = families.select("items", members.alias("item", "shared"))
+        yield sets.select(F.array_append("items", F.col("item")).alias("items"), "shared")
+        parents = families.where(F.size("extensions") > 1)
+        if parents.isEmpty():
+            return
+        grow = partial(_child_families, min_shared)
+        families = parents.repartition(tasks, "items").mapInArrow(grow, families.schema)
+
+
+def _child_families(min_shared: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        first_bits = pc.struct_field(pc.list_element(batch["extensions"], 0), "bits")
+        widths = pc.list_value_length(first_bits).to_numpy()
+        for width in np.unique(widths).tolist():
+            yield from _children(batch.filter(widths == width), width, min_shared)
+
+
+def _children(families: pa.RecordBatch, width: int, min_shared: int) -> Iterator[pa.RecordBatch]:
+    """Make each extension a set of its own, to be extended by those before it in its family."""
+    extensions, family = families["extensions"].flatten(), pc.list_parent_indices(families["extensions"])
+    bits = extensions.field("bits").flatten().to_numpy().view(np.uint64).reshape(-1, width)
+    first = np.searchsorted(family, family)
+    siblings = np.arange(len(first)) - first
+    steps = np.cumsum(siblings) * width // _WORDS_PER_STEP
+    for own in np.split(np.arange(len(first)), np.flatnonzero(np.diff(steps)) + 1):
+        left = np.repeat(own, siblings[own])
+        right = np.arange(len(left)) + np.repeat(own - np.cumsum(siblings[own]), siblings[own])
+        both = bits[left] & bits[right]
+        shared = np.bitwise_count(both).sum(axis=1, dtype=np.int64)
+        frequent = np.flatnonzero(shared >= min_shared)
+        parents, starts = np.unique(left[frequent], return_index=True)
+        fields = [
+            shared[frequent],
+            extensions.field("item").take(right[frequent]),
+            _lists(np.arange(len(frequent)) * width, both[frequent].ravel().view(np.int64)),
+        ]
+        prefixes = families["items"].take(family.take(parents))
+        yield pa.record_batch(
+            {
+                "items": _appended(prefixes, extensions.field("item").take(parents)),
+                "extensions": _lists(starts, pa.StructArray.from_arrays(fields, extensions.type.names)),
+            }
+        )
+
+
+def _lists(starts: np.ndarray, values) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.append(starts, len(values)).astype(np.int32), values)
+
+
+def _appended(lists: pa.ListArray, values: pa.Array) -> pa.ListArray:
+    rows, earlier, offsets = np.arange(len(lists)), lists.flatten(), lists.offsets.to_numpy()
+    order = np.insert(np.arange(len(earlier)), offsets[1:], len(earlier) + rows)
+    return _lists(offsets[:-1] + rows, pa.concat_arrays([earlier, values]).take(order))
