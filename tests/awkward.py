@@ -116,9 +116,15 @@ def write_awkward_datasets(folder: Path, seed: int = 0) -> str:
         )
         for number in range(200)
     ]
+    resent = sales[:20] + [sale(draw.choice(order_ids), **values()) for _ in range(30)]
+    named = {key: dict(zip(attributes, row)) for key, row in enumerate(versions)}
+    view = [{**row, **named.get(row["product_key"], {})} for row in facts + facts[:38]]
+    view[0]["city"], view[1]["order_date"] = "Elsewhere", dt.date(2030, 1, 31)
     return write_datasets(
         folder,
         raw_sales=sales + sales[:60],
+        resent_sales=resent,
+        stored_view=view,
         stored_products=[version(key, *row) for key, row in enumerate(versions)],
         stored_facts=facts + facts[:40],
         sales_feed=feed + feed[:30],

@@ -1,6 +1,17 @@
+from collections import Counter
+
 import pytest
 
-from tests.support import assert_matches_sql, day, plan_of
+from tests.support import (
+    assert_matches_sql,
+    day,
+    fact,
+    plan_of,
+    rows_of,
+    watching_plans,
+    write_datasets,
+)
+from tillstar.plans.dashboard import breakdowns, rankings
 from tillstar.plans.dashboard.breakdowns import city_quarter_pivot, sales_totals
 from tillstar.plans.dashboard.charts import Chart, answer_chart
 from tillstar.plans.warehouse.view import store_view
@@ -52,3 +63,43 @@ def test_reports_scan_once_and_only_their_columns(spark, awkward_dir):
     totals, pivot = (plan_of(job(spark, awkward_dir)) for job in (sales_totals, city_quarter_pivot))
     assert totals.count("ReadSchema") == 1 and "city" not in totals
     assert "IsNotNull(order_date)" in pivot and "user_id" not in pivot
+
+
+def test_the_top_series_are_the_best_of_those_that_qualify(spark, tmp_path):
+    monthly_sales = {"Big": (5, 5), "Mixed": (4, 1), "Small": (1, 1), "Tiny": (1, 0)}
+    facts = [
+        fact(city=city, order_date=f"2024-0{month}-10")
+        for city, counts in monthly_sales.items()
+        for month, count in enumerate(counts, 1)
+        for _ in range(count)
+    ]
+    view = store_view(spark, write_datasets(tmp_path, stored_facts=facts, stored_products=[]))
+    picks = {"measures": ["sale_count"], "group_by": ["city"], "having": {"sale_count": (None, 2)}}
+    assert rows_of(answer_chart(view, Chart(**picks, top=1))) == Counter([("Small", 2)])
+    by_month = answer_chart(view, Chart(**picks, grain="month", top=1))
+    assert rows_of(by_month) == Counter([(day("2024-02-01"), "Mixed", 1)])
+
+
+def test_the_cube_scans_the_facts_once_and_sums_before_it_expands(spark, awkward_dir, as_if_large):
+    plans = []
+    with watching_plans(spark, plans.append):
+        breakdowns.sales_cube(spark, awkward_dir)
+    (plan,) = plans
+    assert plan.count("total_price:decimal") == 1
+    assert plan.index(") HashAggregate") < plan.index(") Expand")
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        breakdowns.sales_by_product,
+        breakdowns.sales_by_city_category,
+        rankings.top_sellers,
+        rankings.product_abc_classes,
+    ],
+)
+def test_facts_are_summed_below_the_join(spark, awkward_dir, as_if_large, job):
+    plans = []
+    with watching_plans(spark, plans.append):
+        plans.append(plan_of(job(spark, awkward_dir)))
+    assert plans[0].index(") HashAggregate") < plans[0].index(") Exchange")

@@ -8,7 +8,7 @@ from tillstar.sources.jdbc import embedded_database, jdbc_scan
 
 def test_from_generated_orders_to_a_chart_and_a_database(spark, tmp_path, capsys):
     source, zone, star, output = (str(tmp_path / name) for name in ("csv", "zone", "star", "out"))
-    main(["generate", source, "--count", "300"])
+    main(["generate", source, "--count", "300", "--gzip"])
     main(["land", source, zone, "shop", "sales"])
     main(["load", zone, star])
     main(["refresh", star])
@@ -20,6 +20,11 @@ def test_from_generated_orders_to_a_chart_and_a_database(spark, tmp_path, capsys
     main(["sql", star, "SELECT max_by(ProductName, Price) FROM mv_sales_analytics"])
     assert "Laptop" in capsys.readouterr().out
 
+    main(["run", "top_sellers", star])
+    assert "Laptop" in capsys.readouterr().out
+    main(["run", "audit_star", star, "--output", str(tmp_path / "audit")])
+    assert [row.passed for row in spark.read.parquet(str(tmp_path / "audit")).collect()] == [True] * 7
+
     database = embedded_database(spark, str(tmp_path / "database"))
     with settings(spark, {"spark.tillstar.jdbc.url": database.url}):
         main(["publish", star])

@@ -1,12 +1,20 @@
 """JDBC against an embedded Derby database, which runs inside the session and opens no port."""
 
+from dataclasses import replace
 from unittest.mock import patch
 
 import pytest
 
-from tests.support import frame, rows_of, settings, version
+from tests.support import fact, frame, rows_of, settings, version, write_datasets
+from tillstar.plans.warehouse.database import publish_dashboard_database
 from tillstar.schemas import PRODUCTS
-from tillstar.sources.jdbc import embedded_database, jdbc_scan, jdbc_sink, session_database
+from tillstar.sources.jdbc import (
+    connected,
+    embedded_database,
+    jdbc_scan,
+    jdbc_sink,
+    session_database,
+)
 
 
 @pytest.fixture(scope="module")
@@ -56,3 +64,24 @@ def test_the_session_names_the_database(spark):
     assert "made-up" not in repr(database)
     with pytest.raises(RuntimeError, match="jdbc.url"):
         session_database(spark, embedded=False)
+
+
+def test_settings_reach_the_database_and_the_view_can_be_published_again(spark, database, tmp_path):
+    data_dir = write_datasets(tmp_path, stored_products=[version(1)], stored_facts=[fact(), fact(2)])
+    given = {
+        "url": database.url,
+        "driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver",
+        "batchsize": "1",
+        "columnTypes": "city VARCHAR(20), Price DECIMAL(14, 3)",
+        "queryTimeout": "60",
+    }
+    with settings(spark, {f"spark.tillstar.jdbc.{name}": value for name, value in given.items()}):
+        chosen = session_database(spark)
+    assert (chosen.batch_size, chosen.options) == (1, {"queryTimeout": "60"})
+    first = rows_of(publish_dashboard_database(spark, data_dir, database))
+    assert rows_of(publish_dashboard_database(spark, data_dir, chosen)) == first
+    assert dict(jdbc_scan(spark, database, "mv_sales_analytics").dtypes)["Price"] == "decimal(14,3)"
+    with connected(spark, database) as connection:
+        assert connection.indexed_columns("mv_sales_analytics") == ["order_date"]
+    with pytest.raises(Exception, match="no.such.Class"):
+        publish_dashboard_database(spark, data_dir, replace(chosen, driver="no.such.Class"))

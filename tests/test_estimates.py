@@ -83,12 +83,14 @@ def test_the_sample_has_the_right_size_and_only_real_rows(spark, data_dir):
 
 
 def test_copies_are_drawn_one_by_one_and_repeatably(spark, as_if_large):
-    def draw(partitions, seed):
+    def draw(partitions, seed, **options):
         value = F.greatest(F.col("id"), F.lit(15_000)).alias("value")
-        rows = spark.range(45_000, numPartitions=partitions).select(F.lit("s").alias("s"), value)
-        return rows_of(stratified_sample(rows, "s", lambda n: F.lit(3000), seed).select("value"))
+        rows = spark.range(45_000, numPartitions=partitions).select("id", F.lit("s").alias("s"), value)
+        sample = stratified_sample(rows, "s", lambda n: F.lit(3000), seed, "id", **options)
+        return rows_of(sample.select("value"))
 
     sample = draw(2, seed=1)
     assert sample == draw(5, seed=1) != draw(2, seed=2)
+    assert sample == draw(2, seed=1, deviations=0.05)
     assert sample.total() == 3000 and 900 < sample[(15_000,)] < 1100
     assert 900 < sum(value >= 30_000 for (value,) in sample) < 1100

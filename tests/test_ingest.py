@@ -1,19 +1,35 @@
+import gzip
 import hashlib
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
+from pyarrow.fs import LocalFileSystem
 from pyspark.errors import AnalysisException
 
 from tests.awkward import GOOD_LINE, ODD_KEYS, csv_file
-from tests.support import frame, listing, money, rows_of, sale, sample_dir, settings, upload
+from tests.support import (
+    frame,
+    listing,
+    money,
+    plan_of,
+    rows_of,
+    sale,
+    sample_dir,
+    settings,
+    upload,
+    watching_plans,
+)
 from tillstar.plans.ingest import masking
 from tillstar.plans.ingest.generate import generate_sales, generate_sales_csv, stand_in_extract
 from tillstar.plans.ingest.inspection import screen_lines
-from tillstar.plans.ingest.landing import land_files, land_uploads
+from tillstar.plans.ingest.landing import land_files, land_uploads, latest_uploads
+from tillstar.plans.ingest.recovery import recover_orders
 from tillstar.schemas import CATALOG, CITIES, SALES, STANDARD_HEADER, UPLOADS
 from tillstar.sources.csv_files import csv_scan, read_sales_csv, write_sales_csv
 from tillstar.sources.datasets import read_dataset
+from tillstar.sources.multiline import record_reader
 from tillstar.sources.object_store import StoreSettings
 from tillstar.sources.raw_zone import RawZone
 
@@ -58,7 +74,7 @@ def test_files_without_the_header_are_reported_even_when_split_or_empty(spark, z
         upload(3, "empty.csv", ""),
     )
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
-        sales, rejected = zone.read_sales()
+        sales, rejected, _ = zone.read_sales()
     assert sales.count() == 200
     assert sorted(rejected.collect()) == [("shop/empty.csv",), ("shop/no header.csv",)]
 
@@ -115,17 +131,31 @@ def test_screening_stores_the_sound_records_typed(spark, tmp_path):
     assert rows_of(quarantined) == Counter([(1, 4, "field_count", "1,2")])
 
 
-def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
+@pytest.fixture
+def odd_sales(spark):
     draw, pieces = random.Random(4), [*'a ,"\\\n\r\t#\x00\ufeff岚', '""', "\r\n", "null"]
 
     def text():
         return "".join(draw.choices(pieces, k=draw.randint(1, 4)))
 
     rows = [sale(n, product_name=text(), order_date=text(), city=text()) for n in range(2000)]
-    sales = frame(spark, SALES, [*rows, dict.fromkeys(SALES.names), sale(city="x" * 50_000)])
+    return frame(spark, SALES, [*rows, dict.fromkeys(SALES.names), sale(city="x" * 50_000)])
+
+
+@pytest.mark.parametrize("compressed", [False, True])
+def test_any_text_survives_export_landing_and_a_multiline_load(zone, odd_sales, tmp_path, compressed):
+    write_sales_csv(odd_sales, str(tmp_path / "csv"), gzip=compressed)
+    land_files(zone, str(tmp_path / "csv"), "shop", "orders")
+    sales, rejected, badly_quoted = zone.read_sales(multiline=True)
+    assert rows_of(sales) == rows_of(odd_sales)
+    assert rejected.isEmpty() and badly_quoted.isEmpty()
+    assert not zone.read_sales().badly_quoted.isEmpty()
+
+
+def test_any_text_survives_a_csv_round_trip(spark, odd_sales, tmp_path):
     write_sales_csv(frame(spark, SALES, [sale(-1)]), str(tmp_path / "csv"))
-    write_sales_csv(sales, str(tmp_path / "csv"))
-    assert rows_of(read_sales_csv(spark, str(tmp_path / "csv"))) == rows_of(sales)
+    write_sales_csv(odd_sales, str(tmp_path / "csv"))
+    assert rows_of(read_sales_csv(spark, str(tmp_path / "csv"))) == rows_of(odd_sales)
     for path in (tmp_path / "csv").glob("*.csv"):
         assert path.read_bytes().startswith(f"{STANDARD_HEADER}\n".encode())
 
@@ -191,4 +221,59 @@ def test_masking_redraws_one_column_per_order(spark, awkward_dir, job, column):
     assert masked.dtypes == real.dtypes
     assert rows_of(masked.drop(column)) == rows_of(real.drop(column))
     assert rows_of(masked) != rows_of(real)
-    assert len(rows_of(masked.select("order_id", column))) == len(rows_of(real.select("order_id")))
+    orders = masked.where("order_id IS NOT NULL")
+    assert len(rows_of(orders.select("order_id", column))) == len(rows_of(orders.select("order_id")))
+    assert len(rows_of(masked.where("order_id IS NULL").select(column))) > 1
+
+
+def test_masked_cities_are_listed_ones(spark, awkward_dir):
+    listed = rows_of(read_dataset(spark, awkward_dir, "city_list"))
+    assert set(rows_of(masking.mask_cities(spark, awkward_dir).select("city"))) == set(listed)
+
+
+def test_a_compressed_file_lands_compressed_and_loads(zone, tmp_path):
+    packed = gzip.compress(csv_file(GOOD_LINE).encode())
+    (tmp_path / "s.csv.gz").write_bytes(packed)
+    (tmp_path / "s.csv").write_text(csv_file(GOOD_LINE))
+    for key in ("s.csv.gz", "may"):
+        land_files(zone, str(tmp_path / "s.csv.gz"), "shop", key)
+    assert (tmp_path / "raw zone/shop/s.csv.gz").read_bytes() == packed
+    assert zone.read_sales().sales.count() == 2
+    with pytest.raises(FileExistsError, match="may"):
+        land_files(zone, str(tmp_path / "s.csv"), "shop", "may")
+
+
+def test_multiline_records_cross_chunks_and_a_stray_quote_spoils_one_line(tmp_path):
+    kinds = ['1,"two\nlines ""x""",2', "plain", "", '3,"never closed,4\n5,"sound"', '6,7" wide']
+    records = random.Random(0).choices(kinds, k=2000)
+    (tmp_path / "a.csv").write_text("\ufeff" + "\n".join(records))
+    read = record_reader(LocalFileSystem(), str(tmp_path), longest=40)
+    found = pa.Table.from_batches(read([pa.record_batch({"file": ["a"], "path": ["a.csv"]})]))
+    expected = [part for each in records for part in (each.split("\n") if "never" in each else [each])]
+    assert found["value"].to_pylist() == expected
+    assert found["position"].to_pylist() == list(range(len(expected)))
+
+
+def test_the_latest_uploads_are_picked_without_shuffling_their_text(spark, awkward_dir):
+    plans = []
+    with watching_plans(spark, plans.append):
+        latest = latest_uploads(read_dataset(spark, awkward_dir, "csv_uploads"))
+    steps = "\n\n".join([*plans, plan_of(latest)]).split("\n\n")
+    assert not [step for step in steps if ") Exchange\n" in step and "csv_text" in step]
+
+
+def test_orders_are_recovered_by_column_name_or_standard_place(spark, tmp_path):
+    header = 'note,"CITY",' + STANDARD_HEADER.removesuffix(",City").lower()
+    named = f"\ufeff{header}\r\nx,Lima,1,2,A,Kettle,,9.50,3,today\r\n\r\n{header}\r\nx,Lima,1\r\n"
+    files = {
+        "named": named,
+        "bare": f"{GOOD_LINE}\n{STANDARD_HEADER}\n",
+        "twice": f"{STANDARD_HEADER},city\n{GOOD_LINE}",
+        "sound": csv_file(GOOD_LINE),
+    }
+    uploads = frame(spark, UPLOADS, [upload(n, *file) for n, file in enumerate(files.items())])
+    recovered, failed = recover_orders(uploads, str(tmp_path))
+    assert rows_of(recovered.select("upload_id", "line_no", "quantity", "city")) == Counter(
+        [(0, 2, 3, "Lima"), (1, 1, 2, "Quorvale"), (2, 2, 2, "Quorvale")]
+    )
+    assert rows_of(failed.drop("line_text")) == Counter([(0, 5, "field_count"), (2, 1, "field_count")])

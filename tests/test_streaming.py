@@ -8,7 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_matches_sql, day, message, rows_of, stopping_at, write_datasets
-from tillstar.sources.tables import Table
+from tillstar.cli import main
+from tillstar.plans.warehouse.star import Warehouse
+from tillstar.sources.tables import Table, TableMismatchError
 from tillstar.statements import statement
 from tillstar.streaming.alerts import stream_price_alerts, stream_quick_cancellations
 from tillstar.streaming.orders import stream_hourly_revenue, stream_net_revenue, stream_star_upsert
@@ -46,7 +48,7 @@ def test_a_stop_between_two_tables_is_made_good(spark, deliver, tmp_path, job):
     target = str(tmp_path / "output")
     job(spark, deliver(0), target)
     data_dir = deliver(1)
-    with stopping_at(Table, "replace_periods", 2):
+    with stopping_at(Table, "exchange", 2):
         job(spark, data_dir, target)
     assert_matches_sql(job(spark, data_dir, target), statement(job.__name__), data_dir)
 
@@ -104,9 +106,35 @@ def test_corrections_move_revenue_and_a_late_original_does_not_undo_them(spark,
 @pytest.mark.parametrize(
     ("job", "rows"), [(stream_hourly_revenue, 3), (stream_quick_cancellations, 1)]
 )
-def test_a_maximum_delay_drops_only_what_is_later(spark, tmp_path, job, rows):
+def test_a_maximum_delay_sets_aside_only_what_is_later(spark, tmp_path, job, rows):
     first = [message(1, 0, "new", 1), message(2, 9000, "new", 2), message(3, 9000, "cancel", 3)]
     in_time = [message(4, 8950, "new", 3), first[1]]
     too_late = [message(5, 30, "cancel", 1), message(6, 600, "new", 6)]
     result = in_turn(spark, tmp_path, job, first, in_time + too_late, max_delay="1 day")
     assert result.count() == rows
+    (aside,) = (tmp_path / "output").glob("*_too_late")
+    assert sorted(row.message_id for row in spark.read.parquet(str(aside)).collect()) == [5, 6]
+
+
+def test_compaction_between_batches_keeps_the_message_ids_and_the_grain(spark, tmp_path):
+    placed = [[message(n, n, "new", n, order_date=f"2024-03-0{n + 4}")] for n in (1, 2)]
+    in_turn(spark, tmp_path, stream_star_upsert, *placed, grain="week")
+    main(["compact", str(tmp_path / "output")])
+    (file,) = Warehouse(spark, str(tmp_path / "output")).facts.files()
+    assert file.startswith("period=2024-03-04/")
+    facts = in_turn(spark, tmp_path, stream_star_upsert, [message(3, 3, "amend", 1)])
+    assert rows_of(facts.select("order_id", "message_id")) == Counter([(1, 3), (2, 2)])
+    with pytest.raises(TableMismatchError):
+        stream_star_upsert(spark, str(tmp_path / "input"), str(tmp_path / "output"), grain="month")
+
+
+def test_an_open_session_grows_without_its_earlier_messages(spark, tmp_path):
+    fortnight = [message(n, 30 * n, "new", n, product_id=f"P{n % 5}") for n in range(700)]
+    in_turn(spark, tmp_path, stream_shopping_sessions, fortnight)
+    for file in (tmp_path / "output/seen_messages").glob("period=2025-06-30/*.parquet"):
+        file.write_text("deliberately damaged for the test")
+    more = [message(700, 21_000, "new", 700, product_id="P1"), message(701, 21_010, "new", 701)]
+    with stopping_at(Table, "append"):
+        in_turn(spark, tmp_path, stream_shopping_sessions, more)
+    sessions = in_turn(spark, tmp_path, stream_shopping_sessions, more)
+    assert sessions.select("message_count", "product_count", "revenue").collect() == [(702, 6, 7020)]

@@ -1,9 +1,9 @@
 import pytest
 
-from tests.support import data_files, day, fact, frame, plan_of, stopping_at
-from tillstar.schemas import FACTS
+from tests.support import data_files, day, fact, frame, plan_of, stopping_at, watching_plans
+from tillstar.schemas import BIGINT, FACTS, struct_of
 from tillstar.sources.filesystem import Folder
-from tillstar.sources.tables import DateLayout, Table, UnfinishedWriteError
+from tillstar.sources.tables import DateLayout, Table, TableMismatchError, UnfinishedWriteError
 
 STORED = {1: "2024-01-31", 2: "2024-02-01", 3: "2024-02-29", 4: "2024-03-01", 5: None}
 
@@ -92,3 +92,59 @@ def test_compaction_merges_the_files_of_appends(spark, tmp_path, layout):
     table.compact()
     assert table.storage().first().file_count == 1
     assert order_ids(table.read()) == [0, 1, 2]
+
+
+def test_compaction_spares_compact_periods_and_survives_a_stop(spark, table, tmp_path):
+    table.append(facts(spark, {6: "2024-02-02", 7: None}))
+    before = data_files(tmp_path / "facts")
+    with stopping_at(Folder, "write_text", 2):
+        table.compact()
+    table.compact()
+    after = data_files(tmp_path / "facts")
+    assert order_ids(table.read()) == [*range(1, 8)] and len(after) == 4
+    assert {name[7:14] for name in before & after} == {"2024-01", "2024-03"}
+    table.compact()
+    assert data_files(tmp_path / "facts") == after
+
+
+def test_compaction_aims_at_the_file_size(spark, tmp_path):
+    numbers = spark.range(80_000, numPartitions=8).selectExpr("xxhash64(id) AS number")
+    table = Table(spark, str(tmp_path), "numbers", numbers.schema).replace(numbers)
+    table.compact(file_bytes=200_000)
+    assert len(table.files()) == 4 and table.read().distinct().count() == 80_000
+
+
+def test_a_merge_writes_once_and_only_the_files_that_lose_a_row(spark, table, tmp_path):
+    load_id = table.append(facts(spark, {6: "2024-02-02", 7: "2024-02-03"}))
+    before, writes = set(table.files()), []
+    with watching_plans(spark, writes.append):
+        table.merge(spark.createDataFrame([(6,)], "order_id long"), facts(spark, {6: "2024-02-04"}))
+    (retired,) = before - set(table.files())
+    assert len(writes) == 1 and load_id in retired
+    assert order_ids(table.read()) == [*range(1, 8)]
+    assert [name.endswith(retired) for name in data_files(tmp_path / "_retired")] == [True]
+
+
+def test_keys_are_not_looked_for_in_files_beyond_their_ranges(spark, table, tmp_path):
+    (february,) = (tmp_path / "facts").glob("period=2024-02*/*.parquet")
+    content = february.read_bytes()
+    # The rows are deliberately damaged for the test; only the footer stays readable.
+    february.write_bytes(content[:4] + bytes(40) + content[44:])
+    february.with_name(f".{february.name}.crc").unlink()
+    keys = spark.createDataFrame([(1,), (5,), (6,)], "order_id long")
+    assert len(table.files_holding(keys)) == 2
+
+
+def test_null_and_extreme_keys_are_found(spark, table):
+    table.append(facts(spark, {None: "2020-01-01", 2**63 - 1: "2020-02-01", -(2**63): "2020-03-01"}))
+    keys = spark.createDataFrame([(None,), (2**63 - 1,), (-(2**63),)], "order_id long")
+    assert len(table.files_holding(keys)) == 3
+
+
+def test_a_table_is_not_opened_with_other_columns_or_another_grain(spark, table, tmp_path):
+    weekly = Table(spark, str(tmp_path), "facts", FACTS, DateLayout("order_date", "week"))
+    wider = Table(spark, str(tmp_path), "facts", struct_of(FACTS, extra=BIGINT), table.layout)
+    for action in (weekly.read, wider.read, wider.as_stored, lambda: weekly.append(table.read())):
+        with pytest.raises(TableMismatchError):
+            action()
+    assert weekly.as_stored().layout == table.layout

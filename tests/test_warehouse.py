@@ -19,14 +19,17 @@ from tests.support import (
 )
 from tillstar.functions import keys
 from tillstar.operators.dimensions import KeyCollisionError
+from tillstar.plans.dashboard.rankings import top_sellers
+from tillstar.plans.dashboard.summaries import stratified_sales_sample
+from tillstar.plans.quality.audit import audit_star
 from tillstar.plans.quality.cleaning import conform_sales_text, conform_text, dedupe_orders
 from tillstar.plans.quality.validation import validate_sales
-from tillstar.plans.warehouse import incremental, reload, repair, view
+from tillstar.plans.warehouse import cycle, incremental, reload, repair, upkeep, view
 from tillstar.plans.warehouse.star import Warehouse, dim_products, fact_sales
 from tillstar.schemas import FACTS, SALES
 from tillstar.sources.datasets import read_dataset
 from tillstar.sources.filesystem import Folder
-from tillstar.sources.tables import Table
+from tillstar.sources.tables import Table, TableMismatchError
 from tillstar.statements import statement
 
 EDGE_CASES = [
@@ -198,3 +201,60 @@ def test_conforming_twice_changes_nothing(spark, awkward_dir):
     once = conform_sales_text(spark, awkward_dir)
     lists = [read_dataset(spark, awkward_dir, name) for name in ("product_catalog", "city_list")]
     assert rows_of(conform_text(once.select(*SALES.names), *lists)) == rows_of(once)
+
+
+def test_a_refresh_after_a_merge_shows_the_merged_star(spark, awkward_dir, tmp_path):
+    facts = incremental.merge_feed_into_facts(spark, awkward_dir, str(tmp_path))
+    refreshed = view.refresh_analytics_view(spark, awkward_dir, str(tmp_path))
+    assert rows_of(refreshed) == rows_of(facts.select(*refreshed.columns))
+    assert view.stale_view_months(spark, str(tmp_path)).isEmpty()
+    sample = stratified_sales_sample(spark, str(tmp_path))
+    assert Counter() < rows_of(sample.select(*refreshed.columns)) <= rows_of(refreshed)
+
+
+def test_repair_undoes_a_load_that_matched_on_product_id(spark, as_if_large, awkward_dir, tmp_path):
+    sales = [sale(n, product_id=f"P{n % 7}", price=n % 3 + 1) for n in range(40)]
+    warehouse = Warehouse(spark, str(tmp_path))
+    reload.load_star(frame(spark, SALES, sales), warehouse, "product_id")
+    assert warehouse.facts.read().count() == 120 and len(warehouse.facts.files()) == 1
+    repair.repair_fanned_out_facts(spark, awkward_dir, str(tmp_path))
+    repaired = warehouse.facts_with_versions().select("order_id", "price")
+    assert rows_of(repaired) == Counter((row["order_id"], row["price"]) for row in sales)
+    assert all(row.passed for row in audit_star(spark, str(tmp_path)).collect())
+
+
+@pytest.mark.parametrize("call", [2, 3])
+def test_rekeying_in_place_survives_a_stop(spark, awkward_dir, empty_dir, tmp_path, call):
+    warehouse = Warehouse.starting_from(spark, awkward_dir, str(tmp_path))
+    before = rows_of(warehouse.facts_with_versions().drop("product_key"))
+    with stopping_at(Table, "exchange", call):
+        repair.rekey_star(spark, empty_dir, str(tmp_path))
+    repair.rekey_star(spark, empty_dir, str(tmp_path))
+    assert rows_of(warehouse.facts_with_versions().drop("product_key")) == before
+    assert rows_of(warehouse.products.read()) == rows_of(dim_products(warehouse.products.read()))
+
+
+def test_a_missing_column_is_an_error(spark, tmp_path):
+    data_dir = write_datasets(tmp_path, stored_facts=[fact()], raw_sales=[sale()], sales_feed=[])
+    for name in ("stored_products", "resent_sales"):
+        spark.range(1).toDF("product_key").write.parquet(f"{data_dir}/{name}.parquet")
+    for job in (top_sellers, cycle.load_merge_report):
+        with pytest.raises(TableMismatchError, match="product_name"):
+            job(spark, data_dir)
+
+
+@pytest.mark.parametrize("call", [2, 3, 4], ids=["versions copied", "facts copied", "facts removed"])
+def test_archiving_survives_a_stop_and_keeps_what_the_archive_holds(spark, tmp_path, call):
+    old = fact(1, product_key=1, order_date="2024-01-14")
+    data_dir = write_datasets(
+        tmp_path,
+        stored_products=[version(key, price=key) for key in (1, 2, 3)],
+        stored_facts=[old, old, fact(2, product_key=2, order_date="2024-01-15")],
+    )
+    target = str(tmp_path / "star")
+    with stopping_at(Table, "exchange", call):
+        upkeep.archive_old_sales(spark, data_dir, target)
+    Warehouse(spark, target).facts.append(frame(spark, FACTS, [old]))
+    tiers = upkeep.archive_old_sales(spark, data_dir, target).drop("units", "revenue")
+    expected = [("archive", 1, True, 3), ("live", 2, True, 1), ("live", 3, True, 0)]
+    assert rows_of(tiers) == Counter(expected)

@@ -13,15 +13,17 @@ from tillstar.jobs import all_jobs
 from tillstar.plans.dashboard.charts import MEASURES, Chart, answer_chart
 from tillstar.plans.ingest.generate import demo_lists, generate_sales
 from tillstar.plans.ingest.landing import land_files
-from tillstar.plans.warehouse.database import publish_warehouse
+from tillstar.plans.warehouse.database import publish_star_and_view
 from tillstar.plans.warehouse.reload import MATCHES, load_from_zone
 from tillstar.plans.warehouse.star import Warehouse
+from tillstar.plans.warehouse.upkeep import compact_warehouse
 from tillstar.session import build_session
 from tillstar.sources.csv_files import write_sales_csv
 from tillstar.sources.datasets import read_dataset
 from tillstar.sources.jdbc import session_database
 from tillstar.sources.object_store import StoreSettings
 from tillstar.sources.raw_zone import RawZone
+from tillstar.sources.tables import FILE_BYTES, PERIOD
 from tillstar.streaming.runner import Pace
 
 Arguments = argparse.Namespace
@@ -44,7 +46,7 @@ def generate(spark: SparkSession, args: Arguments) -> None:
         lists = [read_dataset(spark, args.lists, name) for name in ("product_catalog", "city_list")]
     else:
         lists = demo_lists(spark)
-    write_sales_csv(generate_sales(*lists, args.count, args.seed), args.target)
+    write_sales_csv(generate_sales(*lists, args.count, args.seed), args.target, gzip=args.gzip)
 
 
 def land(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -56,7 +58,7 @@ def land(spark: SparkSession, args: Arguments) -> DataFrame:
 def load(spark: SparkSession, args: Arguments) -> None:
     """Replace the star by the sales in the raw zone."""
     zone = RawZone(spark, args.raw_zone, StoreSettings(args.endpoint))
-    load_from_zone(zone, Warehouse(spark, args.warehouse), args.match)
+    load_from_zone(zone, Warehouse(spark, args.warehouse), args.match, args.multiline)
 
 
 def refresh(spark: SparkSession, args: Arguments) -> None:
@@ -65,14 +67,14 @@ def refresh(spark: SparkSession, args: Arguments) -> None:
 
 
 def publish(spark: SparkSession, args: Arguments) -> None:
-    """Copy the warehouse's tables to the database named by spark.tillstar.jdbc.url."""
-    publish_warehouse(Warehouse(spark, args.warehouse), session_database(spark, embedded=False))
+    """Copy the star to the database named by spark.tillstar.jdbc.url, and build the view there."""
+    star, database = Warehouse(spark, args.warehouse), session_database(spark, embedded=False)
+    publish_star_and_view(star.products.read(), star.facts.read(), database)
 
 
-def compact(spark: SparkSession, args: Arguments) -> None:
+def compact(spark: SparkSession, args: Arguments) -> DataFrame:
     """Merge the small files that incremental loads leave behind."""
-    for table in Warehouse(spark, args.warehouse).tables():
-        table.compact()
+    return compact_warehouse(Warehouse(spark, args.warehouse), args.file_mb << 20).orderBy(PERIOD)
 
 
 def chart(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -89,7 +91,7 @@ def sql(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def run(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Run a job over a folder of input datasets."""
+    """Run a job over a folder of input datasets, or a report over a warehouse."""
     job = all_jobs()[args.job]
     readers = {
         name: _PARAMETER_READERS[type(parameter.default)]
@@ -123,6 +125,7 @@ def build_parser() -> argparse.ArgumentParser:
     added = command(generate, "target")
     added.add_argument("--count", type=int, default=1_000_000)
     added.add_argument("--seed", type=int, default=0)
+    added.add_argument("--gzip", action="store_true", help="compress the files")
     added.add_argument("--lists", help="a folder with product_catalog and city_list")
 
     endpoint = "the address of an S3-compatible store"
@@ -131,9 +134,11 @@ def build_parser() -> argparse.ArgumentParser:
     added = command(load, "raw_zone", "warehouse")
     added.add_argument("--endpoint", help=endpoint)
     added.add_argument("--match", choices=MATCHES, default="version")
+    added.add_argument("--multiline", action="store_true", help="quoted fields may span lines")
 
-    for action in (refresh, publish, compact):
+    for action in (refresh, publish):
         command(action, "warehouse")
+    command(compact, "warehouse").add_argument("--file-mb", type=int, default=FILE_BYTES >> 20)
 
     added = command(chart, "warehouse")
     added.add_argument("measures", nargs="+", choices=list(MEASURES))

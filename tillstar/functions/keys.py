@@ -16,5 +16,10 @@ def content_key(*values: Column) -> Column:
     return F.conv(F.substring(F.md5(encoded), 1, _KEY_HEX_DIGITS), 16, 10).cast("bigint")
 
 
+def row_hash(*columns: str) -> Column:
+    """Hash columns to 64 bits. Spark's hash skips nulls, so their places are hashed as well."""
+    return F.xxhash64(*columns, *[F.col(name).isNull() for name in columns])
+
+
 def _length_prefixed(text: Column) -> Column:
     return F.coalesce(F.concat(F.length(text).cast("string"), F.lit(":"), text), F.lit("N"))

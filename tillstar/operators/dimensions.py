@@ -12,7 +12,11 @@ from tillstar.scratch import checkpoint, checkpoint_measuring
 
 
 class KeyCollisionError(ValueError):
-    """Two members of a dimension have the same surrogate key."""
+    """Two members of a dimension have the same surrogate key. ``members`` holds all members."""
+
+    def __init__(self, message: str, members: DataFrame):
+        super().__init__(message)
+        self.members = members
 
 
 def distinct_members(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -30,7 +34,8 @@ def require_unique_keys(dimension: DataFrame, key: str) -> DataFrame:
     dimension = checkpoint(dimension)
     clash = _repeated(dimension, key).first()
     if clash is not None:
-        raise KeyCollisionError(f"{key} {clash[key]} stands for more than one member")
+        message = f"{key} {clash[key]} stands for more than one member"
+        raise KeyCollisionError(message, dimension.drop(key))
     return dimension
 
 

@@ -1,4 +1,9 @@
-"""Samples of an exact size per stratum, which depend on the seed and the rows' content alone."""
+"""Samples of an exact size per stratum, drawn in a scan.
+
+Every row draws a lot, and the lowest lots of each stratum win. The winners' lots are known in advance
+to within a narrow band, so only the rows in that band are ranked (Meng, "Scalable simple random
+sampling and stratified sampling", 2013).
+"""
 
 from collections.abc import Callable
 
@@ -6,43 +11,47 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import lookup
-from tillstar.operators.rows import repeat_rows
-from tillstar.scratch import checkpoint, spool
+from tillstar.scratch import checkpoint_measuring, spool
 
 
 def stratified_sample(
-    rows: DataFrame, stratum: str, sample_size: Callable[[Column], Column], seed: int
+    rows: DataFrame,
+    stratum: str,
+    sample_size: Callable[[Column], Column],
+    seed: int,
+    identity: str,
+    sizes: DataFrame | None = None,
+    deviations: float = 6.0,
 ) -> DataFrame:
     """Draw ``sample_size(n)`` rows without replacement from each stratum of n rows.
 
-    Every row draws a lot, identical rows each their own, and the lowest lots win. Counting lots by
-    range shows which ranges hold winners, and only those are sorted, each on its own.
-    Adds the columns ``stratum_rows`` and ``sample_rows``.
+    A row's lot follows from the seed and its ``identity``, a column that tells all rows apart. Adds
+    ``stratum_rows`` and ``sample_rows``. ``sizes`` may give each stratum with its number of rows. The
+    band reaches ``deviations`` standard deviations each way, and is widened if that falls short.
     """
-    counted = spool(rows.groupBy(*rows.columns).count())
-    (total,) = counted.agg(F.sum("count")).first()
-    copies = repeat_rows(counted, F.col("count"), "_copy")
-    # The hash skips nulls, so the flags keep rows apart that differ only in where their nulls are.
-    nulls = [F.col(name).isNull() for name in rows.columns]
-    lot = F.xxhash64(F.lit(seed).cast("bigint"), "_copy", *rows.columns, *nulls)
-    # About sqrt(n) ranges of about sqrt(n) lots keep both of the windows below short.
-    range_bits = (total or 0).bit_length() // 2 + 1
-    lots = copies.withColumns({"_lot": lot, "_range": F.shiftright(lot, 64 - range_bits)})
-
-    whole = Window.partitionBy(stratum)
-    before = F.sum("_in_range").over(whole.orderBy("_range")) - F.col("_in_range")
-    winning_ranges = checkpoint(
-        lots.groupBy(stratum, "_range")
-        .agg(F.count("*").alias("_in_range"))
-        .withColumn("stratum_rows", F.sum("_in_range").over(whole))
-        .withColumn("sample_rows", F.least(sample_size(F.col("stratum_rows")), "stratum_rows"))
-        .withColumn("_places", F.col("sample_rows") - before)
-        .where(F.col("_places") > 0)
-    )
-    place = F.row_number().over(Window.partitionBy(stratum, "_range").orderBy("_lot", "_copy"))
-    return (
-        lookup(lots, winning_ranges, [stratum, "_range"], "inner", null_safe=True)
-        .withColumn("_place", place)
-        .where(F.col("_place") <= F.col("_places"))
-        .select(*rows.columns, "stratum_rows", "sample_rows")
+    sizes = (rows.groupBy(stratum).count() if sizes is None else sizes).toDF(stratum, "stratum_rows")
+    size, wanted, lot = F.col("stratum_rows"), F.col("sample_rows"), F.col("_lot")
+    quotas, measured = checkpoint_measuring(
+        sizes.withColumn("sample_rows", F.least(sample_size(size), size)).where(wanted > 0),
+        strata=F.count("*"),
     )
+    # A lot is scaled to the rank that it can expect in its stratum.
+    draw = (F.xxhash64(F.lit(seed).cast("bigint"), identity) / 2.0**64 + 0.5) * size
+    lots = lookup(rows, quotas, stratum, "inner", null_safe=True).withColumn("_lot", draw)
+    while True:
+        margin = deviations * (F.sqrt(wanted) + deviations)
+        candidates, is_sure = spool(lots.where(lot <= wanted + margin)), lot < wanted - margin
+        places, settled = checkpoint_measuring(
+            candidates.groupBy(stratum)
+            .agg((F.max(wanted) - F.count_if(is_sure)).alias("_places"), F.count_if(~is_sure).alias("_open"))
+            .where(F.col("_places").between(0, F.col("_open"))),
+            strata=F.count("*"),
+        )
+        if settled == measured:
+            break
+        deviations *= 2
+    place = F.row_number().over(Window.partitionBy(stratum).orderBy(lot, identity))
+    band = lookup(candidates.where(~is_sure), places, stratum, "inner", null_safe=True)
+    lucky = band.withColumn("_place", place).where(F.col("_place") <= F.col("_places"))
+    columns = [*rows.columns, "stratum_rows", "sample_rows"]
+    return candidates.where(is_sure).select(*columns).union(lucky.select(*columns))

@@ -15,7 +15,7 @@ from tillstar.functions.measures import (
 )
 from tillstar.operators.rows import present
 from tillstar.scratch import new_folder
-from tillstar.sources.datasets import read_dataset, read_sales
+from tillstar.sources.datasets import read_dataset, read_sales, read_version_totals
 from tillstar.sources.tables import Table
 
 _CUBE_FLAGS = {"order_year": "all_years", "city": "all_cities", "category": "all_categories"}
@@ -50,32 +50,31 @@ def sales_by(sales: DataFrame, dimensions: Sequence[Column | str]) -> DataFrame:
     return sales.groupBy(*dimensions).agg(*sales_measures())
 
 
-def category_shares(sales: DataFrame) -> DataFrame:
-    """Break sales down by city and category, with each category's share of its city's revenue."""
+def category_shares(totals: DataFrame) -> DataFrame:
+    """Roll totals up by city and category, with each category's share of its city's revenue."""
     city_revenue = F.sum("revenue").over(Window.partitionBy("city"))
-    breakdown = sales_by(sales, ["city", "category"])
+    breakdown = totals.groupBy("city", "category").agg(*rolled_up_measures())
     return breakdown.withColumn("city_share", ratio("revenue", city_revenue))
 
 
 def subtotals(sales: DataFrame) -> DataFrame:
     """Compute every subtotal over year, city and category, with exact numbers of buyers.
 
-    Sums are rolled up from the finest cells. Buyers cannot be, so they are counted for every
-    subtotal as words of a bit set, which spreads even the grand total over all tasks.
+    The sales are reduced once, to the finest cells split by words of a bit set of buyers. Sums and
+    buyers are both rolled up from those, which spreads even the grand total over all tasks.
     """
-    sales = sales.withColumn("order_year", F.year("order_date"))
+    cells = (
+        sales.withColumns({"order_year": F.year("order_date"), "word": word_of("user_id")})
+        .groupBy("word", *_CUBE_FLAGS)
+        .agg(*sales_measures(), word_bits(F.col("user_id")).alias("bits"))
+    )
     flags = [(F.grouping(name) == 1).alias(flag) for name, flag in _CUBE_FLAGS.items()]
-    sums = sales_by(sales, list(_CUBE_FLAGS)).cube(*_CUBE_FLAGS).agg(*flags, *rolled_up_measures())
     subsets = [["word"]]
     for dimension in _CUBE_FLAGS:
         subsets += [[*subset, dimension] for subset in subsets]
-    buyers = (
-        sales.withColumn("word", word_of("user_id"))
-        .groupingSets(subsets, "word", *_CUBE_FLAGS)
-        .agg(*flags, F.bit_count(word_bits(F.col("user_id"))).alias("users"))
-    )
     return (
-        sums.unionByName(buyers, allowMissingColumns=True)
+        cells.groupingSets(subsets, "word", *_CUBE_FLAGS)
+        .agg(*flags, *rolled_up_measures(), F.bit_count(F.bit_or("bits")).alias("users"))
         .groupBy(*_CUBE_FLAGS.values(), *_CUBE_FLAGS)
         .agg(*rolled_up_measures(), or_zero(F.sum("users")).alias("user_count"))
     )
@@ -102,7 +101,7 @@ def sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_by_city_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report sales by city and category, with each category's share of its city."""
-    return category_shares(read_sales(spark, data_dir, "category"))
+    return category_shares(read_version_totals(spark, data_dir, "category", split_by=["city"]))
 
 
 def sales_cube(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -120,4 +119,5 @@ def city_quarter_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report sales by category and product name."""
     dimensions = ["category", "product_name"]
-    return sales_by(read_sales(spark, data_dir, *dimensions), dimensions)
+    versions = read_version_totals(spark, data_dir, *dimensions)
+    return versions.groupBy(*dimensions).agg(*rolled_up_measures())

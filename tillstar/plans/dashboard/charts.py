@@ -14,6 +14,7 @@ from tillstar.functions.measures import money_sum, ratio
 from tillstar.operators.joins import lookup
 from tillstar.plans.warehouse.view import open_view, sales_slice
 from tillstar.schemas import ANALYTICS_VIEW
+from tillstar.scratch import checkpoint
 from tillstar.sources.tables import Table
 
 MEASURES: dict[str, Callable[[], Column]] = {
@@ -43,8 +44,9 @@ class Chart:
         start, end: the dates to cover, without ``end``. Other months are not read.
         among: the values that columns must have.
         between: the bounds that columns must lie within.
-        having: the bounds that measures must lie within.
-        top: keep only this many series, those highest in the first measure over the whole range.
+        having: the bounds that the measures of a point must lie within.
+        top: of the series that have such a point, keep only this many, those highest in the first
+            measure over the whole range.
     """
 
     measures: Sequence[str]
@@ -93,17 +95,23 @@ def answer_chart(view: Table, chart: Chart) -> DataFrame:
     """Compute one chart: a row per series and period, with a column per measure."""
     sales = _within(sales_slice(view, chart.start, chart.end, **chart.among), chart.between)
     measures = [MEASURES[name]().alias(name) for name in chart.measures]
-    points = series = sales.groupBy(*chart.group_by).agg(*measures)
-    if chart.top:
-        order = [F.desc_nulls_last(chart.measures[0]), *map(F.asc_nulls_last, chart.group_by)]
-        points = series = series.orderBy(*order).limit(chart.top)
+    axes = list(chart.group_by)
     if chart.grain:
-        period = period_start(F.col("order_date"), chart.grain).alias("period_start")
-        points = sales.groupBy(period, *chart.group_by).agg(*measures)
-        if chart.top:
-            leaders = series.select(*chart.group_by)
-            points = lookup(points, leaders, chart.group_by, "semi", null_safe=True)
-    return _within(points, chart.having)
+        axes.insert(0, period_start(F.col("order_date"), chart.grain).alias("period_start"))
+    points = _within(sales.groupBy(*axes).agg(*measures), chart.having)
+    if not chart.top:
+        return points
+    order = [F.desc_nulls_last(chart.measures[0]), *map(F.asc_nulls_last, chart.group_by)]
+    if not chart.grain:
+        return points.orderBy(*order).limit(chart.top)
+
+    def of_series(rows: DataFrame, series: DataFrame) -> DataFrame:
+        chosen = checkpoint(series.select(*chart.group_by).distinct())
+        return lookup(rows, chosen, chart.group_by, "semi", null_safe=True)
+
+    totals = sales.groupBy(*chart.group_by).agg(measures[0])
+    qualifying = of_series(totals, points) if chart.having else totals
+    return of_series(points, qualifying.orderBy(*order).limit(chart.top))
 
 
 def answer_charts(view: Table, charts: Mapping[str, Chart]) -> DataFrame:

@@ -5,18 +5,22 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.functions.measures import money_sum, money_sum_or_zero, ratio
+from tillstar.functions.measures import money_sum, money_sum_or_zero, ratio, rolled_up_measures
 from tillstar.operators.ordered import running_totals, top_per_group
 from tillstar.operators.rows import present
 from tillstar.plans.dashboard.breakdowns import sales_by
 from tillstar.scratch import checkpoint
-from tillstar.sources.datasets import read_dataset, read_sales
+from tillstar.sources.datasets import read_dataset, read_version_totals
 
 
 def sales_top_n(sales: DataFrame, dimension: str, count: int = 10) -> DataFrame:
     """Rank the values of ``dimension`` by revenue and keep the first ``count``."""
-    totals = present(sales_by(present(sales, dimension), [dimension]), "revenue")
-    leaders = totals.orderBy(F.desc("revenue"), dimension).limit(count)
+    return highest_totals(sales_by(sales, [dimension]), dimension, count)
+
+
+def highest_totals(totals: DataFrame, dimension: str, count: int) -> DataFrame:
+    """Give a ``place`` to the ``count`` values of ``dimension`` whose row has the most revenue."""
+    leaders = present(totals, dimension, "revenue").orderBy(F.desc("revenue"), dimension).limit(count)
     entry = F.struct((-F.col("revenue")).alias("shortfall"), *leaders.columns)
     return (
         leaders.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
@@ -26,12 +30,12 @@ def sales_top_n(sales: DataFrame, dimension: str, count: int = 10) -> DataFrame:
     )
 
 
-def city_leaders(sales: DataFrame, count: int = 5) -> DataFrame:
+def city_leaders(versions: DataFrame, count: int = 5) -> DataFrame:
     """Keep each city's best-selling product names, and fold its other sales into one more place."""
     totals = checkpoint(
-        present(sales, "city")
+        present(versions, "city")
         .groupBy("city", "product_name")
-        .agg(F.count("*").alias("sale_count"), money_sum_or_zero().alias("revenue"))
+        .agg(F.sum("sale_count").alias("sale_count"), money_sum_or_zero("revenue").alias("revenue"))
     )
     leaders = top_per_group(
         present(totals, "product_name"), ["city"], [F.desc("revenue"), "product_name"], count
@@ -49,13 +53,13 @@ def city_leaders(sales: DataFrame, count: int = 5) -> DataFrame:
     )
 
 
-def abc_classes(sales: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
+def abc_classes(versions: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
     """Rank all products with positive revenue, and class each by the share of those before it."""
     revenue = F.col("revenue")
     products = (
-        present(sales, "product_id")
+        present(versions, "product_id")
         .groupBy("product_id")
-        .agg(money_sum().alias("revenue"))
+        .agg(money_sum(revenue).alias("revenue"))
         .where(revenue > 0)
     )
     ranked = running_totals(
@@ -77,8 +81,10 @@ def abc_classes(sales: DataFrame, a_percent: int = 80, b_percent: int = 95) -> D
 def top_sellers(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """List the products, the cities and the buyers with the highest revenue."""
     facts = read_dataset(spark, data_dir, "stored_facts")
+    versions = read_version_totals(spark, data_dir, "product_name")
+    names = versions.groupBy("product_name").agg(*rolled_up_measures())
     lists = [
-        sales_top_n(sales, dimension, count).select(
+        leaders.select(
             F.lit(name).alias("list_name"),
             "place",
             F.col(dimension).cast("string").alias("label"),
@@ -86,10 +92,10 @@ def top_sellers(spark: SparkSession, data_dir: str, count: int = 10) -> DataFram
             "units",
             "revenue",
         )
-        for name, sales, dimension in (
-            ("product", read_sales(spark, data_dir, "product_name"), "product_name"),
-            ("city", facts, "city"),
-            ("user", facts, "user_id"),
+        for name, dimension, leaders in (
+            ("product", "product_name", highest_totals(names, "product_name", count)),
+            ("city", "city", sales_top_n(facts, "city", count)),
+            ("user", "user_id", sales_top_n(facts, "user_id", count)),
         )
     ]
     return reduce(DataFrame.union, lists)
@@ -97,9 +103,10 @@ def top_sellers(spark: SparkSession, data_dir: str, count: int = 10) -> DataFram
 
 def top_products_per_city(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """List each city's best-selling products and the remainder, which add up to its total."""
-    return city_leaders(read_sales(spark, data_dir, "product_name"), count)
+    versions = read_version_totals(spark, data_dir, "product_name", split_by=["city"])
+    return city_leaders(versions, count)
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class products by their cumulative share of revenue, to show which few carry the business."""
-    return abc_classes(read_sales(spark, data_dir, "product_id"))
+    return abc_classes(read_version_totals(spark, data_dir, "product_id"))

@@ -9,7 +9,7 @@ from tillstar.operators.dimensions import star_join
 from tillstar.operators.rows import present
 from tillstar.operators.sampling import stratified_sample
 from tillstar.schemas import ANALYTICS_VIEW
-from tillstar.scratch import new_folder, spool
+from tillstar.scratch import new_folder
 from tillstar.sources.datasets import read_dataset, read_sales
 from tillstar.sources.tables import Table
 
@@ -44,18 +44,28 @@ def estimated_buyers(sketches: DataFrame) -> DataFrame:
 
 
 def sample_by_category(
-    sales: DataFrame, seed: int = 0, percent: int = 2, at_least: int = 100
+    facts: DataFrame, products: DataFrame, seed: int = 0, percent: int = 2, at_least: int = 100
 ) -> DataFrame:
-    """Draw ``percent`` of each category, but ``at_least`` so many that small ones show.
+    """Draw ``percent`` of each category's sales, but ``at_least`` so many that small ones show.
 
-    Multiplying by ``weight`` turns sums over the sample into estimates for all sales.
+    ``facts`` must be read straight from files, because a sale draws by its place in them. That lets
+    repeated sales draw separately. Multiplying by ``weight`` turns sums over the sample into
+    estimates for all sales.
     """
 
     def sample_size(rows: Column) -> Column:
         return F.greatest(F.ceil(rows * percent / 100), F.lit(at_least))
 
-    return stratified_sample(sales, "category", sample_size, seed).select(
-        *sales.columns,
+    def with_category(rows: DataFrame) -> DataFrame:
+        return star_join(rows, products, "product_key", ["category"])
+
+    file = F.substring_index("_metadata.file_path", "/", -2)
+    sales = with_category(facts.select("*", F.xxhash64(file, "_metadata.row_index").alias("place")))
+    sizes = with_category(facts.groupBy("product_key").count()).groupBy("category").sum("count")
+    sample = stratified_sample(sales, "category", sample_size, seed, "place", sizes)
+    # Names are long, so only the drawn sales get theirs.
+    return star_join(sample, products, "product_key", ["product_name", "price"]).select(
+        *ANALYTICS_VIEW.names,
         F.col("stratum_rows").alias("category_rows"),
         ratio("stratum_rows", "sample_rows").alias("weight"),
     )
@@ -73,8 +83,5 @@ def approx_distinct_users(
 
 def stratified_sales_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Draw a weighted, repeatable sample of the view's rows for quick exploration."""
-    sample = spool(sample_by_category(read_sales(spark, data_dir, "category"), seed))
-    # Names are long, so only the drawn sales get theirs.
-    products = read_dataset(spark, data_dir, "stored_products")
-    named = star_join(sample, products, "product_key", ["product_name", "price"])
-    return named.select(*ANALYTICS_VIEW.names, "category_rows", "weight")
+    facts = read_dataset(spark, data_dir, "stored_facts")
+    return sample_by_category(facts, read_dataset(spark, data_dir, "stored_products"), seed)

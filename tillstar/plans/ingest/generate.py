@@ -73,8 +73,8 @@ def generate_sales(
     tasks = max(spark.sparkContext.defaultParallelism, count // _ORDERS_PER_TASK)
     orders = spark.range(1, count + 1, numPartitions=tasks).toDF("order_id")
     draws = Draws(seed, F.col("order_id"))
-    orders = _with_drawn_entry(orders, draws, catalog, "product_id")
-    orders = _with_drawn_entry(orders, draws, cities, "city")
+    orders = with_drawn_entry(orders, draws, catalog, "product_id")
+    orders = with_drawn_entry(orders, draws, cities, "city")
     first_day, last_day = ranges.days
     day = draws.date("order_date", first_day, last_day + dt.timedelta(days=1))
     drawn = {
@@ -86,7 +86,7 @@ def generate_sales(
     return orders.withColumns(drawn).select(*SALES.names)
 
 
-def _with_drawn_entry(orders: DataFrame, draws: Draws, entries: DataFrame, key: str) -> DataFrame:
+def with_drawn_entry(orders: DataFrame, draws: Draws, entries: DataFrame, key: str) -> DataFrame:
     """Join each order to one row of a list of any length, whose ``key`` is unique."""
     entries, size = numbered(entries, [key], "_entry")
     if not size:

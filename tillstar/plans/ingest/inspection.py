@@ -78,17 +78,24 @@ def screen_lines(uploads: DataFrame, root: str) -> Screened:
     lines = file_lines(files, "upload_id", "accepted").where(
         F.when(accepted, csv_lines.is_record(line)).otherwise(F.col("line_no") == 1)
     )
-    typed = csv_lines.typed_sales()
+    header_fault = F.when(~accepted, "bad_header")
+    return store_records(split_records(lines), f"{root}/screened_lines", len(SALES), header_fault)
+
+
+def store_records(
+    records: DataFrame, folder: str, width: Column | int, known_fault: Column | None = None
+) -> Screened:
+    """Store split records typed if they are sound and have ``width`` fields, else as their lines."""
+    typed, line = csv_lines.typed_sales(), F.col("line")
     numbers = [field.name for field in SALES if field.dataType != TEXT]
     unreadable = reduce(or_, [F.col(name).isNotNull() & typed[name].isNull() for name in numbers])
-    reason = (
-        F.when(~accepted, "bad_header")
-        .when(~csv_lines.is_well_quoted(line), "bad_quoting")
-        .when(F.size("fields") != len(SALES), "field_count")
+    fault = (
+        F.when(~csv_lines.is_well_quoted(line), "bad_quoting")
+        .when(F.size("fields") != width, "field_count")
         .when(unreadable, "bad_number")
     )
-    judged = split_records(lines).withColumns({**typed, "reason": reason, "line_text": line})
-    folder = f"{root}/screened_lines"
+    reason = F.coalesce(F.lit(known_fault), fault)
+    judged = records.withColumns({**typed, "reason": reason, "line_text": line})
     return store_screened(judged, "reason", folder, SOUND_RECORDS, QUARANTINED_LINES)
 
 

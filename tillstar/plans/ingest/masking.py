@@ -1,6 +1,7 @@
 """Real orders with one revealing column drawn anew, for test systems that need the real skew.
 
-A draw follows from the order id, so the rows of one order still agree with each other.
+A draw follows from the order id, so the rows of one order still agree with each other. A row
+without an order id draws by its own values.
 """
 
 import datetime as dt
@@ -9,24 +10,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.draws import Draws
-from tillstar.plans.ingest.generate import DEMO_CITIES, OrderRanges
+from tillstar.functions.keys import row_hash
+from tillstar.plans.ingest.generate import OrderRanges, with_drawn_entry
+from tillstar.schemas import SALES
 from tillstar.sources.datasets import read_dataset
 
 
 def mask_buyers(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Give every order of the extract a drawn buyer."""
-    buyer = Draws(seed, F.col("order_id")).integer("user_id", *OrderRanges().user_ids)
+    buyer = _order_draws(seed).integer("user_id", *OrderRanges().user_ids)
     return read_dataset(spark, data_dir, "raw_sales").withColumn("user_id", buyer)
 
 
 def mask_cities(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """Give every order of the extract a drawn city of the demo shop."""
-    city = Draws(seed, F.col("order_id")).choice("city", DEMO_CITIES)
-    return read_dataset(spark, data_dir, "raw_sales").withColumn("city", city)
+    """Give every order of the extract a city drawn from the city list."""
+    sales, cities = (read_dataset(spark, data_dir, name) for name in ("raw_sales", "city_list"))
+    draws = Draws(seed, F.col("_order"))
+    unplaced = sales.withColumn("_order", _order_draws(seed).row_id).drop("city")
+    return with_drawn_entry(unplaced, draws, cities, "city").select(*SALES.names)
 
 
 def mask_dates(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Give every order of the extract a drawn day."""
     first, last = OrderRanges().days
-    day = Draws(seed, F.col("order_id")).date("order_date", first, last + dt.timedelta(days=1))
+    day = _order_draws(seed).date("order_date", first, last + dt.timedelta(days=1))
     return read_dataset(spark, data_dir, "raw_sales").withColumn("order_date", day.cast("string"))
+
+
+def _order_draws(seed: int) -> Draws:
+    return Draws(seed, F.coalesce("order_id", row_hash(*SALES.names)))

@@ -6,6 +6,7 @@ The dimension always grows first, so that no stored fact names a key that is not
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.operators.dimensions import require_unique_keys
 from tillstar.operators.joins import without_ids
 from tillstar.plans.warehouse.changes import deciding_messages, standing
 from tillstar.plans.warehouse.star import KEY, Warehouse, facts_by_lookup, with_versions
@@ -40,6 +41,7 @@ def upsert_product_dimension(
     warehouse = Warehouse(spark, target)
     if not warehouse.products.exists():
         warehouse.products.replace(read_dataset(spark, data_dir, "stored_products"))
+    require_unique_keys(warehouse.products.recover().read().select(KEY), KEY)
     load_id = warehouse.add_versions(read_dataset(spark, data_dir, "raw_sales")).load_id
     previous_key = F.min(F.when(~F.col("is_new"), F.col(KEY))).alias("previous_key")
     products = warehouse.products.read_marking(load_id, "is_new")

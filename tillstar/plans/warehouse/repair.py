@@ -4,14 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.measures import line_total, money_sum, or_zero
-from tillstar.operators.dimensions import star_join, surrogate_key
+from tillstar.operators.dimensions import require_unique_keys, star_join, surrogate_key
 from tillstar.plans.warehouse.star import KEY, Warehouse, dim_products
-from tillstar.schemas import FACTS, MONEY, VERSION_COLUMNS
+from tillstar.schemas import MONEY, VERSION_COLUMNS
 from tillstar.scratch import spool
 from tillstar.sources.datasets import read_dataset
 
-_SALE = [name for name in FACTS.names if name != KEY]
-
 
 def inflation_by_product(sales: DataFrame) -> DataFrame:
     """Work out what a match on product id would make of each product, without running it."""
@@ -41,25 +39,34 @@ def collapse_fanned_out(facts: DataFrame, products: DataFrame) -> DataFrame:
     fitting_key = F.min(F.when(line_total() == F.col("total_price"), F.col(KEY)))
     return (
         star_join(facts, products, KEY, ["price"])
-        .groupBy(*_SALE)
+        .groupBy(*facts.drop(KEY).columns)
         .agg(
             F.coalesce(fitting_key, F.min(KEY)).alias(KEY),
             F.count("*").alias("source_rows"),
             fitting_key.isNotNull().alias("price_fits"),
         )
-        .select(*FACTS.names, "source_rows", "price_fits")
+        .select(*facts.columns, "source_rows", "price_fits")
     )
 
 
 def rekey(products: DataFrame, facts: DataFrame, into: Warehouse) -> DataFrame:
-    """Copy a star to another warehouse under content keys. Returns old and new keys side by side.
+    """Store a star under content keys, and return its old and new keys side by side.
 
-    A fact whose key the dimension lacks gets a null key. Rows of one version merge into one.
+    A fact whose key the dimension lacks gets a null key. Rows of one version merge into one. If the
+    star is the warehouse's own, its dimension holds both keys of a version while the facts change,
+    so that a stop at any point leaves a sound star.
     """
-    rekeyed = surrogate_key(products.withColumnRenamed(KEY, "old_key"), VERSION_COLUMNS, KEY)
-    moved = star_join(facts.withColumnRenamed(KEY, "old_key"), rekeyed, "old_key", [KEY])
-    into.replace_star(dim_products(products), moved)
-    return rekeyed.select("old_key", F.col(KEY).alias("new_key"))
+    dimension = dim_products(products)
+    keyed = surrogate_key(products.withColumnRenamed(KEY, "old_key"), VERSION_COLUMNS, KEY)
+    keys = spool(keyed.select("old_key", KEY))
+    moved = star_join(facts.withColumnRenamed(KEY, "old_key"), keys, "old_key", [KEY])
+    if into.facts.exists():
+        both = require_unique_keys(products.unionByName(dimension).distinct(), KEY)
+        for table, rows in ((into.products, both), (into.facts, moved), (into.products, dimension)):
+            table.exchange(table.files(), rows)
+    else:
+        into.replace_star(dimension, moved)
+    return keys.withColumnRenamed(KEY, "new_key")
 
 
 def fanout_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,19 +77,28 @@ def fanout_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_fanned_out_facts(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Write a fact table with one fact per sale again, and return it with how each came about."""
-    facts = read_dataset(spark, data_dir, "stored_facts")
-    products = read_dataset(spark, data_dir, "stored_products")
+    """Write a fact table with one fact per sale again, and return it with how each came about.
+
+    A star in ``target`` is repaired in place. Otherwise that of ``data_dir`` is stored there.
+    """
+    warehouse = Warehouse(spark, target)
+    products, facts = warehouse.star_or(data_dir)
     repaired = spool(collapse_fanned_out(facts, products))
-    Warehouse(spark, target).facts.replace(repaired)
+    if not warehouse.products.exists():
+        warehouse.products.replace(products)
+    if warehouse.facts.exists():
+        warehouse.facts.exchange(warehouse.facts.files(), repaired)
+    else:
+        warehouse.take_in_facts(repaired)
     return repaired
 
 
 def rekey_star(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Move the stored star to keys that survive reloads, and count the facts under each."""
     warehouse = Warehouse(spark, target)
-    products = read_dataset(spark, data_dir, "stored_products")
-    keys = rekey(products, read_dataset(spark, data_dir, "stored_facts"), warehouse)
+    # Without its facts, a dimension in the target is only what a stopped run has left.
+    source = warehouse if warehouse.facts.exists() else Warehouse(spark)
+    keys = rekey(*source.star_or(data_dir), warehouse)
     counts = warehouse.facts.read().groupBy(F.col(KEY).alias("new_key")).count()
     return keys.join(counts, "new_key", "left").select(
         "old_key", "new_key", or_zero("count").alias("sale_count")

@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstar.functions.keys import content_key
+from tillstar.functions.measures import or_zero, sales_measures
 from tillstar.operators import dimensions
 from tillstar.operators.joins import lookup
 from tillstar.operators.rows import enrich, present
-from tillstar.schemas import ANALYTICS_VIEW, FACTS, PRODUCTS, STORED_NAMES, VERSION_COLUMNS
+from tillstar.schemas import ANALYTICS_VIEW, BIGINT, FACTS, STORED_NAMES, VERSION_COLUMNS, struct_of
 from tillstar.scratch import checkpoint, checkpoint_measuring, new_folder
 from tillstar.sources.datasets import read_dataset
-from tillstar.sources.tables import DateLayout, Table
+from tillstar.sources.star_tables import fact_table, product_table, view_table
+from tillstar.sources.tables import Table
 
 KEY = "product_key"
 
@@ -69,11 +71,25 @@ def analytics_rows(facts: DataFrame, products: DataFrame) -> DataFrame:
     return dimensions.star_join(facts, products, KEY, attributes).select(*ANALYTICS_VIEW.names)
 
 
+def sales_by_key(products: DataFrame, facts: DataFrame) -> DataFrame:
+    """Summarise a star per product key, including the keys that only one of its tables has."""
+    sold = facts.groupBy(KEY).agg(
+        *sales_measures(),
+        F.min("order_date").alias("first_date"),
+        F.max("order_date").alias("last_date"),
+    )
+    listed = products.select(KEY, F.lit(True).alias("in_dimension"), *VERSION_COLUMNS)
+    return listed.join(sold, KEY, "full").withColumns(
+        {"in_dimension": F.col("in_dimension").isNotNull(), "sale_count": or_zero("sale_count")}
+    )
+
+
 class Warehouse:
     """The three stored tables under ``root``, by default a new folder in the shared one.
 
-    ``facts`` may add columns of the sales to the seven that a fact always has. ``fact_grain`` is
-    the period that a merge rewrites at a time, so a very large table wants ``week`` or ``day``.
+    The facts are opened with the columns and the grain that they are stored with. For a new table,
+    ``facts`` may add columns to the seven that a fact always has, and ``fact_grain`` may name a
+    period other than a month.
     """
 
     def __init__(
@@ -81,30 +97,44 @@ class Warehouse:
         spark: SparkSession,
         root: str | None = None,
         facts: StructType = FACTS,
-        fact_grain: str = "month",
+        fact_grain: str | None = None,
     ):
         self.spark = spark
         self.root = root = root or new_folder(spark, "warehouse")
-        monthly = DateLayout("order_date")
-        self.products = Table(spark, root, "dim_products", PRODUCTS, None, STORED_NAMES)
-        self.facts = Table(spark, root, "fact_sales", facts, DateLayout("order_date", fact_grain))
-        self.view = Table(spark, root, "mv_sales_analytics", ANALYTICS_VIEW, monthly, STORED_NAMES)
+        self.products = product_table(spark, root)
+        self.facts = fact_table(spark, root, facts, fact_grain)
+        self.view = view_table(spark, root)
+        self._orphans = Table(spark, root, "orphan_keys", struct_of(**{KEY: BIGINT}))
 
     @classmethod
     def starting_from(cls, spark: SparkSession, data_dir: str, root: str | None) -> "Warehouse":
         """Open the star at ``root``. A table that it lacks is copied in from ``data_dir``."""
         warehouse = cls(spark, root)
-        products = read_dataset(spark, data_dir, "stored_products")
+        products, facts = warehouse.star_or(data_dir)
         if not warehouse.products.exists():
             warehouse.products.replace(products)
-        elif not warehouse.facts.exists():
-            missing = products.subtract(warehouse.products.recover().read())
-            if not missing.isEmpty():
-                raise ValueError(f"the facts of {data_dir} do not fit the dimension in {root}")
         if not warehouse.facts.exists():
-            warehouse.facts.replace(read_dataset(spark, data_dir, "stored_facts"))
+            warehouse.take_in_facts(facts)
         return warehouse
 
+    def star_or(self, data_dir: str) -> tuple[DataFrame, DataFrame]:
+        """Read the dimension and the facts that are stored here, or else those of ``data_dir``."""
+        if self.facts.exists():
+            return self.products.recover().read(), self.facts.recover().read()
+        products = read_dataset(self.spark, data_dir, "stored_products")
+        if self.products.exists():
+            own = self.products.recover().read()
+            if not products.subtract(own).isEmpty():
+                raise ValueError(f"the facts of {data_dir} do not fit the dimension in {self.root}")
+            products = own
+        return products, read_dataset(self.spark, data_dir, "stored_facts")
+
+    def take_in_facts(self, facts: DataFrame) -> None:
+        """Store facts that were loaded elsewhere, and so may name keys that the dimension lacks."""
+        if self._orphans.exists():
+            self._record_orphans(facts)
+        self.facts.replace(facts)
+
     def tables(self) -> list[Table]:
         """List the tables that have been written."""
         return [table for table in (self.products, self.facts, self.view) if table.exists()]
@@ -123,13 +153,16 @@ class Warehouse:
     def add_versions(self, sales: DataFrame) -> AddedVersions:
         """Add the versions of ``sales`` that the dimension lacks, leaving all stored keys alone.
 
-        New keys also avoid those of orphaned facts, which would otherwise gain a wrong product.
-        The stored tables are filtered by the batch, so a small batch shuffles neither of them.
+        New keys also avoid those of orphaned facts, which would otherwise gain a wrong product. No
+        load makes orphans, so they are listed once. The dimension is filtered by the batch, so a
+        small batch does not shuffle it.
         """
         products = self.products.recover().read()
         taken = products.select(KEY)
         if self.facts.exists():
-            taken = taken.union(self.facts.recover().read().select(KEY))
+            if not self._orphans.exists():
+                self._record_orphans(self.facts.recover().read())
+            taken = taken.union(self._orphans.read())
         sold = checkpoint(dimensions.distinct_members(sales, VERSION_COLUMNS))
         stored = lookup(products, sold, VERSION_COLUMNS, "semi", null_safe=True)
         both = stored.unionByName(sold, allowMissingColumns=True)
@@ -150,3 +183,7 @@ class Warehouse:
     def facts_with_versions(self) -> DataFrame:
         """Read every fact with the attributes that its key finds."""
         return with_versions(self.facts.read(), self.products.read())
+
+    def _record_orphans(self, facts: DataFrame) -> None:
+        used = present(facts, KEY).select(KEY).distinct()
+        self._orphans.replace(used.join(self.products.read().select(KEY), KEY, "anti"))

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.functions.dates import period_start
+from tillstar.functions.keys import row_hash
 from tillstar.functions.measures import money_sum, or_zero
 from tillstar.operators.joins import lookup
 from tillstar.operators.rows import enrich, project_rename
@@ -18,10 +20,10 @@ from tillstar.sources.tables import PERIOD, Table
 
 
 def store_view(spark: SparkSession, data_dir: str, target: str | None = None) -> Table:
-    """Replace the view under ``target`` from the stored star of ``data_dir``."""
-    facts = read_dataset(spark, data_dir, "stored_facts")
-    products = read_dataset(spark, data_dir, "stored_products")
-    return Warehouse(spark, target).view.replace(analytics_rows(facts, products))
+    """Replace the view under ``target`` from the star there, or else from that of ``data_dir``."""
+    warehouse = Warehouse(spark, target)
+    products, facts = warehouse.star_or(data_dir)
+    return warehouse.view.replace(analytics_rows(facts, products))
 
 
 def open_view(spark: SparkSession, data_dir: str, target: str | None = None) -> Table:
@@ -43,19 +45,19 @@ def sales_slice(
 
 
 def apply_feed_to_view(view: Table, feed: DataFrame) -> DataFrame:
-    """Apply order messages to the view, writing only to the months that lose or gain a sale.
+    """Apply order messages to the view, rewriting only the files that lose a sale.
 
     Returns every month with the number of sales removed and added, and its new totals.
     """
     decided = checkpoint(deciding_messages(feed))
     orders, added = decided.select("order_id"), _view_rows(standing(decided))
+    files = view.recover().files_holding(orders)
     removed = checkpoint(
-        lookup(view.recover().read(), orders, "order_id", "semi")
+        lookup(view.read_files(files), orders, "order_id", "semi")
         .groupBy("order_date")
         .agg(F.count("*").alias("removed"))
     )
-    months = view.periods_of(removed)
-    view.replace_periods(months, view.merged(months, orders, added))
+    view.merge(orders, added, files)
     return (
         view.read()
         .select("order_date", "quantity", "total_price", F.lit(1).alias("stored"))
@@ -73,6 +75,38 @@ def apply_feed_to_view(view: Table, feed: DataFrame) -> DataFrame:
     )
 
 
+def stale_months(expected: DataFrame, stored: DataFrame) -> DataFrame:
+    """Count, for each month in which two copies of the view differ, the rows that either lacks.
+
+    Sums of 64-bit row hashes tell these months without shuffling a sale. Only their rows are then
+    compared in full, repeats included.
+    """
+    columns, month = ANALYTICS_VIEW.names, "order_month"
+    both = expected.withColumn("sign", F.lit(1)).unionByName(stored.withColumn("sign", F.lit(-1)))
+    both = both.withColumn(month, period_start(F.col("order_date"), "month"))
+    sign, surplus = F.col("sign"), F.col("surplus")
+    suspects = checkpoint(
+        both.groupBy(month)
+        .agg(
+            F.count_if(sign > 0).alias("star_rows"),
+            F.count_if(sign < 0).alias("view_rows"),
+            F.sum(row_hash(*columns).cast("decimal(20,0)") * sign).alias("balance"),
+        )
+        .where(F.col("balance") != 0)
+    )
+    differences = (
+        lookup(both, suspects.select(month), month, "semi", null_safe=True)
+        .groupBy(month, *columns)
+        .agg(F.sum(sign).alias("surplus"))
+        .groupBy(month)
+        .agg(
+            F.sum(F.greatest(surplus, F.lit(0))).alias("missing_rows"),
+            F.sum(F.greatest(-surplus, F.lit(0))).alias("extra_rows"),
+        )
+    )
+    return lookup(suspects.drop("balance"), checkpoint(differences), month, null_safe=True)
+
+
 def _view_rows(sales: DataFrame) -> DataFrame:
     """Shape raw sales as a trip through the star would: no product id, no attributes."""
     identified = F.col("product_id").isNotNull()
@@ -113,3 +147,10 @@ def view_months(spark: SparkSession, data_dir: str, target: str | None = None) -
     """Count the sales in each stored month of the view, which is what a date filter must read."""
     months = open_view(spark, data_dir, target).storage()
     return project_rename(months, {PERIOD: "order_month", "row_count": "sale_count"})
+
+
+def stale_view_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the months in which the stored view no longer agrees with its star."""
+    facts = read_dataset(spark, data_dir, "stored_facts")
+    expected = analytics_rows(facts, read_dataset(spark, data_dir, "stored_products"))
+    return stale_months(expected, read_dataset(spark, data_dir, "stored_view"))

@@ -9,6 +9,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tillstar.session import runs_locally
+from tillstar.sources.filesystem import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -49,9 +50,11 @@ def spool(rows: DataFrame) -> DataFrame:
     """Write ``rows`` as Parquet and read them back.
 
     Unlike a checkpoint, the result can be read by column and has a true size. That suits large
-    intermediates, and loops of self-joins whose size estimates would otherwise compound.
+    intermediates, and loops of self-joins whose size estimates would otherwise compound. The folder
+    is made here under a new name, and goes when the application ends.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "spool")
     rows.write.parquet(folder)
+    Folder(spark, folder).release_at_exit()
     return spark.read.schema(rows.schema).parquet(folder)

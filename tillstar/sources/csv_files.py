@@ -22,13 +22,16 @@ _DIALECT = {
 _ROWS_PER_FILE = 1_000_000
 
 
-def csv_sink(rows: DataFrame, path: str, store: StoreSettings = StoreSettings()) -> None:
+def csv_sink(
+    rows: DataFrame, path: str, store: StoreSettings = StoreSettings(), gzip: bool = False
+) -> None:
     """Replace ``path`` by CSV files that each have a header. Null and empty text look alike."""
-    Folder(rows.sparkSession, path, store.hadoop_options()).require_only("", "part-*.csv")
+    folder = Folder(rows.sparkSession, path, store.hadoop_options())
+    folder.require_only("", "part-*.csv", "part-*.csv.gz")
     (
         rows.write.mode("overwrite")
         .options(**_DIALECT, **store.hadoop_options(), maxRecordsPerFile=_ROWS_PER_FILE)
-        .csv(path, emptyValue="", lineSep="\n")
+        .csv(path, emptyValue="", lineSep="\n", compression="gzip" if gzip else "none")
     )
 
 
@@ -48,9 +51,11 @@ def csv_scan(
     return reader.csv(path, schema=schema, inferSchema=schema is None, enforceSchema=False)
 
 
-def write_sales_csv(sales: DataFrame, path: str, store: StoreSettings = StoreSettings()) -> None:
+def write_sales_csv(
+    sales: DataFrame, path: str, store: StoreSettings = StoreSettings(), gzip: bool = False
+) -> None:
     """Write sales under the standard header."""
-    csv_sink(project_rename(sales, HEADER_NAMES), path, store)
+    csv_sink(project_rename(sales, HEADER_NAMES), path, store, gzip)
 
 
 def read_sales_csv(

@@ -1,26 +1,47 @@
-"""The input datasets: one Parquet file or folder each, named ``<dataset>.parquet``."""
+"""The input datasets: one Parquet file or folder each, named ``<dataset>.parquet``.
+
+The folder of a loaded warehouse serves as well, for the datasets that its tables stand for.
+"""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar import schemas
+from tillstar.functions.measures import sales_measures
 from tillstar.operators.dimensions import star_join
+from tillstar.sources.filesystem import Folder
+from tillstar.sources.star_tables import fact_table, product_table, view_table
+from tillstar.sources.tables import require_columns
 
 DATASETS = {
     "raw_sales": schemas.SALES,
+    "resent_sales": schemas.SALES,
     "csv_uploads": schemas.UPLOADS,
     "sales_feed": schemas.FEED,
     "stored_facts": schemas.FACTS,
     "stored_products": schemas.PRODUCTS,
+    "stored_view": schemas.ANALYTICS_VIEW,
     "product_catalog": schemas.CATALOG,
     "city_list": schemas.CITIES,
 }
+_WAREHOUSE_TABLES = {
+    "stored_facts": fact_table,
+    "stored_products": product_table,
+    "stored_view": view_table,
+}
 
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a dataset with its declared schema."""
-    return spark.read.schema(DATASETS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read a dataset with its declared schema. A missing dataset or column is an error."""
+    schema, file = DATASETS[name], f"{name}.parquet"
+    if name in _WAREHOUSE_TABLES and not (folder := Folder(spark, str(data_dir))).exists(file):
+        table = _WAREHOUSE_TABLES[name](spark, folder.uri)
+        if folder.exists(table.name):
+            return table.read().select(*schema.names)
+    require_columns(spark, f"{data_dir}/{file}", schema.names)
+    return spark.read.schema(schema).parquet(f"{data_dir}/{file}")
 
 
 def read_sales(spark: SparkSession, data_dir: str, *attributes: str) -> DataFrame:
@@ -30,6 +51,20 @@ def read_sales(spark: SparkSession, data_dir: str, *attributes: str) -> DataFram
     return star_join(facts, products, "product_key", attributes)
 
 
+def read_version_totals(
+    spark: SparkSession, data_dir: str, *attributes: str, split_by: Sequence[str] = ()
+) -> DataFrame:
+    """Read the ``sale_count``, ``units`` and ``revenue`` of each product key, with ``attributes``.
+
+    ``split_by`` names further columns of the facts to group by. Summing comes before the join, so no
+    fact is shuffled and no key is hot.
+    """
+    facts = read_dataset(spark, data_dir, "stored_facts")
+    products = read_dataset(spark, data_dir, "stored_products").select("product_key", *attributes)
+    totals = facts.groupBy("product_key", *split_by).agg(*sales_measures())
+    return totals.join(products.hint("merge"), "product_key", "left")
+
+
 def stream_dataset(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import json
 from collections.abc import Mapping
 from fnmatch import fnmatchcase
 
@@ -42,6 +43,14 @@ class Folder:
         finally:
             stream.close()
 
+    def read_json(self, name: str) -> dict:
+        """Return the object in a small file. A missing or empty file holds an empty one."""
+        return json.loads(self.exists(name) and self.read_text(name) or "{}")
+
+    def write_json(self, name: str, content: dict) -> None:
+        """Set the object in a small file."""
+        self.write_text(name, json.dumps(content))
+
     def children(self, name: str) -> list[str]:
         """List what a folder holds, leaving out the hidden entries that Spark ignores too."""
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._path(name)))
@@ -60,5 +69,9 @@ class Folder:
         if not self._files.rename(self._path(source), destination):
             raise OSError(f"could not move {source} to {target} in {self.uri}")
 
+    def release_at_exit(self) -> None:
+        """Have a scratch folder that this application made removed when it ends."""
+        self._files.deleteOnExit(self._path_class(self.uri))
+
     def _path(self, name: str):
         return self._path_class(f"{self.uri}/{name}")

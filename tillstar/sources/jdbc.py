@@ -1,6 +1,8 @@
 """Tables in a SQL database, written and read over several connections at once."""
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +14,7 @@ from tillstar.sources.filesystem import Folder
 SETTING_PREFIX = "spark.tillstar.jdbc."
 
 _LOAD_ATTEMPTS = 3
+_COLUMN_TYPE = re.compile(r"(\w+)\s+((?:[^,(]|\([^)]*\))+)")
 
 
 @dataclass(frozen=True)
@@ -19,8 +22,8 @@ class Database:
     """A JDBC address with credentials.
 
     ``connections`` caps how many tasks talk to the database at once. ``truncate`` empties a table
-    instead of dropping it, which keeps its indexes, grants and dependent views. ``options`` are
-    passed on to Spark's JDBC source.
+    instead of dropping it, which keeps its indexes and grants. ``column_types`` gives the SQL types
+    of columns by name, in whichever table they are. ``options`` go to Spark's JDBC source.
     """
 
     url: str
@@ -29,32 +32,42 @@ class Database:
     connections: int = 8
     batch_size: int = 10_000
     truncate: bool = False
+    driver: str | None = None
+    column_types: Mapping[str, str] = field(default_factory=dict)
     options: Mapping[str, str] = field(default_factory=dict)
 
     def jdbc_options(self) -> dict[str, str]:
         """Return the options that reads and writes share."""
-        options = {"url": self.url, "user": self.user, "password": self.password, **self.options}
+        options = {name: getattr(self, name) for name in ("url", "user", "password", "driver")}
+        options |= self.options
         return {name: value for name, value in options.items() if value is not None}
 
 
 def session_database(spark: SparkSession, embedded: bool = True) -> Database:
     """Return the database that the session's ``spark.tillstar.jdbc.*`` settings describe.
 
-    They are ``url``, ``user``, ``password``, ``connections`` and ``truncate``. If ``embedded``, a
-    local session without them gets a new Derby database, which opens no port and which only this
-    process can see.
+    They are ``url``, ``user``, ``password``, ``driver``, ``connections``, ``batchsize``,
+    ``truncate`` and ``columnTypes``, as in ``city VARCHAR(200), Price DECIMAL(14,2)``. Any others
+    are passed on as they are. If ``embedded``, a local session without a ``url`` gets a new Derby
+    database, which opens no port and which only this process can see.
     """
-
-    def setting(name: str, default: str | None = None) -> str | None:
-        return spark.conf.get(SETTING_PREFIX + name, default)
-
-    if url := setting("url"):
+    given = spark.conf.getAll.items()
+    settings = {
+        name.removeprefix(SETTING_PREFIX): value
+        for name, value in given
+        if name.startswith(SETTING_PREFIX)
+    }
+    if url := settings.pop("url", None):
         return Database(
             url,
-            setting("user"),
-            setting("password"),
-            connections=int(setting("connections", str(Database.connections))),
-            truncate=setting("truncate") == "true",
+            settings.pop("user", None),
+            settings.pop("password", None),
+            connections=int(settings.pop("connections", Database.connections)),
+            batch_size=int(settings.pop("batchsize", Database.batch_size)),
+            truncate=settings.pop("truncate", None) == "true",
+            driver=settings.pop("driver", None),
+            column_types=dict(_COLUMN_TYPE.findall(settings.pop("columnTypes", ""))),
+            options=settings,
         )
     if not (embedded and runs_locally(spark)):
         raise RuntimeError(f"set {SETTING_PREFIX}url to a database that all executors can reach")
@@ -83,6 +96,8 @@ def jdbc_sink(rows: DataFrame, database: Database, table: str) -> None:
         .options(**database.jdbc_options(), dbtable=table, truncate=database.truncate)
         .options(numPartitions=database.connections, batchsize=database.batch_size)
     )
+    if types := [f"{name} {kind}" for name, kind in database.column_types.items() if name in rows.columns]:
+        writer = writer.option("createTableColumnTypes", ", ".join(types))
     expected = rows.count()
     for _ in range(_LOAD_ATTEMPTS):
         writer.save(mode="overwrite")
@@ -95,7 +110,7 @@ def jdbc_sink(rows: DataFrame, database: Database, table: str) -> None:
 def jdbc_scan(
     spark: SparkSession, database: Database, table: str, split_by: str | None = None
 ) -> DataFrame:
-    """Read ``table``, in parallel over ranges of the whole-number column ``split_by`` if given."""
+    """Read ``table``, in parallel over ranges of the number or date ``split_by`` if given."""
     options = {**database.jdbc_options(), "dbtable": table, "fetchsize": database.batch_size}
     if split_by:
         bounds = f'SELECT MIN("{split_by}") AS lo, MAX("{split_by}") AS hi FROM {table}'
@@ -103,13 +118,75 @@ def jdbc_scan(
         if low is not None:
             options.update(
                 partitionColumn=split_by,
-                lowerBound=low,
-                upperBound=high,
+                lowerBound=str(low),
+                upperBound=str(high),
                 numPartitions=database.connections,
             )
     return spark.read.format("jdbc").options(**options).load()
 
 
+class Connection:
+    """An open connection, for the statements that Spark's JDBC source cannot send."""
+
+    def __init__(self, jdbc_connection):
+        self._jdbc = jdbc_connection
+        self._catalog = jdbc_connection.getMetaData()
+
+    def execute(self, sql: str) -> None:
+        """Run one statement."""
+        with closing(self._jdbc.createStatement()) as statement:
+            statement.execute(sql)
+
+    def drop(self, table: str) -> None:
+        """Drop a table or a stored view, if it exists."""
+        found = self._catalog.getTables(*self._address(table), None)
+        for kind in self._values(found, "TABLE_TYPE"):
+            self.execute(f"DROP {kind if 'VIEW' in kind else 'TABLE'} {table}")
+
+    def store(self, table: str, query: str) -> None:
+        """Store a query's rows as a materialized view, or as a table where there are none."""
+        match self._catalog.getDatabaseProductName():
+            case "PostgreSQL":
+                self.execute(f"CREATE MATERIALIZED VIEW {table} AS {query}")
+            case "Apache Derby":
+                self.execute(f"CREATE TABLE {table} AS {query} WITH NO DATA")
+                self.execute(f"INSERT INTO {table} {query}")
+            case _:
+                self.execute(f"CREATE TABLE {table} AS {query}")
+
+    def indexed_columns(self, table: str) -> list[str]:
+        """List the columns of a table's indexes."""
+        found = self._catalog.getIndexInfo(*self._address(table), False, True)
+        return self._values(found, "COLUMN_NAME")
+
+    def index(self, table: str, column: str) -> None:
+        """Index a column, unless it has an index."""
+        if column not in self.indexed_columns(table):
+            self.execute(f'CREATE INDEX {table}_{column} ON {table} ("{column}")')
+
+    def _address(self, table: str) -> tuple[str, str, str]:
+        name = table.upper() if self._catalog.storesUpperCaseIdentifiers() else table
+        return self._jdbc.getCatalog(), self._jdbc.getSchema(), name
+
+    @staticmethod
+    def _values(rows, column: str) -> list[str]:
+        with closing(rows):
+            return [rows.getString(column) for _ in iter(rows.next, False)]
+
+
+@contextmanager
+def connected(spark: SparkSession, database: Database) -> Iterator[Connection]:
+    """Connect from this process, in the same way as Spark's tasks do."""
+    jvm = spark._jvm
+    sql = jvm.org.apache.spark.sql
+    # Spark insists on a table name among the options, though a connection does not use it.
+    settings = jvm.PythonUtils.toScalaMap({**database.jdbc_options(), "dbtable": "none"})
+    options = sql.execution.datasources.jdbc.JDBCOptions(settings)
+    connect = sql.jdbc.JdbcDialects.get(database.url).createConnectionFactory(options)
+    with closing(connect.apply(-1)) as connection:
+        yield Connection(connection)
+
+
 def _ask(spark: SparkSession, database: Database, query: str) -> tuple:
     """Run a one-row query inside the database."""
     return spark.read.format("jdbc").options(**database.jdbc_options(), query=query).load().first()

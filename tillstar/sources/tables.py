@@ -1,21 +1,28 @@
 """Stored tables: plain Parquet folders that a job can replace, extend and merge into.
 
 Spark's commit protects a write from lost executors, but not from the application stopping halfway
-through the commit. A change to existing rows is therefore staged beside the table and noted in a
-small file before it is applied, and :meth:`Table.recover` applies it again after a stop. A table
-takes one writer at a time.
+through the commit. A change is therefore written beside the table and noted in a small file. Then
+the files that it supersedes move to ``_retired`` and the new ones move in, and :meth:`Table.recover`
+completes these moves after a stop. A table takes one writer at a time.
+
+Each table's columns and layout are recorded in ``_tables``, so no job can mistake them.
 """
 
 import datetime as dt
 import json
 import uuid
-from collections.abc import Collection, Mapping
+from collections import Counter
+from collections.abc import Collection, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from functools import reduce
+from operator import or_
+from posixpath import dirname
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from tillstar.functions.dates import date_literal, period_start
 from tillstar.operators.joins import lookup
@@ -23,18 +30,26 @@ from tillstar.schemas import DATE, struct_of, with_names
 from tillstar.sources.filesystem import Folder
 
 PERIOD = "period"
-_UNDATED_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+FILE_BYTES = 128 << 20
+
 _CONCURRENT_MOVES = 16
-_SMALL_FILE_BYTES = 8 << 20
+# A period is compacted if that leaves at most this share of its files.
+_WORTH_COMPACTING = 0.75
 
 # First days of calendar periods; None stands for the rows without a date.
 Periods = Collection[dt.date | None]
+# Paths of data files within a table.
+Files = Collection[str]
 
 
 class UnfinishedWriteError(RuntimeError):
     """A table is being written, or its last write was stopped and has not been run again."""
 
 
+class TableMismatchError(ValueError):
+    """Stored data lacks columns that a job needs, or is laid out otherwise than the job assumes."""
+
+
 @dataclass(frozen=True)
 class DateLayout:
     """One folder per calendar period of ``column``, with the rows of each file sorted by it."""
@@ -51,10 +66,18 @@ class DateLayout:
         return rows.withColumn(PERIOD, self.period()).hint("rebalance", PERIOD).drop(PERIOD)
 
 
+def require_columns(spark: SparkSession, path: str, names: Iterable[str]) -> None:
+    """Raise if the Parquet files at ``path`` lack a column, which Spark would read as nulls."""
+    found = {name.lower() for name in spark.read.parquet(path).columns}
+    if missing := [name for name in names if name.lower() not in found]:
+        raise TableMismatchError(f"{path} lacks the columns {', '.join(missing)}")
+
+
 class Table:
     """The table ``name`` in the folder ``root``.
 
-    ``stored_names`` lists the columns of ``schema`` that have another name in the files.
+    ``stored_names`` lists the columns of ``schema`` that have another name in the files. Rows that
+    are written need not have the ``optional`` columns, which are then null.
     """
 
     def __init__(
@@ -65,6 +88,7 @@ class Table:
         schema: StructType,
         layout: DateLayout | None = None,
         stored_names: Mapping[str, str] | None = None,
+        optional: Collection[str] = (),
     ):
         self.spark = spark
         self.name = name
@@ -72,11 +96,26 @@ class Table:
         self.layout = layout
         self._folder = Folder(spark, root)
         self._stored_names = {name: (stored_names or {}).get(name, name) for name in schema.names}
+        self._optional = set(optional)
         self._stage = f"_pending/{name}"
         self._note = f"_pending/{name}.json"
+        self._record = f"_tables/{name}.json"
         self.path = f"{self._folder.uri}/{name}"
         self._stage_path = f"{self._folder.uri}/{self._stage}"
 
+    def as_stored(self) -> "Table":
+        """Return the table with the layout and any further columns that it was written with."""
+        record = self._folder.read_json(self._record)
+        if not record or record == self._description():
+            return self
+        if not self._description()["columns"].items() <= record["columns"].items():
+            raise TableMismatchError(f"{self.path} has the columns {record['columns']}")
+        schema = StructType.fromDDL(", ".join(map(" ".join, record["columns"].items())))
+        layout = record["layout"] and DateLayout(**record["layout"])
+        further = set(schema.names) - set(self.schema.names)
+        root = self._folder.uri
+        return Table(self.spark, root, self.name, schema, layout, self._stored_names, further)
+
     def exists(self) -> bool:
         """Tell whether the table is there. One whose replacement was stopped is not."""
         return self._folder.exists(self.name) and self._pending().get("step") != "replace"
@@ -96,28 +135,47 @@ class Table:
             rows = rows.where((F.col(PERIOD) < high) & (day < high))
         return rows.drop(PERIOD)
 
-    def read_periods(self, periods: Periods) -> DataFrame:
-        """Read the given periods."""
-        return self._scan().where(_is_among(F.col(PERIOD), periods)).drop(PERIOD)
+    def read_days(self, days: Periods) -> DataFrame:
+        """Read the rows of the given days."""
+        listed = F.array(*map(date_literal, days)).cast("array<date>")
+        periods = F.transform(listed, lambda day: period_start(day, self.layout.grain))
+        in_periods = F.array_contains(periods, F.col(PERIOD)) | F.col(PERIOD).isNull()
+        return self._scan().where(in_periods & _is_among(self.layout.column, days)).drop(PERIOD)
+
+    def read_files(self, files: Files) -> DataFrame:
+        """Read the rows of the given files."""
+        return self._scan(files=files).drop(PERIOD)
 
     def read_marking(self, load_id: str | None, flag: str) -> DataFrame:
         """Read all rows, with a column ``flag`` that is true for those of one append."""
         appended = F.col("_metadata.file_name").startswith(load_id) if load_id else F.lit(False)
         return self._scan(appended.alias(flag)).drop(PERIOD)
 
-    def periods_holding(self, keys: DataFrame) -> Periods:
-        """Find the stored periods with a row that agrees with one of ``keys`` in its columns."""
+    def files(self) -> dict[str, int]:
+        """Return the size of every data file by its path in the table, oldest first."""
+        listing = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        found = listing.select("modificationTime", self._file(), "length").collect()
+        return {file: size for _, file, size in sorted(found)}
+
+    def files_where(self, condition: Column) -> Files:
+        """Find the files that have a row for which ``condition`` holds."""
+        return distinct_values(self._scan(self._file()).where(condition), "_file")
+
+    def files_holding(self, keys: DataFrame) -> Files:
+        """Find the files with a row that agrees with one of ``keys`` in its columns.
+
+        The scan skips the periods and the ranges of whole numbers in which there is no key, so keys
+        that are all new read no stored rows.
+        """
         if not self._folder.children(self.name):
             return set()
-        # Changes mostly concern recent keys, and these bounds let the scan skip the older files.
-        leading = F.col(keys.columns[0])
-        low, high = (keys.agg(bound(leading)).scalar() for bound in (F.min, F.max))
-        stored = self._scan().where(leading.between(low, high) | leading.isNull())
-        return _periods_in(lookup(stored, keys, keys.columns, "semi", null_safe=True))
-
-    def periods_of(self, rows: DataFrame) -> Periods:
-        """Find the periods that ``rows`` belong in."""
-        return _periods_in(rows.select(self.layout.period().alias(PERIOD)))
+        stored = self._scan(self._file())
+        if self.layout and self.layout.column in keys.columns:
+            periods = distinct_values(keys.select(self.layout.period().alias(PERIOD)), PERIOD)
+            stored = stored.where(_is_among(PERIOD, periods))
+        if isinstance(keys.schema[0].dataType, IntegralType):
+            stored = stored.where(_in_ranges_of(keys, keys.columns[0]))
+        return distinct_values(lookup(stored, keys, keys.columns, "semi", null_safe=True), "_file")
 
     def replace(self, rows: DataFrame, gathered: bool = False) -> "Table":
         """Replace the whole table by ``rows``, which must not be read from it.
@@ -128,36 +186,34 @@ class Table:
         writer = self._writer(rows, gathered)
         self._set_pending({"step": "replace"})
         writer.parquet(self.path)
+        self._folder.write_json(self._record, self._description())
         self._set_pending({})
         return self
 
-    def append(self, rows: DataFrame) -> str:
-        """Add all of ``rows`` or, if stopped early, none. Returns an id for this load."""
-        return self.replace_periods((), rows)
+    def append(self, rows: DataFrame, load_id: str | None = None) -> str:
+        """Add all of ``rows`` or, if stopped early, none. Returns the id that names their files."""
+        return self.exchange((), rows, load_id)
 
-    def replace_periods(self, periods: Periods, rows: DataFrame) -> str:
-        """Empty ``periods`` and add ``rows``, which may be read from this table, as one change."""
-        partitions = {f"{PERIOD}={period or _UNDATED_PARTITION}" for period in periods}
-        replaced = sorted(partitions.intersection(self._folder.children(self.name)))
-        load_id = f"load-{uuid.uuid4().hex}"
-        self._stage_and_apply(rows, step="apply", load_id=load_id, replaced=replaced)
+    def exchange(self, files: Files, rows: DataFrame, load_id: str | None = None) -> str:
+        """Retire ``files`` and add ``rows``, which may be read from this table, as one change."""
+        load_id = load_id or new_load_id()
+        self._require_readable()
+        self._writer(rows).parquet(self._stage_path)
+        self._set_pending({"step": "exchange", "load_id": load_id, "retired": sorted(files)})
+        self.recover()
         return load_id
 
-    def merge(self, keys: DataFrame, rows: DataFrame) -> None:
+    def merge(self, keys: DataFrame, rows: DataFrame, files: Files | None = None) -> None:
         """Delete the rows that agree with one of ``keys`` in its columns, and add ``rows``.
 
-        Only periods that lose a row are rewritten.
+        Only the files that lose a row are rewritten. Pass them as ``files`` if they are known.
         """
-        periods = self.periods_holding(keys)
-        self.replace_periods(periods, self.merged(periods, keys, rows))
-
-    def merged(self, periods: Periods, keys: DataFrame, rows: DataFrame) -> DataFrame:
-        """Return ``rows`` and what ``periods`` hold apart from ``keys``, without writing."""
-        rows = rows.select(*self.schema.names)
-        if not periods:
-            return rows
-        kept = lookup(self.read_periods(periods), keys, keys.columns, "anti", null_safe=True)
-        return kept.unionByName(rows)
+        files = self.files_holding(keys) if files is None else files
+        rows = self._conformed(rows)
+        if files:
+            kept = lookup(self.read_files(files), keys, keys.columns, "anti", null_safe=True)
+            rows = kept.unionByName(rows)
+        self.exchange(files, rows)
 
     def storage(self) -> DataFrame:
         """Count the rows, files and bytes of each period, or of the table if it has no periods."""
@@ -174,113 +230,142 @@ class Table:
             )
         )
 
-    def compact(self) -> None:
-        """Rewrite what frequent appends have left in many small files."""
-        needed = F.ceil(F.col("size_bytes") / _SMALL_FILE_BYTES)
-        scattered = self.recover().storage().where(F.col("file_count") > needed)
-        if self.layout:
-            periods = _periods_in(scattered)
-            self.replace_periods(periods, self.read_periods(periods))
-        elif not scattered.isEmpty():
-            self._stage_and_apply(self.read().hint("rebalance"), step="rewrite")
+    def compact(self, file_bytes: int = FILE_BYTES) -> None:
+        """Merge small files into ones of up to ``file_bytes``, in the periods where that pays.
+
+        A period is copied aside and then overwritten, so it keeps none of its former files.
+        Merged files are smaller than their parts, which can make another pass worthwhile.
+        """
+        while groups := _merge_groups(self.recover().files(), file_bytes):
+            plan = pa.table({"_file": list(groups), "_group": pa.array(groups.values(), pa.int32())})
+            rows = self._scan(self._file(), files=groups).drop(PERIOD)
+            copy = lookup(rows, self.spark.createDataFrame(plan), "_file").drop("_file")
+            copy.write.parquet(self._stage_path, "overwrite")
+            self._set_pending({"step": "compact", "groups": max(groups.values()) + 1})
 
     def recover(self) -> "Table":
         """Finish a staged change, and create the table if it is new. Call this before a change."""
-        self._folder.make_folder(self.name)
-        change = self._pending()
-        if change.get("step") == "apply":
-            staged = set(self._folder.children(self._stage))
-            replaced = set(change["replaced"])
-            self._overwrite_partitions(replaced & staged)
-            self._empty_partitions(replaced - staged)
-            self._move_in(staged - replaced, change["load_id"])
-            self._set_pending({})
-        elif change.get("step") == "rewrite":
-            self._writer_of_stored(self._files_in(self._stage_path)).parquet(self.path)
-            self._set_pending({})
+        if not self._folder.exists(self.name):
+            self._folder.write_json(self._record, self._description())
+            self._folder.make_folder(self.name)
+        match self._pending():
+            case {"step": "exchange", "load_id": load_id, "retired": retired}:
+                self._move(retired, self.name, f"_retired/{self.name}/{load_id}")
+                self._move(self._staged_files(), self._stage, self.name, f"{load_id}-")
+            case {"step": "compact", "groups": groups}:
+                copy = self.spark.read.parquet(self._stage_path).repartitionById(groups, "_group")
+                writer = self._writer(copy, gathered=True)
+                writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
+            case _:
+                return self
+        self._set_pending({})
         return self
 
-    def _stage_and_apply(self, rows: DataFrame, **change) -> None:
-        self._require_finished()
-        self._writer(rows).parquet(self._stage_path)
-        self._set_pending(change)
-        self.recover()
-
-    def _scan(self, *extra: Column) -> DataFrame:
-        self._require_finished()
+    def _scan(self, *extra: Column, files: Files | None = None) -> DataFrame:
+        self._require_readable()
+        schema = with_names(self.schema, self._stored_names)
         columns = [F.col(stored).alias(name) for name, stored in self._stored_names.items()]
         if self.layout:
-            columns.append(F.col(PERIOD))
-        return self._files_in(self.path).select(*columns, *extra)
+            schema, columns = struct_of(schema, **{PERIOD: DATE}), [*columns, PERIOD]
+        stored = self.spark.read.schema(schema).parquet(self.path)
+        if files is not None:
+            stored = stored.where(self._file().isin(list(files)))
+        return stored.select(*columns, *extra)
 
-    def _files_in(self, path: str) -> DataFrame:
-        schema = with_names(self.schema, self._stored_names)
-        if self.layout:
-            schema = struct_of(schema, **{PERIOD: DATE})
-        return self.spark.read.schema(schema).parquet(path)
+    def _file(self) -> Column:
+        """Return the path within the table of the file that a row is read from."""
+        return F.substring_index("_metadata.file_path", "/", -2 if self.layout else -1).alias("_file")
+
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        rows = rows.withColumns(dict.fromkeys(self._optional - set(rows.columns), F.lit(None)))
+        return rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
 
     def _writer(self, rows: DataFrame, gathered: bool = False) -> DataFrameWriter:
-        rows = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
+        rows = self._conformed(rows)
         if self.layout:
             rows = rows if gathered else self.layout.gather(rows)
             rows = rows.withColumn(PERIOD, self.layout.period())
             rows = rows.sortWithinPartitions(PERIOD, self.layout.column)
-        return self._writer_of_stored(rows.withColumnsRenamed(self._stored_names))
-
-    def _writer_of_stored(self, rows: DataFrame, overwrite: str = "static") -> DataFrameWriter:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite)
+        writer = rows.withColumnsRenamed(self._stored_names).write.mode("overwrite")
+        writer = writer.option("partitionOverwriteMode", "static")
         return writer.partitionBy(PERIOD) if self.layout else writer
 
-    def _overwrite_partitions(self, partitions: set[str]) -> None:
-        if not partitions:
-            return
-        periods = [_period_of(partition) for partition in partitions]
-        staged = self._files_in(self._stage_path).where(_is_among(F.col(PERIOD), periods))
-        in_order = staged.sortWithinPartitions(PERIOD, self._stored_names[self.layout.column])
-        self._writer_of_stored(in_order, "dynamic").parquet(self.path)
-
-    def _empty_partitions(self, partitions: set[str]) -> None:
-        for partition in partitions:
-            nothing = self._files_in(self._stage_path).drop(PERIOD).limit(0)
-            nothing.write.mode("overwrite").parquet(f"{self.path}/{partition}")
-
-    def _move_in(self, entries: set[str], load_id: str) -> None:
-        """Move staged files into the table. Those moved before a stop are no longer listed."""
-        if self.layout:
-            files = [
-                (f"{partition}/", name)
-                for partition in entries
-                for name in self._folder.children(f"{self._stage}/{partition}")
-            ]
-        else:
-            files = [("", name) for name in entries]
-        sources = [f"{self._stage}/{folder}{name}" for folder, name in files]
-        targets = [f"{self.name}/{folder}{load_id}-{name}" for folder, name in files]
+    def _staged_files(self) -> Files:
+        entries = self._folder.children(self._stage)
+        if not self.layout:
+            return entries
+        listed = ((entry, self._folder.children(f"{self._stage}/{entry}")) for entry in entries)
+        return [f"{period}/{name}" for period, names in listed for name in names]
+
+    def _move(self, files: Files, source: str, target: str, prefix: str = "") -> None:
+        """Move files between two folders, passing over those that were moved before a stop."""
+
+        def move(file: str) -> None:
+            period, slash, name = file.rpartition("/")
+            if self._folder.exists(f"{source}/{file}"):
+                self._folder.move(f"{source}/{file}", f"{target}/{period}{slash}{prefix}{name}")
+
         with ThreadPoolExecutor(_CONCURRENT_MOVES) as pool:
-            list(pool.map(self._folder.move, sources, targets))
+            list(pool.map(move, files))
+
+    def _description(self) -> dict:
+        columns = {field.name: field.dataType.simpleString() for field in self.schema}
+        return {"columns": columns, "layout": self.layout and asdict(self.layout)}
 
     def _pending(self) -> dict:
-        text = self._folder.read_text(self._note) if self._folder.exists(self._note) else ""
-        return json.loads(text or "{}")
+        return self._folder.read_json(self._note)
 
     def _set_pending(self, change: dict) -> None:
-        self._folder.write_text(self._note, json.dumps(change))
+        self._folder.write_json(self._note, change)
 
-    def _require_finished(self) -> None:
+    def _require_readable(self) -> None:
         if self._pending():
             raise UnfinishedWriteError(f"the last write to {self.path} has not finished")
-
-
-def _period_of(partition: str) -> dt.date | None:
-    value = partition.removeprefix(f"{PERIOD}=")
-    return None if value == _UNDATED_PARTITION else dt.date.fromisoformat(value)
-
-
-def _periods_in(rows: DataFrame) -> Periods:
-    """Collect the distinct periods, whose number the calendar bounds."""
-    return {row[PERIOD] for row in rows.select(PERIOD).distinct().collect()}
-
-
-def _is_among(period: Column, periods: Periods) -> Column:
-    dated = period.isin([date_literal(day) for day in periods if day is not None])
-    return dated | period.isNull() if None in periods else dated
+        record = self._folder.read_json(self._record)
+        if record and record != self._description():
+            raise TableMismatchError(f"{self.path} is stored as {json.dumps(record)}")
+        if not record and self._folder.exists(self.name) and self._folder.children(self.name):
+            require_columns(self.spark, self.path, self._stored_names.values())
+
+
+def new_load_id() -> str:
+    """Return an id for the files of one change."""
+    return f"load-{uuid.uuid4().hex}"
+
+
+def distinct_values(rows: DataFrame, column: str) -> set:
+    """Collect the values of a column of days, periods or files, which the table's size bounds."""
+    return {value for (value,) in rows.select(column).distinct().collect()}
+
+
+def _is_among(column: str, days: Periods) -> Column:
+    dated = F.col(column).isin([date_literal(day) for day in days if day is not None])
+    return dated | F.col(column).isNull() if None in days else dated
+
+
+def _in_ranges_of(keys: DataFrame, column: str) -> Column:
+    """Cover whole-number keys by at most 47 tight ranges, which a scan can hold against files."""
+    key = F.col(column)
+    distance = keys.agg(F.max(key)).scalar().cast("decimal(20,0)") - key
+    # Changes mostly concern recent keys, so the ranges are finer the nearer they are to the largest.
+    banded = keys.select(key, F.ceil(F.log1p(distance)).alias("_band"))
+    ranges = banded.groupBy("_band").agg(F.min(key), F.max(key)).collect()
+    tests = (key.isNull() if low is None else key.between(low, high) for _, low, high in ranges)
+    return reduce(or_, tests, F.lit(False))
+
+
+def _merge_groups(sizes: Mapping[str, int], file_bytes: int) -> dict[str, int]:
+    """Number the groups of files that become one file each, keeping files of one age together."""
+    filled, counts, places = Counter(), Counter(), {}
+    for file, size in sizes.items():
+        period = dirname(file)
+        if not counts[period] or filled[period] + size > file_bytes:
+            counts[period], filled[period] = counts[period] + 1, 0
+        filled[period] += size
+        places[file] = period, counts[period]
+    before, numbers = Counter(map(dirname, sizes)), {}
+    return {
+        file: numbers.setdefault((period, group), len(numbers))
+        for file, (period, group) in places.items()
+        if counts[period] <= _WORTH_COMPACTING * before[period]
+    }

@@ -10,7 +10,7 @@ from tillstar.operators.rows import present, total_price
 from tillstar.plans.warehouse.changes import CANCEL, NEW, standing
 from tillstar.scratch import new_folder
 from tillstar.sources.datasets import read_dataset
-from tillstar.streaming.runner import Pace, append_to_table, once_each
+from tillstar.streaming.runner import Pace, append_to_table, once_each, timely_feed
 
 
 def price_alerts(feed: DataFrame, catalog: DataFrame, max_delay: str | None = None) -> DataFrame:
@@ -84,8 +84,9 @@ def stream_price_alerts(
 ) -> DataFrame:
     """Append an alert for every mispriced or unlisted order to a table, and return the table."""
     catalog = read_dataset(spark, data_dir, "product_catalog")
-    alerts = price_alerts(pace.read(spark, data_dir, "sales_feed"), catalog, max_delay)
-    return append_to_table(alerts, target or new_folder(spark, "alerts"), "price_alerts", pace)
+    root, name = target or new_folder(spark, "alerts"), "price_alerts"
+    with timely_feed(spark, data_dir, root, name, pace, max_delay) as (feed, pace):
+        return append_to_table(price_alerts(feed, catalog, max_delay), root, name, pace)
 
 
 def stream_quick_cancellations(
@@ -96,6 +97,6 @@ def stream_quick_cancellations(
     max_delay: str | None = None,
 ) -> DataFrame:
     """Append every order cancelled within an hour to a table, whichever message arrives first."""
-    pairs = quick_cancellations(pace.read(spark, data_dir, "sales_feed"), max_delay=max_delay)
-    root = target or new_folder(spark, "alerts")
-    return append_to_table(pairs, root, "quick_cancellations", pace)
+    root, name = target or new_folder(spark, "alerts"), "quick_cancellations"
+    with timely_feed(spark, data_dir, root, name, pace, max_delay) as (feed, pace):
+        return append_to_table(quick_cancellations(feed, max_delay=max_delay), root, name, pace)

@@ -2,21 +2,22 @@
 
 Spark's state holds each order's deciding message, cancellations included, so a late older message
 never undoes a newer one. A batch carries the orders that it touched, and merging them into the
-tables a second time changes nothing. Tables are rewritten one ``grain`` of order dates at a time.
+tables a second time changes nothing. Only the files that hold those orders are rewritten.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.measures import sales_measures
+from tillstar.operators.joins import lookup
 from tillstar.operators.rows import enrich, total_price
 from tillstar.plans.warehouse.changes import NEW, deciding_messages, standing
 from tillstar.plans.warehouse.incremental import apply_decisions
 from tillstar.plans.warehouse.star import Warehouse
 from tillstar.schemas import AMOUNT, BIGINT, DATE, FACTS, INT, MONEY, TEXT, struct_of
-from tillstar.scratch import new_folder
-from tillstar.sources.tables import DateLayout, Table
-from tillstar.streaming.runner import Pace, apply_batches, once_each
+from tillstar.scratch import checkpoint, new_folder
+from tillstar.sources.tables import DateLayout, Table, distinct_values
+from tillstar.streaming.runner import Pace, apply_batches, once_each, timely_feed
 
 LIVE_FACTS = struct_of(FACTS, message_id=BIGINT)
 STANDING_ORDERS = struct_of(
@@ -32,7 +33,7 @@ def stream_star_upsert(
     data_dir: str,
     target: str | None = None,
     pace: Pace = Pace(),
-    grain: str = "month",
+    grain: str | None = None,
 ) -> DataFrame:
     """Maintain a star with one fact per standing order, and return its facts and versions."""
     warehouse = Warehouse(spark, target, LIVE_FACTS, grain)
@@ -62,12 +63,14 @@ def stream_net_revenue(
 
     def apply(decided: DataFrame) -> None:
         ids, changed = decided.select("order_id"), enrich(standing(decided))
-        losing = orders.periods_holding(ids)
-        touched = {*losing, *orders.periods_of(changed)}
-        days = orders.merged(touched, ids, changed).groupBy("order_date", "category")
-        # The summary goes first: once the orders are merged, the periods they left are unknown.
-        summary.replace_periods(touched, days.agg(*sales_measures("order_count")))
-        orders.replace_periods(losing, orders.merged(losing, ids, changed))
+        files = orders.files_holding(ids)
+        former = lookup(orders.read_files(files), ids, "order_id", "semi")
+        days = checkpoint(former.select("order_date").union(changed.select("order_date")).distinct())
+        others = lookup(orders.read_days(distinct_values(days, "order_date")), ids, "order_id", "anti")
+        groups = others.unionByName(changed.select(*others.columns)).groupBy("order_date", "category")
+        # The summary goes first: once the orders are merged, the days that they left are unknown.
+        summary.merge(days, groups.agg(*sales_measures("order_count")))
+        orders.merge(ids, changed, files)
 
     feed = pace.read(spark, data_dir, "sales_feed")
     needed = feed.drop("user_id", "product_id", "product_name", "city")
@@ -75,6 +78,17 @@ def stream_net_revenue(
     return summary.read()
 
 
+def hourly_intake(feed: DataFrame, max_delay: str | None = None) -> DataFrame:
+    """Count and sum the new orders of each clock hour and city, each message once."""
+    placed = feed.where(F.col("change_kind") == NEW)
+    messages = placed.select("message_id", "sent_at", "city", "price", "quantity")
+    return (
+        total_price(once_each(messages, max_delay))
+        .groupBy(F.window("sent_at", "1 hour").start.alias("hour_start"), "city")
+        .agg(*sales_measures("message_count"))
+    )
+
+
 def stream_hourly_revenue(
     spark: SparkSession,
     data_dir: str,
@@ -83,18 +97,13 @@ def stream_hourly_revenue(
     max_delay: str | None = None,
 ) -> DataFrame:
     """Maintain the intake of new orders per clock hour and city."""
-    root = target or new_folder(spark, "hourly-revenue")
-    placed = pace.read(spark, data_dir, "sales_feed").where(F.col("change_kind") == NEW)
-    messages = placed.select("message_id", "sent_at", "city", "price", "quantity")
-    hours = (
-        total_price(once_each(messages, max_delay))
-        .groupBy(F.window("sent_at", "1 hour").start.alias("hour_start"), "city")
-        .agg(*sales_measures("message_count"))
-    )
-    table = Table(spark, root, "hourly_revenue", hours.schema, DateLayout("hour_start")).recover()
+    root, name = target or new_folder(spark, "hourly-revenue"), "hourly_revenue"
 
     def apply(updated: DataFrame) -> None:
         table.merge(updated.select("hour_start", "city"), updated)
 
-    apply_batches(hours, apply, root, table.name, pace)
+    with timely_feed(spark, data_dir, root, name, pace, max_delay) as (feed, pace):
+        hours = hourly_intake(feed, max_delay)
+        table = Table(spark, root, name, hours.schema, DateLayout("hour_start")).recover()
+        apply_batches(hours, apply, root, name, pace)
     return table.read()

@@ -6,16 +6,19 @@ target continues with the files that it has not seen, and repeats a batch that w
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillstar.schemas import FEED
 from tillstar.session import PARTITIONS_SETTING, shuffle_partitions
 from tillstar.sources.datasets import stream_dataset
+from tillstar.sources.filesystem import Folder
+from tillstar.sources.tables import Table
 
 # State grows with the orders seen, so it is kept on disk and not on the executors' heap.
 _STATE_SETTINGS = {
@@ -35,21 +38,61 @@ class Pace:
         files_per_batch: the most input files that one batch takes.
         every: an interval such as ``"1 minute"`` to keep running. Without it, the job works
             through the files that are there and then ends.
+        upstream: a stream that feeds this one, and whose failure ends it too.
     """
 
     files_per_batch: int = 1000
     every: str | None = None
+    upstream: StreamingQuery | None = None
 
     def read(self, spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
         """Read a dataset as a stream at this pace."""
         return stream_dataset(spark, data_dir, dataset, self.files_per_batch)
 
 
+@contextmanager
+def timely_feed(
+    spark: SparkSession, data_dir: str, root: str, name: str, pace: Pace, max_delay: str | None
+) -> Iterator[tuple[DataFrame, Pace]]:
+    """Provide the order feed for the stream ``name``, and the pace at which to run that stream.
+
+    A watermark drops late rows without trace. So with a ``max_delay``, a first stream moves the
+    messages that are later than that to the table ``<name>_too_late`` and hands on the others.
+    """
+    feed = pace.read(spark, data_dir, "sales_feed")
+    if max_delay is None:
+        yield feed, pace
+        return
+    folder, late = Folder(spark, root), Table(spark, root, f"{name}_too_late", FEED).recover()
+    timely = f"_progress/{name}-timely"
+
+    def sort_out(batch: DataFrame, batch_id: int) -> None:
+        # Two notes take turns, so a repeated batch still finds what the one before it left.
+        before, after = (f"{timely}/newest-{number % 2}.json" for number in (batch_id - 1, batch_id))
+        newest = F.lit(folder.read_json(before).get("sent_at")).cast("timestamp_ntz")
+        is_late = (F.col("sent_at") <= newest - F.lit(max_delay).cast("interval")).eqNullSafe(True)
+        late.merge(batch.where(is_late).select("message_id"), batch.where(is_late).distinct())
+        batch.where(~is_late).write.parquet(f"{root}/{timely}/sales_feed.parquet", "append")
+        (sent_at,) = batch.agg(F.greatest(F.max("sent_at"), newest).cast("string")).first()
+        folder.write_json(after, {"sent_at": sent_at})
+
+    folder.make_folder(f"{timely}/sales_feed.parquet")
+    gate = _start(spark, feed.writeStream.foreachBatch(sort_out), root, late.name, pace)
+    try:
+        if not pace.every:
+            gate.awaitTermination()
+        # Taking all files at once keeps the second stream's watermark behind the first one's.
+        following = replace(pace, files_per_batch=2**31 - 1, upstream=gate)
+        yield following.read(spark, f"{root}/{timely}", "sales_feed"), following
+    finally:
+        gate.stop()
+
+
 def once_each(messages: DataFrame, max_delay: str | None = None) -> DataFrame:
     """Drop redeliveries, and add ``event_time``, which is ``sent_at`` taken as UTC.
 
     By default every message counts however late it is, so every id is remembered. A ``max_delay``
-    such as ``"7 days"`` lets Spark forget older ids and drop messages that are later than that.
+    such as ``"7 days"`` lets Spark forget older ids; take the messages from :func:`timely_feed`.
     """
     utc = F.concat(F.col("sent_at").cast("string"), F.lit("Z")).cast("timestamp_ltz")
     messages = _without_nearby_copies(messages).withColumn("event_time", utc)
@@ -99,14 +142,22 @@ def apply_batches(
     _run(spark, writer, root, name, pace)
 
 
-def _run(spark: SparkSession, writer: DataStreamWriter, root: str, name: str, pace: Pace) -> None:
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, root: str, name: str, pace: Pace
+) -> StreamingQuery:
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = writer.option("checkpointLocation", f"{root}/_progress/{name}").trigger(**trigger)
     width = {PARTITIONS_SETTING: str(shuffle_partitions(spark))}
     with _settings_where_unset(spark, _STATE_SETTINGS | width):
-        query = writer.start()
+        return writer.start()
+
+
+def _run(spark: SparkSession, writer: DataStreamWriter, root: str, name: str, pace: Pace) -> None:
+    query = _start(spark, writer, root, name, pace)
     try:
-        query.awaitTermination()
+        while not query.awaitTermination(1):
+            if pace.upstream and (failure := pace.upstream.exception()):
+                raise failure
     finally:
         query.stop()
 

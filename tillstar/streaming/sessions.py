@@ -1,8 +1,9 @@
 """Grouping each buyer's live orders into shopping sessions.
 
 Spark's session windows either drop late messages or rewrite all sessions in every batch, and they
-hold a whole session in one task. Here the messages are stored, and a batch recomputes just the
-sessions that it can extend or join.
+hold a whole session in one task. Here each session is stored as *parts*, one summary per product.
+Parts can be merged, so a batch combines its messages with the parts of the sessions that they touch
+and never reads a session's earlier messages.
 """
 
 import datetime as dt
@@ -15,86 +16,107 @@ from tillstar.functions.measures import money_sum
 from tillstar.operators.joins import lookup
 from tillstar.operators.rows import present, total_price
 from tillstar.plans.warehouse.changes import NEW
-from tillstar.schemas import AMOUNT, BIGINT, INSTANT, MONEY, TEXT, struct_of
+from tillstar.schemas import BIGINT, INSTANT, MONEY, TEXT, struct_of
 from tillstar.scratch import checkpoint, checkpoint_measuring, new_folder
 from tillstar.sources.tables import DateLayout, Table
 from tillstar.streaming.runner import Pace, apply_batches
 
 SESSION_GAP = dt.timedelta(minutes=30)
 
-MESSAGES = struct_of(
-    message_id=BIGINT, sent_at=INSTANT, user_id=BIGINT, product_id=TEXT, total_price=AMOUNT
-)
-SESSIONS = struct_of(
-    user_id=BIGINT,
-    first_at=INSTANT,
-    last_at=INSTANT,
-    message_count=BIGINT,
-    product_count=BIGINT,
-    revenue=MONEY,
-)
+SEEN_MESSAGES = struct_of(message_id=BIGINT, sent_at=INSTANT)
+_SESSION = struct_of(user_id=BIGINT, first_at=INSTANT, last_at=INSTANT)
+SESSIONS = struct_of(_SESSION, message_count=BIGINT, product_count=BIGINT, revenue=MONEY)
+PARTS = struct_of(_SESSION, product_id=TEXT, message_count=BIGINT, revenue=MONEY, batch=BIGINT)
 
 
-def sessions_of(messages: DataFrame, gap: dt.timedelta = SESSION_GAP) -> DataFrame:
-    """Cut each buyer's distinct messages into sessions wherever more than ``gap`` passes.
+def as_parts(messages: DataFrame) -> DataFrame:
+    """Make each message the only part of a session of its own."""
+    return messages.select(
+        "user_id",
+        F.col("sent_at").alias("first_at"),
+        F.col("sent_at").alias("last_at"),
+        "product_id",
+        F.lit(1).alias("message_count"),
+        F.col("total_price").alias("revenue"),
+    )
+
+
+def merge_parts(parts: DataFrame, gap: dt.timedelta = SESSION_GAP) -> DataFrame:
+    """Unite each buyer's sessions that are at most ``gap`` apart, and add up their parts.
 
-    Messages within one time slot of that length always share a session. The window therefore runs
+    Sessions that begin within one time slot of that length always unite. The window therefore runs
     over slots, which the clock bounds, and not over the messages of a busy account.
     """
-    slot = F.window("sent_at", f"{int(gap.total_seconds())} seconds").start
-    slotted = messages.withColumn("slot", slot)
+    slot = F.window("first_at", f"{int(gap.total_seconds())} seconds").start
+    slotted = parts.withColumn("slot", slot)
     in_order = Window.partitionBy("user_id").orderBy("slot")
+    reached = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    session = Window.partitionBy("user_id", "session")
     slots = checkpoint(
         slotted.groupBy("user_id", "slot")
-        .agg(F.min("sent_at").alias("first_at"), F.max("sent_at").alias("last_at"))
-        .withColumn("after_gap", F.col("first_at") > F.lag("last_at").over(in_order) + F.lit(gap))
-        .select("user_id", "slot", F.count_if("after_gap").over(in_order).alias("session"))
+        .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
+        .withColumn("after_gap", F.col("first_at") > reached + F.lit(gap))
+        .withColumn("session", F.count_if("after_gap").over(in_order))
+        .select("user_id", "slot", F.min("first_at").over(session), F.max("last_at").over(session))
+        .toDF("user_id", "slot", "first_at", "last_at")
     )
     return (
-        lookup(slotted, slots, ["user_id", "slot"])
-        .groupBy("user_id", "session")
-        .agg(
-            F.min("sent_at").alias("first_at"),
-            F.max("sent_at").alias("last_at"),
-            F.count("*").alias("message_count"),
-            F.count_distinct("product_id").alias("product_count"),
-            money_sum().alias("revenue"),
-        )
-        .drop("session")
+        lookup(slotted.drop("first_at", "last_at"), slots, ["user_id", "slot"])
+        .groupBy(*_SESSION.names, "product_id")
+        .agg(F.sum("message_count").alias("message_count"), money_sum("revenue").alias("revenue"))
     )
 
 
-def add_messages(log: Table, sessions: Table, batch: DataFrame) -> None:
-    """Log the unseen messages of ``batch`` and bring their buyers' sessions up to date."""
-    earliest, measured = checkpoint_measuring(
-        batch.groupBy("user_id").agg(F.min("sent_at").alias("since")), since=F.min("since")
+def sessions_of(parts: DataFrame) -> DataFrame:
+    """Sum the parts of each session."""
+    return parts.groupBy(*_SESSION.names).agg(
+        F.sum("message_count").alias("message_count"),
+        F.count("product_id").alias("product_count"),
+        money_sum("revenue").alias("revenue"),
     )
-    if measured["since"] is None:
+
+
+def add_messages(seen: Table, parts: Table, sessions: Table, batch: DataFrame) -> None:
+    """Add the unseen messages of ``batch`` to their buyers' sessions.
+
+    The sessions are written first, then their parts, then the messages' ids. Parts carry the
+    smallest id of the batch that wrote them, so a batch that is repeated never adds to them twice.
+    """
+    ids = batch.select(*SEEN_MESSAGES.names)
+    unseen = batch.distinct().join(seen.read_files(seen.files_holding(ids)), "message_id", "anti")
+    unseen, measured = checkpoint_measuring(unseen, batch=F.min("message_id"), since=F.min("sent_at"))
+    if measured["batch"] is None:
         return
-    logged = log.read_between(measured["since"].date(), None).select("message_id")
-    log.append(batch.distinct().join(logged, "message_id", "anti"))
-
-    recent = sessions.read_between((measured["since"] - SESSION_GAP).date(), None)
-    reopened, oldest = checkpoint_measuring(
-        lookup(recent, earliest, "user_id", "inner")
-        .where(F.col("last_at") + F.lit(SESSION_GAP) >= F.col("since"))
-        .select("user_id", "first_at"),
-        since=F.min("first_at"),
+    reach = unseen.groupBy("user_id").agg(
+        (F.min("sent_at") - SESSION_GAP).alias("since"), (F.max("sent_at") + SESSION_GAP).alias("until")
     )
-    starts = earliest.union(reopened).groupBy("user_id").agg(F.min("since").alias("since"))
-    first_day = min(measured["since"], oldest["since"] or measured["since"]).date()
-    affected = lookup(log.read_between(first_day, None), starts, "user_id", "inner")
-    sessions.merge(reopened, sessions_of(affected.where(F.col("sent_at") >= F.col("since"))))
+    recent = parts.read_between((measured["since"] - SESSION_GAP).date(), None)
+    touched, earlier_run = checkpoint_measuring(
+        lookup(recent, reach, "user_id", "inner")
+        .where((F.col("last_at") >= F.col("since")) & (F.col("first_at") <= F.col("until")))
+        .select(*PARTS.names),
+        parts=F.count_if(F.col("batch") == measured["batch"]),
+    )
+    if not earlier_run["parts"]:
+        merged = checkpoint(merge_parts(touched.drop("batch").unionByName(as_parts(unseen))))
+        before, after = (rows.select(*_SESSION.names) for rows in (touched, merged))
+        sessions.merge(checkpoint(before.union(after).distinct()), sessions_of(merged))
+        parts.merge(before.distinct(), merged.withColumn("batch", F.lit(measured["batch"])))
+    seen.append(unseen)
 
 
 def stream_shopping_sessions(
     spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Maintain a table of shopping sessions, in which a late order can still join two of them."""
-    root = target or new_folder(spark, "sessions")
-    log = Table(spark, root, "session_messages", MESSAGES, DateLayout("sent_at", "week")).recover()
-    sessions = Table(spark, root, "sessions", SESSIONS, DateLayout("last_at", "week")).recover()
+    root, by_end = target or new_folder(spark, "sessions"), DateLayout("last_at", "week")
+    seen = Table(spark, root, "seen_messages", SEEN_MESSAGES, DateLayout("sent_at", "week"))
+    parts = Table(spark, root, "session_parts", PARTS, by_end)
+    sessions = Table(spark, root, "sessions", SESSIONS, by_end)
     placed = pace.read(spark, data_dir, "sales_feed").where(F.col("change_kind") == NEW)
-    messages = total_price(present(placed, "user_id")).select(*MESSAGES.names)
-    apply_batches(messages, partial(add_messages, log, sessions), root, sessions.name, pace)
+    messages = total_price(present(placed, "user_id")).select(
+        *SEEN_MESSAGES.names, "user_id", "product_id", "total_price"
+    )
+    add = partial(add_messages, seen.recover(), parts.recover(), sessions.recover())
+    apply_batches(messages, add, root, sessions.name, pace)
     return sessions.read()

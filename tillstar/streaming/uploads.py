@@ -28,13 +28,15 @@ def load_uploads(uploads: DataFrame, files: Table, sales: Table) -> None:
     newer = checkpoint(
         lookup(latest_uploads(uploads), loaded, FILE_KEY)
         .where(F.col("loaded").isNull() | (version > F.col("loaded")))
-        .select(*_UPLOAD.names, "csv_text")
+        .select(*_UPLOAD.names, "csv_text", "loaded")
         .withColumn("accepted", has_standard_header(F.col("csv_text")))
     )
     lines = file_lines(newer.where("accepted"), *_UPLOAD.names)
-    keys = newer.select(*FILE_KEY)
-    sales.merge(keys, parse_records(lines.where(is_record(F.col("line")))))
-    files.merge(keys, newer)
+    # The time of an upload names the period of its sales, so no other period is searched.
+    replaced = present(newer, "loaded").select("loaded.upload_id", "loaded.uploaded_at")
+    both = replaced.union(newer.select(*replaced.columns))
+    sales.merge(both, parse_records(lines.where(is_record(F.col("line")))))
+    files.merge(replaced, newer)
 
 
 def stream_csv_ingest(
