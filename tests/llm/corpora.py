@@ -15,7 +15,7 @@ CLASHING_NAMES = (
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
-    """Build documents from ``doc_id, text``, with a source, and extra columns that must not matter."""
+    """Build documents from ``doc_id, text``, with a source and with columns to be ignored."""
     rows = [(*row, "web")[:3] for row in rows]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string").coalesce(2)
     return docs.withColumns(dict.fromkeys(CLASHING_NAMES, F.lit("extra")))

@@ -26,7 +26,8 @@ def containments(spark, pairs: list[tuple]) -> list[float]:
     chunker = Chunker()
     table = spark.createDataFrame(pairs, "part string, whole string").coalesce(1)
     prints = table.select(*[chunker.fingerprint(F.col(name)).alias(name) for name in table.columns])
-    return [share for (share,) in prints.select(chunker.containment(*map(F.col, table.columns))).collect()]
+    shares = prints.select(chunker.containment(F.col("part"), F.col("whole")))
+    return [share for (share,) in shares.collect()]
 
 
 @pytest.mark.parametrize("sizes", [Chunker(), Chunker(16, 16, 16), Chunker(64, 512, 2000)])

@@ -43,7 +43,9 @@ def test_recall_just_above_the_threshold_and_no_link_below(spark):
     bases = units(rng.normal(size=(1000, 64)))
     partners = at_cosine(rng, bases, np.repeat([0.900001, 0.899999], 500)[:, None])
     table = vector_table(spark, enumerate(np.vstack([bases, 7 * partners]).tolist()))
-    links = [row.n_links for row in embedding_groups(table, cell_size=128).orderBy("vec_id").collect()]
+    links = [
+        row.n_links for row in embedding_groups(table, cell_size=128).orderBy("vec_id").collect()
+    ]
     assert np.mean(links[:500]) >= 0.99 and max(links) == 1 and not any(links[500:1000])
 
 

@@ -13,7 +13,12 @@ def rows():
     rng = random.Random(0)
     sources = rng.choices(["web", "Books", "é", "code", None, "tiny"], [60, 10, 10, 6, 4, 1], k=400)
     rows = [(n, prose(rng, rng.randrange(60)), source) for n, source in enumerate(sources)]
-    odd = [(400, None, "web"), (401, " \n", "hollow"), (None, "no id", "web"), (402, "x\ty " * 5000, "web")]
+    odd = [
+        (400, None, "web"),
+        (401, " \n", "hollow"),
+        (None, "no id", "web"),
+        (402, "x\ty " * 5000, "web"),
+    ]
     return [*rows, *rows[:3], *odd]
 
 
@@ -42,7 +47,9 @@ def test_every_source_meets_its_target_to_the_word(spark, as_if_large, rows, sha
     docs, targets = documents(spark, rows), reshared_targets(rows, share)
     result = plan_mix(docs, cycling_weights(docs), share)
     plan = result.collect()
-    assert Counter((row.doc_id, row.size) for row in plan) == Counter((n, size_of(t)) for n, t, _ in rows)
+    assert Counter((row.doc_id, row.size) for row in plan) == Counter(
+        (n, size_of(t)) for n, t, _ in rows
+    )
     for source, target in targets.items():
         own = [row for row in plan if row.source == source]
         epochs = {row.taken // row.size for row in own if row.size}
@@ -72,13 +79,19 @@ def test_mixed_documents_hold_the_planned_words(spark, rows):
     for row in mixed:
         assert texts[row.doc_id].startswith(row.text) and row.taken == "extra"
         taken[row.source] += size_of(row.text)
-    assert all(abs(taken[source] - target) <= 0.5 for source, target in reshared_targets(rows).items())
+    assert all(
+        abs(taken[source] - target) <= 0.5 for source, target in reshared_targets(rows).items()
+    )
 
 
 def test_sources_without_a_weight_get_nothing(spark):
     docs = documents(spark, [(1, "a b c", "kept"), (2, "d e", "unlisted"), (3, "f g", "zero")])
-    weights = spark.createDataFrame([("kept", 2.0), ("zero", 0.0), ("absent", 9.0)], ["source", "weight"])
-    assert sorted(row.text for row in mix_sources(docs, weights).collect()) == ["a", "a b c", "a b c"]
+    weights = spark.createDataFrame(
+        [("kept", 2.0), ("zero", 0.0), ("absent", 9.0)], ["source", "weight"]
+    )
+    assert (
+        sorted(row.text for row in mix_sources(docs, weights).collect()) == ["a", "a b c", "a b c"]
+    )
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None, None)]])

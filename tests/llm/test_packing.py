@@ -27,7 +27,9 @@ def test_cached_encoding_gives_the_tokenizers_ids(name):
     rng = random.Random(0)
     parts = [*"ab Z  \n\n\t\r.,!|'1é世  　\x85\x1c\x00<>", "'s", "'ll", "<|endoftext|>"]
     definition = tokenizer_file(name).read_text(encoding="utf-8")
-    tokenizer, encoder = Tokenizer.from_str(definition), CachingEncoder(definition, safe_cuts(definition))
+    tokenizer, encoder = Tokenizer.from_str(definition), CachingEncoder(
+        definition, safe_cuts(definition)
+    )
     for _ in range(3):
         texts = ["".join(rng.choices(parts, k=rng.randrange(25))) for _ in range(1500)]
         ids, offsets = encoder.encode(Strings.of(pa.array(texts)))
@@ -45,7 +47,8 @@ def test_least_squares_recovers_a_perfect_packing():
     demand = np.bincount(patterns.ravel(), np.repeat(repeats, 3))
     fitted = fit_repeats(patterns, demand)
     assert fitted.min() >= 0 and np.count_nonzero(fitted) <= 32
-    assert np.bincount(patterns.ravel(), np.repeat(fitted, 3))[1:] == pytest.approx(demand[1:], abs=0.01)
+    slots = np.bincount(patterns.ravel(), np.repeat(fitted, 3))
+    assert slots[1:] == pytest.approx(demand[1:], abs=0.01)
 
 
 @pytest.mark.parametrize(
@@ -95,7 +98,9 @@ def test_sequences_give_back_every_document(spark, as_if_large):
 
 
 def test_extra_columns_of_pieces_are_carried(spark):
-    pieces = spark.createDataFrame([(3, "a", "b", 9)] * 3, "length int, key string, row string, offset int")
+    pieces = spark.createDataFrame(
+        [(3, "a", "b", 9)] * 3, "length int, key string, row string, offset int"
+    )
     assert sorted(map(tuple, place_pieces(pieces, 6).drop("sequence_id").collect())) == [
         (3, "a", "b", 0),
         (3, "a", "b", 0),

@@ -25,13 +25,22 @@ def corpus(spark):
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus):
-    good = corpus.join(read_table(spark, sample_dir("sf0.01"), "labels").where("quality = 1"), "doc_id")
+    good = corpus.join(
+        read_table(spark, sample_dir("sf0.01"), "labels").where("quality = 1"), "doc_id"
+    )
     clean = good.where(~F.col("text").rlike("[0-9@]") & (F.length("text") > 2000))
     text = clean.orderBy("doc_id").first().text
     # The address is made up, and the junk is deliberately corrupted text.
     private = " ".join(reversed(text.split(" "))) + " kalo@example.org"
     junk = text.replace(" ", "$$$ ")
-    planted = [(5001, text), (5002, junk), (5003, private), (5003, private), (5004, None), (None, "")]
+    planted = [
+        (5001, text),
+        (5002, junk),
+        (5003, private),
+        (5003, private),
+        (5004, None),
+        (None, ""),
+    ]
     rows = [(doc_id, text, None, None, text and len(text) or None) for doc_id, text in planted]
     docs = corpus.union(spark.createDataFrame(rows, corpus.schema))
     docs = docs.withColumns(dict.fromkeys(CLASHING_NAMES, F.lit("extra")))

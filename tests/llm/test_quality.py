@@ -26,7 +26,9 @@ def model(spark):
     rng = random.Random(0)
     texts = ["\n".join((good_lines if n % 4 else bad_lines)(rng, 6)) for n in range(200)]
     labels = [*((n, int(n % 4 > 0)) for n in range(200)), (1, 1), (2, None), (None, 0), (999, 0)]
-    return fit_quality_model(documents(spark, enumerate(texts)), spark.createDataFrame(labels, LABELS))
+    return fit_quality_model(
+        documents(spark, enumerate(texts)), spark.createDataFrame(labels, LABELS)
+    )
 
 
 def test_forward_backward_equals_enumeration():
@@ -51,14 +53,18 @@ def test_lines_are_labelled_one_by_one_and_weighted_by_length(spark, model):
     lines = [*good_lines(rng, 4), *bad_lines(rng, 4), *good_lines(rng, 4)]
     row = score_quality(documents(spark, [(1, "\n".join(lines))]), model).first()
     assert [chance > 0.5 for chance in row.lines] == [True] * 4 + [False] * 4 + [True] * 4
-    assert row.score == pytest.approx(np.average(row.lines, weights=[len(n.encode()) + 1 for n in lines]))
+    assert row.score == pytest.approx(
+        np.average(row.lines, weights=[len(n.encode()) + 1 for n in lines])
+    )
 
 
 def test_odd_rows_get_scores_from_their_whole_text(spark, model):
     rng = random.Random(2)
     good = "\n".join(good_lines(rng, 50))
     long = "\n".join([good, *bad_lines(rng, 20_000)])
-    docs = documents(spark, [(1, None), (2, ""), (3, "\n\n"), (4, good), (4, good), (None, good), (5, long)])
+    docs = documents(
+        spark, [(1, None), (2, ""), (3, "\n\n"), (4, good), (4, good), (None, good), (5, long)]
+    )
     scores = [row.score for row in score_quality(docs, model).collect()]
     assert all(0 <= score <= 1 for score in scores) and scores[0] == scores[1]
     assert scores[3:6] == pytest.approx([scores[3]] * 3) and scores[3] > 0.9 and scores[6] < 0.1

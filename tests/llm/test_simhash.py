@@ -44,7 +44,9 @@ def test_chains_and_dense_clusters_survive_any_sharding(spark, as_if_large, shar
     for _ in range(200):
         values.append(near(values[-1], reach))
     ids, prints = rng.sample(range(10**6), len(values)), np.array(values, np.uint64)
-    rows = spark.createDataFrame(zip(ids, prints.view(np.int64).tolist()), ["doc_id", "fingerprint"])
+    rows = spark.createDataFrame(
+        zip(ids, prints.view(np.int64).tolist()), ["doc_id", "fingerprint"]
+    )
     assert rows_of(group_fingerprints(rows, reach, shard_size)) == brute_force(ids, prints, reach)
 
 
@@ -55,7 +57,15 @@ def test_triangle_bounds_prune_most_leaves():
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
-    rows = [(None, "a b c"), (9, "A  b\nC"), (2, "d e"), (2, "d e"), (2, "other"), (5, None), (6, " ")]
+    rows = [
+        (None, "a b c"),
+        (9, "A  b\nC"),
+        (2, "d e"),
+        (2, "d e"),
+        (2, "other"),
+        (5, None),
+        (6, " "),
+    ]
     docs = documents(spark, [*rows, (None, "only without an id"), (None, "another without one")])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

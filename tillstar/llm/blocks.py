@@ -27,7 +27,7 @@ BLOCK_BYTES = 6 << 20
 
 @dataclass(frozen=True)
 class Block:
-    """The documents of one block in order of id. ``ranks`` are the ids, with null as the largest."""
+    """The documents of a block in order of id. ``ranks`` are the ids, with null the largest."""
 
     number: int
     ids: pa.ChunkedArray

@@ -47,7 +47,7 @@ class Chunker:
         An empty fingerprint is wholly like another empty one, and not at all like any other.
         """
         shared, own = self._weight(F.array_intersect(part, whole)), self._weight(part)
-        return F.when(F.size(part) == 0, (F.size(whole) == 0).cast("double")).otherwise(shared / own)
+        return F.coalesce(F.try_divide(shared, own), (F.size(whole) == 0).cast("double"))
 
     def chunks(self, texts: Strings) -> Strings:
         """Cut texts into their chunks."""
@@ -55,8 +55,8 @@ class Chunker:
         for span in (1, 2, 4, 8):
             hashes[span:] += hashes[:-span] << span
         # Entry n tells whether a chunk may end after n bytes.
-        even_odds = (1 << GEAR_BITS) // self.normal
-        rare, common = (b"\0" + (hashes < odds).tobytes() for odds in (even_odds // 2, even_odds * 2))
+        odds = (1 << GEAR_BITS) // self.normal
+        rare, common = (b"\0" + (hashes < limit).tobytes() for limit in (odds // 2, odds * 2))
         shortest, normal, longest = self.shortest, self.normal, self.longest
         borders = [0]
         for start, stop in pairwise(texts.offsets.tolist()):
@@ -89,7 +89,11 @@ class Chunker:
 
 
 def fingerprint_documents(docs: DataFrame, chunker: Chunker = Chunker()) -> DataFrame:
-    """Return ``doc_id`` and the ``fingerprint`` of the whole text for every row, whatever its id."""
+    """Return ``doc_id`` and the ``fingerprint`` of the whole text, for every row.
+
+    Null and empty texts have the empty fingerprint. Ids are passed on as they are, null or
+    repeated, and an empty table gives no rows.
+    """
     fingerprint = chunker.fingerprint(F.col("text")).alias("fingerprint")
     return on_all_cores(id_and_text(docs)).select("doc_id", fingerprint)
 

@@ -4,8 +4,8 @@
 2. Random hyperplanes deal the codes into cells, in enough independent tables for the wanted recall.
    A large cell is cut into strips, and every two strips form a tile of bounded size.
 3. In a tile, confidence bounds on the estimated cosines rule out nearly all pairs.
-4. Only nodes with a pair left fetch their vectors, for the exact cosine. A tile reports counts and a
-   spanning forest, never its pairs.
+4. Only nodes with a pair left fetch their vectors, for the exact cosine. A tile reports counts and
+   a spanning forest, never its pairs.
 """
 
 import math
@@ -44,8 +44,8 @@ def embedding_groups(
 
     Returns per row ``vec_id``, ``n_links`` to other rows, ``component_id`` (the smallest id that
     links lead to) and ``kept``. No link is false. A pair at the threshold shares a cell with
-    probability ``recall``, and closer pairs more surely. It is then passed over only if its estimate
-    is ``deviations`` standard deviations too low. Cells hold about ``cell_size`` nodes.
+    probability ``recall``, and closer pairs more surely. It is then passed over only if its
+    estimate is ``deviations`` standard deviations too low. Cells hold about ``cell_size`` nodes.
 
     Null, empty and zero vectors, and those with a null or non-finite component, link with nothing;
     nor do vectors of different lengths link. Repeated rows link with each other. A null id never

@@ -13,8 +13,8 @@ _MEMORY, _SUFFICIENT_DECREASE, _SMALLEST_STEP = 10, 1e-4, 1e-10
 def minimize(objective: Objective, size: int, penalty: float, tolerance: float) -> np.ndarray:
     """Minimize a convex loss plus ``penalty / 2`` times the sum of the squared weights.
 
-    ``objective`` returns the loss and its gradient. The search starts at zero, and ends when several
-    steps together have gained less than the share ``tolerance`` of the loss.
+    ``objective`` returns the loss and its gradient. The search starts at zero, and ends when
+    several steps together have gained less than the share ``tolerance`` of the loss.
     """
 
     def penalized(weights: np.ndarray) -> tuple[float, np.ndarray]:
@@ -26,13 +26,15 @@ def minimize(objective: Objective, size: int, penalty: float, tolerance: float)
     history, losses = deque(maxlen=_MEMORY), deque([np.inf], maxlen=_MEMORY // 2)
     while gradient.any() and losses[0] - loss > tolerance * max(loss, 1):
         move = -_newton_step(gradient, history)
-        while (trial := penalized(weights + move))[0] > loss + _SUFFICIENT_DECREASE * gradient @ move:
+        new_loss, new_gradient = penalized(weights + move)
+        while not new_loss <= loss + _SUFFICIENT_DECREASE * gradient @ move:
             move /= 2
             if np.abs(move).max() < _SMALLEST_STEP:
                 return weights
-        history.append((move, trial[1] - gradient))
+            new_loss, new_gradient = penalized(weights + move)
+        history.append((move, new_gradient - gradient))
         losses.append(loss)
-        weights, (loss, gradient) = weights + move, trial
+        weights, loss, gradient = weights + move, new_loss, new_gradient
         if move @ history[-1][1] <= 0:
             break
     return weights

@@ -16,7 +16,7 @@ from tillstar.scratch import spool
 
 
 def cycling_weights(docs: DataFrame, cycle: Sequence[float] = (1, 2, 3)) -> DataFrame:
-    """Hand out the weights of ``cycle`` in turn to the sources, by code point and with null last."""
+    """Give the sources the weights of ``cycle`` in turn, by code point and with null last."""
     sources = docs.select(F.col("source").cast("string")).distinct()
     ranked = numbered(sources, [F.col("source").asc_nulls_last()], "place").rows
     turn = ((F.col("place") - 1) % len(cycle)).cast("int")

@@ -76,14 +76,15 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """Join placed pieces into rows of ``sequence_id``, ``ids``, ``doc_ids`` and their ``offsets``."""
+    """Join placed pieces into rows of ``sequence_id``, ``ids``, ``doc_ids`` and ``offsets``."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
+    ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
     return (
         placed.groupBy("sequence_id")
         .agg(pieces)
         .select(
             "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            ids.alias("ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.offset").alias("offsets"),
         )

@@ -2,7 +2,8 @@
 
 Fixed patterns find mail and IP addresses, card numbers and international phone numbers. A
 semi-Markov random field adds what takes context or has many forms: secrets, account and social
-security numbers, announced names, street addresses, disguised mail addresses and local phone numbers.
+security numbers, announced names, street addresses, disguised mail addresses and local phone
+numbers.
 """
 
 from bisect import bisect_left
@@ -24,7 +25,9 @@ from tillstar.llm.texts import Strings, id_and_text, on_all_cores, or_empty, per
 # The log odds by which a segment must beat plain text before the model adds it.
 CAUTION = 1.0
 
-_SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()})
+_SPAN = pa.struct(
+    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()}
+)
 _SPANS = "array<struct<kind:string,start:bigint,end:bigint,by_pattern:boolean>>"
 _LATTICE_COLUMNS = ("starts", "ends", "features", "kinds")
 
@@ -57,15 +60,17 @@ def find_personal_data(docs: DataFrame, model: SegmentModel, caution: float = CA
     """Return ``doc_id`` and the ``spans`` of the whole text, for every row.
 
     A span has a ``kind``, a ``start`` and an ``end`` in code points, and tells whether it was found
-    ``by_pattern``. Spans are in order of start and then of ``KINDS``. Those of patterns always stay,
-    and may overlap. Null and empty texts have none. Ids are passed on as they are, and an empty
-    table gives no rows.
+    ``by_pattern``. Spans are in order of start and then of ``KINDS``. Those of patterns always
+    stay, and may overlap. Null and empty texts have none. Ids are passed on as they are, and an
+    empty table gives no rows.
     """
     spans = per_text(partial(_all_spans, model, caution), _SPANS, F.col("text"))
     return on_all_cores(id_and_text(docs)).select("doc_id", spans.alias("spans"))
 
 
-def redact_personal_data(docs: DataFrame, model: SegmentModel, caution: float = CAUTION) -> DataFrame:
+def redact_personal_data(
+    docs: DataFrame, model: SegmentModel, caution: float = CAUTION
+) -> DataFrame:
     """Replace what :func:`find_personal_data` finds in ``text`` by marks such as ``[EMAIL]``.
 
     Overlapping spans share the mark of the first. All rows and other columns stay as they are, and

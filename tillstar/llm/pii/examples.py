@@ -44,7 +44,7 @@ _FORMATS = {
         "0## #### ####",
     ),
     "secret": ("{hex40}", "{hex32}", "{key24}", "{key40}", "sk-{key32}", "{Word}##{word}"),
-    "iban": ("DE00##################", "FR00 #### #### #### #### #### ###", "NL00 BANK #### #### ##"),
+    "iban": ("DE00##################", "DE00 #### #### #### #### ##", "NL00 BANK #### #### ##"),
     "ssn": ("###-##-####",),
     "name": ("{Word} {Word}", "{Word} {Word}", "{Word}", "{Word} {Word}-{Word}"),
     "address": ("## {Word} {Street}", "### {Word} {Word} {Street}", "#### {Word} {Street}"),

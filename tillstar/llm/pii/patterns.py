@@ -31,7 +31,8 @@ def pattern_spans(text: str) -> list[Span]:
     checked = (("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone))
     spans = list(_emails(text))
     for kind, pattern, is_valid in checked:
-        spans += [Span(kind, *match.span()) for match in pattern.finditer(text) if is_valid(match[0])]
+        matches = pattern.finditer(text)
+        spans += [Span(kind, *match.span()) for match in matches if is_valid(match[0])]
     return spans
 
 

@@ -46,7 +46,7 @@ def lattices(text: str) -> Iterator[Lattice]:
         line_end = text.find("\n", clue.end()) % (len(text) + 1)
         line = _Line(text, line_start, line_end)
         if segments := list(line.segments()):
-            described = (feature for first, last in segments for feature in line.describe(first, last))
+            described = (feature for segment in segments for feature in line.describe(*segment))
             hashes = np.fromiter(map(xxh3_64_intdigest, map(str.encode, described)), np.uint64)
             yield Lattice(
                 np.array([line.starts[first] for first, _ in segments]),
@@ -102,7 +102,7 @@ class _Line:
         rough = "".join(gap + shape[0] for gap, shape in zip(gaps, shapes))
         words, rough_words = form.split(), rough.split()
         outline = " ".join(word for word, _ in groupby(rough_words))
-        passed = [kind for kind, start, end in pattern_spans(content) if end - start == len(content)]
+        passed = [span.kind for span in pattern_spans(content) if span[1:] == (0, len(content))]
         checks = f"{passed} {iban_remainder(content) == 1}"
         left, right = self._attached(first, -1), self._attached(last, 1)
         before = self._tokens[max(first - _CONTEXT_TOKENS, 0) : first]

@@ -134,7 +134,8 @@ class _Sweep:
         totals = np.zeros(self._borders)
         for borders, ending in self._steps:
             totals[borders] = totals[borders - 1]
-            np.logaddexp.at(totals, self._ends[ending], totals[self._starts[ending]] + scores[ending])
+            extended = totals[self._starts[ending]] + scores[ending]
+            np.logaddexp.at(totals, self._ends[ending], extended)
         return totals
 
 

@@ -19,6 +19,7 @@ from tillstar.llm.texts import Strings, id_and_text, on_all_cores, per_text
 
 THRESHOLD = 0.3
 _PENALTY = 3.0
+_DESCRIBED_LINES = "array<struct<length:bigint,features:array<float>>>"
 
 
 @dataclass(frozen=True)
@@ -67,7 +68,7 @@ def fit_quality_model(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_documents)
     )
-    described = per_text(_describe, "array<struct<length:bigint,features:array<float>>>", F.col("text"))
+    described = per_text(_describe, _DESCRIBED_LINES, F.col("text"))
     sample = (
         id_and_text(docs)
         .join(F.broadcast(chosen), "doc_id")
@@ -117,4 +118,5 @@ def _fit(sample: pa.Table) -> QualityModel:
     groups = in_context((features - mean) / spread, sample["length"].to_numpy(), sizes)
     inputs = np.column_stack([*groups, np.ones(len(features))])
     weights, transitions = fit_chain(inputs, sample["label"].to_numpy(), sizes, _PENALTY)
-    return QualityModel(mean, spread, weights[:-1].reshape(len(groups), -1), weights[-1], transitions)
+    by_group, bias = weights[:-1].reshape(len(groups), -1), weights[-1]
+    return QualityModel(mean, spread, by_group, bias, transitions)

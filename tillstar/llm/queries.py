@@ -123,4 +123,5 @@ def _is_held_out() -> Column:
 
 
 def _total_length(spans: str) -> Column:
-    return F.aggregate(spans, F.lit(0).cast("bigint"), lambda sum_, span: sum_ + span.end - span.start)
+    zero = F.lit(0).cast("bigint")
+    return F.aggregate(spans, zero, lambda total, span: total + span.end - span.start)

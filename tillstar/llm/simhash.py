@@ -19,7 +19,7 @@ from xxhash import xxh64_intdigest
 
 from tillstar.llm.arrays import runs
 from tillstar.llm.components import Forest, with_component_ids
-from tillstar.llm.texts import Strings, Words, id_and_text, on_all_cores, small_batches
+from tillstar.llm.texts import Strings, Words, id_and_text, on_all_cores, or_empty, small_batches
 from tillstar.llm.vantage import VantageTree, distance
 from tillstar.operators.joins import lookup
 from tillstar.scratch import spool
@@ -61,11 +61,14 @@ def simhash_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
 ) -> DataFrame:
-    """Keep one row of each group of :func:`simhash_groups`, with the smallest id and all columns."""
+    """Keep one row of each group of :func:`simhash_groups`, with all its columns.
+
+    That is the row with the smallest id, null coming last. A hash of the text settles a tie.
+    """
     identity = F.struct(
         F.col("doc_id").isNull().alias("lacks_id"),
         F.col("doc_id").cast("bigint").alias("doc_id"),
-        F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("content"),
+        F.xxhash64(or_empty(F.col("text"))).alias("content"),
     ).alias("identity")
     rows = spool(_with_fingerprints(id_and_text(docs).select("*", identity), shingle_words))
     groups = group_fingerprints(rows, max_distance).groupBy("component_id")
@@ -205,7 +208,8 @@ class _Shard:
             low, high = self._borders[leaves[first] : leaves[first] + 2]
             if low == high:
                 continue
-            for asking in _steps(indices[first : first + size], _PAIRS_PER_STEP // (high - low) + 1):
+            step = _PAIRS_PER_STEP // (high - low) + 1
+            for asking in _steps(indices[first : first + size], step):
                 close = distance(queries[asking, None], self.residents[low:high]) <= self._reach
                 rows, columns = np.divmod(np.flatnonzero(close), high - low)
                 yield asking[rows], columns + low

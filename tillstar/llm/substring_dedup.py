@@ -26,7 +26,7 @@ from xxhash import xxh32_intdigest
 from tillstar.llm.anchors import Stretches, anchored_stretches, keep_shared, shared_anchors
 from tillstar.llm.arrays import chained, owners, ranges, runs, scramble, window_hashes
 from tillstar.llm.blocks import BLOCK_BYTES, Block, Blocks, Parcels
-from tillstar.llm.texts import Words, merge_spans, spans_by_text
+from tillstar.llm.texts import SPANS, Words, merge_spans, spans_by_text
 
 # A way through a node: the words on either side, and where and how often a block takes it.
 _CROSSINGS = Parcels(
@@ -44,7 +44,7 @@ _NO_WORD = 0
 _EDGE = ["node", "word"]
 _EDGES = "node bigint, word bigint, rank bigint, block int, position bigint, count bigint"
 _SOURCES = "node bigint, word bigint, block int, position bigint, length bigint, digest binary"
-_RESULT = "doc_id bigint, n_words bigint, text string, removed array<struct<start:bigint,end:bigint>>"
+_RESULT = f"doc_id bigint, n_words bigint, text string, removed {SPANS}"
 
 
 def remove_repeated_passages(

@@ -21,7 +21,7 @@ from tillstar.llm.anchors import Stretches, anchored_stretches, keep_shared, sha
 from tillstar.llm.arrays import batch_bounds, offsets_of, owners, ranges, runs
 from tillstar.llm.blocks import BLOCK_BYTES, Block, Blocks, Parcels
 from tillstar.llm.bwt import smallest_label_per_window
-from tillstar.llm.texts import Strings, merge_spans, spans_by_text
+from tillstar.llm.texts import SPANS, Strings, merge_spans, spans_by_text
 
 _FRAGMENTS = Parcels(
     {
@@ -34,7 +34,7 @@ _FRAGMENTS = Parcels(
     }
 )
 _REPEATS = Parcels({"start": np.uint32, "count": np.uint32})
-_RESULT = "doc_id bigint, n_bytes bigint, kept binary, removed array<struct<start:bigint,end:bigint>>"
+_RESULT = f"doc_id bigint, n_bytes bigint, kept binary, removed {SPANS}"
 # A shard is indexed in parts of about this size, which stay in the processor's cache.
 _INDEX_BYTES = 1 << 16
 
@@ -82,7 +82,8 @@ def _send_fragments(width: int, shards: int, block: Block, shared: pa.Table) ->
     originals = usual + Stretches(windows.start, windows.count, hashes)
     copies = usual_copies + common_copies + window_copies
 
-    contents, sent, padding = _contents(block, originals, width), originals + copies, len(copies.start)
+    contents = _contents(block, originals, width)
+    sent, padding = originals + copies, len(copies.start)
     return _FRAGMENTS.pack(
         block.number,
         np.pad(originals.buckets(shards), (0, padding), constant_values=block.number),
@@ -109,7 +110,9 @@ def _contents(block: Block, stretches: Stretches, width: int) -> Strings:
     return Strings(rows[np.arange(longest) < lengths[:, None]], offsets_of(lengths))
 
 
-def _split_off_copies(block: Block, stretches: Stretches, width: int) -> tuple[Stretches, Stretches]:
+def _split_off_copies(
+    block: Block, stretches: Stretches, width: int
+) -> tuple[Stretches, Stretches]:
     """Part stretches into originals, and copies of one that has a smaller id in the block."""
     ranks = block.ranks[owners(block.texts.offsets, stretches.start)]
     distinct, codes = _contents(block, stretches, width).distinct()

@@ -15,6 +15,7 @@ from tillstar.llm.arrays import batch_bounds, inside, offsets_of, owners, runs
 # What separates words, for use in a character class: the space, and tab to carriage return.
 BLANKS = r"\x20\x09-\x0D"
 BATCH_BYTES = 4 << 20
+SPANS = "array<struct<start:bigint,end:bigint>>"
 
 
 def or_empty(text: Column) -> Column:

@@ -117,7 +117,8 @@ def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
             words = Words.of(Strings.of(batch["text"]))
             sizes = np.diff(words.offsets)
             row = np.repeat(np.arange(len(sizes)), sizes)
-            tokens, scores = (np.bincount(row, part, len(sizes)) for part in trie.measure(words.spaced))
+            by_word = trie.measure(words.spaced)
+            tokens, scores = (np.bincount(row, values, len(sizes)) for values in by_word)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
