@@ -23,7 +23,9 @@ def test_from_generated_orders_to_a_chart_and_a_database(spark, tmp_path, capsys
     main(["run", "top_sellers", star])
     assert "Laptop" in capsys.readouterr().out
     main(["run", "audit_star", star, "--output", str(tmp_path / "audit")])
-    assert [row.passed for row in spark.read.parquet(str(tmp_path / "audit")).collect()] == [True] * 7
+    assert (
+        [row.passed for row in spark.read.parquet(str(tmp_path / "audit")).collect()] == [True] * 7
+    )
 
     database = embedded_database(spark, str(tmp_path / "database"))
     with settings(spark, {"spark.tillstar.jdbc.url": database.url}):

@@ -67,7 +67,9 @@ def test_the_session_names_the_database(spark):
 
 
 def test_settings_reach_the_database_and_the_view_can_be_published_again(spark, database, tmp_path):
-    data_dir = write_datasets(tmp_path, stored_products=[version(1)], stored_facts=[fact(), fact(2)])
+    data_dir = write_datasets(
+        tmp_path, stored_products=[version(1)], stored_facts=[fact(), fact(2)]
+    )
     given = {
         "url": database.url,
         "driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver",

@@ -28,13 +28,16 @@ def report(spark, tmp_path):
 def test_a_value_on_a_fence_is_inside(report):
     # The quartiles are 10 and 20, so the fences are -5 and 35.
     amounts = ["-5.01", -5, 10, 12, 15, 18, 20, 35, "35.01"]
-    assert report(order_value_box_plot, [fact(total_price=amount) for amount in amounts]) == Counter(
+    facts = [fact(total_price=amount) for amount in amounts]
+    assert report(order_value_box_plot, facts) == Counter(
         [("Kitchenware", 9, 10.0, 15.0, 20.0, money(-5), money(35), 2)]
     )
 
 
 def test_exactly_80_and_95_percent_end_a_class(report):
-    facts = [fact(product_key=n, total_price=amount) for n, amount in enumerate([80, 15, 2.5, 2.5], 1)]
+    facts = [
+        fact(product_key=n, total_price=amount) for n, amount in enumerate([80, 15, 2.5, 2.5], 1)
+    ]
     assert report(product_abc_classes, facts) == Counter(
         [
             ("A", 1, money(80), 0.8, "A"),
@@ -52,7 +55,9 @@ def test_half_a_cent_in_the_bridge_is_rounded_up(report):
         fact(order_date="2024-04-01", quantity=1, total_price=6),
     ]
     effects = map(money, ["-4.01", "-5.00", "0.99", 0, 0])
-    assert report(price_volume_bridge, facts) == Counter([("Kitchenware", day("2024-04-01"), *effects)])
+    assert report(price_volume_bridge, facts) == Counter(
+        [("Kitchenware", day("2024-04-01"), *effects)]
+    )
 
 
 def test_exactly_twice_or_half_the_baseline_is_no_anomaly(report):

@@ -85,7 +85,9 @@ def test_the_sample_has_the_right_size_and_only_real_rows(spark, data_dir):
 def test_copies_are_drawn_one_by_one_and_repeatably(spark, as_if_large):
     def draw(partitions, seed, **options):
         value = F.greatest(F.col("id"), F.lit(15_000)).alias("value")
-        rows = spark.range(45_000, numPartitions=partitions).select("id", F.lit("s").alias("s"), value)
+        rows = spark.range(45_000, numPartitions=partitions).select(
+            "id", F.lit("s").alias("s"), value
+        )
         sample = stratified_sample(rows, "s", lambda n: F.lit(3000), seed, "id", **options)
         return rows_of(sample.select("value"))
 

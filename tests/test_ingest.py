@@ -143,7 +143,9 @@ def odd_sales(spark):
 
 
 @pytest.mark.parametrize("compressed", [False, True])
-def test_any_text_survives_export_landing_and_a_multiline_load(zone, odd_sales, tmp_path, compressed):
+def test_any_text_survives_export_landing_and_a_multiline_load(
+    zone, odd_sales, tmp_path, compressed
+):
     write_sales_csv(odd_sales, str(tmp_path / "csv"), gzip=compressed)
     land_files(zone, str(tmp_path / "csv"), "shop", "orders")
     sales, rejected, badly_quoted = zone.read_sales(multiline=True)
@@ -222,7 +224,9 @@ def test_masking_redraws_one_column_per_order(spark, awkward_dir, job, column):
     assert rows_of(masked.drop(column)) == rows_of(real.drop(column))
     assert rows_of(masked) != rows_of(real)
     orders = masked.where("order_id IS NOT NULL")
-    assert len(rows_of(orders.select("order_id", column))) == len(rows_of(orders.select("order_id")))
+    assert len(rows_of(orders.select("order_id", column))) == len(
+        rows_of(orders.select("order_id"))
+    )
     assert len(rows_of(masked.where("order_id IS NULL").select(column))) > 1
 
 
@@ -249,7 +253,9 @@ def test_multiline_records_cross_chunks_and_a_stray_quote_spoils_one_line(tmp_pa
     (tmp_path / "a.csv").write_text("\ufeff" + "\n".join(records))
     read = record_reader(LocalFileSystem(), str(tmp_path), longest=40)
     found = pa.Table.from_batches(read([pa.record_batch({"file": ["a"], "path": ["a.csv"]})]))
-    expected = [part for each in records for part in (each.split("\n") if "never" in each else [each])]
+    expected = [
+        part for each in records for part in (each.split("\n") if "never" in each else [each])
+    ]
     assert found["value"].to_pylist() == expected
     assert found["position"].to_pylist() == list(range(len(expected)))
 
@@ -276,4 +282,6 @@ def test_orders_are_recovered_by_column_name_or_standard_place(spark, tmp_path):
     assert rows_of(recovered.select("upload_id", "line_no", "quantity", "city")) == Counter(
         [(0, 2, 3, "Lima"), (1, 1, 2, "Quorvale"), (2, 2, 2, "Quorvale")]
     )
-    assert rows_of(failed.drop("line_text")) == Counter([(0, 5, "field_count"), (2, 1, "field_count")])
+    assert rows_of(failed.drop("line_text")) == Counter(
+        [(0, 5, "field_count"), (2, 1, "field_count")]
+    )

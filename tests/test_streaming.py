@@ -137,4 +137,6 @@ def test_an_open_session_grows_without_its_earlier_messages(spark, tmp_path):
     with stopping_at(Table, "append"):
         in_turn(spark, tmp_path, stream_shopping_sessions, more)
     sessions = in_turn(spark, tmp_path, stream_shopping_sessions, more)
-    assert sessions.select("message_count", "product_count", "revenue").collect() == [(702, 6, 7020)]
+    assert (
+        sessions.select("message_count", "product_count", "revenue").collect() == [(702, 6, 7020)]
+    )

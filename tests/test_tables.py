@@ -136,7 +136,9 @@ def test_keys_are_not_looked_for_in_files_beyond_their_ranges(spark, table, tmp_
 
 
 def test_null_and_extreme_keys_are_found(spark, table):
-    table.append(facts(spark, {None: "2020-01-01", 2**63 - 1: "2020-02-01", -(2**63): "2020-03-01"}))
+    table.append(
+        facts(spark, {None: "2020-01-01", 2**63 - 1: "2020-02-01", -(2**63): "2020-03-01"})
+    )
     keys = spark.createDataFrame([(None,), (2**63 - 1,), (-(2**63),)], "order_id long")
     assert len(table.files_holding(keys)) == 3
 

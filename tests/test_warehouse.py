@@ -243,7 +243,9 @@ def test_a_missing_column_is_an_error(spark, tmp_path):
             job(spark, data_dir)
 
 
-@pytest.mark.parametrize("call", [2, 3, 4], ids=["versions copied", "facts copied", "facts removed"])
+@pytest.mark.parametrize(
+    "call", [2, 3, 4], ids=["versions copied", "facts copied", "facts removed"]
+)
 def test_archiving_survives_a_stop_and_keeps_what_the_archive_holds(spark, tmp_path, call):
     old = fact(1, product_key=1, order_date="2024-01-14")
     data_dir = write_datasets(

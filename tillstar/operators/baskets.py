@@ -160,7 +160,8 @@ def _tiled_pairs(members: DataFrame, min_shared: int, best: int | None, size: in
     members = lookup(members, numbers, "item", "inner").drop("item")
     cells = shared_counts(members, min(size, count + 1), min_shared, best)
     if best is not None:
-        cells = checkpoint(top_per_group(cells, ["number"], [F.desc("shared"), "partner_number"], best))
+        closest_first = [F.desc("shared"), "partner_number"]
+        cells = checkpoint(top_per_group(cells, ["number"], closest_first, best))
     cells = lookup(cells, numbers, "number")
     cells = lookup(cells, numbers.toDF("partner", "partner_number"), "partner_number")
     return cells.select(*_PAIR, "shared")

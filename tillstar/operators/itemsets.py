@@ -1,10 +1,10 @@
 """Frequent sets of any size, counted exactly.
 
-Sets grow from their rarest item, by one item per pass. A set that is in very many baskets is counted
-over rows of baskets, which spread over all tasks. Once its baskets and possible extensions are few
-enough it becomes a *family*: one row with the baskets of each extension as a bit set (Eclat). A task
-only ever grows families by one item, and the new families are dealt out afresh, so no task is left
-with the exponentially many sets below a prefix.
+Sets grow from their rarest item, by one item per pass. A set that is in very many baskets is
+counted over rows of baskets, which spread over all tasks. Once its baskets and possible extensions
+are few enough it becomes a *family*: one row with the baskets of each extension as a bit set
+(Eclat). A task only ever grows families by one item, and the new families are dealt out afresh, so
+no task is left with the exponentially many sets below a prefix.
 """
 
 import sys
@@ -33,7 +33,7 @@ _WORDS_PER_STEP = 1 << 20
 def frequent_sets(baskets: Baskets, min_shared: int) -> DataFrame:
     """List the sorted ``items`` of all sets of two or more in ``min_shared`` baskets."""
     pairs = baskets.frequent_pairs(min_shared)
-    # A row holds a frequent set, the tail of items that may extend it, and how many baskets look so.
+    # A row has a frequent set, a tail of items that may extend it, and how many baskets look so.
     growing = baskets.partners_in_baskets(pairs).select(
         F.array("item").alias("items"), F.col("partners").alias("tail"), F.lit(1).alias("weight")
     )
@@ -90,7 +90,7 @@ def _next_extensions(growing: DataFrame, min_shared: int) -> tuple[DataFrame, Da
 
 
 def _as_families(growing: DataFrame, min_shared: int) -> DataFrame:
-    """Give each set its frequent ``extensions``: the ``item``, its ``shared`` count and ``bits``."""
+    """List each set's frequent ``extensions``: an ``item`` with ``shared`` and ``bits``."""
     whole = Window.partitionBy("items").orderBy("items")
     end = F.sum("weight").over(whole.rowsBetween(Window.unboundedPreceding, 0))
     basket = F.explode(F.sequence(F.col("end") - F.col("weight"), F.col("end") - 1)).alias("basket")
@@ -138,7 +138,8 @@ def _child_families(min_shared: int, batches: Iterator[pa.RecordBatch]) -> Itera
 
 def _children(families: pa.RecordBatch, width: int, min_shared: int) -> Iterator[pa.RecordBatch]:
     """Make each extension a set of its own, to be extended by those before it in its family."""
-    extensions, family = families["extensions"].flatten(), pc.list_parent_indices(families["extensions"])
+    extensions = families["extensions"].flatten()
+    family = pc.list_parent_indices(families["extensions"])
     bits = extensions.field("bits").flatten().to_numpy().view(np.uint64).reshape(-1, width)
     first = np.searchsorted(family, family)
     siblings = np.arange(len(first)) - first
@@ -156,12 +157,9 @@ def _children(families: pa.RecordBatch, width: int, min_shared: int) -> Iterator
             _lists(np.arange(len(frequent)) * width, both[frequent].ravel().view(np.int64)),
         ]
         prefixes = families["items"].take(family.take(parents))
-        yield pa.record_batch(
-            {
-                "items": _appended(prefixes, extensions.field("item").take(parents)),
-                "extensions": _lists(starts, pa.StructArray.from_arrays(fields, extensions.type.names)),
-            }
-        )
+        items = _appended(prefixes, extensions.field("item").take(parents))
+        grown = pa.StructArray.from_arrays(fields, extensions.type.names)
+        yield pa.record_batch({"items": items, "extensions": _lists(starts, grown)})
 
 
 def _lists(starts: np.ndarray, values) -> pa.ListArray:

@@ -1,8 +1,8 @@
 """Samples of an exact size per stratum, drawn in a scan.
 
-Every row draws a lot, and the lowest lots of each stratum win. The winners' lots are known in advance
-to within a narrow band, so only the rows in that band are ranked (Meng, "Scalable simple random
-sampling and stratified sampling", 2013).
+Every row draws a lot, and the lowest lots of each stratum win. The winners' lots are known in
+advance to within a narrow band, so only the rows in that band are ranked (Meng, "Scalable simple
+random sampling and stratified sampling", 2013).
 """
 
 from collections.abc import Callable
@@ -26,10 +26,13 @@ def stratified_sample(
     """Draw ``sample_size(n)`` rows without replacement from each stratum of n rows.
 
     A row's lot follows from the seed and its ``identity``, a column that tells all rows apart. Adds
-    ``stratum_rows`` and ``sample_rows``. ``sizes`` may give each stratum with its number of rows. The
-    band reaches ``deviations`` standard deviations each way, and is widened if that falls short.
+    ``stratum_rows`` and ``sample_rows``. ``sizes`` may give each stratum with its number of rows.
+    The band reaches ``deviations`` standard deviations each way, and is widened if that falls
+    short.
     """
-    sizes = (rows.groupBy(stratum).count() if sizes is None else sizes).toDF(stratum, "stratum_rows")
+    if sizes is None:
+        sizes = rows.groupBy(stratum).count()
+    sizes = sizes.toDF(stratum, "stratum_rows")
     size, wanted, lot = F.col("stratum_rows"), F.col("sample_rows"), F.col("_lot")
     quotas, measured = checkpoint_measuring(
         sizes.withColumn("sample_rows", F.least(sample_size(size), size)).where(wanted > 0),
@@ -43,7 +46,8 @@ def stratified_sample(
         candidates, is_sure = spool(lots.where(lot <= wanted + margin)), lot < wanted - margin
         places, settled = checkpoint_measuring(
             candidates.groupBy(stratum)
-            .agg((F.max(wanted) - F.count_if(is_sure)).alias("_places"), F.count_if(~is_sure).alias("_open"))
+            .agg(F.max(wanted) - F.count_if(is_sure), F.count_if(~is_sure))
+            .toDF(stratum, "_places", "_open")
             .where(F.col("_places").between(0, F.col("_open"))),
             strata=F.count("*"),
         )

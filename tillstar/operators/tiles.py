@@ -5,14 +5,14 @@ than a task's share of the work is split by basket, and its partial counts are a
 """
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import lookup
@@ -22,6 +22,9 @@ from tillstar.session import shuffle_partitions
 # Tasks carry this module's code, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+Batches = Iterator[pa.RecordBatch]
+Key = tuple[pa.Scalar, ...]
+
 _TILE = ["row_block", "column_block"]
 _CELLS = "number long, partner_number long, shared long"
 _BANDS = "first_row long, first_column long, counts binary"
@@ -59,50 +62,47 @@ def shared_counts(members: DataFrame, size: int, min_shared: int, best: int | No
         .groupBy(*_TILE, "task")
         for is_whole in (True, False)
     )
-    bands = split.applyInArrow(counter.partial_counts(), _BANDS).groupBy("first_row", "first_column")
-    cells = whole.applyInArrow(counter.final_counts(), _CELLS)
-    return spool(cells.union(bands.applyInArrow(counter.summed_counts(), _CELLS)))
+    bands = _stream_groups(split, counter.partial_counts, _BANDS)
+    sums = _stream_groups(bands.groupBy("first_row", "first_column"), counter.summed_counts, _CELLS)
+    return spool(_stream_groups(whole, counter.final_counts, _CELLS).union(sums))
 
 
-Batches = Iterator[pa.RecordBatch]
-Key = tuple[pa.Scalar, ...]
+def _stream_groups(
+    groups: GroupedData, work: Callable[[Key, Batches], Batches], schema: str
+) -> DataFrame:
+    # Spark streams a group only to a plain function with these annotations.
+    def apply(key: Key, batches: Batches) -> Batches:
+        return work(key, batches)
+
+    return groups.applyInArrow(apply, schema)
 
 
 @dataclass(frozen=True)
 class _TileCounter:
-    """Builds the task functions."""
+    """The steps that run in tasks."""
 
     size: int
     min_shared: int
     best: int | None
 
-    def final_counts(self):
-        def count(tile: Key, patches: Batches) -> Batches:
-            yield from self._cells(self._count(patches), *self._corner(tile))
-
-        return count
-
-    def partial_counts(self):
-        def count(tile: Key, patches: Batches) -> Batches:
-            counts, (row, column) = self._count(patches), self._corner(tile)
-            starts = range(0, self.size, _BAND_ROWS)
-            yield pa.record_batch(
-                {
-                    "first_row": [row + start for start in starts],
-                    "first_column": [column] * len(starts),
-                    "counts": [counts[start : start + _BAND_ROWS].tobytes() for start in starts],
-                }
-            )
-
-        return count
-
-    def summed_counts(self):
-        def add_up(corner: Key, bands: Batches) -> Batches:
-            parts = (part.as_buffer() for batch in bands for part in batch["counts"])
-            counts = sum(np.frombuffer(part, np.int64) for part in parts).reshape(-1, self.size)
-            yield from self._cells(counts, corner[0].as_py(), corner[1].as_py())
+    def final_counts(self, tile: Key, patches: Batches) -> Batches:
+        yield from self._cells(self._count(patches), *self._corner(tile))
+
+    def partial_counts(self, tile: Key, patches: Batches) -> Batches:
+        counts, (row, column) = self._count(patches), self._corner(tile)
+        starts = range(0, self.size, _BAND_ROWS)
+        yield pa.record_batch(
+            {
+                "first_row": [row + start for start in starts],
+                "first_column": [column] * len(starts),
+                "counts": [counts[start : start + _BAND_ROWS].tobytes() for start in starts],
+            }
+        )
 
-        return add_up
+    def summed_counts(self, corner: Key, bands: Batches) -> Batches:
+        parts = (part.as_buffer() for batch in bands for part in batch["counts"])
+        counts = sum(np.frombuffer(part, np.int64) for part in parts).reshape(-1, self.size)
+        yield from self._cells(counts, corner[0].as_py(), corner[1].as_py())
 
     def _corner(self, tile: Key) -> tuple[int, int]:
         return tile[0].as_py() * self.size, tile[1].as_py() * self.size
@@ -114,9 +114,10 @@ class _TileCounter:
             for start in range(0, len(batch), _BASKETS_PER_STEP):
                 step = batch.slice(start, _BASKETS_PER_STEP)
                 rows, columns = step["rows"], step["columns"]
-                heights, widths = (np.diff(side.offsets).astype(np.int64) for side in (rows, columns))
-                if heights @ widths * _PRODUCT_ADVANTAGE > len(step) * counts.size:
-                    counts += (self._indicators(rows).T @ self._indicators(columns)).astype(np.int64)
+                pairs = np.diff(rows.offsets).astype(np.int64) @ np.diff(columns.offsets)
+                if pairs * _PRODUCT_ADVANTAGE > len(step) * counts.size:
+                    product = self._indicators(rows).T @ self._indicators(columns)
+                    counts += product.astype(np.int64)
                 else:
                     partners = columns.take(pc.list_parent_indices(rows))
                     items = rows.flatten().take(pc.list_parent_indices(partners))

@@ -37,8 +37,8 @@ def recommendations(
 ) -> DataFrame:
     """Pick ``count`` listed, unbought products per buyer, from the purchases before ``cutoff``.
 
-    ``neighbours`` is the model's k: a purchase pulls the k products that share the most baskets with
-    it. The work grows in proportion to k.
+    ``neighbours`` is the model's k: a purchase pulls the k products that share the most baskets
+    with it. The work grows in proportion to k.
     """
     listed = catalog.select("product_id")
     earlier = dated(sales).where(F.col("order_date") < cutoff)

@@ -20,7 +20,8 @@ def sales_top_n(sales: DataFrame, dimension: str, count: int = 10) -> DataFrame:
 
 def highest_totals(totals: DataFrame, dimension: str, count: int) -> DataFrame:
     """Give a ``place`` to the ``count`` values of ``dimension`` whose row has the most revenue."""
-    leaders = present(totals, dimension, "revenue").orderBy(F.desc("revenue"), dimension).limit(count)
+    totals = present(totals, dimension, "revenue")
+    leaders = totals.orderBy(F.desc("revenue"), dimension).limit(count)
     entry = F.struct((-F.col("revenue")).alias("shortfall"), *leaders.columns)
     return (
         leaders.agg(F.sort_array(F.collect_list(entry)).alias("entries"))

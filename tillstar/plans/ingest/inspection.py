@@ -85,7 +85,7 @@ def screen_lines(uploads: DataFrame, root: str) -> Screened:
 def store_records(
     records: DataFrame, folder: str, width: Column | int, known_fault: Column | None = None
 ) -> Screened:
-    """Store split records typed if they are sound and have ``width`` fields, else as their lines."""
+    """Store the sound records of ``width`` fields typed, and the others as their lines."""
     typed, line = csv_lines.typed_sales(), F.col("line")
     numbers = [field.name for field in SALES if field.dataType != TEXT]
     unreadable = reduce(or_, [F.col(name).isNotNull() & typed[name].isNull() for name in numbers])

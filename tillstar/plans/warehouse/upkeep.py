@@ -20,7 +20,8 @@ def move_to_archive(live: Warehouse, archive: Warehouse, cutoff: dt.date) -> Non
     """Move the facts before ``cutoff`` to the archive, with the versions that they name.
 
     Repeated facts cannot be told from facts that were copied twice. So the files to move from and
-    an id for their copies are noted first, and a run after a stop finishes that move before its own.
+    an id for their copies are noted first, and a run after a stop finishes that move before its
+    own.
     """
     notes = Folder(live.spark, live.root)
     for table in (live.products, live.facts, archive.products, archive.facts):

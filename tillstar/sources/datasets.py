@@ -56,8 +56,8 @@ def read_version_totals(
 ) -> DataFrame:
     """Read the ``sale_count``, ``units`` and ``revenue`` of each product key, with ``attributes``.
 
-    ``split_by`` names further columns of the facts to group by. Summing comes before the join, so no
-    fact is shuffled and no key is hot.
+    ``split_by`` names further columns of the facts to group by. Summing comes before the join, so
+    no fact is shuffled and no key is hot.
     """
     facts = read_dataset(spark, data_dir, "stored_facts")
     products = read_dataset(spark, data_dir, "stored_products").select("product_key", *attributes)

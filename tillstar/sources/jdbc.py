@@ -96,7 +96,8 @@ def jdbc_sink(rows: DataFrame, database: Database, table: str) -> None:
         .options(**database.jdbc_options(), dbtable=table, truncate=database.truncate)
         .options(numPartitions=database.connections, batchsize=database.batch_size)
     )
-    if types := [f"{name} {kind}" for name, kind in database.column_types.items() if name in rows.columns]:
+    declared = database.column_types
+    if types := [f"{name} {declared[name]}" for name in rows.columns if name in declared]:
         writer = writer.option("createTableColumnTypes", ", ".join(types))
     expected = rows.count()
     for _ in range(_LOAD_ATTEMPTS):

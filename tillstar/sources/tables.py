@@ -2,8 +2,8 @@
 
 Spark's commit protects a write from lost executors, but not from the application stopping halfway
 through the commit. A change is therefore written beside the table and noted in a small file. Then
-the files that it supersedes move to ``_retired`` and the new ones move in, and :meth:`Table.recover`
-completes these moves after a stop. A table takes one writer at a time.
+the files that it supersedes move to ``_retired`` and the new ones move in, and
+:meth:`Table.recover` completes these moves after a stop. A table takes one writer at a time.
 
 Each table's columns and layout are recorded in ``_tables``, so no job can mistake them.
 """
@@ -19,7 +19,6 @@ from functools import reduce
 from operator import or_
 from posixpath import dirname
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
@@ -237,9 +236,9 @@ class Table:
         Merged files are smaller than their parts, which can make another pass worthwhile.
         """
         while groups := _merge_groups(self.recover().files(), file_bytes):
-            plan = pa.table({"_file": list(groups), "_group": pa.array(groups.values(), pa.int32())})
+            plan = self.spark.createDataFrame(list(groups.items()), "_file string, _group int")
             rows = self._scan(self._file(), files=groups).drop(PERIOD)
-            copy = lookup(rows, self.spark.createDataFrame(plan), "_file").drop("_file")
+            copy = lookup(rows, plan, "_file").drop("_file")
             copy.write.parquet(self._stage_path, "overwrite")
             self._set_pending({"step": "compact", "groups": max(groups.values()) + 1})
 
@@ -274,7 +273,8 @@ class Table:
 
     def _file(self) -> Column:
         """Return the path within the table of the file that a row is read from."""
-        return F.substring_index("_metadata.file_path", "/", -2 if self.layout else -1).alias("_file")
+        depth = 2 if self.layout else 1
+        return F.substring_index("_metadata.file_path", "/", -depth).alias("_file")
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         rows = rows.withColumns(dict.fromkeys(self._optional - set(rows.columns), F.lit(None)))
@@ -347,7 +347,7 @@ def _in_ranges_of(keys: DataFrame, column: str) -> Column:
     """Cover whole-number keys by at most 47 tight ranges, which a scan can hold against files."""
     key = F.col(column)
     distance = keys.agg(F.max(key)).scalar().cast("decimal(20,0)") - key
-    # Changes mostly concern recent keys, so the ranges are finer the nearer they are to the largest.
+    # Changes mostly concern recent keys, so the ranges get finer towards the largest.
     banded = keys.select(key, F.ceil(F.log1p(distance)).alias("_band"))
     ranges = banded.groupBy("_band").agg(F.min(key), F.max(key)).collect()
     tests = (key.isNull() if low is None else key.between(low, high) for _, low, high in ranges)

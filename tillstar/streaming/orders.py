@@ -65,9 +65,11 @@ def stream_net_revenue(
         ids, changed = decided.select("order_id"), enrich(standing(decided))
         files = orders.files_holding(ids)
         former = lookup(orders.read_files(files), ids, "order_id", "semi")
-        days = checkpoint(former.select("order_date").union(changed.select("order_date")).distinct())
-        others = lookup(orders.read_days(distinct_values(days, "order_date")), ids, "order_id", "anti")
-        groups = others.unionByName(changed.select(*others.columns)).groupBy("order_date", "category")
+        days = former.select("order_date").union(changed.select("order_date"))
+        days = checkpoint(days.distinct())
+        stored = orders.read_days(distinct_values(days, "order_date"))
+        current = lookup(stored, ids, "order_id", "anti").union(changed.select(*stored.columns))
+        groups = current.groupBy("order_date", "category")
         # The summary goes first: once the orders are merged, the days that they left are unknown.
         summary.merge(days, groups.agg(*sales_measures("order_count")))
         orders.merge(ids, changed, files)

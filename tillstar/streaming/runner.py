@@ -68,7 +68,7 @@ def timely_feed(
 
     def sort_out(batch: DataFrame, batch_id: int) -> None:
         # Two notes take turns, so a repeated batch still finds what the one before it left.
-        before, after = (f"{timely}/newest-{number % 2}.json" for number in (batch_id - 1, batch_id))
+        before, after = (f"{timely}/newest-{n % 2}.json" for n in (batch_id - 1, batch_id))
         newest = F.lit(folder.read_json(before).get("sent_at")).cast("timestamp_ntz")
         is_late = (F.col("sent_at") <= newest - F.lit(max_delay).cast("interval")).eqNullSafe(True)
         late.merge(batch.where(is_late).select("message_id"), batch.where(is_late).distinct())

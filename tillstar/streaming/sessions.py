@@ -84,11 +84,14 @@ def add_messages(seen: Table, parts: Table, sessions: Table, batch: DataFrame) -
     """
     ids = batch.select(*SEEN_MESSAGES.names)
     unseen = batch.distinct().join(seen.read_files(seen.files_holding(ids)), "message_id", "anti")
-    unseen, measured = checkpoint_measuring(unseen, batch=F.min("message_id"), since=F.min("sent_at"))
+    unseen, measured = checkpoint_measuring(
+        unseen, batch=F.min("message_id"), since=F.min("sent_at")
+    )
     if measured["batch"] is None:
         return
     reach = unseen.groupBy("user_id").agg(
-        (F.min("sent_at") - SESSION_GAP).alias("since"), (F.max("sent_at") + SESSION_GAP).alias("until")
+        (F.min("sent_at") - SESSION_GAP).alias("since"),
+        (F.max("sent_at") + SESSION_GAP).alias("until"),
     )
     recent = parts.read_between((measured["since"] - SESSION_GAP).date(), None)
     touched, earlier_run = checkpoint_measuring(
