@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.pii.patterns import KINDS, Span, digits_of, iban_remainder, luhn_remainder
-from tillstar.llm.pii.segments import ROLE_WORDS
+from tillstar.llm.pii.segments import KEY_PREFIXES, ROLE_WORDS
 from tillstar.llm.texts import id_and_text
 
 # Formats. Each # is a digit, and a name in braces is drawn by _draw_part.
@@ -43,7 +43,16 @@ _FORMATS = {
         "0# ## ## ## ##",
         "0## #### ####",
     ),
-    "secret": ("{hex40}", "{hex32}", "{key24}", "{key40}", "sk-{key32}", "{Word}##{word}"),
+    "secret": (
+        "{hex16}",
+        "{hex32}",
+        "{hex40}",
+        "{key24}",
+        "{key40}",
+        "sk-{key32}",
+        "{Word}##{word}",
+        *(prefix + "{key16}" for prefix in KEY_PREFIXES),
+    ),
     "iban": ("DE00##################", "DE00 #### #### #### #### ##", "NL00 BANK #### #### ##"),
     "ssn": ("###-##-####",),
     "name": ("{Word} {Word}", "{Word} {Word}", "{Word}", "{Word} {Word}-{Word}"),
@@ -108,6 +117,8 @@ def _example(rng: random.Random, excerpt: str) -> tuple[str, list[dict]]:
         text += "".join(f"{word} " for word in rng.choices(words, k=rng.randrange(5)))
         if kind:
             lead, value = rng.choice(_LEADS[kind]), _draw_entity(rng, kind, words)
+            if value.startswith(KEY_PREFIXES) and rng.random() < 0.7:
+                lead = ""
             spans.append(Span(kind, len(text + lead), len(text + lead + value))._asdict())
             phrase = lead + value + (lead[-1] if lead.endswith(("'", '"')) else "")
             shouted = kind != "name" and rng.random() < 0.08

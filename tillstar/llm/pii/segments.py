@@ -11,9 +11,13 @@ from xxhash import xxh3_64_intdigest
 from tillstar.llm.pii.patterns import iban_remainder, pattern_spans
 from tillstar.llm.pii.semi_crf import Lattice
 
-# An entity lies in one line, and holds the last character of a clue: a digit, a sign of a mail
-# address, or the first character after words that announce a name or a password.
+# How the access keys of widely used cloud services begin.
+KEY_PREFIXES = ("AKIA", "ASIA", "AIza")
+
+# An entity lies in one line, and holds the last character of a clue: a key prefix, a digit, a sign
+# of a mail address, or the first character after words that announce a name or a password.
 CLUE = (
+    rf"\b(?:{'|'.join(KEY_PREFIXES)})\w{{16}}|"
     r"[0-9@]|[\[(](?:at|AT)[\])]| (?:dot|DOT)\b"
     r"|\b(?:(?:Mr|Mrs|Ms|Dr|Prof)\.?|Dear|[Nn]ame(?: is|:)) [A-Z]"
     r"""|[Pp]assword ?[:=] ?["']?[A-Za-z]"""
@@ -57,6 +61,8 @@ def lattices(text: str) -> Iterator[Lattice]:
 
 def _shape(token: str) -> str:
     """Reduce a token to a letter for its kind, followed by its role or a class of its length."""
+    if len(token) >= 20 and token.startswith(KEY_PREFIXES):
+        return "k"
     if token.isalpha():
         case = "a" if token.islower() else "U" if token.isupper() else "A"
         return case + _ROLES.get(token.lower(), "")
