@@ -35,9 +35,10 @@ class Forest:
 def with_component_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add ``component_id``, the smallest ``first_id`` among the nodes that links connect.
 
-    ``nodes`` has one row per ``node``, and ``links`` has two columns of nodes.
+    ``nodes`` has one row per ``node``, and ``links`` has two columns of nodes. Also adds the
+    smallest node as ``component``, which tells groups apart even where ids are null or repeated.
     """
     labelled = nodes.join(connected_components(links), "node", "left")
     labelled = spool(labelled.withColumn("component", F.coalesce("component", "node")))
     smallest = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return spool(lookup(labelled, smallest, "component").drop("component"))
+    return spool(lookup(labelled, smallest, "component"))

@@ -71,7 +71,7 @@ def drop_near_duplicates(
         F.xxhash64(or_empty(F.col("text"))).alias("content"),
     ).alias("identity")
     rows = spool(_with_fingerprints(id_and_text(docs).select("*", identity), shingle_words))
-    groups = group_fingerprints(rows, max_distance).groupBy("component_id")
+    groups = _with_groups(rows, max_distance, SHARD_SIZE).groupBy("component")
     chosen = groups.agg(F.min("identity").alias("identity"))
     whole = docs.select(identity, F.struct("*").alias("row"))
     kept = whole.join(chosen.hint("shuffle_hash"), "identity", "semi")
@@ -82,6 +82,10 @@ def group_fingerprints(
     rows: DataFrame, max_distance: int = 3, shard_size: int = SHARD_SIZE
 ) -> DataFrame:
     """Add ``component_id`` to stored rows of ``doc_id`` and ``fingerprint``."""
+    return _with_groups(rows, max_distance, shard_size).drop("component")
+
+
+def _with_groups(rows: DataFrame, max_distance: int, shard_size: int) -> DataFrame:
     by_node = rows.groupBy(F.col("fingerprint").alias("node"))
     nodes = spool(by_node.agg(F.min("doc_id").alias("first_id")))
     route = partial(_route, _shard_tree(nodes, shard_size), max_distance)
@@ -93,7 +97,7 @@ def group_fingerprints(
         .mapInArrow(partial(_search_shards, max_distance), "node bigint, root bigint")
     )
     groups = with_component_ids(nodes, spool(links))
-    groups = groups.select(F.col("node").alias("fingerprint"), "component_id")
+    groups = groups.select(F.col("node").alias("fingerprint"), "component", "component_id")
     return lookup(rows, groups, "fingerprint")
 
 
