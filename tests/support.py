@@ -218,11 +218,10 @@ def rows_of(result: DataFrame) -> Counter:
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """Run DuckDB SQL over the datasets in a folder. Returns the column names and the rows."""
     with duckdb.connect() as database:
-        for name in DATASETS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
                 files = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+                database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         answer = database.execute(sql)
         return [column[0] for column in answer.description], answer.fetchall()
 
