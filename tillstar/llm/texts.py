@@ -33,7 +33,7 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     split = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    is_narrow = 0 < len(rows.inputFiles()) < cores and size < cores * split
+    is_narrow = size < cores * split and 0 < len(rows.inputFiles()) < cores
     return rows.repartition(cores) if is_narrow else rows
 
 
