@@ -6,7 +6,7 @@ without an order id draws by its own values.
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.draws import Draws
@@ -18,7 +18,7 @@ from tillstar.sources.datasets import read_dataset
 
 def mask_buyers(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Give every order of the extract a drawn buyer."""
-    buyer = _order_draws(seed).integer("user_id", *OrderRanges().user_ids)
+    buyer = Draws(seed, _order()).integer("user_id", *OrderRanges().user_ids)
     return read_dataset(spark, data_dir, "raw_sales").withColumn("user_id", buyer)
 
 
@@ -26,16 +26,16 @@ def mask_cities(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Give every order of the extract a city drawn from the city list."""
     sales, cities = (read_dataset(spark, data_dir, name) for name in ("raw_sales", "city_list"))
     draws = Draws(seed, F.col("_order"))
-    unplaced = sales.withColumn("_order", _order_draws(seed).row_id).drop("city")
+    unplaced = sales.withColumn("_order", _order()).drop("city")
     return with_drawn_entry(unplaced, draws, cities, "city").select(*SALES.names)
 
 
 def mask_dates(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Give every order of the extract a drawn day."""
     first, last = OrderRanges().days
-    day = _order_draws(seed).date("order_date", first, last + dt.timedelta(days=1))
+    day = Draws(seed, _order()).date("order_date", first, last + dt.timedelta(days=1))
     return read_dataset(spark, data_dir, "raw_sales").withColumn("order_date", day.cast("string"))
 
 
-def _order_draws(seed: int) -> Draws:
-    return Draws(seed, F.coalesce("order_id", row_hash(*SALES.names)))
+def _order() -> Column:
+    return F.coalesce("order_id", row_hash(*SALES.names))

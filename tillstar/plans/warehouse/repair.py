@@ -96,9 +96,13 @@ def repair_fanned_out_facts(
 def rekey_star(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Move the stored star to keys that survive reloads, and count the facts under each."""
     warehouse = Warehouse(spark, target)
-    # Without its facts, a dimension in the target is only what a stopped run has left.
-    source = warehouse if warehouse.facts.exists() else Warehouse(spark)
-    keys = rekey(*source.star_or(data_dir), warehouse)
+    if warehouse.facts.exists():
+        products, facts = warehouse.star_or(data_dir)
+    else:
+        # Without its facts, a dimension in the target is only what a stopped run has left.
+        products = read_dataset(spark, data_dir, "stored_products")
+        facts = read_dataset(spark, data_dir, "stored_facts")
+    keys = rekey(products, facts, warehouse)
     counts = warehouse.facts.read().groupBy(F.col(KEY).alias("new_key")).count()
     return keys.join(counts, "new_key", "left").select(
         "old_key", "new_key", or_zero("count").alias("sale_count")
