@@ -4,6 +4,7 @@ import datetime as dt
 import itertools
 import math
 import os
+import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
@@ -66,6 +67,12 @@ def plan_of(result: DataFrame) -> str:
     return explain(result._jdf.queryExecution(), "formatted")
 
 
+def shuffles_with(result: DataFrame, column: str) -> int:
+    """Count the planned shuffles that carry a column, as it is or as the state of ``first``."""
+    shuffles = [step for step in plan_of(result).split("\n\n") if ") Exchange\n" in step]
+    return sum(bool(re.search(rf"\b({column}|valueSet)#", step)) for step in shuffles)
+
+
 @contextmanager
 def watching_plans(spark: SparkSession, inspect: Callable[[str], None]) -> Iterator[None]:
     """Show ``inspect`` the plan of everything that is checkpointed or written as Parquet."""
