@@ -1,7 +1,6 @@
 import random
 from collections import Counter
 
-import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers.models import Unigram
@@ -10,18 +9,13 @@ from tests.llm.corpora import documents, repetitive_rows
 from tests.support import rows_of, sample_dir
 from tillstar.llm.encoding import tokenizer_file
 from tillstar.llm.queries import document_token_counts, read_table
-from tillstar.llm.texts import Strings
-from tillstar.llm.token_counts import (
-    ScoredTrie,
-    UnigramVocabulary,
-    count_tokens,
-    count_tokens_by_word,
-)
+from tillstar.llm.token_counts import count_tokens, count_tokens_by_word, read_vocabulary
+from tillstar.llm.unigram import Spellings, Trie, UnigramModel
 
 
 @pytest.fixture(scope="module")
-def vocabulary():
-    return UnigramVocabulary.load()
+def model():
+    return UnigramModel(*read_vocabulary())
 
 
 def all_segmentations(text: str, scores: dict) -> list[tuple[float, int]]:
@@ -40,31 +34,48 @@ def test_the_trie_finds_the_best_of_all_segmentations_and_scores_each_prefix_onc
     pieces = [*"▁abc", *("".join(rng.choices("▁abc", k=rng.randrange(2, 5))) for _ in range(60))]
     scores = {piece: -rng.uniform(1, 9) for piece in pieces}
     words = ["".join(rng.choices("abc", k=rng.randrange(1, 10))) for _ in range(500)]
-    trie = ScoredTrie(UnigramVocabulary(scores))
-    counts, totals = trie.measure(Strings.of(pa.array(words)))
+    pre_tokens = Spellings.of("▁" + word for word in words)
+    counts, totals = UnigramModel(scores).measure(pre_tokens)
     best_totals, best_counts = zip(*(max(all_segmentations("▁" + word, scores)) for word in words))
     assert tuple(counts) == best_counts and totals == pytest.approx(best_totals)
-    assert len(trie) == 2 + len({word[:end] for word in words for end in range(1, len(word) + 1)})
+    prefixes = {word[:end] for word in words for end in range(1, len(word) + 1)}
+    assert len(Trie.of(pre_tokens).edges) == 2 + len(prefixes)
 
 
 @pytest.mark.parametrize("byte_fallback, count", [(False, 3), (True, 5)])
 def test_unknown_characters(byte_fallback, count):
-    trie = ScoredTrie(UnigramVocabulary({"▁a": -1.0, "a": -2.0}, byte_fallback))
-    assert trie.measure(Strings.of(pa.array(["a世a"])))[0].tolist() == [count]
+    model = UnigramModel({"▁a": -1.0, "a": -2.0}, byte_fallback)
+    assert model.measure(Spellings.of(["▁a世a", ""]))[0].tolist() == [count, 0]
 
 
-def test_counts_equal_an_independent_unigram_tokenizer(spark, vocabulary):
+def test_on_a_tie_the_longer_last_piece_wins():
+    model = UnigramModel({"a": -1.0, "b": -1.0, "ab": -2.0})
+    assert model.measure(Spellings.of(["ab"]))[0].tolist() == [1]
+
+
+def test_a_long_string_scores_as_it_would_in_the_trie():
+    rng = random.Random(1)
+    pieces = [*"ab", *("".join(rng.choices("abé", k=rng.randrange(2, 5))) for _ in range(60))]
+    model = UnigramModel({piece: -rng.randrange(1, 4) for piece in pieces}, byte_fallback=True)
+    strings = Spellings.of("".join(rng.choices("abé", k=size)) for size in (300, 0, 65, 64, 0))
+    trie = Trie.of(strings)
+    for measured, by_node in zip(model.measure(strings), model.forward(trie)):
+        assert measured.tolist() == by_node[trie.terminals].tolist()
+
+
+def test_counts_equal_an_independent_unigram_tokenizer(spark, model):
     fallback = [(f"<0x{byte:02X}>", -12.0) for byte in range(256)]
-    model = Unigram([("<unk>", -12.0), *fallback, *vocabulary.scores.items()], 0, True)
+    other = Unigram([("<unk>", -12.0), *fallback, *read_vocabulary()[0].items()], 0, True)
     rows = [*repetitive_rows(), (None, "no id 🦕"), (1, "twice"), (1, "twice"), (2, "ab" * 20_000)]
+    rows.append((3, "".join(random.Random(0).choices("abcdefgh012+/", k=30_000))))
     words = [[word.decode() for word in (text or "").encode().split()] for _, text in rows]
     uses = Counter(word for own in words for word in own)
-    tokens = {word: len(model.tokenize("▁" + word)) for word in uses}
+    tokens = {word: len(other.tokenize("▁" + word)) for word in uses}
     docs = documents(spark, rows)
-    assert rows_of(count_tokens(docs, vocabulary).drop("log_probability")) == Counter(
+    assert rows_of(count_tokens(docs, model).drop("log_probability")) == Counter(
         (doc_id, len(own), sum(map(tokens.get, own))) for (doc_id, _), own in zip(rows, words)
     )
-    assert rows_of(count_tokens_by_word(docs, vocabulary)) == Counter(
+    assert rows_of(count_tokens_by_word(docs, model)) == Counter(
         (word, count, tokens[word]) for word, count in uses.items()
     )
 
@@ -77,5 +88,6 @@ def test_counts_are_close_to_those_of_the_vocabularys_own_tokenizer(spark):
     assert counted == pytest.approx(sum(map(len, own.encode(texts))), rel=0.06)
 
 
-def test_an_empty_table_has_no_counts(spark, vocabulary):
-    assert count_tokens(documents(spark, []), vocabulary).count() == 0
+def test_an_empty_table_has_no_counts(spark, model):
+    assert count_tokens(documents(spark, []), model).count() == 0
+    assert count_tokens(documents(spark, [(1, None)]), model).collect() == [(1, 0, 0, 0.0)]

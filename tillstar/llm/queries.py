@@ -18,7 +18,8 @@ from tillstar.llm.simhash import simhash_groups
 from tillstar.llm.substring_dedup import remove_repeated_passages
 from tillstar.llm.suffix_dedup import remove_repeated_bytes
 from tillstar.llm.texts import BLANKS
-from tillstar.llm.token_counts import UnigramVocabulary, count_tokens
+from tillstar.llm.token_counts import count_tokens, read_vocabulary
+from tillstar.llm.unigram import UnigramModel
 
 _FOLDS = 5
 
@@ -113,7 +114,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's words, and the count and probability of its likeliest tokens."""
-    return count_tokens(read_table(spark, data_dir), UnigramVocabulary.load())
+    return count_tokens(read_table(spark, data_dir), UnigramModel(*read_vocabulary()))
 
 
 def _is_held_out() -> Column:

@@ -2,14 +2,11 @@
 
 A pre-token is a word with the word-start mark before it. Its tokens are the pieces of the
 vocabulary that spell it with the greatest probability. That is a forward recursion over its
-prefixes, and pre-tokens with a common prefix have that part in common. So they go into a trie, in
-which each node is scored once and the last node of each pre-token keeps its count.
+prefixes, and pre-tokens with a common prefix have that part in common. So the distinct ones go into
+a trie, in which each node is scored once and the last node of each pre-token keeps its count.
 """
 
-import math
-from array import array
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,106 +16,50 @@ from sentencepiece import SentencePieceProcessor
 
 from tillstar.llm.encoding import tokenizer_file
 from tillstar.llm.texts import BLANKS, Strings, Words, id_and_text, on_all_cores, small_batches
+from tillstar.llm.unigram import Spellings, UnigramModel
 
 WORD_START = "▁"
-_CODE_POINT_BITS = 21
-# A character that is no piece is this much less likely, in logarithms, than the rarest piece.
-_UNKNOWN_PENALTY = 10.0
-# A task starts a new trie between batches once it has this many nodes, of about 150 bytes each.
-_MOST_NODES = 1 << 19
-
-
-@dataclass(frozen=True)
-class UnigramVocabulary:
-    """Log probabilities of pieces. An unknown character is one token, or one per byte."""
-
-    scores: Mapping[str, float]
-    byte_fallback: bool = False
-
-    @classmethod
-    def load(cls, model: str = "piece_bpe_32k.model") -> "UnigramVocabulary":
-        """Read a SentencePiece file, given by its path or its name in ``TOKENIZER_DIR``.
-
-        A unigram model has its own scores. A byte-pair model only lists its pieces from common to
-        rare, so they get the probabilities that Zipf's law gives to their ranks.
-        """
-        source = SentencePieceProcessor(model_file=str(tokenizer_file(model)))
-        kinds = (source.is_control, source.is_unknown, source.is_unused, source.is_byte)
-        ids = [i for i in range(len(source)) if not any(is_special(i) for is_special in kinds)]
-        scores = np.array(source.get_score(ids))
-        if np.all(scores == np.rint(scores)):
-            odds = 1 / np.arange(1, len(ids) + 1)
-            scores = np.log(odds / odds.sum())
-        has_bytes = any(map(source.is_byte, range(len(source))))
-        return cls(dict(zip(source.id_to_piece(ids), scores.tolist())), has_bytes)
-
-
-class ScoredTrie:
-    """A trie of pre-tokens. A node holds the score and count of its prefix's best segmentation."""
-
-    def __init__(self, vocabulary: UnigramVocabulary):
-        pieces = vocabulary.scores
-        endings = (piece[start:] for piece in pieces for start in range(1, len(piece)))
-        # Looking back from a node can stop as soon as no piece ends in the characters read.
-        self._endings = dict.fromkeys(endings, -math.inf) | dict(pieces)
-        self._unknown = min(pieces.values(), default=0.0) - _UNKNOWN_PENALTY
-        self._vocabulary = vocabulary
-        self._children: dict[int, int] = {}
-        self._terminals: dict[bytes, int] = {}
-        self._scores, self._counts = array("d", [0.0]), array("q", [0])
-
-    def __len__(self) -> int:
-        return len(self._scores)
-
-    def measure(self, words: Strings) -> tuple[np.ndarray, np.ndarray]:
-        """Return each word's token count and log probability. A final space is no part of it."""
-        distinct, codes = words.distinct()
-        known = self._terminals.get
-        nodes = np.array([known(word) or self._insert(word) for word in distinct], np.int64)
-        return np.array(self._counts)[nodes][codes], np.array(self._scores)[nodes][codes]
-
-    def _insert(self, word: bytes) -> int:
-        pre_token, path = WORD_START + word.decode(errors="replace").removesuffix(" "), [0]
-        for character in pre_token:
-            edge = path[-1] << _CODE_POINT_BITS | ord(character)
-            if (node := self._children.get(edge)) is None:
-                node = self._children[edge] = self._new_node(pre_token, path)
-            path.append(node)
-        self._terminals[word] = path[-1]
-        return path[-1]
-
-    def _new_node(self, pre_token: str, ancestors: list[int]) -> int:
-        """Score one more character from its ancestors. On a tie, the longer last piece wins."""
-        scores, counts, end = self._scores, self._counts, len(ancestors)
-        best, count, character = -math.inf, 0, pre_token[end - 1]
-        if character not in self._vocabulary.scores:
-            tokens = len(character.encode()) if self._vocabulary.byte_fallback else 1
-            best, count = scores[ancestors[-1]] + self._unknown, counts[ancestors[-1]] + tokens
-        for start in range(end - 1, -1, -1):
-            if (piece := self._endings.get(pre_token[start:end])) is None:
-                break
-            if (score := scores[ancestors[start]] + piece) >= best:
-                best, count = score, counts[ancestors[start]] + 1
-        scores.append(best)
-        counts.append(count)
-        return len(scores) - 1
-
-
-def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
+VOCABULARY = "piece_bpe_32k.model"
+
+_TEXT_PER_TRIE = 8 << 20
+
+
+def read_vocabulary(name: str = VOCABULARY) -> tuple[dict[str, float], bool]:
+    """Read the scored pieces of a SentencePiece file, and whether it falls back on bytes.
+
+    ``name`` is a path, or a file in ``TOKENIZER_DIR``. A unigram model has its own scores. A
+    byte-pair model only lists its pieces from common to rare, so they get the probabilities that
+    Zipf's law gives to their ranks.
+    """
+    source = SentencePieceProcessor(model_file=str(tokenizer_file(name)))
+    kinds = (source.is_control, source.is_unknown, source.is_unused, source.is_byte)
+    ids = [i for i in range(len(source)) if not any(is_special(i) for is_special in kinds)]
+    scores = np.array(source.get_score(ids))
+    if np.all(scores == np.rint(scores)):
+        odds = 1 / np.arange(1, len(ids) + 1)
+        scores = np.log(odds / odds.sum())
+    has_bytes = any(map(source.is_byte, range(len(source))))
+    return dict(zip(source.id_to_piece(ids), scores.tolist())), has_bytes
+
+
+def count_tokens(docs: DataFrame, model: UnigramModel) -> DataFrame:
     """Return ``doc_id``, ``n_pre_tokens``, ``n_tokens`` and ``log_probability`` for every row.
 
-    Each task keeps a trie of the distinct pre-tokens that it meets, so nothing is shuffled. White
-    space only separates words, so null, empty and blank texts count 0. Ids are passed on as they
-    are, and an empty table gives no rows.
+    A task builds one trie for every few megabytes of text, so nothing is shuffled. White space only
+    separates words, so null, empty and blank texts count 0. Words may have any length. Ids are
+    passed on as they are, null or repeated, and an empty table gives no rows.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, trie in _with_trie(batches, vocabulary):
+        for batch in small_batches(batches, _TEXT_PER_TRIE):
             words = Words.of(Strings.of(batch["text"]))
+            distinct, codes = words.spaced.distinct()
             sizes = np.diff(words.offsets)
             row = np.repeat(np.arange(len(sizes)), sizes)
-            by_word = trie.measure(words.spaced)
-            tokens, scores = (np.bincount(row, values, len(sizes)) for values in by_word)
+            tokens, scores = (
+                np.bincount(row, by_word[codes], len(sizes))
+                for by_word in model.measure(_pre_tokens(distinct.data))
+            )
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
@@ -132,15 +73,15 @@ def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
     return on_all_cores(id_and_text(docs)).mapInArrow(count, schema)
 
 
-def count_tokens_by_word(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
+def count_tokens_by_word(docs: DataFrame, model: UnigramModel) -> DataFrame:
     """Return each distinct ``word`` of a corpus with its ``occurrences`` and its ``n_tokens``.
 
     The words are dealt out in alphabetical ranges, so that common prefixes meet in one trie.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, trie in _with_trie(batches, vocabulary):
-            tokens, _ = trie.measure(Strings.of(batch["text"]))
+        for batch in small_batches(batches):
+            tokens, _ = model.measure(_pre_tokens(Words.of(Strings.of(batch["text"])).spaced.data))
             yield pa.record_batch([*batch.columns, tokens], ["word", "occurrences", "n_tokens"])
 
     words = F.regexp_extract_all("text", F.lit(f"[^{BLANKS}]+"), 0)
@@ -149,11 +90,10 @@ def count_tokens_by_word(docs: DataFrame, vocabulary: UnigramVocabulary) -> Data
     return counted.repartitionByRange("text").sortWithinPartitions("text").mapInArrow(count, schema)
 
 
-def _with_trie(
-    batches: Iterator[pa.RecordBatch], vocabulary: UnigramVocabulary
-) -> Iterator[tuple[pa.RecordBatch, ScoredTrie]]:
-    trie = None
-    for batch in small_batches(batches):
-        if trie is None or len(trie) > _MOST_NODES:
-            trie = ScoredTrie(vocabulary)
-        yield batch, trie
+def _pre_tokens(spaced_words: np.ndarray) -> Spellings:
+    """Turn the space after each word into the mark before the next."""
+    text = Spellings.of([spaced_words.tobytes().decode(errors="replace")])
+    characters = np.roll(text.characters, 1)
+    starts = np.flatnonzero(characters == ord(" "))
+    characters[starts] = ord(WORD_START)
+    return Spellings(characters, np.append(starts, len(characters)))
