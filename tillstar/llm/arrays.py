@@ -76,6 +76,16 @@ def chained(left: np.ndarray, right: np.ndarray, right_length: int = 1) -> np.nd
     return combined
 
 
+def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash ranges of unsigned 64-bit values, so that equal sequences hash alike anywhere."""
+    powers, inverses = (
+        np.cumprod(np.full(len(values) + 1, pow(HASH_BASE, sign, 1 << 64), np.uint64))
+        for sign in (1, -1)
+    )
+    sums = np.cumulative_sum(values * powers[:-1], include_initial=True)
+    return (sums[ends] - sums[starts]) * inverses[starts]
+
+
 def window_minima(values: np.ndarray, width: int) -> np.ndarray:
     """Return the smallest of every ``width`` consecutive values."""
     covered = 1

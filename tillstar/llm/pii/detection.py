@@ -6,7 +6,7 @@ security numbers, announced names, street addresses, disguised mail addresses an
 numbers.
 """
 
-from bisect import bisect_left
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import partial
 from itertools import accumulate
@@ -17,9 +17,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.llm.arrays import offsets_of
 from tillstar.llm.pii.patterns import KINDS, Span, pattern_spans
 from tillstar.llm.pii.segments import CLUE, lattices
-from tillstar.llm.pii.semi_crf import PLAIN, Lattice, SegmentModel, best_segmentation
+from tillstar.llm.pii.semi_crf import PLAIN, Lattice, SegmentModel
 from tillstar.llm.texts import Strings, id_and_text, on_all_cores, or_empty, per_text
 
 # The log odds by which a segment must beat plain text before the model adds it.
@@ -41,7 +42,7 @@ def fit_span_model(examples: DataFrame, max_examples: int = 5_000) -> SegmentMod
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if rows := [row for example in batch.to_pylist() for row in _labelled(**example)]:
+            if rows := list(_labelled(batch["text"].to_pylist(), batch["spans"].to_pylist())):
                 yield pa.RecordBatch.from_pylist(rows)
 
     sample = examples.select(or_empty(F.col("text")).alias("text"), "spans")
@@ -80,47 +81,60 @@ def redact_personal_data(
     return on_all_cores(docs).withColumn("text", F.coalesce(changed, "text"))
 
 
-def _labelled(text: str, spans: list[dict] | None) -> Iterator[dict]:
-    known = {(span["start"], span["end"]): KINDS.index(span["kind"]) for span in spans or ()}
-    for lattice in lattices(text):
-        kinds = [known.get(borders, PLAIN) for borders in zip(lattice.starts, lattice.ends)]
-        values = (lattice.starts, lattice.ends, lattice.features.ravel(), kinds)
-        yield dict(zip(_LATTICE_COLUMNS, values))
+def _as_one(texts: list[str]) -> tuple[str, list[int]]:
+    """Join texts as lines, so that they are described together, and tell where each begins."""
+    return "\n".join(texts), offsets_of([len(text) + 1 for text in texts]).tolist()
 
 
-def _with_clues(texts: Strings) -> Iterator[tuple[int, str]]:
-    """Yield the texts that can hold a span of either sort, with their positions."""
-    values = texts.to_arrow()
-    for position in np.flatnonzero(pc.match_substring_regex(values, CLUE)).tolist():
-        yield position, values[position].as_py().decode(errors="replace")
+def _labelled(texts: list[str], annotations: list[list[dict] | None]) -> Iterator[dict]:
+    joined, offsets = _as_one(texts)
+    candidates = Lattice.joining(lattices(joined))
+    borders = np.searchsorted(candidates.starts, offsets)
+    for offset, spans, low, high in zip(offsets, annotations, borders, borders[1:]):
+        own = candidates[low:high]
+        starts, ends = own.starts - offset, own.ends - offset
+        known = {(span["start"], span["end"]): KINDS.index(span["kind"]) for span in spans or ()}
+        if kinds := [known.get(segment, PLAIN) for segment in zip(starts, ends)]:
+            yield dict(zip(_LATTICE_COLUMNS, (starts, ends, own.features.ravel(), kinds)))
 
 
-def _spans_of(text: str, model: SegmentModel, caution: float) -> list[tuple[str, int, int, bool]]:
+def _findings(
+    model: SegmentModel, caution: float, batch: Strings
+) -> Iterator[tuple[int, str, list[tuple]]]:
+    """Yield the position, the text and the spans of each text that can hold any."""
+    positions = np.flatnonzero(pc.match_substring_regex(batch.to_arrow(), CLUE))
+    texts = [text.decode(errors="replace") for text in batch.take(positions)]
+    joined, offsets = _as_one(texts)
+    tagged = [[] for _ in texts]
+    for kind, start, end in model.tag(lattices(joined), caution):
+        number = bisect_right(offsets, start) - 1
+        tagged[number].append(Span(KINDS[kind], start - offsets[number], end - offsets[number]))
+    for position, text, spans in zip(positions, texts, tagged):
+        yield position, text, _combined(pattern_spans(text), spans)
+
+
+def _combined(fixed: list[Span], tagged: list[Span]) -> list[tuple[str, int, int, bool]]:
     """Return the spans of the patterns, and those of the model that none of them covers."""
-    fixed = sorted(pattern_spans(text), key=lambda span: span.start)
+    fixed = sorted(fixed, key=lambda span: span.start)
     starts = [span.start for span in fixed]
     reach = [0, *accumulate((span.end for span in fixed), max)]
-    found = [(*span, True) for span in fixed]
-    for lattice in lattices(text):
-        for candidate, kind in best_segmentation(lattice, model.scores(lattice) - caution):
-            span = Span(KINDS[kind], int(lattice.starts[candidate]), int(lattice.ends[candidate]))
-            if reach[bisect_left(starts, span.start + 1)] < span.end:
-                found.append((*span, False))
+    added = [span for span in tagged if reach[bisect_right(starts, span.start)] < span.end]
+    found = [(*span, True) for span in fixed] + [(*span, False) for span in added]
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
 
 
 def _all_spans(model: SegmentModel, caution: float, texts: Strings) -> pa.Array:
-    spans = [[]] * len(texts)
-    for position, text in _with_clues(texts):
-        spans[position] = _spans_of(text, model, caution)
-    return pa.array(spans, pa.list_(_SPAN))
+    found = [[]] * len(texts)
+    for position, _, spans in _findings(model, caution, texts):
+        found[position] = spans
+    return pa.array(found, pa.list_(_SPAN))
 
 
 def _redacted_or_null(model: SegmentModel, caution: float, texts: Strings) -> pa.Array:
     redacted = [None] * len(texts)
-    for position, text in _with_clues(texts):
+    for position, text, spans in _findings(model, caution, texts):
         parts, done = [], 0
-        for kind, start, end, _ in _spans_of(text, model, caution):
+        for kind, start, end, _ in spans:
             if start >= done:
                 parts += [text[done:start], f"[{kind.upper()}]"]
             done = max(done, end)

@@ -1,14 +1,17 @@
 """The segments of a text that could be personal data, each described as a whole."""
 
 import re
+import string
 from bisect import bisect_right
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import islice, repeat
+from types import SimpleNamespace
 
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
-from tillstar.llm.pii.patterns import iban_remainder, pattern_spans
+from tillstar.llm.arrays import offsets_of, range_hashes, ranges, scramble
+from tillstar.llm.pii.patterns import digits_of, iban_remainder, luhn_remainder
 from tillstar.llm.pii.semi_crf import Lattice
 
 # How the access keys of widely used cloud services begin.
@@ -39,24 +42,41 @@ _ROLES = {word: role for role, words in ROLE_WORDS.items() for word in words.spl
 _CLUE = re.compile(CLUE, re.ASCII)
 _TOKEN = re.compile(r"[^\W_]+|\S")
 _LENGTH_CLASSES = (1, 2, 3, 4, 5, 6, 9, 10, 12, 20, 32)
-_CONTEXT_TOKENS = 5
+# Kinds of tokens: lower, title and upper case, digits, mixed, key, and then each mark on its own.
+_KINDS = "aAUdxk" + string.punctuation
+_LINE_BREAK = "\n"
+# Tokens are described a window at a time. A segment needs so many before and after its first.
+_WINDOW, _BEFORE, _AFTER = 8192, 5, MOST_TOKENS + 2
+
+_TRAITS = np.dtype(
+    [
+        *((name, np.uint64) for name in ("word", "shape", "kind", "role")),
+        *((name, np.int64) for name in ("digits", "luhn_even", "luhn_odd")),
+        *((name, bool) for name in ("is_alnum", "opens", "is_plain", "is_large", "opens_account")),
+    ]
+)
 
 
 def lattices(text: str) -> Iterator[Lattice]:
-    """Yield the candidate segments of each line that has a clue."""
+    """Yield the candidate segments of a text in parts of bounded size, in order of their starts."""
+    clues = np.fromiter((clue.end() - 1 for clue in _CLUE.finditer(text)), np.int64)
+    tokens, window = _tokens_of_lines(text, clues), []
+    while fresh := list(islice(tokens, _WINDOW)):
+        window = window[-_BEFORE - _AFTER :] + fresh
+        yield _Window(text, window, clues).lattice()
+
+
+def _tokens_of_lines(text: str, clues: np.ndarray) -> Iterator[tuple[str, int]]:
+    """Yield the tokens of the lines with clues: runs of letters and digits, and single marks."""
     line_end = 0
-    while clue := _CLUE.search(text, line_end):
-        line_start = text.rfind("\n", 0, clue.start()) + 1
-        line_end = text.find("\n", clue.end()) % (len(text) + 1)
-        line = _Line(text, line_start, line_end)
-        if segments := list(line.segments()):
-            described = (feature for segment in segments for feature in line.describe(*segment))
-            hashes = np.fromiter(map(xxh3_64_intdigest, map(str.encode, described)), np.uint64)
-            yield Lattice(
-                np.array([line.starts[first] for first, _ in segments]),
-                np.array([line.ends[last] for _, last in segments]),
-                hashes.view(np.int64).reshape(len(segments), -1),
-            )
+    yield from repeat((_LINE_BREAK, -2), _BEFORE)
+    for clue in clues.data:
+        if clue >= line_end:
+            line_end = text.find(_LINE_BREAK, clue) % (len(text) + 1)
+            tokens = _TOKEN.finditer(text, text.rfind(_LINE_BREAK, 0, clue) + 1, line_end)
+            yield from ((token[0], token.start()) for token in tokens)
+            yield from repeat((_LINE_BREAK, -2), 2)
+    yield from repeat((_LINE_BREAK, -2), _AFTER)
 
 
 def _shape(token: str) -> str:
@@ -71,77 +91,147 @@ def _shape(token: str) -> str:
     return token
 
 
-class _Line:
-    """The tokens of a line: runs of letters and digits, and single other characters."""
-
-    def __init__(self, text: str, start: int, end: int):
-        matches = list(_TOKEN.finditer(text, start, end))
-        self._text = text
-        self._tokens = [match[0] for match in matches]
-        self.starts, self.ends = zip(*(match.span() for match in matches))
-        self._after_gap = [True, *(a < b for a, b in zip(self.ends, self.starts[1:])), True]
-        clues = _CLUE.finditer(text, start, end)
-        self._clues = sorted({bisect_right(self.starts, clue.end() - 1) - 1 for clue in clues})
-
-    def segments(self) -> Iterator[tuple[int, int]]:
-        """Yield the first and last token of all segments of bounded length that hold a clue."""
-        tokens, done = self._tokens, 0
-        for clue in self._clues:
-            for first in range(max(done, clue - MOST_TOKENS + 1), clue + 1):
-                if not (tokens[first].isalnum() or tokens[first] in "+("):
-                    continue
-                words = 1
-                for last in range(first, min(first + MOST_TOKENS, len(tokens))):
-                    words += last > first and self._after_gap[last]
-                    if words > MOST_WORDS:
-                        break
-                    if last >= clue and tokens[last].isalnum():
-                        yield first, last
-            done = clue + 1
-
-    def describe(self, first: int, last: int) -> tuple[str, ...]:
-        """Name the features of a segment: its form, its checks, and what stands around it."""
-        content = self._text[self.starts[first] : self.ends[last]]
-        shapes = [_shape(token) for token in self._tokens[first : last + 1]]
-        gaps = ["", *(" " * gap for gap in self._after_gap[first + 1 : last + 1])]
-        form = "".join(gap + shape for gap, shape in zip(gaps, shapes))
-        rough = "".join(gap + shape[0] for gap, shape in zip(gaps, shapes))
-        words, rough_words = form.split(), rough.split()
-        outline = " ".join(word for word, _ in groupby(rough_words))
-        passed = [span.kind for span in pattern_spans(content) if span[1:] == (0, len(content))]
-        checks = f"{passed} {iban_remainder(content) == 1}"
-        left, right = self._attached(first, -1), self._attached(last, 1)
-        before = self._tokens[max(first - _CONTEXT_TOKENS, 0) : first]
-        lead = [token.lower() for token in before if token.isalnum()][-2:]
-        cue = next((_ROLES[word] for word in reversed(lead) if word in _ROLES), "")
-        return (
-            "any",
-            f"form {form}",
-            f"rough {rough}",
-            f"outline {outline}",
-            f"first word {words[0]} {len(words) > 1}",
-            f"last word {words[-1]} {len(words) > 1}",
-            f"first token {self._tokens[first].lower()}",
-            f"last token {self._tokens[last].lower()}",
-            f"plain words {sum(word.strip('.,') in ('a', 'A', 'U') for word in words)}",
-            f"marks {sorted({shape for shape in shapes if not shape.isalnum()})}",
-            f"longest {max(self._tokens[first : last + 1], key=len).isalpha()} {len(words)}",
-            f"checks {checks}",
-            f"checked form {checks} {form}",
-            f"left {left}",
-            f"right {right}",
-            f"whole {not any(map(str.isalnum, left + right))} {checks}",
-            f"next {[_shape(token) for token in self._tokens[last + 1 : last + 2]]} {shapes[-1]}",
-            f"previous {[_shape(token) for token in before[-1:]]} {shapes[0]}",
-            f"lead {lead[-1:]}",
-            f"cue {cue}",
-            f"cued outline {cue} {outline}",
+def _kind_bits(kinds: str) -> int:
+    return sum(1 << _KINDS.find(kind) + 1 for kind in kinds)
+
+
+def _traits(token: str) -> tuple:
+    shape, role = _shape(token), _ROLES.get(token.lower())
+    digits = digits_of(token) if shape[0] == "d" else []
+    return (
+        xxh3_64_intdigest(token.lower().encode()),
+        xxh3_64_intdigest(shape.encode()),
+        _kind_bits(shape[0]),
+        xxh3_64_intdigest(role.encode()) if role else 0,
+        len(digits),
+        luhn_remainder(digits) if digits else 0,
+        luhn_remainder([*digits, 0]) if digits else 0,
+        token.isalnum(),
+        token.isalnum() or token in "+(",
+        shape in ("a", "A", "U"),
+        (len(digits), digits) > (3, [2, 5, 5]),
+        shape[0] == "x" and token[:2].isupper() and token[2:4].isdigit(),
+    )
+
+
+class _Window:
+    """Consecutive tokens, and the segments from ``first`` to ``last`` that begin among them.
+
+    A segment begins and ends with letters or digits, unless it opens with a plus or a parenthesis.
+    A *word* is a run of tokens with no space between them.
+    """
+
+    def __init__(self, text: str, window: list[tuple[str, int]], clues: np.ndarray):
+        spellings, starts = zip(*window)
+        numbers = {token: number for number, token in enumerate(dict.fromkeys(spellings))}
+        traits = np.array(list(map(_traits, numbers)), _TRAITS)
+        codes = np.fromiter(map(numbers.get, spellings), np.int64)
+        self._text, self._starts = text, np.array(starts)
+        self._ends = self._starts + np.fromiter(map(len, spellings), np.int64)
+        self._tokens = SimpleNamespace(**{name: traits[name][codes] for name in _TRAITS.names})
+        self._attached = self._starts == np.roll(self._ends, 1)
+        self._word = np.cumsum(~self._attached) - 1
+        self._word_borders = np.append(np.flatnonzero(~self._attached), len(window))
+        self._first, self._last = self._segments(clues)
+
+    def lattice(self) -> Lattice:
+        """Hash the features of every segment, each a tuple of values."""
+        features = []
+        for template, values in enumerate(self._features(), 1):
+            features.append(np.full(len(self._first), template, np.uint64))
+            for value in values:
+                features[-1] = scramble(features[-1]) + value.astype(np.uint64)
+        hashes = np.column_stack(features).view(np.int64)
+        return Lattice(self._starts[self._first], self._ends[self._last], hashes)
+
+    def _segments(self, clues: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """List the segments of bounded length that lie in one line and hold a clue."""
+
+        def next_where(marked: np.ndarray) -> np.ndarray:
+            places = np.append(np.flatnonzero(marked), len(marked))
+            return places[np.searchsorted(places, first)]
+
+        first = _BEFORE + np.flatnonzero(self._tokens.opens[_BEFORE:-_AFTER])
+        clue = next_where(np.searchsorted(clues, self._starts) < np.searchsorted(clues, self._ends))
+        words_end = self._word_borders.take(self._word[first] + MOST_WORDS, mode="clip")
+        end = np.minimum.reduce([first + MOST_TOKENS, words_end, next_where(self._starts < 0)])
+        choices = np.maximum(end - clue, 0)
+        first, last = np.repeat(first, choices), ranges(clue, choices)
+        closes = self._tokens.is_alnum[last]
+        return first[closes], last[closes]
+
+    def _features(self) -> list[tuple[np.ndarray, ...]]:
+        """Describe each segment by its form, its checks, and what stands around it."""
+        tokens, first, last = self._tokens, self._first, self._last
+        words = self._word[last] - self._word[first] + 1
+        first_word = first, np.minimum(last, self._word_borders[self._word[first] + 1] - 1)
+        last_word = np.maximum(first, self._word_borders[self._word[last]]), last
+        kinds = np.bitwise_or.reduceat(tokens.kind, np.column_stack([first, last + 1]).ravel())[::2]
+        form, checks = self._form(tokens.shape, first, last), self._checks(kinds)
+        outline = kinds, self._form(tokens.kind, *first_word), self._form(tokens.kind, *last_word)
+        stands_alone = np.bincount(self._word, tokens.is_alnum)[self._word] == 1
+        plain_words = self._total(tokens.is_plain & stands_alone)
+        left, right = self._touching(first, -1), self._touching(last, 1)
+        cuts_a_word = (np.bitwise_or.reduce([*left, *right]) & _kind_bits("aAUdxk")) > 0
+        lead, cue = self._lead()
+        return [
+            (),
+            (form,),
+            (self._form(tokens.kind, first, last),),
+            outline,
+            (self._form(tokens.shape, *first_word), words > 1),
+            (self._form(tokens.shape, *last_word), words > 1),
+            (tokens.word[first],),
+            (tokens.word[last],),
+            (plain_words,),
+            (plain_words, words),
+            (kinds,),
+            checks,
+            (*checks, form),
+            (*checks, cuts_a_word),
+            left,
+            right,
+            (tokens.shape[first - 1], tokens.shape[first]),
+            (tokens.shape[last], tokens.shape[last + 1]),
+            (lead,),
+            (cue,),
+            (cue, *outline),
+        ]
+
+    def _total(self, values: np.ndarray) -> np.ndarray:
+        sums = offsets_of(values)
+        return sums[self._last + 1] - sums[self._first]
+
+    def _form(self, trait: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """Hash a trait of consecutive tokens together with the spaces between them."""
+        spaced = scramble(scramble(trait) + self._attached)
+        return scramble(trait[first]) + range_hashes(spaced, first + 1, last + 1)
+
+    def _checks(self, kinds: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Tell whether the numbers could be a card, an account, a phone or an IP address."""
+        tokens, digits = self._tokens, self._total(self._tokens.digits)
+        odd = np.cumsum(tokens.digits) % 2 == 1
+        luhn = np.where(
+            odd[self._last],
+            self._total(np.where(odd, tokens.luhn_even, tokens.luhn_odd)),
+            self._total(np.where(odd, tokens.luhn_odd, tokens.luhn_even)),
         )
-
-    def _attached(self, token: int, direction: int) -> str:
-        """Return the kinds of up to two tokens that touch a segment's end with no space between."""
-        kinds = ""
-        while len(kinds) < 2 and not self._after_gap[token + (direction > 0)]:
-            token += direction
-            kinds += _shape(self._tokens[token])[0]
-        return kinds
+        only_digits = kinds | _kind_bits("d-") == _kind_bits("d-")
+        card = only_digits & (12 <= digits) & (digits <= 19) & (luhn % 10 == 0)
+        account = tokens.opens_account[self._first]
+        borders = zip(self._starts[self._first[account]], self._ends[self._last[account]])
+        account[account] = [iban_remainder(self._text[start:end]) == 1 for start, end in borders]
+        return card, account, (9 <= digits) & (digits <= 15), self._total(tokens.is_large) == 0
+
+    def _touching(self, token: np.ndarray, direction: int) -> tuple[np.ndarray, np.ndarray]:
+        """Return the kinds of the next two tokens, as far as no space comes between; else 0."""
+        beside = token + direction, token + 2 * direction
+        return tuple(self._tokens.kind[n] * (self._word[n] == self._word[token]) for n in beside)
+
+    def _lead(self) -> tuple[np.ndarray, np.ndarray]:
+        """Return the word shortly before each segment, and its role or that of the one before."""
+        tokens, places = self._tokens, np.arange(len(self._starts))
+        latest = np.maximum.accumulate(places * (tokens.is_alnum | (self._starts < 0)))
+        near = np.maximum(latest[self._first - 1], self._first - _BEFORE + 1)
+        far = np.maximum(latest[near - 1], self._first - _BEFORE)
+        return tokens.word[near], np.where(tokens.role[near], tokens.role[near], tokens.role[far])

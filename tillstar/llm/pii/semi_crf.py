@@ -5,7 +5,7 @@ score is the sum of its segments' scores, each from features of the whole segmen
 over the segment borders sum over all segmentations for training, and find the best for tagging.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,6 +26,13 @@ class Lattice:
     ends: np.ndarray
     features: np.ndarray
 
+    @classmethod
+    def joining(cls, parts: Iterable["Lattice"]) -> "Lattice":
+        return cls(*map(np.concatenate, zip(*(vars(part).values() for part in parts))))
+
+    def __getitem__(self, chosen: np.ndarray | slice) -> "Lattice":
+        return type(self)(self.starts[chosen], self.ends[chosen], self.features[chosen])
+
 
 @dataclass(frozen=True)
 class SegmentModel:
@@ -65,6 +72,12 @@ class SegmentModel:
         weights = minimize(objective, shape[0] * shape[1], penalty=0.1, tolerance=2e-2)
         return cls(features, weights.reshape(shape))
 
+    def tag(self, parts: Iterable[Lattice], caution: float) -> Iterator[tuple[int, int, int]]:
+        """Yield the kind, start and end of the best segments, each charged ``caution``."""
+        lattice = Lattice.joining(part[self.scores(part).max(axis=1) > caution] for part in parts)
+        for candidate, kind in best_segmentation(lattice, self.scores(lattice) - caution):
+            yield int(kind), int(lattice.starts[candidate]), int(lattice.ends[candidate])
+
     def scores(self, lattice: Lattice) -> np.ndarray:
         """Return the score of each candidate (rows) as each kind (columns)."""
         return sum(self.weights[column] for column in _rows_of(self.features, lattice.features).T)
