@@ -51,6 +51,12 @@ def test_of_repeated_rows_one_stays_and_null_ids_come_last(spark):
     assert removal(spark, rows) == brute_force(rows, 20)
 
 
+def test_parcels_that_go_through_relays_give_the_same(spark, monkeypatch):
+    monkeypatch.setattr("tillstar.llm.parcels.MOST_DIRECT_ADDRESSES", 2)
+    rows = repetitive_rows(seed=1)
+    assert removal(spark, rows, block_bytes=25_000) == brute_force(rows, 20)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, ""), (3, " ")]])
 def test_no_words(spark, rows):
     assert removal(spark, rows) == brute_force(rows, 20)

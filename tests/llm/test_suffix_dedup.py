@@ -60,6 +60,12 @@ def test_repeated_and_null_ids(spark):
     assert removal(spark, rows) == brute_force(rows, 50)
 
 
+def test_parcels_that_go_through_relays_give_the_same(spark, monkeypatch):
+    monkeypatch.setattr("tillstar.llm.parcels.MOST_DIRECT_ADDRESSES", 2)
+    rows = repetitive_rows(seed=1)
+    assert removal(spark, rows, block_bytes=25_000) == brute_force(rows, 50)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_no_text(spark, rows):
     assert removal(spark, rows) == brute_force(rows, 50)

@@ -15,11 +15,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tillstar.llm.arrays import inside, runs, scramble, window_hashes, window_minima
-from tillstar.llm.blocks import Block, Blocks, Parcels
+from tillstar.llm.blocks import Block, Blocks
+from tillstar.llm.parcels import Parcels, Records
 
 # An anchor is known by its bucket and a tag. A clash of tags only lets needless windows through.
-_COUNTS = Parcels({"tag": np.uint32, "count": np.uint16})
-_SHARED = Parcels({"tag": np.uint32, "crowded": np.bool_})
+_COUNTS = Parcels(tag=pa.uint32(), count=pa.uint16())
+_SHARED = Parcels(tag=pa.uint32(), crowded=pa.bool_())
 _TAG_BITS = 32
 # Hashing this many windows at a time keeps the arrays in the processor's cache.
 _WINDOWS_PER_STEP = 1 << 15
@@ -86,22 +87,21 @@ def shared_anchors(
     """
     buckets = blocks.count
 
-    def count_in_block(block: Block) -> pa.Table:
+    def count_in_block(block: Block) -> Records:
         keys = np.sort(stretches_of(block).keys(buckets))
         first, counts = runs(keys)
         counts = np.minimum(counts, np.iinfo(np.uint16).max)
-        return _COUNTS.pack(block.number, keys[first] >> _TAG_BITS, tag=keys[first], count=counts)
+        return {"address": keys[first] >> _TAG_BITS, "tag": keys[first], "count": counts}
 
-    def add_up(bucket: int, parcels: pa.Table) -> pa.Table:
+    def add_up(parcels: pa.Table) -> Records:
         seen = _COUNTS.unpack(parcels)
         order = np.argsort(seen.tag)
         first, sizes = runs(seen.tag[order])
         totals = np.repeat(np.add.reduceat(seen.count[order], first, dtype=np.int64), sizes)
         shared, totals = order[totals > 1], totals[totals > 1]
-        crowded = totals > crowd
-        return _SHARED.pack(bucket, seen.sender[shared], tag=seen.tag[shared], crowded=crowded)
+        return {"address": seen.sender[shared], "tag": seen.tag[shared], "crowded": totals > crowd}
 
-    return blocks.gather(blocks.visit(count_in_block, _COUNTS.schema), add_up, _SHARED.schema)
+    return blocks.gather(blocks.visit(count_in_block, _COUNTS), add_up, _SHARED)
 
 
 def keep_shared(

@@ -1,24 +1,23 @@
-"""A corpus dealt into blocks of a few megabytes that exchange packed records through shuffles.
+"""A corpus dealt into blocks of a few megabytes that exchange records through shuffles.
 
 Substring search makes a record for every few bytes of text, which is too many to shuffle as rows.
-Each block combines its equal records, so no key sends more than one record per block, and packs
-all that go to one place into a single row, a *parcel*.
+Each block combines its equal records, so no key sends more than one record per block, and sends
+them in parcels to numbered *buckets*, which answer in the same way.
 
 A document's block follows from its content and a block is sorted, so a task that is run again sees
 the same positions. A plan may visit the blocks many times; Spark shuffles their text only once.
 """
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
-from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
 
-from tillstar.llm.arrays import runs
+from tillstar.llm.parcels import PARCEL_ROWS, Parcels, relay_span
 from tillstar.llm.texts import Strings, id_and_text
 from tillstar.session import shuffle_partitions
 
@@ -35,51 +34,18 @@ class Block:
     texts: Strings
 
     @classmethod
-    def of(cls, key: tuple, rows: pa.Table) -> "Block":
+    def of(cls, number: int, rows: pa.Table) -> "Block":
         rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         ranks = rows["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()
-        return cls(key[0].as_py(), rows["doc_id"], ranks, Strings.of(rows["text"]))
-
-
-@dataclass(frozen=True)
-class Parcels:
-    """A kind of record, given by the types of its fields. The first must be a number."""
-
-    fields: Mapping[str, type]
-
-    @property
-    def schema(self) -> str:
-        return ", ".join(["address int", "sender int", *(f"{name} binary" for name in self.fields)])
-
-    def pack(self, sender: int, addresses: np.ndarray, **values: np.ndarray | Strings) -> pa.Table:
-        """Make one row per address. Strings travel as their bytes, without their lengths."""
-        order = np.argsort(addresses, kind="stable")
-        starts, _ = runs(addresses[order])
-        borders = np.append(starts, len(order))
-        columns = {
-            "address": addresses[order[starts]].astype(np.int32),
-            "sender": np.full(len(starts), sender, np.int32),
-        }
-        for name, kind in self.fields.items():
-            field = values[name].take(order)
-            if isinstance(field, Strings):
-                packed = Strings(field.data, field.offsets[borders])
-            else:
-                packed = Strings(field.astype(kind).view(np.uint8), borders * kind().itemsize)
-            columns[name] = packed.to_arrow().cast(pa.binary())
-        return pa.table(columns)
-
-    def unpack(self, parcels: pa.Table) -> SimpleNamespace:
-        """Return an array for each field, and the ``sender`` of each record."""
-        packed = {name: Strings.of(parcels[name]) for name in self.fields}
-        first, kind = next(iter(self.fields.items()))
-        senders = np.repeat(parcels["sender"].to_numpy(), packed[first].lengths // kind().itemsize)
-        fields = {name: packed[name].data.view(kind) for name, kind in self.fields.items()}
-        return SimpleNamespace(sender=senders, **fields)
+        return cls(number, rows["doc_id"], ranks, Strings.of(rows["text"]))
 
 
 class Blocks:
-    """The blocks of a corpus. Blocks, and the buckets that they write to, count from 0."""
+    """The ``count`` blocks of a corpus, and as many buckets, both numbered from 0.
+
+    The ``output`` of a step is either a schema, for work that returns a table of rows, or a kind of
+    :class:`Parcels`, for work that returns records. *Mail* is any rows that have an ``address``.
+    """
 
     def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES):
         docs = id_and_text(docs)
@@ -89,26 +55,36 @@ class Blocks:
         home = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count)).cast("int")
         self._docs = docs.withColumn("address", home).repartitionById(self._tasks, "address")
 
-    def visit(self, work: Callable[[Block], pa.Table], schema: str) -> DataFrame:
-        """Run ``work`` on every block."""
-        return self._grouped().applyInArrow(lambda key, rows: work(Block.of(key, rows)), schema)
+    def visit(self, work: Callable, output: str | Parcels) -> DataFrame:
+        """Run ``work(block)`` on every block."""
+        return self._run(self._grouped(), lambda number, rows: work(Block.of(number, rows)), output)
 
-    def deliver(
-        self, mail: DataFrame, work: Callable[[Block, pa.Table], pa.Table], schema: str
-    ) -> DataFrame:
-        """Run ``work`` on every block, with the rows of ``mail`` that have it as ``address``."""
-        return (
-            self._grouped()
-            .cogroup(self._by_address(mail))
-            .applyInArrow(lambda key, rows, received: work(Block.of(key, rows), received), schema)
-        )
-
-    def gather(
-        self, mail: DataFrame, work: Callable[[int, pa.Table], pa.Table], schema: str
+    def deliver(self, mail: DataFrame, work: Callable, output: str | Parcels) -> DataFrame:
+        """Run ``work(block, its mail)`` on every block."""
+        both = self._grouped().cogroup(self._by_address(mail))
+        return self._run(both, lambda number, rows, got: work(Block.of(number, rows), got), output)
+
+    def gather(self, mail: DataFrame, work: Callable, output: str | Parcels) -> DataFrame:
+        """Run ``work(its mail)`` on every bucket."""
+        return self._run(self._by_address(mail), lambda _, got: work(got), output)
+
+    def _run(
+        self, groups: GroupedData | PandasCogroupedOps, work: Callable, output: str | Parcels
     ) -> DataFrame:
-        """Run ``work`` on every bucket: an ``address`` of ``mail`` and its rows."""
-        buckets = self._by_address(mail)
-        return buckets.applyInArrow(lambda key, received: work(key[0].as_py(), received), schema)
+        span, is_mail = relay_span(self.count), isinstance(output, Parcels)
+
+        def run(key: tuple, *tables: pa.Table) -> pa.Table:
+            number = key[0].as_py()
+            result = work(number, *tables)
+            return output.pack(number, result, span) if is_mail else result
+
+        # Spark counts a function's parameters to tell whether it takes the key.
+        schema = PARCEL_ROWS if is_mail else output
+        if isinstance(groups, GroupedData):
+            results = groups.applyInArrow(lambda key, rows: run(key, rows), schema)
+        else:
+            results = groups.applyInArrow(lambda key, rows, mail: run(key, rows, mail), schema)
+        return output.relay(results, span) if is_mail else results
 
     def _grouped(self) -> GroupedData:
         # Fresh column identities let the blocks meet mail that was derived from them.

@@ -25,20 +25,19 @@ from xxhash import xxh32_intdigest
 
 from tillstar.llm.anchors import Stretches, anchored_stretches, keep_shared, shared_anchors
 from tillstar.llm.arrays import chained, owners, ranges, runs, scramble, window_hashes
-from tillstar.llm.blocks import BLOCK_BYTES, Block, Blocks, Parcels
+from tillstar.llm.blocks import BLOCK_BYTES, Block, Blocks
+from tillstar.llm.parcels import Parcels, Records
 from tillstar.llm.texts import SPANS, Words, merge_spans, spans_by_text
 
 # A way through a node: the words on either side, and where and how often a block takes it.
 _CROSSINGS = Parcels(
-    {
-        "node": np.uint64,
-        "before": np.uint32,
-        "after": np.uint32,
-        "rank": np.int64,
-        "position": np.uint32,
-        "count": np.uint8,
-        "forks": np.bool_,
-    }
+    node=pa.uint64(),
+    before=pa.uint32(),
+    after=pa.uint32(),
+    rank=pa.int64(),
+    position=pa.uint32(),
+    count=pa.uint8(),
+    forks=pa.bool_(),
 )
 _NO_WORD = 0
 _EDGE = ["node", "word"]
@@ -65,7 +64,7 @@ def remove_repeated_passages(
     blocks, width = Blocks(docs, block_bytes), window - 1
     shared = shared_anchors(blocks, lambda block: _Walks.of(block).stretches(width))
     send = partial(_send_crossings, width, blocks.count)
-    crossings = blocks.deliver(shared, send, _CROSSINGS.schema)
+    crossings = blocks.deliver(shared, send, _CROSSINGS)
     leaving = blocks.gather(crossings, partial(_edges_at_junctions, "after"), _EDGES)
     entering = blocks.gather(crossings, partial(_edges_at_junctions, "before"), _EDGES)
 
@@ -117,7 +116,7 @@ class _Walks:
         return np.where(within, self.symbols.take(positions, mode="clip"), _NO_WORD)
 
 
-def _send_crossings(width: int, buckets: int, block: Block, shared: pa.Table) -> pa.Table:
+def _send_crossings(width: int, buckets: int, block: Block, shared: pa.Table) -> Records:
     """Address each distinct way through a node that may repeat to the node's bucket.
 
     A node with several ways in one block is known to be a junction. One of them tells its bucket,
@@ -137,20 +136,19 @@ def _send_crossings(width: int, buckets: int, block: Block, shared: pa.Table) ->
     first_way, way_counts = runs(nodes[chosen])
     routes = scramble(nodes[chosen] ^ ways[chosen])
     routes[first_way] = nodes[chosen[first_way]]
-    return _CROSSINGS.pack(
-        block.number,
-        routes % np.uint64(buckets),
-        node=nodes[chosen],
-        before=before[chosen],
-        after=after[chosen],
-        rank=block.ranks[docs[chosen]],
-        position=positions[chosen],
-        count=np.minimum(counts, 2),
-        forks=np.repeat(way_counts > 1, way_counts),
-    )
+    return {
+        "address": routes % np.uint64(buckets),
+        "node": nodes[chosen],
+        "before": before[chosen],
+        "after": after[chosen],
+        "rank": block.ranks[docs[chosen]],
+        "position": positions[chosen],
+        "count": np.minimum(counts, 2),
+        "forks": np.repeat(way_counts > 1, way_counts),
+    }
 
 
-def _edges_at_junctions(side: str, _bucket: int, parcels: pa.Table) -> pa.Table:
+def _edges_at_junctions(side: str, parcels: pa.Table) -> pa.Table:
     """List the edges that leave junctions (side ``after``) or enter them (``before``)."""
     got = _CROSSINGS.unpack(parcels)
     order = np.argsort(got.node)

@@ -19,21 +19,20 @@ from xxhash import xxh3_64_intdigest
 
 from tillstar.llm.anchors import Stretches, anchored_stretches, keep_shared, shared_anchors
 from tillstar.llm.arrays import batch_bounds, offsets_of, owners, ranges, runs
-from tillstar.llm.blocks import BLOCK_BYTES, Block, Blocks, Parcels
+from tillstar.llm.blocks import BLOCK_BYTES, Block, Blocks
 from tillstar.llm.bwt import smallest_label_per_window
+from tillstar.llm.parcels import Parcels, Records
 from tillstar.llm.texts import SPANS, Strings, merge_spans, spans_by_text
 
 _FRAGMENTS = Parcels(
-    {
-        "start": np.uint32,
-        "count": np.uint8,
-        "rank": np.int64,
-        "tag": np.uint16,
-        "is_copy": np.bool_,
-        "content": np.uint8,
-    }
+    start=pa.uint32(),
+    count=pa.uint8(),
+    rank=pa.int64(),
+    tag=pa.uint16(),
+    is_copy=pa.bool_(),
+    content=pa.binary(),
 )
-_REPEATS = Parcels({"start": np.uint32, "count": np.uint32})
+_REPEATS = Parcels(start=pa.uint32(), count=pa.uint8())
 _RESULT = f"doc_id bigint, n_bytes bigint, kept binary, removed {SPANS}"
 # A shard is indexed in parts of about this size, which stay in the processor's cache.
 _INDEX_BYTES = 1 << 16
@@ -58,8 +57,8 @@ def remove_repeated_bytes(
     blocks = Blocks(docs, block_bytes)
     shared = shared_anchors(blocks, partial(_stretches, min_length), crowd)
     send = partial(_send_fragments, min_length, blocks.count)
-    fragments = blocks.deliver(shared, send, _FRAGMENTS.schema)
-    repeats = blocks.gather(fragments, partial(_search_shard, min_length), _REPEATS.schema)
+    fragments = blocks.deliver(shared, send, _FRAGMENTS)
+    repeats = blocks.gather(fragments, partial(_search_shard, min_length), _REPEATS)
     return blocks.deliver(repeats, partial(_cut_out, min_length), _RESULT)
 
 
@@ -67,7 +66,7 @@ def _stretches(width: int, block: Block) -> Stretches:
     return anchored_stretches(block.texts.data, block.texts.offsets, width, split_periodic=False)
 
 
-def _send_fragments(width: int, shards: int, block: Block, shared: pa.Table) -> pa.Table:
+def _send_fragments(width: int, shards: int, block: Block, shared: pa.Table) -> Records:
     """Address the text of every stretch that may repeat to the shard of its anchor.
 
     Of equal fragments in the block, only the first document's carry their text. A crowded anchor
@@ -84,16 +83,15 @@ def _send_fragments(width: int, shards: int, block: Block, shared: pa.Table) ->
 
     contents = _contents(block, originals, width)
     sent, padding = originals + copies, len(copies.start)
-    return _FRAGMENTS.pack(
-        block.number,
-        np.pad(originals.buckets(shards), (0, padding), constant_values=block.number),
-        start=sent.start,
-        count=sent.count,
-        rank=block.ranks[owners(block.texts.offsets, sent.start)],
-        tag=sent.tags(),
-        is_copy=np.arange(len(sent.start)) >= len(contents),
-        content=Strings(contents.data, np.pad(contents.offsets, (0, padding), "edge")),
-    )
+    return {
+        "address": np.pad(originals.buckets(shards), (0, padding), constant_values=block.number),
+        "start": sent.start,
+        "count": sent.count,
+        "rank": block.ranks[owners(block.texts.offsets, sent.start)],
+        "tag": sent.tags(),
+        "is_copy": np.arange(len(sent.start)) >= len(contents),
+        "content": Strings(contents.data, np.pad(contents.offsets, (0, padding), "edge")),
+    }
 
 
 def _cut_up(stretches: Stretches, most: int) -> Stretches:
@@ -126,23 +124,21 @@ def _smallest_per_code(values: np.ndarray, codes: np.ndarray, size: int) -> np.n
     return smallest
 
 
-def _search_shard(width: int, shard: int, parcels: pa.Table) -> pa.Table:
+def _search_shard(width: int, parcels: pa.Table) -> Records:
     """Tell every block which of its windows also start in a document with a smaller id."""
     got = _FRAGMENTS.unpack(parcels)
     copies, originals = np.flatnonzero(got.is_copy), np.flatnonzero(~got.is_copy)
-    contents = Strings(got.content, offsets_of(got.count[originals].astype(np.int64) + width - 1))
     found = [(got.sender[copies], got.start[copies], got.count[copies])]
 
-    by_tag = np.argsort(got.tag[originals], kind="stable")
-    first, sizes = runs(got.tag[originals[by_tag]])
-    borders = offsets_of(sizes)
-    for low, high in batch_bounds(np.add.reduceat(contents.lengths[by_tag], first), _INDEX_BYTES):
+    by_tag = originals[np.argsort(got.tag[originals], kind="stable")]
+    first, sizes = runs(got.tag[by_tag])
+    borders, tag_bytes = offsets_of(sizes), np.add.reduceat(got.content.lengths[by_tag], first)
+    for low, high in batch_bounds(tag_bytes, _INDEX_BYTES):
         part = by_tag[borders[low] : borders[high]]
-        records = originals[part]
-        fragment, skipped, count = _repeated_windows(contents.take(part), got.rank[records], width)
-        found.append((got.sender[records[fragment]], got.start[records[fragment]] + skipped, count))
+        fragment, skipped, count = _repeated_windows(got.content.take(part), got.rank[part], width)
+        found.append((got.sender[part[fragment]], got.start[part[fragment]] + skipped, count))
     senders, starts, counts = map(np.concatenate, zip(*found))
-    return _REPEATS.pack(shard, senders, start=starts, count=counts)
+    return {"address": senders, "start": starts, "count": counts}
 
 
 def _repeated_windows(fragments: Strings, ranks: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
