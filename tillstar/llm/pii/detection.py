@@ -21,6 +21,7 @@ from tillstar.llm.arrays import offsets_of
 from tillstar.llm.pii.patterns import KINDS, Span, pattern_spans
 from tillstar.llm.pii.segments import CLUE, lattices
 from tillstar.llm.pii.semi_crf import PLAIN, Lattice, SegmentModel
+from tillstar.llm.samples import lowest_draws
 from tillstar.llm.texts import Strings, id_and_text, on_all_cores, or_empty, per_text
 
 # The log odds by which a segment must beat plain text before the model adds it.
@@ -46,7 +47,7 @@ def fit_span_model(examples: DataFrame, max_examples: int = 5_000) -> SegmentMod
                 yield pa.RecordBatch.from_pylist(rows)
 
     sample = examples.select(or_empty(F.col("text")).alias("text"), "spans")
-    sample = sample.orderBy(F.xxhash64("text")).limit(max_examples)
+    sample = lowest_draws(sample, F.xxhash64("text"), max_examples)
     schema = ", ".join(f"{name} array<bigint>" for name in _LATTICE_COLUMNS)
     cores = examples.sparkSession.sparkContext.defaultParallelism
     described = sample.repartition(cores).mapInArrow(describe, schema).toArrow()

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillstar.llm.pii.patterns import KINDS, Span, digits_of, iban_remainder, luhn_remainder
 from tillstar.llm.pii.segments import KEY_PREFIXES, ROLE_WORDS
+from tillstar.llm.samples import lowest_draws
 from tillstar.llm.texts import id_and_text
 
 # Formats. Each # is a digit, and a name in braces is drawn by _draw_part.
@@ -90,10 +91,9 @@ def made_up_examples(docs: DataFrame, count: int = 1_500, seed: int = 0) -> Data
 
     A small corpus is sampled again and again, and an empty one is replaced by plain English.
     """
-    rows = id_and_text(docs)
-    draw = F.xxhash64(F.lit(seed), "doc_id", "text")
-    sample = rows.select(draw.alias("draw"), F.left("text", F.lit(_EXCERPT_CHARACTERS)))
-    excerpts = [excerpt for _, excerpt in sample.orderBy("draw").limit(count).collect()] or [""]
+    sample = lowest_draws(id_and_text(docs), F.xxhash64(F.lit(seed), "doc_id", "text"), count)
+    beginnings = sample.select(F.left("text", F.lit(_EXCERPT_CHARACTERS))).collect()
+    excerpts = [excerpt for (excerpt,) in beginnings] or [""]
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from tillstar.llm.arrays import offsets_of, runs
 from tillstar.llm.chain_crf import fit_chain, forward_backward
 from tillstar.llm.line_features import FEATURE_COUNT, Lines, in_context
+from tillstar.llm.samples import lowest_draws
 from tillstar.llm.texts import Strings, id_and_text, on_all_cores, per_text
+from tillstar.scratch import spool
 
 THRESHOLD = 0.3
 _PENALTY = 3.0
@@ -60,14 +62,13 @@ def fit_quality_model(
     Null labels and null ids are ignored, and conflicting labels go by their majority, with 1 on a
     tie. Without any labelled text, the model scores everything 0.5.
     """
-    chosen = (
+    labelled = spool(
         labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
         .groupBy("doc_id")
         .agg((F.avg("quality") >= 0.5).cast("int").alias("label"))
         .join(docs.select("doc_id"), "doc_id", "semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_documents)
     )
+    chosen = lowest_draws(labelled, F.xxhash64("doc_id"), max_documents)
     described = per_text(_describe, _DESCRIBED_LINES, F.col("text"))
     sample = (
         id_and_text(docs)

@@ -19,6 +19,7 @@ from xxhash import xxh64_intdigest
 
 from tillstar.llm.arrays import runs
 from tillstar.llm.components import Forest, with_component_ids
+from tillstar.llm.samples import lowest_draws
 from tillstar.llm.texts import Strings, Words, id_and_text, on_all_cores, or_empty, small_batches
 from tillstar.llm.vantage import VantageTree, distance
 from tillstar.operators.joins import lookup
@@ -139,7 +140,7 @@ def _shard_tree(nodes: DataFrame, shard_size: int) -> VantageTree:
     count, cores = nodes.count(), nodes.sparkSession.sparkContext.defaultParallelism
     shards = max(count / shard_size, min(2 * cores, count / _SMALLEST_SHARD))
     depth = min(_levels(shards), _MOST_SHARD_LEVELS)
-    sample = nodes.select("node").orderBy(F.xxhash64("node")).limit(_SAMPLE_PER_SHARD << depth)
+    sample = lowest_draws(nodes.select("node"), F.xxhash64("node"), _SAMPLE_PER_SHARD << depth)
     return VantageTree.grow(sample.toArrow()["node"].to_numpy().view(np.uint64), depth)
 
 
