@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 
 from tests.llm.corpora import documents, prose
-from tests.support import plan_of, rows_of
+from tests.support import plan_of, rows_of, shuffles_with
 from tillstar.llm.mixing import cycling_weights, mix_sources, plan_mix
 
 
@@ -74,6 +74,7 @@ def test_the_plan_depends_on_the_seed_and_not_on_partitions(spark, rows):
 def test_mixed_documents_hold_the_planned_words(spark, rows):
     docs = documents(spark, rows)
     result = mix_sources(docs, cycling_weights(docs))
+    assert shuffles_with(result, "row") == 1
     mixed, texts, taken = result.collect(), {n: text for n, text, _ in rows}, Counter()
     assert result.columns == docs.columns
     for row in mixed:

@@ -6,7 +6,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from tests.llm.corpora import documents, repetitive_rows, smallest_reachable
-from tests.support import rows_of
+from tests.support import rows_of, shuffles_with
 from tillstar.llm.simhash import drop_near_duplicates, group_fingerprints, simhash_groups
 from tillstar.llm.vantage import VantageTree, distance
 
@@ -68,7 +68,7 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     ]
     docs = documents(spark, [*rows, (None, "only without an id"), (None, "another without one")])
     kept = drop_near_duplicates(docs)
-    assert kept.columns == docs.columns
+    assert kept.columns == docs.columns and shuffles_with(kept, "row") == 1
     assert rows_of(kept.select("doc_id", "text", "fingerprint")) == Counter(
         (*row, "extra")
         for row in [

@@ -91,9 +91,11 @@ def mix_sources(
     taken to agree in their other columns too.
     """
     plan = plan_mix(docs, weights, share, max_epochs, seed).where(F.col("taken") > 0)
-    plan = plan.select(F.struct("doc_id", "source", "draw").alias("identity"), "size", "taken")
-    whole = docs.select(F.struct(*_identity(seed)).alias("identity"), F.struct("*").alias("row"))
-    uses = spool(plan).hint("shuffle_hash").join(whole.dropDuplicates(["identity"]), "identity")
+    # With one type on both sides, the join reuses the shuffle that removes repeated rows.
+    plan = spool(plan.select(F.struct("doc_id", "source", "draw").alias("key"), "size", "taken"))
+    key = F.struct(*_identity(seed)).cast(plan.schema["key"].dataType)
+    whole = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    uses = plan.hint("shuffle_hash").join(whole.dropDuplicates(["key"]), "key")
     uses = uses.withColumn("wanted", F.explode(F.sequence("taken", F.lit(1), -F.col("size"))))
     text, wanted = F.col("row.text"), F.col("wanted")
     text = F.when(wanted < F.col("size"), _first_words(text, wanted.cast("int"))).otherwise(text)

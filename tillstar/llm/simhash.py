@@ -66,17 +66,19 @@ def drop_near_duplicates(
 
     That is the row with the smallest id, null coming last. A hash of the text settles a tie.
     """
-    identity = F.struct(
-        F.col("doc_id").isNull().alias("lacks_id"),
-        F.col("doc_id").cast("bigint").alias("doc_id"),
-        F.xxhash64(or_empty(F.col("text"))).alias("content"),
-    ).alias("identity")
-    rows = spool(_with_fingerprints(id_and_text(docs).select("*", identity), shingle_words))
+    # Plain columns without nulls let the join and the removal of repeated rows share one shuffle.
+    identity = {
+        "lacks_id": F.col("doc_id").isNull(),
+        "rank": F.zeroifnull(F.col("doc_id").cast("bigint")),
+        "content": F.xxhash64(or_empty(F.col("text"))),
+    }
+    rows = spool(_with_fingerprints(id_and_text(docs).withColumns(identity), shingle_words))
     groups = _with_groups(rows, max_distance, SHARD_SIZE).groupBy("component")
-    chosen = groups.agg(F.min("identity").alias("identity"))
-    whole = docs.select(identity, F.struct("*").alias("row"))
-    kept = whole.join(chosen.hint("shuffle_hash"), "identity", "semi")
-    return kept.dropDuplicates(["identity"]).select("row.*")
+    chosen = groups.agg(F.min(F.struct(*identity)).alias("first")).select("first.*")
+    keys = [value.alias(name) for name, value in identity.items()]
+    whole = docs.select(*keys, F.struct("*").alias("row"))
+    kept = whole.join(chosen.hint("shuffle_hash"), list(identity), "semi")
+    return kept.dropDuplicates(list(identity)).select("row.*")
 
 
 def group_fingerprints(
