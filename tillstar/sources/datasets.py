@@ -7,10 +7,12 @@ import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstar import schemas
 from tillstar.functions.measures import sales_measures
 from tillstar.operators.dimensions import star_join
+from tillstar.operators.joins import is_broadcast
 from tillstar.sources.filesystem import Folder
 from tillstar.sources.star_tables import fact_table, product_table, view_table
 from tillstar.sources.tables import require_columns
@@ -54,15 +56,21 @@ def read_sales(spark: SparkSession, data_dir: str, *attributes: str) -> DataFram
 def read_version_totals(
     spark: SparkSession, data_dir: str, *attributes: str, split_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Read the ``sale_count``, ``units`` and ``revenue`` of each product key, with ``attributes``.
+    """Read partial sums of ``sale_count``, ``units`` and ``revenue`` with product ``attributes``.
 
-    ``split_by`` names further columns of the facts to group by. Summing comes before the join, so
-    no fact is shuffled and no key is hot.
+    The facts are summed by product key before the join, so none is shuffled and no key is hot.
+    ``split_by`` names further columns of the facts to keep apart. Such finer sums pay for their
+    shuffle only if the join needs one too.
     """
     facts = read_dataset(spark, data_dir, "stored_facts")
     products = read_dataset(spark, data_dir, "stored_products").select("product_key", *attributes)
-    totals = facts.groupBy("product_key", *split_by).agg(*sales_measures())
-    return totals.join(products.hint("merge"), "product_key", "left")
+    is_small = is_broadcast(products)
+    if is_small and split_by:
+        totals = facts.withColumnsRenamed({"quantity": "units", "total_price": "revenue"})
+        totals = totals.withColumn("sale_count", F.lit(1))
+    else:
+        totals = facts.groupBy("product_key", *split_by).agg(*sales_measures())
+    return totals.join(products.hint("broadcast" if is_small else "merge"), "product_key", "left")
 
 
 def stream_dataset(
