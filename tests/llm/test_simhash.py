@@ -8,7 +8,7 @@ from xxhash import xxh64_intdigest
 from tests.llm.corpora import documents, repetitive_rows, smallest_reachable
 from tests.support import rows_of, shuffles_with
 from tillstar.llm.simhash import drop_near_duplicates, group_fingerprints, simhash_groups
-from tillstar.llm.vantage import VantageTree, distance
+from tillstar.llm.vantage import HALVES, VantageTree, distance
 
 
 def fingerprint(text: str | None) -> int:
@@ -31,7 +31,7 @@ def test_groups_of_texts_equal_brute_force(spark):
     assert rows_of(simhash_groups(documents(spark, rows))) == expected
 
 
-@pytest.mark.parametrize("shard_size, reach", [(100, 3), (10_000, 5)])
+@pytest.mark.parametrize("shard_size, reach", [(100, 3), (300, 4), (10_000, 5)])
 def test_chains_and_dense_clusters_survive_any_sharding(spark, as_if_large, shard_size, reach):
     rng = random.Random(0)
 
@@ -52,8 +52,30 @@ def test_chains_and_dense_clusters_survive_any_sharding(spark, as_if_large, shar
 
 def test_triangle_bounds_prune_most_leaves():
     points = np.random.default_rng(0).integers(0, 2**64, 50_000, np.uint64)
-    indices, _ = VantageTree.grow(points, 10).within_reach(points[:500], 3)
-    assert len(indices) < 0.12 * 500 * 2**10
+    trees = [VantageTree.grow(points, 10, half) for half in HALVES]
+    visits = sum(len(tree.within_reach(points[:500], 3)[0]) for tree in trees)
+    assert visits < 0.03 * 500 * 2**10
+
+
+@pytest.mark.parametrize("reach", range(7))
+@pytest.mark.parametrize("varying", [2**64 - 1, 2**32 - 1, 2**36 - 2**24])
+def test_one_of_the_trees_reaches_the_leaf_of_every_neighbour(reach, varying):
+    rng = np.random.default_rng(reach)
+    points = rng.integers(0, 2**64, 3000, np.uint64) & np.uint64(varying)
+    flips = rng.permuted(np.tile(np.arange(64, dtype=np.uint64), (len(points), 1)), axis=1)
+    neighbours = points ^ (np.uint64(1) << flips[:, :reach]).sum(axis=1)
+    found = set()
+    for tree in (VantageTree.grow(points, 6, half) for half in HALVES):
+        indices, leaves = tree.within_reach(points, reach)
+        found.update(indices[leaves == tree.home(neighbours)[indices]])
+    assert len(found) == len(points)
+
+
+def test_fingerprints_that_agree_in_one_half_are_still_parted():
+    points = np.random.default_rng(0).integers(0, 2**64, 30_000, np.uint64)
+    points[:10_000] &= HALVES[1]
+    sizes = np.bincount(VantageTree.grow(points, 6, HALVES[0]).home(points))
+    assert sizes.max() < 4 * len(points) / 2**6
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):

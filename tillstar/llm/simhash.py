@@ -3,12 +3,13 @@
 The upper levels of a tree deal the distinct fingerprints into shards. Shards overlap: a fingerprint
 near a border also visits those shards beyond it that the triangle inequality cannot rule out. Each
 shard grows a tree of its own over its residents, and queries it with residents and visitors alike.
+All this is done once for each half of the bits, for the reason that :mod:`.vantage` gives.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import chain, groupby, repeat
+from itertools import chain, groupby, product, repeat
 from operator import itemgetter
 
 import numpy as np
@@ -21,7 +22,7 @@ from tillstar.llm.arrays import runs
 from tillstar.llm.components import Forest, with_component_ids
 from tillstar.llm.samples import lowest_draws
 from tillstar.llm.texts import Strings, Words, id_and_text, on_all_cores, or_empty, small_batches
-from tillstar.llm.vantage import VantageTree, distance
+from tillstar.llm.vantage import HALVES, VantageTree, distance
 from tillstar.operators.joins import lookup
 from tillstar.scratch import spool
 from tillstar.session import shuffle_partitions
@@ -91,7 +92,7 @@ def group_fingerprints(
 def _with_groups(rows: DataFrame, max_distance: int, shard_size: int) -> DataFrame:
     by_node = rows.groupBy(F.col("fingerprint").alias("node"))
     nodes = spool(by_node.agg(F.min("doc_id").alias("first_id")))
-    route = partial(_route, _shard_tree(nodes, shard_size), max_distance)
+    route = partial(_route, _shard_trees(nodes, shard_size), max_distance)
     links = (
         nodes.select("node")
         .mapInArrow(route, "shard int, visits boolean, node bigint")
@@ -137,13 +138,14 @@ def _levels(leaves: float) -> int:
     return math.ceil(math.log2(max(leaves, 1)))
 
 
-def _shard_tree(nodes: DataFrame, shard_size: int) -> VantageTree:
+def _shard_trees(nodes: DataFrame, shard_size: int) -> list[VantageTree]:
     """Grow the upper levels. Each one adds visitors, so there are only as many as tasks need."""
     count, cores = nodes.count(), nodes.sparkSession.sparkContext.defaultParallelism
-    shards = max(count / shard_size, min(2 * cores, count / _SMALLEST_SHARD))
+    shards = max(count / shard_size, min(cores, count / _SMALLEST_SHARD))
     depth = min(_levels(shards), _MOST_SHARD_LEVELS)
     sample = lowest_draws(nodes.select("node"), F.xxhash64("node"), _SAMPLE_PER_SHARD << depth)
-    return VantageTree.grow(sample.toArrow()["node"].to_numpy().view(np.uint64), depth)
+    points = sample.toArrow()["node"].to_numpy().view(np.uint64)
+    return [VantageTree.grow(points, depth, half) for half in HALVES]
 
 
 def _steps(points: np.ndarray, size: int = _QUERIES_PER_STEP) -> Iterator[np.ndarray]:
@@ -151,15 +153,19 @@ def _steps(points: np.ndarray, size: int = _QUERIES_PER_STEP) -> Iterator[np.nda
 
 
 def _route(
-    tree: VantageTree, reach: int, batches: Iterator[pa.RecordBatch]
+    trees: list[VantageTree], reach: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Send fingerprints home, and to the later shards in reach; a pair has to meet only once."""
+    """Send fingerprints home, and to the later shards in reach; a pair has to meet only once.
+
+    The trees take turns in numbering their shards.
+    """
     for batch in batches:
-        for points in _steps(batch["node"].to_numpy().view(np.uint64)):
+        steps = _steps(batch["node"].to_numpy().view(np.uint64))
+        for points, (turn, tree) in product(steps, enumerate(trees)):
             indices, shards = tree.within_reach(points, reach)
             homes = tree.home(points)[indices]
             routed = {
-                "shard": shards.astype(np.int32),
+                "shard": (shards * len(trees) + turn).astype(np.int32),
                 "visits": shards != homes,
                 "node": points[indices].view(np.int64),
             }
@@ -168,12 +174,12 @@ def _route(
 
 def _search_shards(reach: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hold each shard's residents in memory, and let its visitors stream past them."""
-    for _, parts in groupby(_sorted_parts(batches), itemgetter(0)):
+    for number, parts in groupby(_sorted_parts(batches), itemgetter(0)):
         shard = None
         for visits, of_kind in groupby(parts, itemgetter(1)):
             arriving = map(itemgetter(2), of_kind)
             if not visits:
-                shard = _Shard(np.concatenate(list(arriving)), reach)
+                shard = _Shard(np.concatenate(list(arriving)), HALVES[number % len(HALVES)], reach)
                 arriving = [shard.residents]
             if shard:
                 yield from map(shard.links, chain.from_iterable(map(_steps, arriving)))
@@ -189,16 +195,16 @@ def _sorted_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, bool
 class _Shard:
     """The residents of a shard, in the order of the leaves of their tree."""
 
-    def __init__(self, residents: np.ndarray, reach: int):
+    def __init__(self, residents: np.ndarray, half: np.uint64, reach: int):
         self._reach = reach
-        self._tree = VantageTree.grow(residents, _levels(len(residents) / _LEAF_SIZE))
+        self._tree = VantageTree.grow(residents, _levels(len(residents) / _LEAF_SIZE), half)
         leaves = self._tree.home(residents)
         order = np.lexsort((residents, leaves))
         self.residents = residents[order]
         self._borders = np.searchsorted(leaves[order], np.arange((1 << self._tree.depth) + 1))
 
     def links(self, queries: np.ndarray) -> pa.RecordBatch:
-        """Return a spanning forest of all pairs of a query and a resident within reach."""
+        """Return a spanning forest that links each query to its neighbours among the residents."""
         points = np.append(self.residents, queries)
         forest = Forest(len(points))
         for asking, answering in self._close_pairs(queries):

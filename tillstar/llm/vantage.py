@@ -1,4 +1,9 @@
-"""Vantage-point trees over 64-bit fingerprints under Hamming distance (Yianilos, 1993)."""
+"""Vantage-point trees over 64-bit fingerprints under Hamming distance (Yianilos, 1993).
+
+Distances between whole fingerprints crowd around 32, so a reach of three bits straddles most radii
+and little is pruned. But two fingerprints within reach are within half of it on one of their two
+halves. So each half has a tree, with far tighter bounds, and together they find every pair.
+"""
 
 from dataclasses import dataclass
 
@@ -6,6 +11,8 @@ import numpy as np
 
 from tillstar.llm.arrays import scramble
 
+HALVES = (np.uint64(0x0000_0000_FFFF_FFFF), np.uint64(0xFFFF_FFFF_0000_0000))
+_WHOLE = HALVES[0] | HALVES[1]
 _DISTANCES = 65
 
 
@@ -19,27 +26,30 @@ class VantageTree:
     """A complete binary tree whose root is node 1.
 
     Node n sends the points within ``radius[n]`` of ``vantage[n]`` to 2n, and the others to 2n + 1.
+    It measures on the ``bits[n]`` of the tree's half, or on all bits if its points are too much
+    alike in that half to be parted evenly.
     """
 
     depth: int
     vantage: np.ndarray
+    bits: np.ndarray
     radius: np.ndarray
 
     @classmethod
-    def grow(cls, points: np.ndarray, depth: int) -> "VantageTree":
+    def grow(cls, points: np.ndarray, depth: int, half: np.uint64) -> "VantageTree":
         """Halve ``points`` again and again, around members picked by their hash."""
-        points = points[np.argsort(scramble(points))]
-        vantage, radius = np.zeros(1 << depth, np.uint64), np.zeros(1 << depth, np.int16)
+        points, size = points[np.argsort(scramble(points))], 1 << depth
+        tree = cls(depth, np.zeros(size, np.uint64), np.full(size, half), np.zeros(size, np.int16))
         nodes = np.ones(len(points), np.int64)
         for width in (1 << level for level in range(depth)):
             occupied, first = np.unique(nodes, return_index=True)
-            vantage[occupied] = points[first]
-            distances = distance(points, vantage[nodes])
-            counts = np.bincount((nodes - width) * _DISTANCES + distances, None, width * _DISTANCES)
-            within = counts.reshape(width, _DISTANCES).cumsum(axis=1)
-            radius[width : 2 * width] = np.abs(2 * within - within[:, -1:]).argmin(axis=1)
-            nodes = 2 * nodes + (distances > radius[nodes])
-        return cls(depth, vantage, radius)
+            tree.vantage[occupied] = points[first]
+            lopsided = tree._set_radii(points, nodes, width)
+            if len(lopsided):
+                tree.bits[lopsided] = _WHOLE
+                tree._set_radii(points, nodes, width)
+            nodes = 2 * nodes + (tree._beyond_radius(points, nodes) > 0)
+        return tree
 
     def home(self, points: np.ndarray) -> np.ndarray:
         """Return the leaf of each point, counted from 0."""
@@ -49,18 +59,31 @@ class VantageTree:
         return nodes - (1 << self.depth)
 
     def within_reach(self, points: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
-        """Pair the index of each point with every leaf that can hold a point within ``reach``.
+        """Pair the index of each point with every leaf that can hold a neighbour.
 
-        By the triangle inequality, a neighbour's distance to a vantage point differs from the
-        point's own by ``reach`` at most. A branch that this rules out is not entered.
+        A neighbour is within ``reach``, and within half of that on the tree's half. By the triangle
+        inequality, its distance to a vantage point differs from the point's own by no more. A
+        branch that this rules out is not entered.
         """
         indices, nodes = np.arange(len(points)), np.ones(len(points), np.int64)
         for _ in range(self.depth):
             beyond = self._beyond_radius(points[indices], nodes)
-            inner, outer = np.flatnonzero(beyond <= reach), np.flatnonzero(beyond > -reach)
+            slack = np.where(self.bits[nodes] == _WHOLE, reach, reach // 2)
+            inner, outer = np.flatnonzero(beyond <= slack), np.flatnonzero(beyond > -slack)
             indices = np.append(indices[inner], indices[outer])
             nodes = np.append(2 * nodes[inner], 2 * nodes[outer] + 1)
         return indices, nodes - (1 << self.depth)
 
+    def _set_radii(self, points: np.ndarray, nodes: np.ndarray, width: int) -> np.ndarray:
+        """Give one level its median radii; return the nodes that part worse than three to one."""
+        cells = (nodes - width) * _DISTANCES + self._distances(points, nodes)
+        within = np.bincount(cells, None, width * _DISTANCES).reshape(width, -1).cumsum(axis=1)
+        imbalance = np.abs(2 * within - within[:, -1:])
+        self.radius[width : 2 * width] = imbalance.argmin(axis=1)
+        return width + np.flatnonzero(2 * imbalance.min(axis=1) > within[:, -1])
+
+    def _distances(self, points: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        return np.bitwise_count((points ^ self.vantage[nodes]) & self.bits[nodes])
+
     def _beyond_radius(self, points: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        return distance(points, self.vantage[nodes]) - self.radius[nodes]
+        return self._distances(points, nodes) - self.radius[nodes]
