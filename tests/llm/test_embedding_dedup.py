@@ -3,11 +3,13 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import smallest_reachable
 from tests.support import rows_of
 from tillstar.llm.binary_codes import Codes, random_rotation
-from tillstar.llm.embedding_dedup import embedding_groups
+from tillstar.llm.cliques import NO_CLIQUE, Cliques
+from tillstar.llm.embedding_dedup import deal_into_tiles, embedding_groups
 
 
 def vector_table(spark, rows):
@@ -61,6 +63,38 @@ def test_a_dense_third_is_tiled_and_counted_exactly(spark, as_if_large):
     assert rows_of(result) == Counter((*row, row[0] == row[2]) for row in expected)
 
 
+def test_a_clique_with_a_fringe_and_a_neighbour_is_counted_exactly(spark):
+    rng = np.random.default_rng(2)
+    loose = units(rng.normal(size=(200, 48)))
+    crowd = at_cosine(rng, np.repeat(loose[:1], 300, axis=0), rng.uniform(0.9, 1, (300, 1)))
+    nearby = at_cosine(rng, np.repeat(at_cosine(rng, loose[:1], 0.89), 150, axis=0), 0.99)
+    vectors = np.vstack([loose, crowd, crowd[:30], nearby])
+    ids, linked = list(range(len(vectors))), vectors @ vectors.T >= 0.9
+    expected = zip(ids, (linked.sum(axis=1) - 1).tolist(), smallest_reachable(ids, linked))
+    table = vector_table(spark, enumerate(vectors.tolist()))
+    result = embedding_groups(table, recall=1 - 1e-7, deviations=6, cell_size=64)
+    assert rows_of(result.drop("kept")) == Counter(expected)
+
+
+def test_all_members_of_a_clique_link_and_small_crowds_form_none():
+    rng = np.random.default_rng(3)
+    centres = np.repeat(units(rng.normal(size=(2, 3))) * [[1], [-1]], [900, 10], axis=0)
+    vectors = at_cosine(rng, centres, rng.uniform(0.95, 1, (910, 1)))
+    cliques = Cliques.among([vectors], 0.9, 300)
+    members = vectors[cliques.of(vectors) != NO_CLIQUE]
+    assert 400 < len(members) < 900 and 0.9 <= (members @ members.T).min() < 0.905
+    assert cliques.of(np.eye(4)).tolist() == [NO_CLIQUE] * 4
+
+
+def test_the_tiles_of_a_clique_grow_in_proportion_to_it(spark):
+    clique = F.when(F.col("node") < 50, NO_CLIQUE).otherwise(0)
+    nodes = spark.range(20_050).toDF("node").withColumns({"clique": clique, "cells": F.lit([7])})
+    sizes = deal_into_tiles(nodes, 100).groupBy("low_strip", "high_strip").count()
+    total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+    # Each member is in one tile. The other 50 meet the 200 strips of members, and themselves.
+    assert total == 20_000 + 50 * (200 + 1) and largest < 200
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     usable = [(20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (22, [1.0, 1.0, 0.0]), (23, [-4.0])]

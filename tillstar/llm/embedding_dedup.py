@@ -1,6 +1,7 @@
 """Near-duplicate vectors by cosine, screened with binary codes and confirmed exactly.
 
-1. Equal vectors become one node, which is encoded once.
+1. Equal vectors become one node, which is encoded once. Very many near copies form a clique, whose
+   members are sure to link with each other and so are compared only with the other nodes.
 2. Random hyperplanes deal the codes into cells, in enough independent tables for the wanted recall.
    A large cell is cut into strips, and every two strips form a tile of bounded size.
 3. In a tile, confidence bounds on the estimated cosines rule out nearly all pairs.
@@ -11,6 +12,7 @@
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.binary_codes import Codes, random_rotation
+from tillstar.llm.cliques import NO_CLIQUE, Cliques
 from tillstar.llm.components import Forest, with_component_ids
+from tillstar.llm.samples import lowest_draws
 from tillstar.llm.texts import Strings
 from tillstar.operators.joins import lookup
 from tillstar.scratch import spool
@@ -29,6 +33,10 @@ _TILE = ["table", "cell", "low_strip", "high_strip"]
 _TILE_KEYS = "table int, cell bigint, low_strip int, high_strip int, strip int, node bigint"
 # A cell's number holds the length of its vectors above this many bits for the hyperplanes.
 _MOST_PLANES = 40
+# Normals are rounded to whole numbers of this spread, so their products with codes are exact.
+_NORMAL_SPREAD = 1024
+# Cliques are sought in this many rows, and need this many of them. A missed one only costs time.
+_CLIQUE_SAMPLE, _LEAST_SAMPLED = 2048, 4
 
 
 def embedding_groups(
@@ -57,22 +65,26 @@ def embedding_groups(
     rows = vectors.select(
         F.col("vec_id").cast("bigint"), _digest(vector).alias("digest"), vector.alias("vector")
     )
-    search = _Search.sized(vectors.count() / cell_size, recall, threshold, deviations, seed)
+    count, strip_size = vectors.count(), 2 * cell_size
+    cliques = _large_cliques(rows, threshold, strip_size / max(count, 1))
+    search = _Search(*_tables(count / cell_size, recall, threshold), threshold, deviations, seed)
     distinct = (
         rows.where(F.col("digest").isNotNull())
         .groupBy("digest")
         .agg(F.min("vec_id"), F.count("*"), F.first("vector"))
         .toDF("digest", "first_id", "copies", "vector")
     )
-    encoded = distinct.mapInArrow(search.encode, f"{distinct.schema.toDDL()}, {_CODES}")
+    schema = f"{distinct.schema.toDDL()}, {_CODES}, clique bigint"
+    encoded = distinct.mapInArrow(partial(search.encode, cliques), schema)
     nodes = spool(encoded.withColumn("node", F.monotonically_increasing_id()))
 
-    tiles = _tiles(nodes.drop(*distinct.columns), 2 * cell_size)
+    tiles = deal_into_tiles(nodes.drop(*distinct.columns), strip_size)
     undecided = tiles.groupBy(*_TILE).applyInArrow(lambda tile: search.screen(tile), _TILE_KEYS)
     found = spool(
-        undecided.join(nodes.drop("digest", "first_id"), "node")
+        undecided.join(nodes.drop("digest", "first_id", "cells"), "node")
         .groupBy(*_TILE)
         .applyInArrow(lambda tile: search.confirm(tile), "node bigint, root bigint, links bigint")
+        .union(_links_within_cliques(nodes))
     )
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     summaries = nodes.select("node", "digest", "first_id", "copies").join(links, "node", "left")
@@ -94,19 +106,69 @@ def _digest(vector: Column) -> Column:
     return F.when(has_direction, F.unhex(F.sha2(vector.cast("string"), 256)))
 
 
-def _tiles(codes: DataFrame, strip_size: int) -> DataFrame:
-    """Put each node into a strip of its cell in every table, and into all tiles of that strip."""
-    members = codes.select("*", F.posexplode("cells").alias("table", "cell"))
-    sizes = members.groupBy("table", "cell").agg(F.ceil(F.count("*") / strip_size).alias("strips"))
-    members = lookup(members, spool(sizes.where(F.col("strips") > 1)), ["table", "cell"])
-    strips = F.coalesce("strips", F.lit(1)).cast("int")
-    members = members.select(
-        "*",
-        F.pmod(F.hash("node"), strips).alias("strip"),
-        F.explode(F.sequence(F.lit(0), strips - 1)).alias("other"),
+def _tables(cells: float, recall: float, threshold: float) -> tuple[int, int]:
+    """Count the tables and their hyperplanes. One parts two vectors with probability angle / pi."""
+    planes = min(math.ceil(math.log2(max(cells, 2))), _MOST_PLANES)
+    parted = 1 - (1 - math.acos(threshold) / math.pi) ** planes
+    return math.ceil(math.log(1 - recall, parted)) if parted else 1, planes
+
+
+def _large_cliques(rows: DataFrame, threshold: float, least_share: float) -> Cliques:
+    drawn = lowest_draws(rows.drop("digest"), F.xxhash64("vec_id", "vector"), _CLIQUE_SAMPLE)
+    sample = drawn.where(_digest(F.col("vector")).isNotNull()).toArrow()
+    units = (_units(part["vector"]) for part in _by_dimension(sample))
+    return Cliques.among(units, threshold, max(least_share * len(sample), _LEAST_SAMPLED))
+
+
+def _links_within_cliques(nodes: DataFrame) -> DataFrame:
+    """Give each member of a clique a root, and a link to all rows of the other members."""
+    members = nodes.where(F.col("clique") != NO_CLIQUE).select("clique", "node", "copies")
+    totals = members.groupBy("clique").agg(F.min("node"), F.sum("copies"))
+    members = lookup(members, totals.toDF("clique", "root", "rows"), "clique")
+    return members.select("node", "root", (F.col("rows") - F.col("copies")).alias("links"))
+
+
+def deal_into_tiles(codes: DataFrame, strip_size: int) -> DataFrame:
+    """Put each node into a strip of its cell in every table, and into all tiles of that strip.
+
+    The strips of a cell's core have negative numbers, and form no tiles with each other.
+    """
+    members = codes.select("*", F.posexplode("cells").alias("table", "cell")).drop("cells")
+    strips, core_strips = F.greatest("strips", F.lit(1)), F.zeroifnull("core_strips")
+    in_core, draw = F.col("clique") == F.col("core"), F.hash("node")
+    strip = F.when(in_core, -1 - F.pmod(draw, core_strips)).otherwise(F.pmod(draw, strips))
+    partners = F.sequence(F.when(in_core, 0).otherwise(-core_strips), strips - 1)
+    members = lookup(members, _crowded_cells(members, strip_size), ["table", "cell"]).select(
+        *members.columns, strip.alias("strip"), F.explode(partners).alias("other")
     )
     ends = {"low_strip": F.least("strip", "other"), "high_strip": F.greatest("strip", "other")}
-    return members.withColumns(ends).drop("strips", "other")
+    return members.withColumns(ends).drop("other")
+
+
+def _crowded_cells(members: DataFrame, strip_size: int) -> DataFrame:
+    """Count the strips of each large cell's ``core``, its largest clique, and those of the rest."""
+
+    def strips(size: Column) -> Column:
+        return F.ceil(size / strip_size).cast("int")
+
+    clique = F.when(F.col("clique") != NO_CLIQUE, F.struct("count", "clique"))
+    cells = members.groupBy("table", "cell", "clique").count().groupBy("table", "cell")
+    cells = cells.agg(F.sum("count").alias("size"), F.max(clique).alias("largest"))
+    core_size = F.zeroifnull("largest.count")
+    return spool(
+        cells.where(F.col("size") > strip_size).select(
+            "table",
+            "cell",
+            F.col("largest.clique").alias("core"),
+            strips(core_size).alias("core_strips"),
+            strips(F.col("size") - core_size).alias("strips"),
+        )
+    )
+
+
+def _by_dimension(rows: pa.RecordBatch | pa.Table) -> Iterator[pa.RecordBatch | pa.Table]:
+    lengths = pc.list_value_length(rows["vector"]).to_numpy()
+    return (rows.filter(lengths == dimension) for dimension in np.unique(lengths))
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -126,6 +188,11 @@ def _rescaled(vectors: np.ndarray) -> np.ndarray:
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
+def _units(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    vectors = _rescaled(_matrix(column))
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
 @dataclass(frozen=True)
 class _Search:
     """The settings of one search, and the steps that run in its tasks."""
@@ -136,21 +203,11 @@ class _Search:
     deviations: float
     seed: int
 
-    @classmethod
-    def sized(
-        cls, cells: float, recall: float, threshold: float, deviations: float, seed: int
-    ) -> "_Search":
-        """Choose the tables. A random hyperplane parts two vectors with probability angle / pi."""
-        planes = min(math.ceil(math.log2(max(cells, 2))), _MOST_PLANES)
-        parted = 1 - (1 - math.acos(threshold) / math.pi) ** planes
-        tables = math.ceil(math.log(1 - recall, parted)) if parted else 1
-        return cls(tables, planes, threshold, deviations, seed)
-
-    def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(
+        self, cliques: Cliques, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lengths = pc.list_value_length(batch["vector"]).to_numpy()
-            for dimension in np.unique(lengths).tolist():
-                yield self._encoded(batch.filter(lengths == dimension), dimension)
+            yield from (self._encoded(part, cliques) for part in _by_dimension(batch))
 
     def screen(self, tile: pa.Table) -> pa.Table:
         """Keep the nodes of a tile that have a pair which the bounds cannot rule out."""
@@ -175,13 +232,12 @@ class _Search:
         roots = tile["node"].take(forest.roots(np.arange(len(tile))))
         return pa.table({"node": tile["node"], "root": roots, "links": links}).filter(links > 0)
 
-    def _encoded(self, batch: pa.RecordBatch, dimension: int) -> pa.RecordBatch:
-        vectors = _rescaled(_matrix(batch["vector"]))
-        units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    def _encoded(self, batch: pa.RecordBatch, cliques: Cliques) -> pa.RecordBatch:
+        units = _units(batch["vector"])
+        dimension = units.shape[1]
         codes = Codes.of(units @ random_rotation(dimension, self.seed), self.seed)
-        shape = (dimension, self.tables * self.planes)
-        sides = units @ np.random.default_rng([self.seed, 2]).normal(size=shape) > 0
-        cells = sides.reshape(-1, self.planes) @ (1 << np.arange(self.planes))
+        by_table = [self._cells(codes.query, table) for table in range(self.tables)]
+        cells = np.column_stack(by_table).ravel()
         offsets = np.arange(0, len(cells) + 1, self.tables, np.int32)
         added = {
             "signs": _byte_rows(codes.signs),
@@ -189,13 +245,21 @@ class _Search:
             "query": _byte_rows(codes.query),
             "step": codes.step,
             "cells": pa.ListArray.from_arrays(offsets, cells | dimension << _MOST_PLANES),
+            "clique": cliques.of(units),
         }
         return pa.record_batch(dict(zip(batch.schema.names, batch.columns)) | added)
 
+    def _cells(self, queries: np.ndarray, table: int) -> np.ndarray:
+        """Find the cells of query codes in one table. Any task gets the same, so none are sent."""
+        rng = np.random.default_rng([self.seed, 2, table])
+        normals = np.rint(rng.normal(0, _NORMAL_SPREAD, (queries.shape[1], self.planes)))
+        return (queries @ normals > 0) @ (1 << np.arange(self.planes))
+
     def _undecided(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Return rows of the tile's two strips, and which of their pairs need the exact cosine.
 
-        A pair belongs to the first table in which it shares a cell, so it is counted once.
+        A pair belongs to the first table in which it shares a cell, so it is counted once. The
+        pairs within a clique are counted without any tile.
         """
         nodes, strips = tile["node"].to_numpy(), tile["strip"].to_numpy()
         low, high = tile["low_strip"][0].as_py(), tile["high_strip"][0].as_py()
@@ -209,10 +273,14 @@ class _Search:
         pairs = codes[left].may_reach(codes[right], self.threshold, self.deviations)
         if low == high:
             pairs &= nodes[left, None] < nodes[right]
-        rows, columns = pairs.any(axis=1), pairs.any(axis=0)
-        left, right, pairs = left[rows], right[columns], pairs[rows][:, columns]
-        for cells in _matrix(tile["cells"]).T[: tile["table"][0].as_py()]:
-            if not pairs.any():
+        cliques = tile["clique"].to_numpy()
+        inner = cliques[left] != NO_CLIQUE
+        pairs[inner] &= cliques[left[inner], None] != cliques[right]
+        for table in range(tile["table"][0].as_py()):
+            rows, columns = pairs.any(axis=1), pairs.any(axis=0)
+            left, right, pairs = left[rows], right[columns], pairs[rows][:, columns]
+            if not pairs.size:
                 break
-            pairs &= cells[left, None] != cells[right]
+            cells = self._cells(codes.query[np.append(left, right)], table)
+            pairs &= cells[: len(left), None] != cells[len(left) :]
         return left, right, pairs
