@@ -222,6 +222,24 @@ def rows_of(result: DataFrame) -> Counter:
     return Counter(map(tuple, result.collect()))
 
 
+def rows_despite_lost_shuffles(result: DataFrame) -> Counter:
+    """Collect half the partitions, lose the executor's shuffle files, and collect the rest.
+
+    The halves fit together only if every stage that is run again deals its rows out as before.
+    """
+    context, rows = result.sparkSession.sparkContext, result.rdd
+    partitions = list(range(rows.getNumPartitions()))
+    before = context.runJob(rows, list, partitions[::2])
+    executor = context._jsc.sc().env()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    after = context.runJob(rows, list, partitions[1::2])
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    status = context.statusTracker()
+    stages = map(status.getStageInfo, status.getJobInfo(max(status.getJobIdsForGroup())).stageIds)
+    assert before and after and sum(bool(stage and stage.numCompletedTasks) for stage in stages) > 1
+    return Counter(map(tuple, before + after))
+
+
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """Run DuckDB SQL over the datasets in a folder. Returns the column names and the rows."""
     with duckdb.connect() as database:
