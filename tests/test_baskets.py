@@ -68,3 +68,10 @@ def test_split_and_whole_tiles_count_like_a_matrix_product(spark, items, density
     least = max(2, int(np.quantile(counts, 0.97)))
     expected = Counter((*cell, counts[*cell]) for cell in np.argwhere(counts >= least).tolist())
     assert rows_of(shared_counts(members, 300, least, best=None)) == expected
+
+
+@pytest.mark.parametrize("size", [4, 100], ids=["by product", "by pairs"])
+def test_counts_outgrow_the_narrow_cells_that_a_tile_begins_with(spark, size):
+    members = spark.range(300_000).select("id", F.explode(F.lit([1, 2])).alias("number"))
+    counted = shared_counts(members, size, min_shared=70_000, best=1)
+    assert rows_of(counted) == Counter([(1, 2, 300_000), (2, 1, 300_000)])

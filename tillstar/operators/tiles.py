@@ -89,7 +89,7 @@ class _TileCounter:
         yield from self._cells(self._count(patches), *self._corner(tile))
 
     def partial_counts(self, tile: Key, patches: Batches) -> Batches:
-        counts, (row, column) = self._count(patches), self._corner(tile)
+        counts, (row, column) = self._count(patches).astype(np.int64), self._corner(tile)
         starts = range(0, self.size, _BAND_ROWS)
         yield pa.record_batch(
             {
@@ -108,22 +108,33 @@ class _TileCounter:
         return tile[0].as_py() * self.size, tile[1].as_py() * self.size
 
     def _count(self, patches: Batches) -> np.ndarray:
-        """Add up a tile, by a matrix product where its baskets fill it and by pairs elsewhere."""
-        counts = np.zeros((self.size, self.size), np.int64)
+        """Add up a tile, by a matrix product where its baskets fill it and by pairs elsewhere.
+
+        Cells are only as wide as the number of baskets needs, so that a tile stays in the cache.
+        """
+        counts, baskets = np.zeros((self.size, self.size), np.uint8), 0
         for batch in patches:
+            baskets += len(batch)
+            counts = counts.astype(np.min_scalar_type(baskets), copy=False)
             for start in range(0, len(batch), _BASKETS_PER_STEP):
                 step = batch.slice(start, _BASKETS_PER_STEP)
                 rows, columns = step["rows"], step["columns"]
                 pairs = np.diff(rows.offsets).astype(np.int64) @ np.diff(columns.offsets)
                 if pairs * _PRODUCT_ADVANTAGE > len(step) * counts.size:
                     product = self._indicators(rows).T @ self._indicators(columns)
-                    counts += product.astype(np.int64)
+                    counts += product.astype(counts.dtype)
                 else:
-                    partners = columns.take(pc.list_parent_indices(rows))
-                    items = rows.flatten().take(pc.list_parent_indices(partners))
-                    np.add.at(counts, (items.to_numpy(), partners.flatten().to_numpy()), 1)
+                    np.add.at(counts.ravel(), self._pair_cells(rows, columns), counts.dtype.type(1))
         return counts
 
+    def _pair_cells(self, rows: pa.ListArray, columns: pa.ListArray) -> np.ndarray:
+        """Return the place in the flattened tile of each pair that a basket has in it."""
+        partners = columns.take(pc.list_parent_indices(rows))
+        row_starts = rows.flatten().to_numpy().astype(np.int64) * self.size
+        cells = np.repeat(row_starts, np.diff(partners.offsets))
+        cells += partners.flatten().to_numpy()
+        return cells
+
     def _indicators(self, slots: pa.ListArray) -> np.ndarray:
         present = np.zeros((len(slots), self.size), np.float32)
         present[pc.list_parent_indices(slots).to_numpy(), slots.flatten().to_numpy()] = 1
@@ -137,11 +148,23 @@ class _TileCounter:
         yield self._results(counts, first_row, first_column)
 
     def _results(self, counts: np.ndarray, first_row: int, first_column: int) -> pa.RecordBatch:
-        wanted, width = counts >= self.min_shared, counts.shape[1]
-        if self.best is not None and self.best < width:
-            crowded = np.flatnonzero(wanted.sum(axis=1) > self.best)
-            merit = counts[crowded] * width - np.arange(width)
-            wanted[crowded] = merit >= np.partition(merit, -self.best)[:, -self.best, None]
-        rows, columns = np.nonzero(wanted)
-        cells = [first_row + rows, first_column + columns, counts[rows, columns]]
+        if self.best is None or self.best >= counts.shape[1]:
+            rows, columns = np.nonzero(counts >= self.min_shared)
+        else:
+            rows, columns = self._best_cells(counts)
+        cells = [first_row + rows, first_column + columns, counts[rows, columns].astype(np.int64)]
         return pa.record_batch(cells, ["number", "partner_number", "shared"])
+
+    def _best_cells(self, counts: np.ndarray) -> np.ndarray:
+        """Take each row's highest count, the first on a tie, up to ``best`` times over."""
+        rows = np.flatnonzero(counts.max(axis=1) >= self.min_shared)
+        left, each = np.ascontiguousarray(counts[rows]), np.arange(len(rows))
+        taken = [np.empty((2, 0), np.int64)]
+        for _ in range(self.best):
+            columns = left.argmax(axis=1)
+            enough = left[each, columns] >= max(self.min_shared, 1)
+            if not enough.any():
+                break
+            taken.append(np.stack([rows[enough], columns[enough]]))
+            left[each, columns] = 0
+        return np.concatenate(taken, axis=1)
