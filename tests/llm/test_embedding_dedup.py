@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import smallest_reachable
+from tests.llm.corpora import at_cosine, smallest_reachable, units
 from tests.support import rows_of
 from tillstar.llm.binary_codes import Codes, random_rotation
 from tillstar.llm.cliques import NO_CLIQUE, Cliques
@@ -17,16 +17,6 @@ def vector_table(spark, rows):
     return table.selectExpr("*", "1 AS node", "2 AS digest", "3 AS kept", "4 AS vector")
 
 
-def units(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-
-
-def at_cosine(rng, vectors: np.ndarray, cosine) -> np.ndarray:
-    noise = rng.normal(size=vectors.shape)
-    across = units(noise - (noise * vectors).sum(axis=1, keepdims=True) * vectors)
-    return cosine * vectors + np.sqrt(1 - cosine**2) * across
-
-
 def test_estimates_are_unbiased_and_bounds_hold():
     pair = np.array([[1.0] + [0.0] * 31, [0.9, math.sqrt(0.19)] + [0.0] * 30])
     codes = [Codes.of(pair @ random_rotation(32, seed), seed) for seed in range(2000)]

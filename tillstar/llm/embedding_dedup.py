@@ -2,7 +2,7 @@
 
 1. Equal vectors become one node, which is encoded once. Very many near copies form a clique, whose
    members are sure to link with each other and so are compared only with the other nodes.
-2. Random hyperplanes deal the codes into cells, in enough independent tables for the wanted recall.
+2. Random directions deal the codes into cells, in enough independent tables for the wanted recall.
    A large cell is cut into strips, and every two strips form a tile of bounded size.
 3. In a tile, confidence bounds on the estimated cosines rule out nearly all pairs.
 4. Only nodes with a pair left fetch their vectors, for the exact cosine. A tile reports counts and
@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.binary_codes import Codes, random_rotation
+from tillstar.llm.cells import Cells
 from tillstar.llm.cliques import NO_CLIQUE, Cliques
 from tillstar.llm.components import Forest, with_component_ids
 from tillstar.llm.samples import lowest_draws
@@ -31,10 +32,6 @@ from tillstar.scratch import spool
 _CODES = "signs binary, factor double, query binary, step double, cells array<bigint>"
 _TILE = ["table", "cell", "low_strip", "high_strip"]
 _TILE_KEYS = "table int, cell bigint, low_strip int, high_strip int, strip int, node bigint"
-# A cell's number holds the length of its vectors above this many bits for the hyperplanes.
-_MOST_PLANES = 40
-# Normals are rounded to whole numbers of this spread, so their products with codes are exact.
-_NORMAL_SPREAD = 1024
 # Cliques are sought in this many rows, and need this many of them. A missed one only costs time.
 _CLIQUE_SAMPLE, _LEAST_SAMPLED = 2048, 4
 
@@ -67,7 +64,8 @@ def embedding_groups(
     )
     count, strip_size = vectors.count(), 2 * cell_size
     cliques = _large_cliques(rows, threshold, strip_size / max(count, 1))
-    search = _Search(*_tables(count / cell_size, recall, threshold), threshold, deviations, seed)
+    cells = Cells.sized(count / cell_size, threshold, recall, seed)
+    search = _Search(cells, threshold, deviations, seed)
     distinct = (
         rows.where(F.col("digest").isNotNull())
         .groupBy("digest")
@@ -106,13 +104,6 @@ def _digest(vector: Column) -> Column:
     return F.when(has_direction, F.unhex(F.sha2(vector.cast("string"), 256)))
 
 
-def _tables(cells: float, recall: float, threshold: float) -> tuple[int, int]:
-    """Count the tables and their hyperplanes. One parts two vectors with probability angle / pi."""
-    planes = min(math.ceil(math.log2(max(cells, 2))), _MOST_PLANES)
-    parted = 1 - (1 - math.acos(threshold) / math.pi) ** planes
-    return math.ceil(math.log(1 - recall, parted)) if parted else 1, planes
-
-
 def _large_cliques(rows: DataFrame, threshold: float, least_share: float) -> Cliques:
     drawn = lowest_draws(rows.drop("digest"), F.xxhash64("vec_id", "vector"), _CLIQUE_SAMPLE)
     sample = drawn.where(_digest(F.col("vector")).isNotNull()).toArrow()
@@ -197,8 +188,7 @@ def _units(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 class _Search:
     """The settings of one search, and the steps that run in its tasks."""
 
-    tables: int
-    planes: int
+    cells: Cells
     threshold: float
     deviations: float
     seed: int
@@ -234,27 +224,20 @@ class _Search:
 
     def _encoded(self, batch: pa.RecordBatch, cliques: Cliques) -> pa.RecordBatch:
         units = _units(batch["vector"])
-        dimension = units.shape[1]
-        codes = Codes.of(units @ random_rotation(dimension, self.seed), self.seed)
-        by_table = [self._cells(codes.query, table) for table in range(self.tables)]
+        codes = Codes.of(units @ random_rotation(units.shape[1], self.seed), self.seed)
+        by_table = [self.cells.of(codes.query, table) for table in range(self.cells.tables)]
         cells = np.column_stack(by_table).ravel()
-        offsets = np.arange(0, len(cells) + 1, self.tables, np.int32)
+        offsets = np.arange(0, len(cells) + 1, self.cells.tables, np.int32)
         added = {
             "signs": _byte_rows(codes.signs),
             "factor": codes.factor,
             "query": _byte_rows(codes.query),
             "step": codes.step,
-            "cells": pa.ListArray.from_arrays(offsets, cells | dimension << _MOST_PLANES),
+            "cells": pa.ListArray.from_arrays(offsets, cells),
             "clique": cliques.of(units),
         }
         return pa.record_batch(dict(zip(batch.schema.names, batch.columns)) | added)
 
-    def _cells(self, queries: np.ndarray, table: int) -> np.ndarray:
-        """Find the cells of query codes in one table. Any task gets the same, so none are sent."""
-        rng = np.random.default_rng([self.seed, 2, table])
-        normals = np.rint(rng.normal(0, _NORMAL_SPREAD, (queries.shape[1], self.planes)))
-        return (queries @ normals > 0) @ (1 << np.arange(self.planes))
-
     def _undecided(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Return rows of the tile's two strips, and which of their pairs need the exact cosine.
 
@@ -281,6 +264,6 @@ class _Search:
             left, right, pairs = left[rows], right[columns], pairs[rows][:, columns]
             if not pairs.size:
                 break
-            cells = self._cells(codes.query[np.append(left, right)], table)
+            cells = self.cells.of(codes.query[np.append(left, right)], table)
             pairs &= cells[: len(left), None] != cells[len(left) :]
         return left, right, pairs
