@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import plan_of, rows_of, settings
-from tillstar.operators.joins import lookup
+from tillstar.operators.joins import among_ids, lookup, without_ids
 from tillstar.session import shuffle_partitions
 
 
@@ -59,3 +59,11 @@ def test_a_table_that_is_small_only_on_disk_is_not_broadcast(spark, skewed, tmp_
         joined = lookup(skewed, spark.read.parquet(str(tmp_path / "names")), "key")
         joined.collect()
         assert "Broadcast" not in plan_of(joined)
+
+
+def test_rows_are_parted_by_known_ids(spark, as_if_large):
+    ids = [-65, -1, 0, 0, 63, 64, 2**40, None]
+    rows = spark.createDataFrame([(n,) for n in ids], "id bigint")
+    known = spark.createDataFrame([(n,) for n in (-1, 0, 64, 64, 7, None)], "id bigint")
+    assert sorted(row.id for row in among_ids(rows, known, "id").collect()) == [-1, 0, 0, 64]
+    assert {row.id for row in without_ids(rows, known, "id").collect()} == {-65, 63, 2**40, None}

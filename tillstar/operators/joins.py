@@ -69,12 +69,21 @@ def without_ids(rows: DataFrame, known: DataFrame, column: str) -> DataFrame:
     The known ids are packed into words first. For running numbers that makes the table to join up
     to 64 times smaller.
     """
+    return _filter_by_ids(rows, known, column, keep_known=False)
+
+
+def among_ids(rows: DataFrame, known: DataFrame, column: str) -> DataFrame:
+    """Keep the rows that :func:`without_ids` leaves out."""
+    return _filter_by_ids(rows, known, column, keep_known=True)
+
+
+def _filter_by_ids(rows: DataFrame, known: DataFrame, column: str, keep_known: bool) -> DataFrame:
     number = F.col(column)
     word = word_of(number).alias("_word")
     words = checkpoint(known.groupBy(word).agg(word_bits(number).alias("_bits")))
     return (
         lookup(rows.select("*", word), words, "_word")
-        .where(~word_holds(F.col("_bits"), number))
+        .where(word_holds(F.col("_bits"), number) == keep_known)
         .drop("_word", "_bits")
     )
 
