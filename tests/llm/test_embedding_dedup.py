@@ -85,6 +85,19 @@ def test_the_tiles_of_a_clique_grow_in_proportion_to_it(spark):
     assert total == 20_000 + 50 * (200 + 1) and largest < 200
 
 
+def test_single_precision_vectors_are_compared_in_double_precision(spark):
+    rng = np.random.default_rng(4)
+    bases = units(rng.normal(size=(200, 64)))
+    vectors = np.vstack([bases, at_cosine(rng, bases, 0.9)]).astype(np.float32).astype(np.float64)
+    # Rounding has moved each pair about 1e-8 off the threshold, which single precision cannot see.
+    linked = (units(vectors[:200]) * units(vectors[200:])).sum(axis=1) >= 0.9
+    rows = [*enumerate(vectors.tolist()), (400, [1.0, math.inf]), (401, [1.0, math.inf])]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")
+    result = embedding_groups(table, recall=1 - 1e-7, deviations=6).orderBy("vec_id")
+    assert 50 < linked.sum() < 150
+    assert [row.n_links for row in result.collect()] == [*linked, *linked, 0, 0]
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     usable = [(20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (22, [1.0, 1.0, 0.0]), (23, [-4.0])]

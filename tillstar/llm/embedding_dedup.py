@@ -26,10 +26,10 @@ from tillstar.llm.cliques import NO_CLIQUE, Cliques
 from tillstar.llm.components import Forest, with_component_ids
 from tillstar.llm.samples import lowest_draws
 from tillstar.llm.texts import Strings
-from tillstar.operators.joins import lookup
+from tillstar.operators.joins import among_ids, lookup
 from tillstar.scratch import spool
 
-_CODES = "signs binary, factor double, query binary, step double, cells array<bigint>"
+_CODES = "signs binary, factor float, query binary, step float, cells array<bigint>"
 _TILE = ["table", "cell", "low_strip", "high_strip"]
 _TILE_KEYS = "table int, cell bigint, low_strip int, high_strip int, strip int, node bigint"
 # Cliques are sought in this many rows, and need this many of them. A missed one only costs time.
@@ -58,7 +58,9 @@ def embedding_groups(
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("threshold must be in (0, 1] and recall in (0, 1)")
-    vector = F.col("embedding").cast("array<double>")
+    # Single precision travels as it is, at half the size. Tasks widen it, which is exact.
+    is_single = vectors.select("embedding").dtypes[0][1] == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
     rows = vectors.select(
         F.col("vec_id").cast("bigint"), _digest(vector).alias("digest"), vector.alias("vector")
     )
@@ -77,9 +79,12 @@ def embedding_groups(
     nodes = spool(encoded.withColumn("node", F.monotonically_increasing_id()))
 
     tiles = deal_into_tiles(nodes.drop(*distinct.columns), strip_size)
-    undecided = tiles.groupBy(*_TILE).applyInArrow(lambda tile: search.screen(tile), _TILE_KEYS)
+    undecided = spool(
+        tiles.groupBy(*_TILE).applyInArrow(lambda tile: search.screen(tile), _TILE_KEYS)
+    )
+    needed = among_ids(nodes.drop("digest", "first_id", "cells"), undecided, "node")
     found = spool(
-        undecided.join(nodes.drop("digest", "first_id", "cells"), "node")
+        undecided.join(needed.hint("merge"), "node")
         .groupBy(*_TILE)
         .applyInArrow(lambda tile: search.confirm(tile), "node bigint, root bigint, links bigint")
         .union(_links_within_cliques(nodes))
@@ -176,6 +181,7 @@ def _byte_rows(matrix: np.ndarray) -> pa.Array:
 
 def _rescaled(vectors: np.ndarray) -> np.ndarray:
     """Scale by powers of two, which changes no cosine, so that squares cannot overflow."""
+    vectors = vectors.astype(np.float64, copy=False)
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
@@ -230,9 +236,9 @@ class _Search:
         offsets = np.arange(0, len(cells) + 1, self.cells.tables, np.int32)
         added = {
             "signs": _byte_rows(codes.signs),
-            "factor": codes.factor,
+            "factor": codes.factor.astype(np.float32),
             "query": _byte_rows(codes.query),
-            "step": codes.step,
+            "step": codes.step.astype(np.float32),
             "cells": pa.ListArray.from_arrays(offsets, cells),
             "clique": cliques.of(units),
         }
