@@ -5,6 +5,7 @@ import itertools
 import math
 import os
 import re
+import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
@@ -94,6 +95,23 @@ def watching_plans(spark: SparkSession, inspect: Callable[[str], None]) -> Itera
         yield
 
 
+@contextmanager
+def watching_stages(spark: SparkSession) -> Iterator[list]:
+    """Yield a list that afterwards holds Spark's metrics of each stage that ran in the block."""
+    context, tag, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(tag)
+    core, status = context._jsc.sc(), context.statusTracker()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(status.getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    for stage in map(status.getStageInfo, {number for job in jobs for number in job.stageIds}):
+        if stage and stage.numCompletedTasks:
+            stages.append(core.statusStore().lastStageAttempt(stage.stageId))
+
+
 def data_files(folder: Path) -> set[str]:
     return {str(path.relative_to(folder)) for path in folder.rglob("*.parquet")}
 

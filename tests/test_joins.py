@@ -1,8 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import plan_of, rows_of, settings
-from tillstar.operators.joins import among_ids, lookup, without_ids
+from tests.support import plan_of, rows_of, settings, shuffles_with
+from tillstar.operators import fanout
+from tillstar.operators.joins import Gathering, among_ids, lookup, without_ids
 from tillstar.session import shuffle_partitions
 
 
@@ -67,3 +68,33 @@ def test_rows_are_parted_by_known_ids(spark, as_if_large):
     known = spark.createDataFrame([(n,) for n in (-1, 0, 64, 64, 7, None)], "id bigint")
     assert sorted(row.id for row in among_ids(rows, known, "id").collect()) == [-1, 0, 0, 64]
     assert {row.id for row in without_ids(rows, known, "id").collect()} == {-65, 63, 2**40, None}
+
+
+@pytest.mark.parametrize("null_safe", [False, True])
+@pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
+def test_a_gathering_lookup_equals_a_plain_one(spark, as_if_large, skewed, how, null_safe):
+    table = spark.createDataFrame([(7, "a"), (7, "b"), (4, "c"), (None, "d")], "key int, v string")
+    gathering = Gathering(F.col("key") % 5, matches=100)
+    gathered = lookup(skewed, table, "key", how, null_safe=null_safe, gathering=gathering)
+    assert rows_of(gathered) == rows_of(lookup(skewed, table, "key", how, null_safe=null_safe))
+
+
+def test_a_gathering_lookup_splits_a_large_group_of_one_key(spark, as_if_large):
+    rows = spark.range(100_000).withColumn("key", (F.col("id") > 9).cast("bigint"))
+    joined = lookup(rows, spark.range(2).toDF("key"), "key", gathering=Gathering(F.col("key")))
+    assert shuffles_with(joined, "id") == 1
+    tasks = joined.groupBy("key", F.spark_partition_id()).count().collect()
+    assert [size for key, _, size in tasks if key == 0] == [10]
+    assert max(size for *_, size in tasks) < 60_000
+
+
+def test_fanned_out_rows_are_joined_exactly_wherever_they_are_cut(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(fanout, "_BUFFER_BYTES", 5000)
+    lists = [[1, 2, 3], [1, 2, 4], [1, 2], [3, 2, 1], [None], [1, 1, None, 9]]
+    texts = [None, "", "a", "A"]
+    values = [(n // 3 or None, key, texts[n % 7 % 4]) for n in range(600) for key in lists[n % 6]]
+    rows = spark.createDataFrame(values, "id long, key long, text string").coalesce(2)
+    table = spark.createDataFrame([(1, "a"), (2, None), (3, "c"), (3, "d")], "key long, v string")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        joined = fanout.fanned_out_lookup(rows, table, "key")
+    assert rows_of(joined) == rows_of(lookup(rows, table, "key"))
