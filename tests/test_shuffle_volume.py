@@ -1,14 +1,23 @@
-"""What the jobs shuffle when no table is small enough to be broadcast."""
+"""What the jobs shuffle when the dimension is too large to be broadcast."""
 
 from tests.support import (
     assert_matches_sql,
+    fact,
+    message,
     sale,
+    settings,
+    version,
     watching_stages,
     write_datasets,
 )
+from tillstar.plans.quality.audit import audit_star
+from tillstar.plans.warehouse.cycle import load_merge_report
 from tillstar.plans.warehouse.reload import reload_star_product_match
 from tillstar.statements import statement
 
+# Lets a few words of ids be broadcast, but no dimension of a hundred versions.
+LARGE_DIMENSION = {"spark.sql.autoBroadcastJoinThreshold": "300"}
+
 
 def shuffles_of(stages, rows):
     return [stage for stage in stages if stage.shuffleWriteRecords() >= rows]
@@ -21,3 +30,30 @@ def test_a_match_on_product_id_never_shuffles_the_multiplied_facts(spark, as_if_
         facts = reload_star_product_match(spark, data_dir)
         assert_matches_sql(facts, statement("reload_star_product_match"), data_dir)
     assert [stage.shuffleWriteRecords() for stage in shuffles_of(stages, 1400)] == [1400]
+
+
+def test_a_cycle_shuffles_the_facts_once_to_load_and_once_per_refresh(spark, tmp_path):
+    sales = [sale(n, price=n % 100) for n in range(1400)]
+    feed = [message(1, 0, "amend", 5, price=7)]
+    data_dir = write_datasets(tmp_path, raw_sales=sales, resent_sales=sales[:3], sales_feed=feed)
+    with settings(spark, LARGE_DIMENSION), watching_stages(spark) as stages:
+        reports = load_merge_report(spark, data_dir)
+    assert_matches_sql(reports, statement("load_merge_report"), data_dir)
+    assert len(shuffles_of(stages, 1400)) == 3
+
+
+def test_an_audit_from_counts_misses_no_repeat_and_no_cent(spark, tmp_path):
+    repeats = [fact(64 * times) for times in range(1, 6) for _ in range(times)]
+    several_keys = [fact(order, product_key=key) for order in (-1, None) for key in (1, 2, 2, 9)]
+    amounts = [
+        fact(None, product_key=key, quantity=quantity, total_price=total)
+        for key in (1, 2, 3, None)
+        for quantity in (None, 0, 3, -3)
+        for total in (None, 0, 30, -30, "30.01", 10**20)
+    ]
+    data_dir = write_datasets(
+        tmp_path,
+        stored_facts=repeats + several_keys + amounts,
+        stored_products=[version(1), version(2, price=None), version(3, price=0), version(4, "B")],
+    )
+    assert_matches_sql(audit_star(spark, data_dir), statement("audit_star"), data_dir)

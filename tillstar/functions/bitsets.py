@@ -17,7 +17,17 @@ def word_of(number: Column | str) -> Column:
 
 def word_bits(number: Column) -> Column:
     """Aggregate numbers of one word into its bits."""
-    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), _position(number)))
+    return F.bit_or(_bit(number))
+
+
+def repeat_bits(number: Column) -> Column:
+    """Aggregate numbers of one word into bits that include all that come more than once.
+
+    Parity shows the numbers that come twice. If these do not explain the count, all bits stay.
+    """
+    seen = word_bits(number)
+    even = seen.bitwiseXOR(F.bit_xor(_bit(number)))
+    return F.when(F.count(number) == F.bit_count(seen) + F.bit_count(even), even).otherwise(seen)
 
 
 def word_holds(bits: Column, number: Column) -> Column:
@@ -36,5 +46,9 @@ def run_length(bits: Column, position: Column) -> Column:
     return F.length(digits) - F.length(F.rtrim(digits, F.lit("1")))
 
 
+def _bit(number: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), _position(number))
+
+
 def _position(number: Column) -> Column:
     return number.bitwiseAND(WORD_SIZE - 1).cast("int")

@@ -91,15 +91,16 @@ def star_join(
     attributes: Sequence[str],
     *,
     fanned_out: bool = False,
+    gathering: Gathering | None = None,
 ) -> DataFrame:
     """Add ``attributes`` of the member that each fact's key names; null if it names none.
 
     ``fanned_out`` hints that neighbouring facts often differ only in their key.
     """
     members = dimension.select(key, *attributes)
-    if fanned_out:
+    if fanned_out and not gathering:
         return fanned_out_lookup(facts, members, key)
-    return lookup(facts, members, key)
+    return lookup(facts, members, key, gathering=gathering)
 
 
 def _repeated(rows: DataFrame, key: str) -> DataFrame:

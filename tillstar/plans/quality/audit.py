@@ -2,45 +2,68 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.measures import line_total, or_zero
 from tillstar.operators.dimensions import star_join
-from tillstar.operators.joins import lookup
+from tillstar.operators.joins import lookup, possible_repeats
 from tillstar.operators.rows import enrich, present
-from tillstar.schemas import FACTS
-from tillstar.scratch import checkpoint
+from tillstar.schemas import FACTS, PRICE
+from tillstar.scratch import checkpoint, spool
 from tillstar.sources.datasets import read_dataset
 
 
 def star_violations(facts: DataFrame, products: DataFrame) -> DataFrame:
     """Count the violations of seven checks on keys, dates, repeats and totals."""
-    key = F.col("product_key")
-    listed = products.withColumn("listed", F.lit(True))
-    by_fact = star_join(facts, listed, "product_key", ["price", "listed"]).agg(
-        F.count_if(key.isNull()).alias("null_key"),
-        F.count_if(key.isNotNull() & F.col("listed").isNull()).alias("orphan_key"),
-        F.count_if(F.col("order_date").isNull()).alias("null_date"),
-        F.count_if(line_total() != F.col("total_price")).alias("total_mismatch"),
+    key, price = F.col("product_key"), F.col("price").cast(PRICE)
+
+    def total(column: str, condition: Column) -> Column:
+        return or_zero(F.sum(F.when(condition, F.col(column))))
+
+    sold, listed = spool(_counts_by_price_paid(facts)), products.withColumn("listed", F.lit(True))
+    by_fact = star_join(sold, listed, "product_key", ["price", "listed"]).agg(
+        total("facts", key.isNull()).alias("null_key"),
+        total("facts", key.isNotNull() & F.col("listed").isNull()).alias("orphan_key"),
+        or_zero(F.sum("undated")).alias("null_date"),
+        total("priced", price.isNotNull() & ~price.eqNullSafe(sold.paid)).alias("total_mismatch"),
     )
-    unused = products.join(facts.select(key).distinct(), "product_key", "anti")
-    copies = facts.groupBy(*facts.columns).count()
-    orders = (
-        present(facts, "order_id")
-        .groupBy("order_id")
-        .agg((F.min(key) != F.max(key)).alias("several_keys"))
+    unused = products.join(sold.select(key).distinct(), "product_key", "anti")
+    copies = possible_repeats(facts, "order_id").groupBy(*facts.columns).count()
+    orders = copies.groupBy("order_id").agg(
+        F.sum(F.col("count") - 1).alias("repeats"),
+        (F.col("order_id").isNotNull() & (F.min(key) != F.max(key))).alias("several_keys"),
     )
     counts = [
         by_fact,
         unused.agg(F.count("*").alias("unused_version")),
-        copies.agg(or_zero(F.sum(F.col("count") - 1)).alias("repeated_fact")),
-        orders.agg(F.count_if("several_keys").alias("fanned_out_order")),
+        orders.agg(
+            or_zero(F.sum("repeats")).alias("repeated_fact"),
+            F.count_if("several_keys").alias("fanned_out_order"),
+        ),
     ]
     checks = [row.unpivot([], row.columns, "check_name", "violations") for row in counts]
     return reduce(DataFrame.union, checks).withColumn("passed", F.col("violations") == 0)
 
 
+def _counts_by_price_paid(facts: DataFrame) -> DataFrame:
+    """Count facts by key and by the price that gives exactly their total, null if none does.
+
+    ``priced`` counts those that some price contradicts, which none can for 0 units at a total of 0.
+    """
+    quantity, total = F.col("quantity"), F.col("total_price")
+    is_priced = quantity.isNotNull() & total.isNotNull() & ((quantity != 0) | (total != 0))
+    return (
+        facts.withColumn("paid", F.try_divide(total, quantity).try_cast(PRICE))
+        .groupBy("product_key", F.when(line_total("paid") == total, F.col("paid")).alias("paid"))
+        .agg(
+            F.count("*").alias("facts"),
+            F.count_if(F.col("order_date").isNull()).alias("undated"),
+            F.count_if(is_priced).alias("priced"),
+        )
+    )
+
+
 def disagreeing_orders(sales: DataFrame, facts: DataFrame) -> DataFrame:
     """List the orders that both raw ``sales`` and ``facts`` have, but with different values.
 

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from tillstar.functions.keys import content_key
 from tillstar.functions.measures import or_zero, sales_measures
 from tillstar.operators import dimensions
-from tillstar.operators.joins import lookup
+from tillstar.operators.joins import Gathering, lookup
 from tillstar.operators.rows import enrich, present
 from tillstar.schemas import ANALYTICS_VIEW, BIGINT, FACTS, STORED_NAMES, VERSION_COLUMNS, struct_of
 from tillstar.scratch import checkpoint, checkpoint_measuring, new_folder
@@ -65,10 +65,13 @@ def with_versions(facts: DataFrame, products: DataFrame, fanned_out: bool = Fals
     return dimensions.star_join(facts, products, KEY, VERSION_COLUMNS, fanned_out=fanned_out)
 
 
-def analytics_rows(facts: DataFrame, products: DataFrame) -> DataFrame:
+def analytics_rows(
+    facts: DataFrame, products: DataFrame, gathering: Gathering | None = None
+) -> DataFrame:
     """Build the rows of the pre-joined view, one per fact."""
     attributes = [name for name in VERSION_COLUMNS if name in ANALYTICS_VIEW.names]
-    return dimensions.star_join(facts, products, KEY, attributes).select(*ANALYTICS_VIEW.names)
+    sales = dimensions.star_join(facts, products, KEY, attributes, gathering=gathering)
+    return sales.select(*ANALYTICS_VIEW.names)
 
 
 def sales_by_key(products: DataFrame, facts: DataFrame) -> DataFrame:
@@ -178,7 +181,12 @@ class Warehouse:
 
     def refresh_view(self) -> Table:
         """Rebuild the pre-joined view from the star."""
-        return self.view.replace(analytics_rows(self.facts.read(), self.products.read()))
+        return self.replace_view(self.products.read(), self.facts.read())
+
+    def replace_view(self, products: DataFrame, facts: DataFrame) -> Table:
+        """Replace the view by that of the given star, shuffling the facts once."""
+        rows = analytics_rows(facts, products, self.view.layout.gathering())
+        return self.view.replace(rows, gathered=True)
 
     def facts_with_versions(self, fanned_out: bool = False) -> DataFrame:
         """Read every fact with the attributes that its key finds.

@@ -22,8 +22,7 @@ from tillstar.sources.tables import PERIOD, Table
 def store_view(spark: SparkSession, data_dir: str, target: str | None = None) -> Table:
     """Replace the view under ``target`` from the star there, or else from that of ``data_dir``."""
     warehouse = Warehouse(spark, target)
-    products, facts = warehouse.star_or(data_dir)
-    return warehouse.view.replace(analytics_rows(facts, products))
+    return warehouse.replace_view(*warehouse.star_or(data_dir))
 
 
 def open_view(spark: SparkSession, data_dir: str, target: str | None = None) -> Table:
