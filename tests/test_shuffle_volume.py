@@ -1,5 +1,9 @@
 """What the jobs shuffle when the dimension is too large to be broadcast."""
 
+from hashlib import sha512
+
+from pyspark.sql import functions as F
+
 from tests.support import (
     assert_matches_sql,
     fact,
@@ -10,8 +14,10 @@ from tests.support import (
     watching_stages,
     write_datasets,
 )
+from tillstar.operators import dimensions
 from tillstar.plans.quality.audit import audit_star
 from tillstar.plans.warehouse.cycle import load_merge_report
+from tillstar.plans.warehouse.incremental import append_new_facts
 from tillstar.plans.warehouse.reload import reload_star_product_match
 from tillstar.statements import statement
 
@@ -57,3 +63,29 @@ def test_an_audit_from_counts_misses_no_repeat_and_no_cent(spark, tmp_path):
         stored_products=[version(1), version(2, price=None), version(3, price=0), version(4, "B")],
     )
     assert_matches_sql(audit_star(spark, data_dir), statement("audit_star"), data_dir)
+
+
+def test_an_append_shuffles_new_sales_once_and_without_their_names(spark, tmp_path):
+    names = [sha512(bytes(n)).hexdigest() for n in range(1000)]
+    data_dir = write_datasets(
+        tmp_path,
+        raw_sales=[sale(n, product_name=names[n % 1000]) for n in range(1400)],
+        stored_products=[version(1, name=names[0])],
+        stored_facts=[fact(-1)],
+    )
+    with settings(spark, LARGE_DIMENSION), watching_stages(spark) as stages:
+        facts = append_new_facts(spark, data_dir)
+    assert_matches_sql(facts, statement("append_new_facts"), data_dir)
+    (shuffle,) = shuffles_of(stages, 1400)
+    assert shuffle.shuffleWriteBytes() < 1400 * 50
+
+
+def test_an_append_tells_apart_versions_with_one_hash(spark, as_if_large, tmp_path, monkeypatch):
+    monkeypatch.setattr(dimensions, "row_hash", lambda *columns: F.lit(0))
+    data_dir = write_datasets(
+        tmp_path,
+        raw_sales=[sale(1), sale(2, price=11)],
+        stored_products=[version(1)],
+        stored_facts=[fact(9)],
+    )
+    assert_matches_sql(append_new_facts(spark, data_dir), statement("append_new_facts"), data_dir)

@@ -6,9 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.keys import content_key
+from tillstar.functions.keys import content_key, row_hash
 from tillstar.operators.fanout import fanned_out_lookup
-from tillstar.operators.joins import Gathering, lookup
+from tillstar.operators.joins import Gathering, is_broadcast, lookup
 from tillstar.scratch import checkpoint, checkpoint_measuring
 
 
@@ -84,6 +84,27 @@ def key_lookup(
     return lookup(rows, identified, on, null_safe=True, gathering=gathering)
 
 
+def member_keys(
+    rows: DataFrame,
+    members: DataFrame,
+    on: Sequence[str],
+    key: str,
+    gathering: Gathering | None = None,
+) -> DataFrame:
+    """Do a :func:`key_lookup` in distinct ``members`` that include the member of every row.
+
+    If no two members have the same hash, it stands in exactly for the columns ``on``, and their
+    text need not be shuffled.
+    """
+    if rows.select(*on).dtypes == members.select(*on).dtypes and not is_broadcast(members):
+        digest = F.when(F.col(on[0]).isNotNull(), row_hash(*on)).alias("_member")
+        hashed = members.select(digest, key).dropna(subset="_member")
+        if _repeated(hashed, "_member").isEmpty():
+            keyed = key_lookup(rows.select("*", digest), hashed, ["_member"], key, gathering)
+            return keyed.drop("_member")
+    return key_lookup(rows, members, on, key, gathering)
+
+
 def star_join(
     facts: DataFrame,
     dimension: DataFrame,

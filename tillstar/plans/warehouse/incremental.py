@@ -6,8 +6,9 @@ The dimension always grows first, so that no stored fact names a key that is not
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.operators.dimensions import require_unique_keys
+from tillstar.operators.dimensions import member_keys, require_unique_keys
 from tillstar.operators.joins import without_ids
+from tillstar.operators.rows import enrich
 from tillstar.plans.warehouse.changes import deciding_messages, standing
 from tillstar.plans.warehouse.star import KEY, Warehouse, facts_by_lookup, with_versions
 from tillstar.schemas import FACTS, VERSION_COLUMNS
@@ -21,7 +22,9 @@ def append_orders(warehouse: Warehouse, sales: DataFrame) -> str:
     known = warehouse.facts.recover().read()
     new_sales = without_ids(set_aside_unidentified(sales, warehouse.root), known, "order_id")
     versions = warehouse.add_versions(new_sales).versions
-    return warehouse.facts.append(facts_by_lookup(new_sales, versions))
+    gathering = warehouse.facts.layout.gathering()
+    facts = member_keys(enrich(new_sales), versions, VERSION_COLUMNS, KEY, gathering)
+    return warehouse.facts.append(facts, gathered=True)
 
 
 def apply_decisions(warehouse: Warehouse, decided: DataFrame) -> None:

@@ -193,15 +193,17 @@ class Table:
         self._set_pending({})
         return self
 
-    def append(self, rows: DataFrame, load_id: str | None = None) -> str:
+    def append(self, rows: DataFrame, load_id: str | None = None, gathered: bool = False) -> str:
         """Add all of ``rows`` or, if stopped early, none. Returns the id that names their files."""
-        return self.exchange((), rows, load_id)
+        return self.exchange((), rows, load_id, gathered)
 
-    def exchange(self, files: Files, rows: DataFrame, load_id: str | None = None) -> str:
+    def exchange(
+        self, files: Files, rows: DataFrame, load_id: str | None = None, gathered: bool = False
+    ) -> str:
         """Retire ``files`` and add ``rows``, which may be read from this table, as one change."""
         load_id = load_id or new_load_id()
         self._require_readable()
-        self._writer(rows).parquet(self._stage_path)
+        self._writer(rows, gathered).parquet(self._stage_path)
         self._set_pending({"step": "exchange", "load_id": load_id, "retired": sorted(files)})
         self.recover()
         return load_id
