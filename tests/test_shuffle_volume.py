@@ -1,4 +1,4 @@
-"""What the jobs shuffle when the dimension is too large to be broadcast."""
+"""What the jobs shuffle, above all when the dimension is too large to be broadcast."""
 
 from hashlib import sha512
 
@@ -15,6 +15,7 @@ from tests.support import (
     write_datasets,
 )
 from tillstar.operators import dimensions
+from tillstar.plans.dashboard.breakdowns import sales_cube
 from tillstar.plans.quality.audit import audit_star
 from tillstar.plans.warehouse.cycle import load_merge_report
 from tillstar.plans.warehouse.incremental import append_new_facts
@@ -89,3 +90,14 @@ def test_an_append_tells_apart_versions_with_one_hash(spark, as_if_large, tmp_pa
         stored_facts=[fact(9)],
     )
     assert_matches_sql(append_new_facts(spark, data_dir), statement("append_new_facts"), data_dir)
+
+
+def test_a_cube_is_rolled_up_in_sized_tasks_without_shuffling_its_subtotals(spark, tmp_path):
+    facts = [fact(n, user_id=64 * n) for n in range(10_000)]
+    data_dir = write_datasets(tmp_path, stored_facts=facts, stored_products=[version(1)])
+    small_tasks = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m"}
+    with settings(spark, small_tasks), watching_stages(spark) as stages:
+        cube = sales_cube(spark, data_dir)
+    assert_matches_sql(cube, statement("sales_cube"), data_dir)
+    assert not shuffles_of(stages, 10_001)
+    assert max(stage.numTasks() for stage in stages if stage.shuffleReadRecords() == 10_000) >= 4
