@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from tests.support import (
     assert_matches_sql,
     fact,
+    listing,
     message,
+    rows_of,
     sale,
     settings,
     version,
@@ -15,6 +17,7 @@ from tests.support import (
     write_datasets,
 )
 from tillstar.operators import dimensions
+from tillstar.plans.customers import recommendations
 from tillstar.plans.dashboard.breakdowns import sales_cube
 from tillstar.plans.quality.audit import audit_star
 from tillstar.plans.warehouse.cycle import load_merge_report
@@ -101,3 +104,20 @@ def test_a_cube_is_rolled_up_in_sized_tasks_without_shuffling_its_subtotals(spar
     assert_matches_sql(cube, statement("sales_cube"), data_dir)
     assert not shuffles_of(stages, 10_001)
     assert max(stage.numTasks() for stage in stages if stage.shuffleReadRecords() == 10_000) >= 4
+
+
+def test_candidates_are_shuffled_once_and_can_be_ranked_in_parts(spark, tmp_path, monkeypatch):
+    sales = [
+        sale(user_id=user, product_id=f"P{(7 * user + n) % 200}")
+        for user in range(100)
+        for n in range(20)
+    ]
+    catalog = [listing(f"P{n}") for n in range(200)]
+    data_dir = write_datasets(tmp_path, raw_sales=sales, product_catalog=catalog)
+    picks = recommendations.recommend_products(spark, data_dir)
+    several_tasks = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, several_tasks), watching_stages(spark) as stages:
+        whole = rows_of(picks)
+    assert len(whole) == 1000 and len(shuffles_of(stages, 1001)) == 1
+    monkeypatch.setattr(recommendations, "_PRODUCTS_PER_PART", 3)
+    assert rows_of(recommendations.recommend_products(spark, data_dir)) == whole

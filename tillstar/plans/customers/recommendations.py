@@ -8,7 +8,7 @@ with the number of purchases and not with buyers times products.
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.measures import or_zero, ratio
@@ -17,7 +17,8 @@ from tillstar.operators.joins import lookup
 from tillstar.operators.ordered import Numbered, numbered, top_per_group
 from tillstar.operators.rows import dated, repeat_rows
 from tillstar.plans.products.affinity import shopping_baskets
-from tillstar.scratch import checkpoint
+from tillstar.scratch import checkpoint, spool
+from tillstar.session import tasks_for
 from tillstar.sources.datasets import read_dataset
 
 NEIGHBOURS = 10
@@ -26,6 +27,9 @@ _MIN_SHARED_BASKETS = 3
 _PRODUCT_PRIOR, _BUYER_PRIOR = 10, 3
 # Pulls are summed as whole numbers of this many to 1, which add up the same in any order.
 _PULL_UNITS = 10**12
+_PRODUCTS_PER_PART = 1000
+# About what a candidate takes in a shuffle.
+_CANDIDATE_BYTES = 32
 
 
 def recommendations(
@@ -44,33 +48,48 @@ def recommendations(
     earlier = dated(sales).where(F.col("order_date") < cutoff)
     baskets = shopping_baskets(lookup(earlier, listed, "product_id", "semi"))
     chart, listed_count = _popularity_chart(baskets, listed.toDF("item"))
-    bought = checkpoint(baskets.members.groupBy("user_id", "item").agg(F.count("*").alias("times")))
-    buyers = checkpoint(
+    bought = spool(baskets.members.groupBy("user_id", "item").agg(F.count("*").alias("times")))
+    buyers = spool(
         bought.groupBy("user_id").agg(
             F.count("*").alias("products"), F.sum("times").alias("purchases")
         )
     )
+    owned = lookup(bought, buyers, "user_id")
 
     # However many of the best sellers a buyer has already, this many more leave enough.
     depth = F.least(F.col("products") + count, F.lit(listed_count))
     popular = lookup(repeat_rows(buyers, depth, "position"), chart, "position")
     weight = F.col("times") / (F.col("purchases") + _BUYER_PRIOR)
     pull = F.floor(weight * F.col("strength") * _PULL_UNITS).alias("pull")
-    partners = _partners(baskets, chart, neighbours)
-    related = lookup(lookup(bought, buyers, "user_id"), partners, "item", "inner")
+    related = lookup(owned, _partners(baskets, chart, neighbours), "item", "inner")
+    candidates = (
+        _candidates(related, "partner", "popularity", pull)
+        .unionByName(_candidates(popular, "item", "popularity"), allowMissingColumns=True)
+        .unionByName(_candidates(owned, "item", "times"), allowMissingColumns=True)
+    )
+    per_product, per_buyer = min(neighbours, listed_count) + 2, min(count, listed_count)
+    at_most = bought.count() * per_product + buyers.count() * per_buyer
+    tasks = tasks_for(sales.sparkSession, at_most * _CANDIDATE_BYTES)
     score = F.max("popularity") + or_zero(F.sum("pull")) / _PULL_UNITS
+    # One shuffle serves both the scoring and the choice of each part's best.
+    part, best_first = ["user_id", "part"], [F.desc("score"), "product_id"]
     scored = (
-        related.select("user_id", F.col("partner").alias("item"), "popularity", pull)
-        .unionByName(popular.select("user_id", "item", "popularity"), allowMissingColumns=True)
-        .unionByName(bought, allowMissingColumns=True)
-        .groupBy("user_id", F.col("item").alias("product_id"))
+        candidates.repartition(tasks, *part)
+        .groupBy(*part, "product_id")
         .agg(score.alias("score"), F.max("times").isNull().alias("unbought"))
         .where("unbought")
     )
-    best = top_per_group(scored, ["user_id"], [F.desc("score"), "product_id"], count)
+    finalists = top_per_group(scored, part, best_first, count)
+    best = top_per_group(finalists, ["user_id"], best_first, count)
     return best.select("user_id", "place", "product_id", "score")
 
 
+def _candidates(rows: DataFrame, product: str, *values: Column | str) -> DataFrame:
+    """Give each buyer's candidate a ``part``, of which a buyer of very many products has many."""
+    part = F.pmod(F.hash(product), F.ceil(F.col("products") / _PRODUCTS_PER_PART))
+    return rows.select("user_id", part.alias("part"), F.col(product).alias("product_id"), *values)
+
+
 def _popularity_chart(baskets: Baskets, items: DataFrame) -> Numbered:
     """Give all ``items`` a ``position`` and a ``popularity``, their share of all baskets."""
     popularity = or_zero(ratio("support", F.lit(baskets.count))).alias("popularity")
