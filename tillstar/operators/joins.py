@@ -179,7 +179,9 @@ def _dealt_by_group(
     rows = rows.withColumn("_band", band).withColumn(_TASK, F.coalesce(task, F.lit(0)))
     wanted = rows.select(*keys, _TASK).distinct()
     needed = _join(wanted, table.hint("merge"), keys, "inner", null_safe)
-    return rows.drop("_band").repartitionById(tasks, _TASK), needed.repartitionById(tasks, _TASK)
+    # Spark would shuffle a single partition again if its estimate of either side is large.
+    width = max(tasks, 2)
+    return rows.drop("_band").repartitionById(width, _TASK), needed.repartitionById(width, _TASK)
 
 
 def _numbers(values: Iterable[int]) -> Column:
