@@ -44,6 +44,8 @@ def test_a_match_on_product_id_never_shuffles_the_multiplied_facts(spark, as_if_
 
 def test_a_cycle_shuffles_the_facts_once_to_load_and_once_per_refresh(spark, tmp_path):
     sales = [sale(n, price=n % 100) for n in range(1400)]
+    # The amended order has a month of its own, so the merge rewrites no other fact.
+    sales[5] = sale(5, order_date="2024-05-01")
     feed = [message(1, 0, "amend", 5, price=7)]
     data_dir = write_datasets(tmp_path, raw_sales=sales, resent_sales=sales[:3], sales_feed=feed)
     with settings(spark, LARGE_DIMENSION), watching_stages(spark) as stages:
@@ -95,15 +97,15 @@ def test_an_append_tells_apart_versions_with_one_hash(spark, as_if_large, tmp_pa
     assert_matches_sql(append_new_facts(spark, data_dir), statement("append_new_facts"), data_dir)
 
 
-def test_a_cube_is_rolled_up_in_sized_tasks_without_shuffling_its_subtotals(spark, tmp_path):
+def test_a_cube_is_rolled_up_in_tasks_sized_by_its_subtotals(spark, tmp_path):
     facts = [fact(n, user_id=64 * n) for n in range(10_000)]
     data_dir = write_datasets(tmp_path, stored_facts=facts, stored_products=[version(1)])
     small_tasks = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m"}
     with settings(spark, small_tasks), watching_stages(spark) as stages:
         cube = sales_cube(spark, data_dir)
     assert_matches_sql(cube, statement("sales_cube"), data_dir)
-    assert not shuffles_of(stages, 10_001)
-    assert max(stage.numTasks() for stage in stages if stage.shuffleReadRecords() == 10_000) >= 4
+    (expansion,) = shuffles_of(stages, 10_001)
+    assert expansion.numTasks() == 4
 
 
 def test_candidates_are_shuffled_once_and_can_be_ranked_in_parts(spark, tmp_path, monkeypatch):

@@ -1,7 +1,6 @@
 """Totals and breakdowns of sales. Nulls form groups of their own and are skipped in sums."""
 
 from collections.abc import Sequence
-from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from tillstar.functions.measures import (
     sales_measures,
 )
 from tillstar.operators.rows import present
-from tillstar.scratch import new_folder, spool
+from tillstar.scratch import new_folder
 from tillstar.session import tasks_for
 from tillstar.sources.datasets import read_dataset, read_sales, read_version_totals
 from tillstar.sources.tables import Table
@@ -68,24 +67,20 @@ def subtotals(sales: DataFrame) -> DataFrame:
     buyers are both rolled up from those, which spreads even the grand total over all tasks. A cell
     counts in eight subtotals, so the cells are first dealt out by word to tasks of a bounded size.
     """
-    cells = spool(
+    cells = (
         sales.withColumns({"order_year": F.year("order_date"), "word": word_of("user_id")})
         .groupBy("word", *_CUBE_FLAGS)
         .agg(*sales_measures(), word_bits(F.col("user_id")).alias("bits"))
     )
-    subsets = [
-        F.struct(*[F.lit(summed).alias(flag) for summed, flag in zip(choice, _CUBE_FLAGS.values())])
-        for choice in product((False, True), repeat=len(_CUBE_FLAGS))
-    ]
-    labels = {name: F.when(~F.col(flag), F.col(name)) for name, flag in _CUBE_FLAGS.items()}
-    tasks = tasks_for(sales.sparkSession, cells.count() * len(subsets) * _CELL_BYTES)
+    flags = [(F.grouping(name) == 1).alias(flag) for name, flag in _CUBE_FLAGS.items()]
+    subsets = [["word"]]
+    for dimension in _CUBE_FLAGS:
+        subsets += [[*subset, dimension] for subset in subsets]
+    tasks = tasks_for(sales.sparkSession, sales.count() * len(subsets) * _CELL_BYTES)
     return (
-        # Unlike grouping sets, a generator keeps the partitioning, so its rows are not shuffled.
         cells.repartition(tasks, "word")
-        .select("*", F.inline(F.array(*subsets)))
-        .withColumns(labels)
-        .groupBy("word", *_CUBE_FLAGS.values(), *_CUBE_FLAGS)
-        .agg(*rolled_up_measures(), F.bit_count(F.bit_or("bits")).alias("users"))
+        .groupingSets(subsets, "word", *_CUBE_FLAGS)
+        .agg(*flags, *rolled_up_measures(), F.bit_count(F.bit_or("bits")).alias("users"))
         .groupBy(*_CUBE_FLAGS.values(), *_CUBE_FLAGS)
         .agg(*rolled_up_measures(), or_zero(F.sum("users")).alias("user_count"))
     )
